@@ -6,8 +6,10 @@ from pyspark.sql.types import DataType
 
 # A number is a sign, ASCII digits with at most one point, and an exponent, between optional spaces.
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A *+{_MANTISSA} *+\z"
 _NUMBER = rf"\A *+{_MANTISSA}(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# An exponent such as 1e-999999999 would stall a cast. Beyond four digits it means zero or overflow.
+_CASTABLE = rf"\A *+{_MANTISSA}(?:[eE][+-]?+0*[0-9]{{1,4}})? *+\z"
+_ZERO = rf"\A *+(?:(?![^eE]*[1-9]){_MANTISSA}[eE]\+?|{_MANTISSA}[eE]-(?=0*+[0-9]{{5}}))[0-9]++ *+\z"
 _SHORT_INTEGER = r"\A-?[0-9]{1,9}\z"
 _NO_AMOUNT = r"(?i)\A(?:nan)?\z"
 
@@ -34,31 +36,20 @@ def is_number(text: Column) -> Column:
 
 def parse_decimal(text: Column, decimal_type: DataType | str) -> Column:
     """Read a number, halves going away from zero. Null if it is none or overflows the type."""
-    value = text.try_cast(decimal_type)
-    # An exponent such as 1e-999999999 would stall the cast, so extreme ones are settled first.
-    exponent, reach = _exponent(text), F.length(text) + 40
-    scientific = (
-        F.when((_significant_digits(text) == 0) | (exponent < -reach), F.lit(0).cast(decimal_type))
-        .when(exponent <= reach, value)
+    return F.coalesce(
+        F.when(text.rlike(_CASTABLE), text.try_cast(decimal_type)),
+        F.when(text.rlike(_ZERO), F.lit(0).cast(decimal_type)),
     )
-    return F.when(text.rlike(_PLAIN_NUMBER), value).when(text.rlike(_NUMBER), scientific)
 
 
 def parse_integer(text: Column) -> Column:
     """Read a whole number, also `3.0` or `1e2`. Null for fractions, overflows and other text."""
-    digits = _significant_digits(text)
-    whole_places = F.length(F.regexp_extract(text, r"\A[ +-]*([0-9]*)", 1)) + _exponent(text)
-    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("int")).when(
-        digits <= F.greatest(whole_places, F.lit(0)),
-        parse_decimal(text, "decimal(10,0)").try_cast("int"),
-    )
-
-
-def _exponent(number: Column) -> Column:
-    written = F.regexp_extract(F.concat(number, F.lit("e0")), r"[eE]([+-]?[0-9]+)", 1)
-    return written.cast("double")
+    nearest = parse_decimal(text, "decimal(10,0)")
+    # However small a fraction is, rounding it off changes the digits other than zero.
+    is_whole = _nonzero_digits(text) == _nonzero_digits(nearest.cast("string"))
+    short = text.rlike(_SHORT_INTEGER)
+    return F.when(short, text.try_cast("int")).when(is_whole, nearest.try_cast("int"))
 
 
-def _significant_digits(number: Column) -> Column:
-    """How many digits the mantissa has, up to its last one that is not zero."""
-    return F.regexp_count(F.regexp_extract(number, r"\A[^eE]*[1-9]", 0), F.lit("[0-9]"))
+def _nonzero_digits(number: Column) -> Column:
+    return F.regexp_replace(number, "[eE].*|[^1-9]", "")

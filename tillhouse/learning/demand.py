@@ -6,7 +6,6 @@ from statistics import linear_regression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import ratio
 from tillhouse.reports.common import PRODUCT_GROUP, line_count, sales_year, with_product_group
 from tillhouse.scratch import materialize
 

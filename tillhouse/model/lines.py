@@ -18,6 +18,7 @@ from tillhouse.functions.numbers import (
     rate_text,
     states_amount,
 )
+from tillhouse.functions.text import longer_than
 from tillhouse.model.tables import FREIGHT, MONEY, RATE, SALES_YEARS, TEXT_LIMITS
 from tillhouse.operators.rows import filter_computed, stack
 from tillhouse.sources import feeds
@@ -134,7 +135,7 @@ def number_faults() -> dict[str, Column]:
 
 def bounds_faults() -> dict[str, Column]:
     """Per reason, the condition under which one of a line's values does not fit the warehouse."""
-    too_long = {f"too_long:{name}": F.length(name) > limit for name, limit in TEXT_LIMITS.items()}
+    too_long = {f"too_long:{name}": longer_than(name, limit) for name, limit in TEXT_LIMITS.items()}
     return {**too_long, **number_faults()}
 
 

@@ -55,7 +55,7 @@ def dim_cashier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact before validation: one numbered row per dated line, with its keys."""
-    return star.build_fact(Dataset(spark, data_dir).lines()).select(*tables.FCT_SALES.columns)
+    return star.build_fact(Dataset(spark, data_dir).lines())
 
 
 def extend_surrogate_keys(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

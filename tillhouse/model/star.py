@@ -15,10 +15,10 @@ from tillhouse.model import tables
 from tillhouse.model.lines import GEO_PATH, MEASURES
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import absent_from, lookup
-from tillhouse.operators.numbering import new_members, number_rows
+from tillhouse.operators.numbering import BlockNumbering, new_members, number_rows
 from tillhouse.operators.rows import conform, filter_computed
 from tillhouse.schema import Table
-from tillhouse.session import map_concurrently
+from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources.feeds import is_online
 
 
@@ -163,18 +163,29 @@ def attach_keys(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return lines.withColumn("date_id", date_key("order_date"))
 
 
+def fact_numbering(lines: DataFrame) -> BlockNumbering:
+    """Count the facts that some lines will give, by load and by ten thousand line numbers."""
+    leading_digits = F.left("arrival.row_id", F.col("arrival.id_length") - 4)
+    return BlockNumbering(dated(lines), F.col("arrival").withField("row_id", leading_digits))
+
+
+def number_facts(facts: DataFrame, numbering: BlockNumbering, after: int = 0) -> DataFrame:
+    """Put `sales_id` first, counting from `after + 1` in order of arrival and then of the values."""
+    others = (name for name in facts.columns if name not in _FACT_ORDER)
+    return numbering.number(facts, "sales_id", [*_FACT_ORDER, *others], after)
+
+
 def build_fact(
-    lines: DataFrame,
-    dimensions: Mapping[str, DataFrame] | None = None,
-    after: int = 0,
-    keep: Iterable[str] = (),
+    lines: DataFrame, dimensions: Mapping[str, DataFrame] | None = None, after: int = 0
 ) -> DataFrame:
-    """One fact per dated line, before any validation, with `sales_id` counting from `after + 1`.
+    """One fact per dated line, before any validation.
 
-    Without `dimensions`, those of the lines themselves are used. The facts carry their line's
-    `arrival` and the further line columns that `keep` names.
+    Without `dimensions`, those of the lines themselves are used.
     """
-    dimensions = dimensions or build_dimensions(lines, KEYED_DIMENSIONS)
-    facts = attach_keys(dated(lines), dimensions).select("arrival", *FACT_VALUES, *keep)
-    order = [*_FACT_ORDER, *keep]
-    return number_rows(facts, "sales_id", order, after, has_copies=True)
+    dimensions, numbering = concurrently(
+        lines.sparkSession,
+        lambda: dimensions or build_dimensions(lines, KEYED_DIMENSIONS),
+        lambda: fact_numbering(lines),
+    )
+    facts = attach_keys(dated(lines), dimensions).select("arrival", *FACT_VALUES)
+    return number_facts(facts, numbering, after).drop("arrival")

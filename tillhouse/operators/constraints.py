@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sums
+from tillhouse.functions.text import longer_than
 from tillhouse.operators.joins import absent_from, lookup
-from tillhouse.operators.rows import stack
+from tillhouse.operators.rows import listed, stack
 from tillhouse.schema import Table
 
 _FIGURES = ("row_count", "distinct_keys", "orphan_rows", "faulty_rows")
@@ -19,14 +20,16 @@ class ConstraintViolation(Exception):
     """A load met rows that it may not publish, and published nothing."""
 
 
-def value_faults(table: Table) -> dict[str, Column]:
-    """Per reason, the condition under which a row misses a required value or exceeds a length."""
+def value_faults(table: Table, among: Sequence[str] | None = None) -> dict[str, Column]:
+    """Per reason, the condition under which a required value is missing or a text is too long."""
     faults = {}
     for field in table.fields:
+        if among and field.name not in among:
+            continue
         if field.required or field.name in table.key:
             faults[f"missing:{field.name}"] = F.isnull(field.name)
         if field.max_length:
-            faults[f"too_long:{field.name}"] = F.length(field.name) > field.max_length
+            faults[f"too_long:{field.name}"] = longer_than(field.name, field.max_length)
     return faults
 
 
@@ -87,10 +90,8 @@ def audit(
     keys = stack(keys)
     per_key = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
     findings.append(per_key.select("table_name", "row_count", F.lit(1).alias("distinct_keys")))
-    zeros = keys.sparkSession.range(1).select(
-        F.explode(F.lit([table.name for table in declarations])).alias("table_name"),
-        *(F.lit(0).alias(figure) for figure in _FIGURES),
-    )
+    names = listed(keys.sparkSession, "table_name", (table.name for table in declarations))
+    zeros = names.withColumns(dict.fromkeys(_FIGURES, F.lit(0)))
     return stack([zeros, *findings]).groupBy("table_name").agg(*sums(*_FIGURES))
 
 

@@ -16,7 +16,7 @@ from tillhouse.scratch import materialize
 
 SortOrder = Sequence[Column | str]
 
-_PART, _POSITION, _COPY = "_part", "_position", "_copy"
+_PART, _POSITION, _COPY, _BLOCK = "_part", "_position", "_copy", "_block"
 # The lower 33 bits of `monotonically_increasing_id` count the rows within a partition.
 _POSITION_MASK = 2**33 - 1
 
@@ -39,6 +39,34 @@ def number_rows(
     return placed.select((earlier_rows + F.col(_POSITION) + (after + 1)).alias(name), *columns)
 
 
+class BlockNumbering:
+    """Numbers costly rows in one pass and without storing them, from a cheap count made beforehand.
+
+    `block` must never be null and never fall as the sort order rises. `census` holds the same rows,
+    but needs only the columns behind `block`. Each block is then numbered in a window of its own,
+    on from the rows in the blocks before it. If the count shows a block that would hold up its
+    task, the rows go through `number_rows` instead.
+    """
+
+    def __init__(self, census: DataFrame, block: Column, small_block: int = 50_000):
+        self._block, self._starts = block, None
+        sizes = materialize(census.groupBy(block.alias(_BLOCK)).count())
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        tasks = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if not total or largest <= max(small_block, total / tasks / 2):
+            ends = running_totals(sizes, [_BLOCK], {"end": F.col("count")})
+            self._starts = materialize(ends.selectExpr(_BLOCK, "end - count AS _start"))
+
+    def number(self, rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
+        """The result of `number_rows`; materialize it before reading it more than once."""
+        if self._starts is None:
+            return number_rows(rows, name, order, after, has_copies=True)
+        in_block = Window.partitionBy(_BLOCK).orderBy(*map(F.asc_nulls_last, order))
+        number = F.col("_start") + F.row_number().over(in_block) + after
+        placed = rows.withColumn(_BLOCK, self._block).join(self._starts, _BLOCK)
+        return placed.select(number.alias(name), *rows.columns)
+
+
 def highest(rows: DataFrame, key: str) -> int:
     """The highest value of a key column, or 0 for an empty table."""
     return rows.agg(F.max(key)).first()[0] or 0

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_time
@@ -16,6 +16,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def listed(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
+    """One row per value. Stacked onto an aggregation's input, it keeps the groups that are empty."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+
+
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, without computing them again.
 

@@ -18,8 +18,9 @@ from tillhouse.model import customers, star, tables
 from tillhouse.model.hierarchy import PRODUCT_GROUPS
 from tillhouse.model.lines import LINE_COLUMNS, cleanse, within_bounds
 from tillhouse.model.tables import FCT_SALES, SALES_YEARS, STAR_TABLES
+from tillhouse.model.validation import build_star, in_partitions
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import stack
+from tillhouse.operators.rows import listed, stack
 from tillhouse.plans import core, database, drills, history, mart, staging, warehouse
 from tillhouse.plans.screening import QUARANTINE, screen_sales
 from tillhouse.scratch import materialize, scratch_location
@@ -133,9 +134,8 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_partition_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by year, and count and sum each yearly partition."""
     stored = _stored_facts(spark, data_dir, clustered=False).read(FCT_SALES.name)
-    years = spark.range(SALES_YEARS.start, SALES_YEARS.stop).select(F.col("id").cast("int").alias(facts.YEAR))
     return (
-        stack([stored, years])
+        stack([stored, listed(spark, facts.YEAR, SALES_YEARS)])
         .groupBy(facts.YEAR)
         .agg(
             F.count("sales_id").alias("fact_rows"),
@@ -229,7 +229,7 @@ def mart_database_load(
     spark: SparkSession, data_dir: str, connection: Connection | None = None
 ) -> DataFrame:
     """Deliver the validated star to a database twice, and count and sum what it then holds."""
-    accepted = mart.build_star(Dataset(spark, data_dir).lines()).accepted()
+    accepted = build_star(Dataset(spark, data_dir).lines()).accepted()
     with open_database(spark, connection, schema="dm") as target:
         database.deliver_mart(accepted, target)
         database.deliver_mart(accepted, target)
@@ -241,9 +241,8 @@ def mart_database_load(
             )
             for table in STAR_TABLES
         )
-        names = spark.range(1).select(F.explode(F.lit(list(accepted))).alias("table_name"))
         return materialize(
-            stack([cells, names])
+            stack([cells, listed(spark, "table_name", accepted)])
             .groupBy("table_name")
             .agg(
                 F.count("null_values").alias("row_count"),
@@ -268,11 +267,11 @@ def _stage(data: Dataset, feed: Feed) -> DataFrame:
 def _stored_facts(spark: SparkSession, data_dir: str, clustered: bool) -> Layer:
     """Store the unvalidated fact by year, and quarantine the rows that belong to no year."""
     layer = Layer(spark, scratch_location(spark, "facts"))
-    built = star.build_fact(Dataset(spark, data_dir).lines())
-    homeless = built.where(~facts.in_partitions()).withColumn("reason", F.lit("out_of_range:date_id"))
+    built = materialize(star.build_fact(Dataset(spark, data_dir).lines()))
+    homeless = built.where(~in_partitions()).withColumn("reason", F.lit("out_of_range:date_id"))
     concurrently(
         spark,
-        lambda: facts.store_facts(layer, built.where(facts.in_partitions()), clustered=clustered),
+        lambda: facts.store_facts(layer, built.where(in_partitions()), clustered=clustered),
         lambda: layer.replace(QUARANTINE, homeless),
     )
     layer.commit()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_group_totals
 from tillhouse.operators.numbering import number_rows
-from tillhouse.operators.rows import stack
+from tillhouse.operators.rows import listed, stack
 from tillhouse.scratch import materialize
 
 
@@ -93,7 +93,5 @@ def _value_counts(rows: DataFrame) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     cells = rows.unpivot([], texts, "column_name", "value")
     counted = cells.groupBy("column_name", "value").agg(F.count("*").alias("lines"))
-    every_column = rows.sparkSession.range(1).select(
-        F.explode(F.lit(texts)).alias("column_name"), F.lit(0).alias("lines")
-    )
+    every_column = listed(rows.sparkSession, "column_name", texts).withColumn("lines", F.lit(0))
     return stack([counted, every_column])

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.dataset import Dataset
 from tillhouse.model import orders, star, tables
 from tillhouse.model.lines import cleanse, tag_channel
+from tillhouse.model.validation import check_dimensions, check_facts
 from tillhouse.operators.rows import stack
-from tillhouse.plans.mart import build_star
 from tillhouse.plans.staging import preview_load
 from tillhouse.quality import checks, profiles, reconciliation
 from tillhouse.session import concurrently, map_concurrently
@@ -109,9 +109,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the normalised layer and the mart disagree."""
     data = Dataset(spark, data_dir)
-    items, checked = concurrently(
+    items, facts = concurrently(
         spark,
         lambda: orders.derive_item_lines(data.bounded_lines(), data.prior(tables.PRODUCTS)),
-        lambda: build_star(data.lines()),
+        lambda: check_facts(data.lines(), check_dimensions(data.lines())),
     )
-    return reconciliation.order_differences(items, checked.accepted()[tables.FCT_SALES.name])
+    return reconciliation.order_differences(items, facts.where(F.isnull("reason")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY_TOTAL, money_sums, ratio, sums
-from tillhouse.operators.joins import as_of_join, lookup, nearest_event
+from tillhouse.operators.joins import as_of_join, nearest_event
 from tillhouse.operators.numbering import running_totals
 from tillhouse.reports.common import distinct_counts, line_count, sales_year
 from tillhouse.scratch import materialize

@@ -21,7 +21,7 @@ from tillhouse.plans.staging import write_parsed_load
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import concurrently, enable_skew_joins
 from tillhouse.sources.delimited import read_files
-from tillhouse.sources.facts import store_facts
+from tillhouse.sources.facts import LAST_SALES_ID, store_facts
 from tillhouse.sources.feeds import CUSTOMER, FEEDS, Feed
 from tillhouse.sources.files import stream_reader
 from tillhouse.sources.landing import delivery_time
@@ -34,8 +34,6 @@ PARKED = "parked_lines"
 LATEST_PRODUCTS = "latest_products"
 PRODUCT_ATTRIBUTES = ("product_name", "product_supplier", "category", "sub_category")
 
-_LAST_SALES_ID = "last_sales_id"
-
 
 def staged_stream(
     spark: SparkSession, staging: str, *feeds: Feed, max_bytes_per_batch: int | None = None
@@ -84,7 +82,7 @@ def append_facts(
     )
 
     def apply(layer: Layer, sales: DataFrame) -> None:
-        last_id = layer.progress.get(_LAST_SALES_ID, 0)
+        last_id = layer.progress.get(LAST_SALES_ID, 0)
         keyed = number_rows(star.attach_keys(sales, dimensions), "sales_id", after=last_id)
         *_, line_count = concurrently(
             layer.spark,
@@ -92,7 +90,7 @@ def append_facts(
             lambda: layer.append(PARKED, keyed.withColumn("status", status).dropna(subset="status")),
             keyed.count,
         )
-        layer.progress[_LAST_SALES_ID] = last_id + line_count
+        layer.progress[LAST_SALES_ID] = last_id + line_count
 
     members = (name for dimension in star.DIMENSIONS[1:] for name in dimension.identity)
     sales = valid_sales(cleanse(staged)).select(*TRACE, "order_id", "order_date", *members, *MEASURES)
