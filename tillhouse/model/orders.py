@@ -31,6 +31,8 @@ _HEADER = (
     *GEO_PATH,
     "channel",
 )
+ORDER_SOURCE = ("order_id", "arrival", *_HEADER)
+"""The line columns from which `headers` are made."""
 _REQUIRED_FOR_HEADER = ("order_id", "customer_id", "order_date")
 _REQUIRED_FOR_ITEM = ("order_date", "quantity", "sales_amount")
 

@@ -20,18 +20,26 @@ def skipped_edits(records: DataFrame, staged: DataFrame, feed: Feed) -> DataFram
     An id can have many rows on both sides, so records are not compared with rows pair by pair: each
     of their values is looked up among the distinct staged values of that id and column.
     """
-    records = materialize(records.select("file_name", "record_no", *feed.columns)).dropna(subset="row_id")
-    delivered_ids = records.select("row_id").distinct()
-    counterparts = materialize(present_in(staged, delivered_ids, ["row_id"]).groupBy(*feed.columns).count())
-    per_id = counterparts.groupBy("row_id").agg(F.sum("count").alias("staged_rows"))
     whole_row = F.array(*feed.columns).alias("fields")
-    known_id = lookup(records.select("file_name", "record_no", "row_id", whole_row), per_id, ["row_id"], "inner")
-    edited = absent_from(known_id, counterparts.select(whole_row), ["fields"])
+    identified = records.dropna(subset="row_id")
+    records = materialize(identified.select("file_name", "record_no", "row_id", whole_row))
+    counterparts = materialize(
+        present_in(staged, records.select("row_id").distinct(), ["row_id"])
+        .groupBy("row_id", whole_row)
+        .count()
+    )
+    per_id = counterparts.groupBy("row_id").agg(F.sum("count").alias("staged_rows"))
+    unseen = absent_from(records, counterparts, ["fields"])
+    edited = materialize(lookup(unseen, per_id, ["row_id"], "inner").hint("rebalance"))
 
-    cell = ("row_id", "position", "value")
-    staged_cells = counterparts.select("row_id", F.posexplode(whole_row).alias(*cell[1:])).distinct()
+    cell, each_cell = ("row_id", "position", "value"), F.posexplode("fields").alias("position", "value")
     record = ("file_name", "record_no", "row_id", "staged_rows")
-    cells = edited.select(*record, F.posexplode("fields").alias(*cell[1:]))
+    cells = edited.select(*record, each_cell)
+    staged_cells = (
+        present_in(counterparts, edited.select("row_id").distinct(), ["row_id"])
+        .select("row_id", each_cell)
+        .distinct()
+    )
     changes = (
         lookup(cells, staged_cells.withColumn("is_staged", F.lit(True)), cell)
         .groupBy(*record)

@@ -11,7 +11,7 @@ from tillhouse.model.products import upsert_products
 from tillhouse.reports import customers, estimates, products, sales, stores
 from tillhouse.scratch import materialize, scratch_location
 from tillhouse.session import concurrently
-from tillhouse.sources.feeds import OFFLINE, ONLINE
+from tillhouse.sources.feeds import OFFLINE, ONLINE, PRODUCT
 from tillhouse.sources.layer import Layer
 
 
@@ -49,20 +49,16 @@ def device_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by year, market and category, from order items and the two hierarchies."""
     data = Dataset(spark, data_dir)
-    lines, prior_products = data.bounded_lines(), data.prior(tables.PRODUCTS)
-
-    def located_orders() -> tuple[DataFrame, DataFrame]:
-        addresses = PLACES.leaves(PLACES.extend(lines, RUN_TIME))
-        return orders.with_address(orders.headers(lines), addresses), addresses
-
-    def catalogue() -> tuple[DataFrame, DataFrame]:
-        groups = materialize(PRODUCT_GROUPS.leaves(PRODUCT_GROUPS.extend(lines, RUN_TIME, data.prior_catalogue())))
-        return upsert_products(prior_products, lines, groups), groups
-
-    items, order_side, product_side = concurrently(
-        spark, lambda: orders.derive_item_lines(lines, prior_products), located_orders, catalogue
+    measures = ("quantity", "sales_amount", "profit")
+    lines = materialize(data.bounded_lines().select(*orders.ORDER_SOURCE, *PRODUCT, *measures, "ta_insert_dt"))
+    headers, addresses, (catalogue, groups) = concurrently(
+        spark,
+        lambda: materialize(orders.headers(lines)),
+        lambda: PLACES.leaves(PLACES.extend(lines, RUN_TIME)),
+        lambda: _catalogue(lines, data.prior_catalogue()),
     )
-    return sales.normalised_sales(items, *order_side, *product_side)
+    items = orders.item_lines(lines, headers, catalogue)
+    return sales.normalised_sales(items, orders.with_address(headers, addresses), addresses, catalogue, groups)
 
 
 def top_products_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +137,9 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one-percent sample of whole orders from each channel and year."""
     return estimates.audit_sample(Dataset(spark, data_dir).sales())
+
+
+def _catalogue(lines: DataFrame, prior: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The normalised products and their sub-categories, once the lines have been applied."""
+    groups = materialize(PRODUCT_GROUPS.leaves(PRODUCT_GROUPS.extend(lines, RUN_TIME, prior)))
+    return materialize(upsert_products(prior[tables.PRODUCTS.name], lines, groups)), groups
