@@ -62,28 +62,27 @@ def _correct_spelling(paths: DataFrame) -> DataFrame:
     """Each `key` with its `corrected` form.
 
     A name gives way to a more frequent one that is a single edit away, if their paths agree in all
-    other names and in the postal district, which is the code without its last two characters.
+    other names and their postal districts do not tell them apart. A district is a postal code
+    without its last two characters.
     """
     code = F.col("key")[_POSTAL]
+    district = F.left(code, F.length(code) - 2)
     other_names = (F.when(F.col("level") != level, F.col("key")[level]) for level in range(_POSTAL))
-    cells = (
-        paths.select("key", "line_count", F.posexplode("key").alias("level", "name"))
-        .withColumn("context", F.array(*other_names, F.left(code, F.length(code) - 2)))
-    )
-    slot = ["level", "context"]
+    cells = paths.select("key", "line_count", F.posexplode("key").alias("level", "name"))
+    cells, slot = cells.withColumn("context", F.array(*other_names)), ["level", "context"]
     usage = materialize(
         cells.where((F.col("level") != _POSTAL) & F.col("name").rlike(_CORRECTABLE))
         .groupBy(*slot, "name")
-        .agg(*sums("line_count"))
+        .agg(*sums("line_count"), F.min(district).alias("low"), F.max(district).alias("high"))
     )
     pairs = near_pairs(usage, slot, "name", max_edits=1)
+    weighed = usage.select(*slot, "name", F.struct("line_count", "name", "low", "high"))
     for side in "ab":
-        weighed = usage.select(*slot, F.col("name").alias(f"text_{side}"), F.struct("line_count", "name").alias(side))
-        pairs = lookup(pairs, weighed, [*slot, f"text_{side}"])
+        pairs = lookup(pairs, weighed.toDF(*slot, f"text_{side}", side), [*slot, f"text_{side}"])
     better = materialize(
-        pairs.groupBy(*slot, F.least("a", "b")["name"].alias("name")).agg(
-            F.max(F.greatest("a", "b"))["name"].alias("better")
-        )
+        pairs.where("coalesce(a.low <= b.high AND b.low <= a.high, true)")
+        .groupBy(*slot, F.least("a", "b")["name"].alias("name"))
+        .agg(F.max(F.greatest("a", "b"))["name"].alias("better"))
     )
     # Twice, so that two different slips in one name meet even if a slip is the most frequent form.
     for _ in range(2):
