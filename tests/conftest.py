@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     with pytest.MonkeyPatch.context() as environment:

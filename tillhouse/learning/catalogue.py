@@ -19,7 +19,7 @@ def suggest_groups(products: DataFrame, folds: int = 10, doubt: float = 2.0) ->
     word outvotes several vague ones. Names are hashed into folds, and each fold is judged by the
     others' labels alone: a misfiled product cannot vouch for itself.
     """
-    name = F.lower("product_name")
+    name = F.lower(F.upper("product_name"))
     words = F.array_distinct(F.array_append(F.split(name, r"[^\p{L}\p{M}\p{N}]+"), _ANY_NAME))
     named = materialize(products.dropna(subset=["product_id", "product_name"]).select("product_id", "product_name", *PRODUCT_GROUP))
     mentions = named.withColumn("fold", F.pmod(F.hash(name), folds)).withColumn("word", F.explode(words))

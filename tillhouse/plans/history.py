@@ -58,21 +58,20 @@ def repair_history(lines: DataFrame, location: str, run_time: datetime) -> Layer
 
 
 def rework_versions(layer: Layer, rework: Rework, observed: DataFrame, run_time: datetime) -> DataFrame:
-    """Fold new observations into the stored ones, and derive their customers' versions again.
+    """Add new observations to the stored ones, and derive their customers' versions again.
 
     The observations are kept because versions alone cannot tell what follows a late line: whether
     the old attributes were seen again after it.
     """
     known = rework.stored(OBSERVATIONS, observed.schema)
-    merged = materialize(customers.last_observations(stack([known, observed])))
+    derived = customers.versions(customers.last_observations(stack([known, observed])))
     stored = rework.stored(HISTORY, CUSTOMER_VERSIONS.schema) if HISTORY in layer else None
-
-    def write_versions() -> DataFrame:
-        history = key_versions(layer, customers.versions(merged), stored, run_time)
-        rework.replace(HISTORY, history)
-        return history
-
-    history, _ = concurrently(layer.spark, write_versions, lambda: rework.replace(OBSERVATIONS, merged))
+    history, _ = concurrently(
+        layer.spark,
+        lambda: key_versions(layer, derived, stored, run_time),
+        lambda: rework.append(OBSERVATIONS, observed),
+    )
+    rework.replace(HISTORY, history)
     return history
 
 

@@ -36,8 +36,15 @@ class Rework:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` all that the table holds for the changed keys; other keys keep their rows."""
         others = absent_from(self._touched_rows(name, rows.schema), self._keys, self._key)
-        content = stack([rows, others]).select("*", self._bucket).hint("rebalance", BUCKET)
+        content = self._bucketed(stack([rows, others]))
         self._layer.replace_partitions(name, content, BUCKET, self._touched)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows of the changed keys to a table, rewriting nothing."""
+        self._layer.append(name, self._bucketed(rows), BUCKET)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", self._bucket).hint("rebalance", BUCKET)
+
     def _touched_rows(self, name: str, schema: StructType) -> DataFrame:
         return self._layer.read_or_empty(name, schema, self._touched).drop(BUCKET)

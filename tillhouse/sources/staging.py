@@ -10,13 +10,17 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillhouse.schema import no_rows
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.files import Folder, stream_reader
 
 _MARKER = "_loaded-%Y%m%d-%H%M%S-%f"
+# Readers of the table skip whatever lies below a name that starts with an underscore.
+_QUARANTINE = "_quarantine/records"
 _QUARANTINE_COLUMNS = ("source_file", "reason", "unsplit_text")
 
 
@@ -30,7 +34,7 @@ class StagingTable:
 
     def read(self) -> DataFrame:
         """All staged rows. A missing table is an error, lest a mistyped path empty the mart."""
-        return self._scan(self.spark.read, self.folder)
+        return self._scan(self.spark.read)
 
     def read_or_empty(self) -> DataFrame:
         """All staged rows, or none before the first load."""
@@ -38,23 +42,18 @@ class StagingTable:
 
     def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The staged rows as a stream that picks up every further load."""
-        return self._scan(stream_reader(self.spark, max_bytes_per_batch), self.folder)
+        return self._scan(stream_reader(self.spark, max_bytes_per_batch))
 
     def read_delivered(self) -> DataFrame:
         """The rows that deliveries have appended, without those that were imported."""
-        if not self.folder.names("load-*"):
-            return no_rows(self.spark, self.feed.staging_schema)
-        return self._scan(self.spark.read, self.folder / "load-*")
+        return self._read_loads("rows", self.feed.staging_schema)
 
     def read_quarantine(self) -> DataFrame:
         """The malformed records of all loads, each with its file and a reason."""
         schema = self.feed.staging_schema
         for name in _QUARANTINE_COLUMNS:
             schema.add(name, "string")
-        files = "load-*/_quarantine/*.parquet"
-        if not self.folder.names(files):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet((self.folder / files).location)
+        return self._read_loads(_QUARANTINE, schema)
 
     def loaded_deliveries(self) -> set[datetime]:
         """The load times of the deliveries that have been committed."""
@@ -66,9 +65,15 @@ class StagingTable:
         load.write_rows(rows)
         load.commit()
 
-    def _scan(self, reader, folder: Folder) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.schema(self.feed.staging_schema).option("recursiveFileLookup", True)
-        return reader.parquet(folder.location)
+        return reader.parquet(self.folder.location)
+
+    def _read_loads(self, part: str, schema: StructType) -> DataFrame:
+        folders = [(self.folder / load / part).location for load in self.folder.names("load-*")]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class PendingLoad:
@@ -85,7 +90,7 @@ class PendingLoad:
 
     def write_quarantine(self, records: DataFrame) -> None:
         kept = records.select(*self._columns, *_QUARANTINE_COLUMNS)
-        kept.write.parquet((self._folder / "_quarantine").location)
+        kept.write.parquet((self._folder / _QUARANTINE).location)
 
     def mark_loaded(self, deliveries: Iterable[datetime]) -> None:
         for load_time in deliveries:

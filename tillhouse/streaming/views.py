@@ -4,14 +4,17 @@ A line may arrive years after its order date, so there is no watermark. State th
 bounds lives in Spark's state store. State that grows with the customers lives in the layer's tables.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import money_sums, sums
 from tillhouse.model.lines import cleanse, is_valid_sale, valid_sales
+from tillhouse.operators.joins import absent_from
 from tillhouse.operators.rows import stack
 from tillhouse.reports.common import line_count, market
+from tillhouse.scratch import materialize
+from tillhouse.session import concurrently
 from tillhouse.sources.feeds import is_online
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.rework import Rework
@@ -22,6 +25,8 @@ REJECT_RATES = "reject_rates"
 PURCHASE_RUNS = "purchase_runs"
 VISITS = "cross_channel_visits"
 
+_BUYING_DAYS, _QUARTER = "buying_days", "quarter"
+
 
 def daily_sales(staged: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep totals per order date, channel and market; each batch upserts the totals that it moved."""
@@ -99,18 +104,39 @@ def cross_channel_visits(
 ) -> StreamingQuery:
     """Append each pair of a web order day and a store day of the same customer within `within_days`.
 
-    This is a join of two streams, each reduced to distinct customer days. A web day is offered for
-    each day of its window, so the join key includes the date and a busy customer is spread out.
+    Either side may come first, at any distance, so the days seen so far are kept in a table by
+    quarter and not in a join's state. A batch's new days meet each other and the stored days of the
+    quarters around them, by an equi-join on customer and date that spreads a busy customer out.
     """
+    day = ["channel", "customer_id", "order_date"]
+
+    def matches(web: DataFrame, shop: DataFrame) -> DataFrame:
+        store_days = shop.where(~is_online()).selectExpr("customer_id", "order_date AS store_date")
+        return (
+            web.where(is_online())
+            .withColumn("days_between", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
+            .withColumn("store_date", F.date_add("order_date", "days_between"))
+            .join(store_days, ["customer_id", "store_date"])
+            .selectExpr("customer_id", "order_date AS online_date", "store_date", "days_between")
+        )
 
-    def buying_days(staged: DataFrame, name: str) -> DataFrame:
-        return valid_sales(cleanse(staged)).select("customer_id", F.col("order_date").alias(name)).dropDuplicates()
+    def apply(layer: Layer, days: DataFrame) -> None:
+        around = F.sequence(F.date_sub("order_date", within_days), F.date_add("order_date", within_days))
+        nearby = days.select("order_date").distinct().select(F.explode(around).alias("order_date"))
+        quarters = [row[0] for row in nearby.select(_quarter()).distinct().collect()]
+        known = layer.read_or_empty(_BUYING_DAYS, days.schema, quarters)
+        fresh = materialize(absent_from(days, known, day))
+        visits = stack([matches(fresh, stack([known, fresh])), matches(known, fresh)])
+        by_quarter = fresh.select(*day, _quarter()).hint("rebalance", _QUARTER)
+        concurrently(
+            layer.spark,
+            lambda: layer.append(VISITS, visits),
+            lambda: layer.append(_BUYING_DAYS, by_quarter, _QUARTER),
+        )
 
-    visits = (
-        buying_days(online, "online_date")
-        .withColumn("days_between", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
-        .withColumn("store_date", F.date_add("online_date", "days_between"))
-        .join(buying_days(offline, "store_date"), ["customer_id", "store_date"])
-        .select("customer_id", "online_date", "store_date", "days_between")
-    )
-    return write_to_layer(visits, location, lambda layer, found: layer.append(VISITS, found), every=every)
+    both = stack(valid_sales(cleanse(staged)).select(*day) for staged in (online, offline))
+    return write_to_layer(both, location, apply, condense=lambda batch: batch.distinct(), every=every)
+
+
+def _quarter() -> Column:
+    return (F.year("order_date") * 10 + F.quarter("order_date")).alias(_QUARTER)
