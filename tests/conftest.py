@@ -16,8 +16,10 @@ _DATABASE_SETTINGS = ("TILLHOUSE_JDBC_URL", "PGDATABASE")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    database_log = tmp_path_factory.mktemp("logs") / "derby.log"
     settings = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={database_log}",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }

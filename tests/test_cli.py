@@ -1,11 +1,14 @@
 """The command line, from files to a mart and a stream."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.builders import line, write_file
+from tests.builders import MONDAY, line, write_file
 from tillhouse.cli import main
 from tillhouse.registry import QUERIES
-from tillhouse.sources.feeds import OFFLINE, ONLINE
+from tillhouse.sources.feeds import FEEDS, OFFLINE, ONLINE
+from tillhouse.sources.landing import delivery_folder
 from tillhouse.sources.layer import Layer
 
 
@@ -34,6 +37,41 @@ def test_a_week_of_operation(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/dates").count() == 2
 
 
+def test_from_a_landing_area_to_the_other_layers(spark, tmp_path, capsys):
+    staging, mart, facts = tmp_path / "staging", tmp_path / "mart", tmp_path / "facts"
+
+    def deliver(feed, day: int, rows) -> None:
+        landing = f"{tmp_path}/{feed.name}"
+        write_file(Path(delivery_folder(landing, MONDAY.replace(day=day))) / "a.csv", feed, rows)
+        run(f"stream-stage --feed {feed.name} --files {landing} --staging {staging}")
+
+    def streamed_and_parked() -> list[int]:
+        run(f"stream-facts --staging {staging} --mart {mart} --output {facts}")
+        return [Layer(spark, facts).read(name).count() for name in ("fct_sales", "parked_lines")]
+
+    deliver(ONLINE, 1, [line()])
+    deliver(OFFLINE, 1, [line(), "1;2"])
+    run(f"extend --staging {staging} --mart {mart}")
+    deliver(ONLINE, 2, [line(row_id="2", customer_id="newcomer")])
+    assert streamed_and_parked() == [2, 1]
+    run(f"extend --staging {staging} --mart {mart}")
+    assert streamed_and_parked() == [3, 0]
+
+    for feed in FEEDS:
+        run(f"archive --feed {feed.name} --files {tmp_path}/{feed.name} --data {staging}")
+    database = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    outputs = {
+        f"query check_feed_records --data {staging}": "|3|field_count|",
+        f"compact --mart {mart}": "[2024]",
+        f"unlisted --layer {mart}": "/fct_sales/write=v1-",
+        f"normalise --staging {staging} --layer {tmp_path}/core": "|ce_order_items|3|3|0|0|",
+        f"deliver --mart {mart} --url {database}": "'fct_sales':3",
+    }
+    for command, expected in outputs.items():
+        run(command)
+        assert expected in capsys.readouterr().out.replace(" ", "")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     run("queries")
     listing = [row.split(maxsplit=1) for row in capsys.readouterr().out.splitlines()]

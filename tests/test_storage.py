@@ -70,6 +70,19 @@ def test_a_date_range_opens_only_its_years(spark, tmp_path, end, years, dates):
     assert {local(url).parent.name[-4:] for url in found.inputFiles()} == years
 
 
+def test_compaction_rewrites_only_scattered_years_and_keeps_every_row(spark, tmp_path):
+    layer = Layer(spark, tmp_path)
+    for dates in ([20230101, 20240101], [20240102]):
+        rows = conform(frame(spark, "date_id int", zip(dates)), FCT_SALES)
+        facts.store_facts(layer, rows, append=True, clustered=False)
+    before, untouched = bag(layer.read(FCT_SALES.name)), layer.folders(FCT_SALES.name)[0]
+
+    assert (facts.compact_facts(layer), facts.compact_facts(layer)) == ([2024], [])
+    compacted = Layer(spark, tmp_path)
+    assert bag(compacted.read(FCT_SALES.name)) == before
+    assert compacted.folders(FCT_SALES.name)[0] == untouched
+
+
 def test_clustering_lets_a_lookup_on_any_key_skip_most_files(spark, tmp_path, many_partitions, configure):
     configure({"spark.sql.shuffle.partitions": "64"})
     keys = {key: F.pmod(F.xxhash64("id", F.lit(key)), 1000) + 1 for key in facts.LOOKUP_KEYS}

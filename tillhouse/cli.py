@@ -6,14 +6,17 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from tillhouse.dataset import Dataset
+from tillhouse.functions.dates import wall_time
 from tillhouse.model.tables import DIMENSION_TABLES, SALES_YEARS, STAR_TABLES
 from tillhouse.operators.constraints import ConstraintViolation, count_rows
 from tillhouse.plans import core, database, mart, warehouse
 from tillhouse.registry import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.database import Connection, Database
+from tillhouse.sources.facts import compact_facts
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.layer import Layer
+from tillhouse.sources.records import read_records
 from tillhouse.streaming import loads, views
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
@@ -40,7 +43,6 @@ _OPTIONS = {
     "--load-time": {"type": datetime.fromisoformat, "help": "names the delivery; default: now"},
     "--last-year": {"type": int, "default": SALES_YEARS[-1], "help": "the fact's last partition"},
     "--strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break: split files"},
     "--every": {"help": "a trigger interval such as '5 minutes'; default: catch up and stop"},
     "--url": {"help": "a JDBC URL; the password comes from the environment"},
     "--user": {},
@@ -83,18 +85,19 @@ def run(args: Namespace) -> None:
     warehouse.run_warehouse(build_session(), *files, args.output, args.load_time, args.strict).show()
 
 
-@_command("--feed", "--files", "--staging", "--load-time", "--strict", "--single-line")
+@_command("--feed", "--files", "--staging", "--load-time", "--strict")
 def stage(args: Namespace) -> None:
     """Append one feed's new lines to its staging table."""
-    warehouse.stage_files(
-        build_session(),
-        _FEEDS[args.feed],
-        args.files,
-        args.staging,
-        args.load_time,
-        args.strict,
-        multi_line=not args.single_line,
-    )
+    spark, feed = build_session(), _FEEDS[args.feed]
+    warehouse.stage_files(spark, feed, args.files, args.staging, args.load_time, args.strict)
+
+
+@_command("--feed", "--files", "--data", "--load-time")
+def archive(args: Namespace) -> None:
+    """Append a delivery's raw records to the table that the feed checks read."""
+    delivered_at = wall_time(args.load_time or datetime.now())
+    records = read_records(build_session(), args.files).withColumn("delivered_at", delivered_at)
+    records.write.mode("append").parquet(f"{args.data}/{_FEEDS[args.feed].record_table}.parquet")
 
 
 @_command("--staging", "--mart", "--last-year", "--strict")
@@ -110,6 +113,12 @@ def extend(args: Namespace) -> None:
     count_rows(layer.read_all(STAR_TABLES)).show()
 
 
+@_command("--mart")
+def compact(args: Namespace) -> None:
+    """Cluster anew the years of the fact that appends have scattered."""
+    print("Compacted years:", compact_facts(Layer(build_session(), args.mart)))
+
+
 @_command("--staging", "--layer", "--prior", "--strict")
 def normalise(args: Namespace) -> None:
     """Load the normalised layer from staging."""
@@ -142,10 +151,11 @@ def stream_stage(args: Namespace) -> None:
 
 @_command("--staging", "--mart", "--output", "--every")
 def stream_facts(args: Namespace) -> None:
-    """Turn staged lines into facts as they arrive, keyed by a mart's dimensions."""
+    """Turn parked and newly staged lines into facts, keyed by a mart's dimensions."""
     spark = build_session()
     published = Layer(spark, args.mart)
     dimensions = {table.name: published.read(table.name) for table in DIMENSION_TABLES}
+    loads.release_parked(Layer(spark, args.output), dimensions)
     staged = loads.staged_stream(spark, args.staging)
     loads.append_facts(staged, args.output, dimensions, args.every).awaitTermination()
 

@@ -106,6 +106,19 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.load_outcomes(Dataset(spark, data_dir).lines())
 
 
+def rejected_fact_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why validation keeps facts out of the mart, and how much in sales each reason costs."""
+    lines = Dataset(spark, data_dir).lines()
+    return reconciliation.fact_losses(check_facts(lines, check_dimensions(lines)))
+
+
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension attributes that have gone stale, because the feeds have since changed them."""
+    staged = Dataset(spark, data_dir).staged()
+    described = (star.PRODUCT, star.CUSTOMER, star.STORE, star.CASHIER)
+    return stack(reconciliation.stale_attributes(staged, dimension) for dimension in described)
+
+
 def core_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the normalised layer and the mart disagree."""
     data = Dataset(spark, data_dir)

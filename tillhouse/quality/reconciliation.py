@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY_TOTAL
+from tillhouse.functions.measures import MONEY_TOTAL, money_sums
 from tillhouse.functions.text import labels_where
 from tillhouse.model.lines import LOAD, is_valid_sale
+from tillhouse.model.star import Dimension
 from tillhouse.model.tables import SALES_YEARS
+from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.joins import absent_from, lookup, present_in
 from tillhouse.operators.rows import stack
 from tillhouse.scratch import materialize
@@ -76,6 +78,42 @@ def load_outcomes(lines: DataFrame, late_after_days: int = 30) -> DataFrame:
     )
 
 
+def fact_losses(checked_facts: DataFrame) -> DataFrame:
+    """Per channel and reason, the facts that validation rejects and the sales that they carry.
+
+    A fact counts under each of its reasons; `sole_reason_rows` are those that one fix would admit.
+    """
+    reasons = F.split("reason", ",")
+    return (
+        checked_facts.select("channel", "sales_amount", F.size(reasons).alias("faults"), F.explode(reasons).alias("reason"))
+        .groupBy("channel", "reason")
+        .agg(
+            F.count("*").alias("rejected_rows"),
+            F.count_if(F.col("faults") == 1).alias("sole_reason_rows"),
+            *money_sums("sales_amount"),
+        )
+    )
+
+
+def stale_attributes(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The attributes that a dimension keeps as first seen, although the newest line says otherwise."""
+    key, attributes = dimension.identity[0], dimension.attributes
+    named = staged.dropna(subset=key)
+    kept = first_per_key(named, [key], ["arrival", *attributes])
+    newest = last_per_key(named, [key], ["ta_insert_dt", "arrival", *attributes])
+    cells = F.arrays_zip(F.lit(list(attributes)), "kept", F.array(*attributes))
+    return (
+        newest.join(kept.select(key, F.array(*attributes).alias("kept")), key)
+        .select(
+            F.lit(dimension.table.name).alias("table_name"),
+            F.col(key).alias("natural_id"),
+            F.inline(cells).alias("column_name", "kept_value", "newest_value"),
+            F.col("ta_insert_dt").alias("last_staged"),
+        )
+        .where("NOT kept_value <=> newest_value")
+    )
+
+
 def order_differences(order_items: DataFrame, facts: DataFrame) -> DataFrame:
     """The orders whose line count or sales differ between the normalised layer and the mart."""
     sides = {"core": order_items, "mart": facts}

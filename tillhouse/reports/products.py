@@ -1,12 +1,13 @@
 """What sells, at which discount it stops paying, and which prices look wrong."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY_TOTAL, margin, money_sums, sums
-from tillhouse.model.tables import MONEY
+from tillhouse.functions.measures import MONEY_TOTAL, margin, money_sums, ratio, sums
+from tillhouse.model.tables import DIM_DATE, DIM_PRODUCT, FCT_SALES, MONEY
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import running_totals
 from tillhouse.reports.common import PRODUCT_GROUP, line_count, market, sales_year, with_product_group
@@ -68,6 +69,35 @@ def margin_by_discount_band(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def supplier_results(star_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each supplier's yearly sales, margin and share of returned units, from the star schema.
+
+    The fact is summed per product and year before it meets the product dimension.
+    """
+    quantity = F.col("quantity")
+    years = star_tables[DIM_DATE.name].select("date_id", F.col("year").alias("sales_year"))
+    per_product = (
+        lookup(star_tables[FCT_SALES.name], years, ["date_id"])
+        .groupBy("product_surr_id", "sales_year", F.isnull("profit"))
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
+            (-F.sum(F.least(quantity, F.lit(0)))).alias("units_returned"),
+            *sums("sales_amount", "profit"),
+        )
+    )
+    return (
+        per_product.join(star_tables[DIM_PRODUCT.name], "product_surr_id")
+        .groupBy("product_supplier", "sales_year")
+        .agg(
+            F.count_distinct("product_surr_id").alias("product_count"),
+            *sums("units_sold", "units_returned"),
+            *money_sums("sales_amount", "profit"),
+            margin().alias("margin"),
+            ratio(F.sum("units_returned"), F.sum("units_sold")).alias("return_rate"),
+        )
+    )
+
+
 def price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 10) -> DataFrame:
     """The lines whose unit price is over `factor` times off their product's exact lower median."""
     price, median = F.col("unit_price"), F.col("median_price")

@@ -8,6 +8,7 @@ from tillhouse.model import orders, star, tables
 from tillhouse.model.customers import observations, versions
 from tillhouse.model.hierarchy import PLACES, PRODUCT_GROUPS
 from tillhouse.model.products import upsert_products
+from tillhouse.model.validation import check_dimensions, check_facts
 from tillhouse.reports import customers, estimates, products, sales, stores
 from tillhouse.scratch import materialize, scratch_location
 from tillhouse.session import concurrently
@@ -78,6 +79,14 @@ def discount_band_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.margin_by_discount_band(data.sales(), data.products())
 
 
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's yearly sales, margin and return rate, from the validated star schema."""
+    lines = Dataset(spark, data_dir).lines()
+    dimensions = check_dimensions(lines)
+    facts = check_facts(lines, dimensions).where("reason IS NULL")
+    return products.supplier_results({**dimensions.accepted(), tables.FCT_SALES.name: facts})
+
+
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose unit price is far from their product's usual one, as after a lost comma."""
     return products.price_outliers(Dataset(spark, data_dir).sales())

@@ -25,6 +25,7 @@ _DIALECT = {
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"[^";\n]*+|(?!")[^;\n]*+)'
 _SELF_CONTAINED_RECORD = rf"\A(?!\z){_FIELD}(?:;{_FIELD})*+\z"
+_OPEN_QUOTE = rf'\A(?:{_FIELD};)*+"(?:[^"]++|"")*+\z'
 
 
 def is_self_contained(record: Column) -> Column:
@@ -32,20 +33,21 @@ def is_self_contained(record: Column) -> Column:
     return record.rlike(_SELF_CONTAINED_RECORD)
 
 
+def leaves_quote_open(text: Column) -> Column:
+    """Whether the text, read from the start of a record, ends inside a quoted field."""
+    return text.rlike(_OPEN_QUOTE)
+
+
 def read_files(
-    reader: DataFrameReader | DataStreamReader,
-    feed: Feed,
-    paths: str | list[str],
-    multi_line: bool = True,
+    reader: DataFrameReader | DataStreamReader, feed: Feed, paths: str | list[str]
 ) -> DataFrame:
     """Read every file below `paths` into the feed's columns, `source_file` and `reason`.
 
-    Quoted line breaks make Spark read each file in one task. For a feed that sends none, turn
-    `multi_line` off and large files are split between tasks.
+    Each file is read by one task, and blank lines are skipped.
     """
     records = (
         reader.schema(_schema(feed))
-        .options(**_DIALECT, header=True, multiLine=multi_line, recursiveFileLookup=True)
+        .options(**_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
         .csv(paths)
     )
     return records.withColumns(

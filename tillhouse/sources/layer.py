@@ -41,6 +41,10 @@ class Layer:
         """The folders that make up a table, relative to the table's own folder."""
         return list(self._tables[name]["folders"]) if name in self else []
 
+    def partitions(self, name: str) -> list[int]:
+        """The partition value of each folder of a partitioned table."""
+        return [int(folder.rpartition("=")[2]) for folder in self.folders(name)]
+
     def read(self, name: str, partitions: Iterable[int] | None = None) -> DataFrame:
         """A table, or only some partitions of it; the others are not even listed."""
         if name not in self:
@@ -84,12 +88,17 @@ class Layer:
         self._write(name, rows, self.folders(name), partition_by, options)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, partitions: Iterable[int]
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str,
+        partitions: Iterable[int],
+        options: Mapping[str, str] | None = None,
     ) -> None:
         """Make `rows` the content of some partitions, and keep the others' files."""
         replaced = set(self._holding(name, partitions))
         kept = [folder for folder in self.folders(name) if folder not in replaced]
-        self._write(name, rows, kept, partition_by, None)
+        self._write(name, rows, kept, partition_by, options)
 
     def commit(self) -> None:
         """Publish all writes of this handle at once; fails if another writer got there first."""
@@ -110,8 +119,8 @@ class Layer:
         return unlisted
 
     def _holding(self, name: str, partitions: Iterable[int]) -> list[str]:
-        wanted = {str(value) for value in partitions}
-        return [folder for folder in self.folders(name) if folder.rpartition("=")[2] in wanted]
+        wanted, values = set(partitions), self.partitions(name)
+        return [folder for folder, value in zip(self.folders(name), values) if value in wanted]
 
     def _write(
         self,

@@ -3,7 +3,7 @@
 `staged` is a stream of stacked staging lines, as `staged_stream` gives.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.history import rework_versions
-from tillhouse.plans.staging import write_parsed_load
+from tillhouse.plans.staging import write_load
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import concurrently, enable_skew_joins
 from tillhouse.sources.delimited import read_files
@@ -60,7 +60,7 @@ def stage_feed(
             arrived = {row[0] for row in records.select("ta_insert_dt").distinct().collect()}
             if waiting := arrived - table.loaded_deliveries():
                 is_waiting = F.col("ta_insert_dt").isin([wall_time(time) for time in waiting])
-                write_parsed_load(table, records.where(is_waiting), waiting).commit()
+                write_load(table, records.where(is_waiting), waiting).commit()
 
     files = read_files(stream_reader(spark), feed, landing)
     records = files.withColumn("ta_insert_dt", delivery_time("source_file"))
@@ -74,29 +74,28 @@ def append_facts(
 
     A parked line keeps the `sales_id` that it was given, and a `status` that names what is missing.
     """
-    status = F.coalesce(
-        *(
-            F.when(F.isnull(dimension.key), dimension.table.name.replace("dim_", "no_"))
-            for dimension in star.KEYED_DIMENSIONS
-        )
-    )
 
     def apply(layer: Layer, sales: DataFrame) -> None:
         last_id = layer.progress.get(LAST_SALES_ID, 0)
         keyed = number_rows(star.attach_keys(sales, dimensions), "sales_id", after=last_id)
-        *_, line_count = concurrently(
-            layer.spark,
-            lambda: store_facts(layer, keyed.where(status.isNull()), append=True, clustered=False),
-            lambda: layer.append(PARKED, keyed.withColumn("status", status).dropna(subset="status")),
-            keyed.count,
-        )
-        layer.progress[LAST_SALES_ID] = last_id + line_count
+        _append_or_park(layer, keyed, layer.append)
+        layer.progress[LAST_SALES_ID] = last_id + keyed.count()
 
     members = (name for dimension in star.DIMENSIONS[1:] for name in dimension.identity)
     sales = valid_sales(cleanse(staged)).select(*TRACE, "order_id", "order_date", *members, *MEASURES)
     return write_to_layer(sales, location, apply, every=every)
 
 
+def release_parked(layer: Layer, dimensions: Mapping[str, DataFrame]) -> None:
+    """Move the parked lines that newer `dimensions` can key into the fact, while no stream runs."""
+    if PARKED in layer:
+        keys = (dimension.key for dimension in star.KEYED_DIMENSIONS)
+        with scratch_scope(layer.spark):
+            retried = star.attach_keys(layer.read(PARKED).drop(*keys), dimensions)
+            _append_or_park(layer, materialize(retried), layer.replace)
+        layer.commit()
+
+
 def upsert_products(staged: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep each product at the attributes of its latest load, in whatever order loads arrive."""
 
@@ -132,3 +131,16 @@ def maintain_history(staged: DataFrame, location: str, every: str | None = None)
 
     lines = within_bounds(cleanse(staged)).select(*CUSTOMER, "order_date", "channel", "arrival")
     return write_to_layer(lines, location, apply, condense=customers.observations, every=every)
+
+
+def _append_or_park(layer: Layer, keyed: DataFrame, park: Callable[[str, DataFrame], None]) -> None:
+    missing = (
+        F.when(F.isnull(dimension.key), dimension.table.name.replace("dim_", "no_"))
+        for dimension in star.KEYED_DIMENSIONS
+    )
+    judged = keyed.withColumn("status", F.coalesce(*missing))
+    concurrently(
+        layer.spark,
+        lambda: store_facts(layer, judged.where(F.isnull("status")), append=True, clustered=False),
+        lambda: park(PARKED, judged.where(F.isnotnull("status"))),
+    )

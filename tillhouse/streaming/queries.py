@@ -54,14 +54,15 @@ def stream_stage_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Stream all lines against the dimensions as of `cutoff`; count the appended and the parked."""
-    earlier, _ = split_at(Dataset(spark, data_dir).staged(), cutoff)
-    dimensions = star.build_dimensions(earlier, star.KEYED_DIMENSIONS)
-    layer = _replay(spark, data_dir, partial(loads.append_facts, dimensions=dimensions))
-    appended = layer.read(FCT_SALES.name).withColumn("status", F.lit("appended"))
-    parked = layer.read(loads.PARKED).select("*", sales_year())
-    return stack([appended, parked]).groupBy("sales_year", "channel", "status").agg(
-        line_count(), *money_sums("sales_amount")
-    )
+    return _fact_outcomes(_stream_facts(spark, data_dir, cutoff))
+
+
+def parked_lines_release(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The streamed facts once the dimensions have caught up and the parked lines were retried."""
+    layer = _stream_facts(spark, data_dir, cutoff)
+    current = star.build_dimensions(Dataset(spark, data_dir).staged(), star.KEYED_DIMENSIONS)
+    loads.release_parked(layer, current)
+    return _fact_outcomes(layer)
 
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +106,19 @@ def _replay(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str],
     return replay_staging(
         Dataset(spark, data_dir), lambda staging, output: job(loads.staged_stream(spark, staging), output)
     )
+
+
+def _stream_facts(spark: SparkSession, data_dir: str, cutoff: datetime) -> Layer:
+    earlier, _ = split_at(Dataset(spark, data_dir).staged(), cutoff)
+    dimensions = star.build_dimensions(earlier, star.KEYED_DIMENSIONS)
+    return _replay(spark, data_dir, partial(loads.append_facts, dimensions=dimensions))
+
+
+def _fact_outcomes(layer: Layer) -> DataFrame:
+    appended = layer.read(FCT_SALES.name).withColumn("status", F.lit("appended"))
+    parked = layer.read(loads.PARKED).select("*", sales_year())
+    return (
+        stack([appended, parked])
+        .groupBy("sales_year", "channel", "status")
+        .agg(line_count(), *money_sums("sales_amount"))
+    )
