@@ -11,7 +11,19 @@ from random import Random
 from tests.builders import line, record, write_tables
 from tillhouse.sources.feeds import FEEDS, Feed
 
-_ODD_TEXTS = [None, None, None, "", " ", " x ", 'a;"b"\nc\\', "\U0001f600", "Ａ", "é" * 50, "y" * 300]
+_ODD_TEXTS = [
+    None,
+    None,
+    None,
+    "",
+    " ",
+    " x ",
+    'a;"b"\nc\\',
+    "\U0001f600",
+    "Ａ",
+    "é" * 50,
+    "y" * 300,
+]
 _CHOICES = {
     "customer_first_name": ["Ann", "ann ", "Anna", "Hannah", "Änn", "Bo"],
     "customer_last_name": ["Lee", "Lee", "Lee", "LEE"],
@@ -76,7 +88,9 @@ def _line(random: Random) -> dict:
         order_date=random.choice([f"{day:%d.%m.%Y}", f"{day.day}.{day.month}.{day.year}"]),
         ship_date=f"{shipped:%d.%m.%Y}",
         customer_id=f"C{customer}",
-        customer_phone=random.choice([f"555-01{customer:02}", f"(555) 01{customer // 3 * 4:02}", "0000000"]),
+        customer_phone=random.choice(
+            [f"555-01{customer:02}", f"(555) 01{customer // 3 * 4:02}", "0000000"]
+        ),
         product_id=f"P{min(random.randrange(60), random.randrange(60))}",
         store_id=f"S{random.randrange(6)}",
         cashier_id=f"K{random.randrange(9)}",
@@ -97,10 +111,22 @@ def _records(random: Random, feed: Feed, staged: list[dict]) -> list[dict]:
     records = []
     for delivered_at in _DELIVERY_TIMES:
         for part in ("a b.csv", "_b/c=1%.csv"):
-            fresh = [{**_line(random), "row_id": random.choice([None, *map(str, range(390, 430))])} for _ in range(25)]
-            fresh.append(line(row_id=str(random.random())[:9], order_date="1.6.2023", geo_city="\U0001f600" * 1000))
+            fresh = [
+                {**_line(random), "row_id": random.choice([None, *map(str, range(390, 430))])}
+                for _ in range(25)
+            ]
+            fresh.append(
+                line(
+                    row_id=str(random.random())[:9],
+                    order_date="1.6.2023",
+                    geo_city="\U0001f600" * 1000,
+                )
+            )
             edited = [{**row, "sales": "1", "geo_city": None} for row in random.sample(staged, 8)]
-            texts = [record(feed, row) for row in (*fresh, *fresh[:3], *edited, *random.sample(staged, 5))]
+            texts = [
+                record(feed, row)
+                for row in (*fresh, *fresh[:3], *edited, *random.sample(staged, 5))
+            ]
             texts = random.sample(texts + malformed, len(texts) + len(malformed))
             records += [
                 {
@@ -120,7 +146,9 @@ def _prior_tables(random: Random) -> dict[str, list[dict]]:
     subcategories = [(2, "Spares", 7), (4, "Spares", 3), (5, "Tools", 99), (20, "Gone", 9)]
     starts = [date(2020, 1, 1), date(2021, 6, 1), date(2024, 12, 20), date(2030, 1, 1)]
     return {
-        "prior_categories": [{"category_id": key, "category_name": name, **source} for key, name in categories],
+        "prior_categories": [
+            {"category_id": key, "category_name": name, **source} for key, name in categories
+        ],
         "prior_subcategories": [
             {"subcategory_id": key, "subcategory_name": name, "category_id": parent}
             for key, name, parent in subcategories

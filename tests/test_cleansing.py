@@ -75,19 +75,28 @@ def test_dates(spark):
 
 @pytest.mark.parametrize(
     "column, result, cases",
-    [("sales", "sales_amount", MONEY), ("discount", "discount", DISCOUNTS), ("quantity", "quantity", QUANTITIES)],
+    [
+        ("sales", "sales_amount", MONEY),
+        ("discount", "discount", DISCOUNTS),
+        ("quantity", "quantity", QUANTITIES),
+    ],
 )
 def test_numbers(spark, column, result, cases):
-    expected = {text: value if value in (None, BAD) else Decimal(value) for text, value in cases.items()}
+    expected = {
+        text: value if value in (None, BAD) else Decimal(value) for text, value in cases.items()
+    }
     assert read(spark, column, cases, result) == expected
 
 
 def test_random_text_reads_as_exact_decimal_arithmetic_does(spark):
     random = Random(5)
-    texts = {"".join(random.choices("00012559.e-+ ", k=random.randrange(1, 8))) for _ in range(6000)}
+    texts = {
+        "".join(random.choices("00012559.e-+ ", k=random.randrange(1, 8))) for _ in range(6000)
+    }
     text = F.col("text")
     rows = frame(spark, "text string", zip(texts))
-    for written, amount, count in rows.select(text, parse_decimal(text, "decimal(5,2)"), parse_integer(text)).collect():
+    parsed = rows.select(text, parse_decimal(text, "decimal(5,2)"), parse_integer(text))
+    for written, amount, count in parsed.collect():
         is_number = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", written)
         exact = Decimal(written) if is_number else Decimal("Infinity")
         fits = abs(exact) < Decimal("999.995")
@@ -108,7 +117,10 @@ def test_total_cost_uses_two_place_inputs_and_can_overflow(spark):
 
 def test_the_table_decides_the_channel(spark):
     stacked = lines(spark, [line(channel="Offline")], [line(channel=None)])
-    assert stacked.select("channel", "store_id").collect() == [("Online", None), ("Offline", "store_id")]
+    assert stacked.select("channel", "store_id").collect() == [
+        ("Online", None),
+        ("Offline", "store_id"),
+    ]
 
 
 def test_limits_count_characters_and_not_bytes(spark):

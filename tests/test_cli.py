@@ -19,7 +19,9 @@ def run(command: str) -> None:
 def test_a_week_of_operation(spark, tmp_path, capsys):
     online = write_file(tmp_path / "web/a.csv", ONLINE, [line(), line(row_id="2", quantity="2.5")])
     offline = write_file(tmp_path / "erp/a.csv", OFFLINE, [line()])
-    more = write_file(tmp_path / "more/a.csv", ONLINE, [line(), line(row_id="3", order_date="2.1.2028")])
+    more = write_file(
+        tmp_path / "more/a.csv", ONLINE, [line(), line(row_id="3", order_date="2.1.2028")]
+    )
     staging, mart = tmp_path / "staging", tmp_path / "mart"
 
     run(f"run --online {online} --offline {offline}/a.csv --output {tmp_path}")

@@ -41,7 +41,10 @@ def test_the_layer_holds_the_stated_rows_and_a_rerun_changes_none(spark, awkward
         stated = expected.sql(definition(name)).to_arrow_table()
         shared = [column for column in table.columns if column in stated.column_names]
         assert_same_table(layer.read(table.name).select(shared).toArrow(), stated.select(shared))
-    for name, levels in (("geo", tables.GEOGRAPHY_TABLES), ("product", tables.PRODUCT_GROUP_TABLES)):
+    for name, levels in (
+        ("geo", tables.GEOGRAPHY_TABLES),
+        ("product", tables.PRODUCT_GROUP_TABLES),
+    ):
         members = expected.sql(definition(f"core_{name}_hierarchy"))
         sizes = members.aggregate("level_name || '_id', count(*)").fetchall()
         assert {table.key[0]: counts[table.name] for table in levels} == dict(sizes)
@@ -52,7 +55,10 @@ def test_the_layer_holds_the_stated_rows_and_a_rerun_changes_none(spark, awkward
 
 
 def test_a_later_load_keeps_keys_and_admits_a_line_whose_order_has_come(spark, tmp_path):
-    early = [line(row_id="1", geo_market="West"), line(row_id="2", order_id="headless", customer_id=None)]
+    early = [
+        line(row_id="1", geo_market="West"),
+        line(row_id="2", order_id="headless", customer_id=None),
+    ]
     later = line(
         row_id="3",
         order_id="headless",
@@ -61,7 +67,8 @@ def test_a_later_load_keeps_keys_and_admits_a_line_whose_order_has_come(spark, t
         ta_insert_dt=MONDAY + timedelta(days=7),
     )
     before, after = (
-        write_tables(tmp_path / name, stg_online=rows) for name, rows in (("a", early), ("b", [*early, later]))
+        write_tables(tmp_path / name, stg_online=rows)
+        for name, rows in (("a", early), ("b", [*early, later]))
     )
     location = tmp_path / "core"
     with pytest.raises(ConstraintViolation, match="no_parent:order_id"):
@@ -75,7 +82,9 @@ def test_a_later_load_keeps_keys_and_admits_a_line_whose_order_has_come(spark, t
     new = content(layer)
     assert all(old[name] <= new[name] for name in old if name != tables.PRODUCTS.name)
     assert sorted(item[0] for item in new[tables.ORDER_ITEMS.name]) == [1, 2, 3]
-    product = layer.read(tables.PRODUCTS.name).select("product_name", "ta_insert_dt", "ta_update_dt")
+    product = layer.read(tables.PRODUCTS.name).select(
+        "product_name", "ta_insert_dt", "ta_update_dt"
+    )
     assert product.collect() == [("renamed", MONDAY, later["ta_insert_dt"])]
     assert layer.read(QUARANTINE).count() == 0
 

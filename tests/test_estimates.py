@@ -42,7 +42,9 @@ def test_distinct_customers_are_within_three_percent(spark, folder, exact):
 
 
 def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, folder, exact):
-    strata = exact.sql("SELECT (channel, sales_year), list(amount ORDER BY amount) FROM orders GROUP BY 1")
+    strata = exact.sql(
+        "SELECT (channel, sales_year), list(amount ORDER BY amount) FROM orders GROUP BY 1"
+    )
     ordered = dict(strata.fetchall())
     found = queries.approx_order_value_quantiles(spark, folder).collect()
     assert len(found) == 5 * len(ordered)
@@ -63,7 +65,9 @@ def test_the_sample_has_its_exact_size_is_unbiased_and_repeats(spark, folder, ex
         assert set(picks.stratum_orders) == {len(orders)}
         assert list(picks.line_count) == list(chosen.line_count)
         for measure in ("amount", "first_date"):
-            shares = [(rows[measure] < orders[measure].median()).mean() for rows in (orders, chosen)]
+            shares = [
+                (rows[measure] < orders[measure].median()).mean() for rows in (orders, chosen)
+            ]
             assert abs(shares[0] - shares[1]) <= 2.5 / sqrt(size)
     assert bag(estimates.audit_sample(Dataset(spark, folder).sales().repartition(5))) == bag(sample)
 
@@ -80,4 +84,6 @@ def test_a_preview_shows_real_rows(spark, awkward_dir):
     for name, (source, size) in sources.items():
         shown = [row for row in rows if row.source_table == name]
         assert sorted(row.preview_no for row in shown) == list(range(1, size + 1))
-        assert Counter(row[2:] for row in shown) <= Counter(source.select(*preview.columns[2:]).fetchall())
+        assert Counter(row[2:] for row in shown) <= Counter(
+            source.select(*preview.columns[2:]).fetchall()
+        )

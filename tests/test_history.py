@@ -36,7 +36,11 @@ def test_a_late_line_splits_a_version_and_another_merges_it_again(spark, tmp_pat
     assert versions(layer) == [(1, "A", 1, None)]
 
     layer = take_in(seen(3, "B"))
-    assert versions(layer) == [(1, "A", 1, date(2023, 3, 1)), (3, "B", 3, date(2023, 4, 1)), (4, "A", 4, None)]
+    assert versions(layer) == [
+        (1, "A", 1, date(2023, 3, 1)),
+        (3, "B", 3, date(2023, 4, 1)),
+        (4, "A", 4, None),
+    ]
     assert order_keys(layer) == {"C1-1-1": 1, "C1-3-1": 3, "C1-4-1": 4, "C2-1-1": 2}
 
     layer = take_in(seen(3, "A", row_id="2"))

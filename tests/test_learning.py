@@ -17,7 +17,9 @@ from tillhouse.scratch import materialize
 
 @pytest.fixture(scope="module")
 def known_sales(large_dir) -> pd.DataFrame:
-    columns = "customer_id, order_id, product_id, sales_year, order_date, quantity, sales_amount, profit"
+    columns = (
+        "customer_id, order_id, product_id, sales_year, order_date, quantity, sales_amount, profit"
+    )
     return open_tables(large_dir).sql(definition("sales_lines")).select(columns).df()
 
 
@@ -34,7 +36,9 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_value_clusters_are_tight_stable_and_repeatable(spark, large_dir, configure):
     clustered = queries.customer_value_clusters(spark, large_dir)
     found = clustered.toPandas()
-    logs = np.log1p(found[["recency_days", "order_count", "sales_amount"]].astype(float).clip(lower=0))
+    logs = np.log1p(
+        found[["recency_days", "order_count", "sales_amount"]].astype(float).clip(lower=0)
+    )
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(found.cluster_no).mean()
     distances = ((points.values[:, None] - centres.values) ** 2).sum(axis=2)
@@ -51,16 +55,23 @@ def test_churn_scores_rank_at_least_as_well_as_recency(spark, large_dir, known_s
     earlier = known_sales[known_sales.sales_year < 2026].groupby("customer_id")
     stayed = set(known_sales[known_sales.sales_year == 2026].customer_id)
     assert found.order_count.to_dict() == earlier.order_id.nunique().to_dict()
-    assert found.recency_days.to_dict() == (pd.Timestamp(2026, 1, 1) - earlier.order_date.max()).dt.days.to_dict()
+    recency = (pd.Timestamp(2026, 1, 1) - earlier.order_date.max()).dt.days
+    assert found.recency_days.to_dict() == recency.to_dict()
     assert set(found.index[found.churned]) == set(found.index) - stayed
     assert found.churn_score.between(0, 1).all()
-    assert area_under_curve(found.churn_score, found.churned) >= area_under_curve(found.recency_days, found.churned)
+    baseline = area_under_curve(found.recency_days, found.churned)
+    assert area_under_curve(found.churn_score, found.churned) >= baseline
 
 
 def test_the_forecast_beats_last_years_average(spark, large_dir):
-    found, last_year = (queries.subcategory_demand_forecast(spark, large_dir, year).toPandas() for year in (2026, 2025))
+    found, last_year = (
+        queries.subcategory_demand_forecast(spark, large_dir, year).toPandas()
+        for year in (2026, 2025)
+    )
     series = ["category_name", "subcategory_name"]
-    naive = found.join(last_year.groupby(series).actual_units.mean().rename("naive"), on=series).naive
+    naive = (
+        found.join(last_year.groupby(series).actual_units.mean().rename("naive"), on=series).naive
+    )
     assert (found.groupby(series).size() == 12).all() and (found.forecast_units >= 0).all()
     error = (found.forecast_units - found.actual_units).abs().sum()
     assert error < 0.7 * (naive.fillna(0) - found.actual_units).abs().sum()
@@ -72,7 +83,8 @@ def test_profit_estimates_beat_the_average_margin(spark, large_dir, known_sales)
     training = known_sales[(known_sales.sales_year < 2027) & known_sales.profit.notna()]
     tested = found[["sales_amount", "profit", "estimated_profit"]].dropna().astype(float)
     baseline = tested.sales_amount * training.profit.sum() / training.sales_amount.sum()
-    assert (tested.estimated_profit - tested.profit).abs().mean() <= 0.5 * (baseline - tested.profit).abs().mean()
+    error = (tested.estimated_profit - tested.profit).abs().mean()
+    assert error <= 0.5 * (baseline - tested.profit).abs().mean()
 
 
 def test_suggested_groups_are_mostly_the_given_ones(spark, large_dir):
@@ -80,7 +92,8 @@ def test_suggested_groups_are_mostly_the_given_ones(spark, large_dir):
     assert found.suggested_subcategory.notna().all()
     labelled = found.dropna()
     same_category = labelled.suggested_category == labelled.category_name
-    assert (same_category & (labelled.suggested_subcategory == labelled.subcategory_name)).mean() >= 0.75
+    same_subcategory = labelled.suggested_subcategory == labelled.subcategory_name
+    assert (same_category & same_subcategory).mean() >= 0.75
 
 
 def test_a_misfiled_product_cannot_vouch_for_itself(spark):
@@ -97,7 +110,12 @@ def test_recommendations_hit_far_more_often_than_chance(spark, large_dir, known_
     owned = bought[bought.sales_year < 2027].groupby("customer_id").product_id.agg(set)
     later = bought[bought.sales_year == 2027].groupby("customer_id").product_id.agg(set)
     assortment = set().union(*owned)
-    lists = queries.product_recommendations(spark, large_dir).toPandas().groupby("customer_id").product_id.agg(set)
+    lists = (
+        queries.product_recommendations(spark, large_dir)
+        .toPandas()
+        .groupby("customer_id")
+        .product_id.agg(set)
+    )
     hits = chance = 0
     for customer in later.index.intersection(lists.index):
         new = (later[customer] & assortment) - owned[customer]
@@ -108,7 +126,9 @@ def test_recommendations_hit_far_more_often_than_chance(spark, large_dir, known_
 
 def test_recommendations_equal_scoring_every_product(spark):
     random = np.random.default_rng(7)
-    purchases = {(f"C{random.integers(25)}", int(random.integers(60, size=2).min())) for _ in range(300)}
+    purchases = {
+        (f"C{random.integers(25)}", int(random.integers(60, size=2).min())) for _ in range(300)
+    }
     buyers = Counter(product for _, product in purchases)
     purchases |= {("reseller", product) for product in sorted(buyers)[:-3]}
     buyers, owned = Counter(product for _, product in purchases), defaultdict(set)
@@ -124,11 +144,17 @@ def test_recommendations_equal_scoring_every_product(spark):
         (customer, rank, f"P{product:02}")
         for customer in owned
         for rank, (_, product) in enumerate(
-            sorted((-score(customer, new), new) for new in set(buyers) - owned[customer])[:10], start=1
+            sorted((-score(customer, new), new) for new in set(buyers) - owned[customer])[:10],
+            start=1,
         )
     }
-    rows = [line(customer_id=who, product_id=f"P{what:02}", sub_category=str(what % 4)) for who, what in purchases]
-    assert bag(recommendations.recommend(sales(spark, rows), 2027).drop("score")) == Counter(expected)
+    rows = [
+        line(customer_id=who, product_id=f"P{what:02}", sub_category=str(what % 4))
+        for who, what in purchases
+    ]
+    assert bag(recommendations.recommend(sales(spark, rows), 2027).drop("score")) == Counter(
+        expected
+    )
 
 
 def test_held_back_lines_change_no_prediction(spark, awkward_dir, awkward_sales):

@@ -24,7 +24,13 @@ def content(layer: Layer) -> dict:
 
 def test_a_small_star_worked_out_by_hand(spark):
     def sale(row_id, day, customer, product, postal_code, amount, profit, freight):
-        names = ("customer_id", "customer_first_name", "customer_last_name", "product_id", "product_name")
+        names = (
+            "customer_id",
+            "customer_first_name",
+            "customer_last_name",
+            "product_id",
+            "product_name",
+        )
         return line(
             **dict(zip(names, (*customer, *product))),
             row_id=row_id,
@@ -39,10 +45,28 @@ def test_a_small_star_worked_out_by_hand(spark):
         spark,
         online=[
             sale("10", "31.02.2023", ("C3", None, None), ("P5", "Lamp"), "01001", "5", "1", "1"),
-            sale("2", "31.12.2022", ("C2", "Ann", "Lee"), ("P9", "Desk"), None, "$1 000,00", "200", "10,5"),
+            sale(
+                "2",
+                "31.12.2022",
+                ("C2", "Ann", "Lee"),
+                ("P9", "Desk"),
+                None,
+                "$1 000,00",
+                "200",
+                "10,5",
+            ),
         ],
         offline=[
-            sale("1", "01.01.2023", ("C2", "Anne", "Lee"), ("P9", "Desk XL"), None, "50", "-$5,25", "2"),
+            sale(
+                "1",
+                "01.01.2023",
+                ("C2", "Anne", "Lee"),
+                ("P9", "Desk XL"),
+                None,
+                "50",
+                "-$5,25",
+                "2",
+            ),
             sale("2", "1.1.2023", ("C1", None, "Kim"), ("P1", "Pen"), "01001", "3", "nan", "1"),
         ],
     )
@@ -60,9 +84,16 @@ def test_a_small_star_worked_out_by_hand(spark):
 
 
 def test_rejected_rows_are_quarantined_and_the_others_keep_their_keys(spark, tmp_path):
-    online = [line(row_id="1", geo_postalcode="9" * 21), line(row_id="2", order_date="1.1.2028"), line(row_id="3")]
+    online = [
+        line(row_id="1", geo_postalcode="9" * 21),
+        line(row_id="2", order_date="1.1.2028"),
+        line(row_id="3"),
+    ]
     layer = mart.publish_star(lines(spark, online, [line(store_id=None)]), tmp_path)
-    assert sorted(layer.read("fct_sales").select("sales_id", "geography_id").collect()) == [(3, 2), (4, 2)]
+    assert sorted(layer.read("fct_sales").select("sales_id", "geography_id").collect()) == [
+        (3, 2),
+        (4, 2),
+    ]
     assert sorted(layer.read(QUARANTINE).select("table_name", "reason").collect()) == [
         ("dim_geography", "too_long:postal_code"),
         ("dim_store", "missing:store_id"),
@@ -71,7 +102,9 @@ def test_rejected_rows_are_quarantined_and_the_others_keep_their_keys(spark, tmp
     ]
 
 
-def test_a_failed_refresh_keeps_the_old_mart_and_the_next_replaces_all_of_it(spark, tmp_path, monkeypatch):
+def test_a_failed_refresh_keeps_the_old_mart_and_the_next_replaces_all_of_it(
+    spark, tmp_path, monkeypatch
+):
     old = content(mart.publish_star(lines(spark, [line(order_date="1.1.2022")]), tmp_path))
     newer = lines(spark, [line(order_date="1.1.2023"), line(quantity=None)])
 
@@ -92,28 +125,44 @@ def test_a_failed_refresh_keeps_the_old_mart_and_the_next_replaces_all_of_it(spa
 
 
 def test_extending_a_full_refresh_adds_a_late_load_and_touches_no_file(spark, tmp_path):
-    online = [line(row_id="1", order_date="1.1.2022", customer_id="B"), line(row_id="2", quantity=None)]
+    online = [
+        line(row_id="1", order_date="1.1.2022", customer_id="B"),
+        line(row_id="2", quantity=None),
+    ]
     first = mart.publish_star(lines(spark, online), tmp_path)
     late = [line(customer_id="A", order_date="1.1.2023", ta_insert_dt=MONDAY.replace(year=2023))]
 
     second = mart.extend_mart(staged(spark, online, late), tmp_path)
     added = set(second.folders("fct_sales")) - set(first.folders("fct_sales"))
     assert [folder[-4:] for folder in added] == ["2023"]
-    assert sorted(second.read("fct_sales").select("sales_id", "customer_surr_id").collect()) == [(1, 1), (3, 3)]
+    assert sorted(second.read("fct_sales").select("sales_id", "customer_surr_id").collect()) == [
+        (1, 1),
+        (3, 3),
+    ]
     require_sound(audit(STAR_TABLES, second.read_all(STAR_TABLES)))
     assert mart.extend_mart(staged(spark, online, late), tmp_path).version == second.version
 
 
 def test_readers_see_only_whole_refreshes(spark, awkward_dir):
     def loaded(tables) -> dict:
-        return dict(tables.sql(definition("star_full_refresh")).select("table_name, rows_loaded").fetchall())
+        return dict(
+            tables.sql(definition("star_full_refresh")).select("table_name, rows_loaded").fetchall()
+        )
 
     earlier = open_tables(awkward_dir)
     for name in (feed.staging_table for feed in FEEDS):
         earlier.execute(f"CREATE TABLE kept_{name} AS FROM {name} WHERE ta_insert_dt < '{CUTOFF}'")
         earlier.execute(f"CREATE OR REPLACE VIEW {name} AS FROM kept_{name}")
-    phases = {"first": loaded(earlier), "stopped": loaded(earlier), "restarted": loaded(open_tables(awkward_dir))}
-    expected = [(phase, table.name, counts[table.name], 0) for phase, counts in phases.items() for table in STAR_TABLES]
+    phases = {
+        "first": loaded(earlier),
+        "stopped": loaded(earlier),
+        "restarted": loaded(open_tables(awkward_dir)),
+    }
+    expected = [
+        (phase, table.name, counts[table.name], 0)
+        for phase, counts in phases.items()
+        for table in STAR_TABLES
+    ]
     assert phases["first"] != phases["restarted"]
     assert sorted(queries.star_refresh_restart(spark, awkward_dir).collect()) == sorted(expected)
 

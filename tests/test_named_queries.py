@@ -15,15 +15,19 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The results of the selected cases, computed a few at a time because each is mostly latency."""
+    """The selected cases' results, computed a few at a time because each is mostly latency."""
 
     def run(name: str, folder: str):
         return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        (case["name"], case["folder"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["folder"])
+        )
         for case in cases
     }
     pool.shutdown(cancel_futures=True)

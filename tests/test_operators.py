@@ -32,12 +32,18 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, against in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != against)))
+            costs.append(
+                min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != against))
+            )
     return costs[-1]
 
 
 def test_first_and_last_rows_are_whole_and_nulls_sort_last(spark):
-    rows = frame(spark, "key string, a int, b string", [("k", 1, None), ("k", 2, "x"), ("k", None, "a"), (None, 5, "n")])
+    rows = frame(
+        spark,
+        "key string, a int, b string",
+        [("k", 1, None), ("k", 2, "x"), ("k", None, "a"), (None, 5, "n")],
+    )
     assert set(bag(first_per_key(rows, ["key"], ["a", "b"]))) == {("k", 1, None), (None, 5, "n")}
     assert set(bag(last_per_key(rows, ["key"], ["a", "b"]))) == {("k", None, "a"), (None, 5, "n")}
 
@@ -56,7 +62,9 @@ def test_as_of_join(spark, forward):
     events = {(random.choice("abd"), day()) for _ in range(12)}
     expected = Counter()
     for key, when in rows:
-        reachable = [at for owner, at in events if owner == key and (at >= when if forward else at <= when)]
+        reachable = [
+            at for owner, at in events if owner == key and (at >= when if forward else at <= when)
+        ]
         expected[key, when, (min if forward else max)(reachable, default=None)] += 1
     sides = frame(spark, "key string, day date", rows), frame(spark, "key string, at date", events)
     assert bag(as_of_join(*sides, "key", "day", "at", forward)) == expected
@@ -87,7 +95,10 @@ def test_unordered_numbering_is_gap_free(spark):
 @pytest.mark.parametrize("grouped", [False, True])
 def test_running_totals(spark, grouped):
     random = Random(3)
-    rows = [(random.choice([1, 1, 1, 1, 2, 3, None]), step, random.randrange(-5, 9)) for step in range(300)]
+    rows = [
+        (random.choice([1, 1, 1, 1, 2, 3, None]), step, random.randrange(-5, 9))
+        for step in range(300)
+    ]
 
     def group_of(row):
         return nulls_last(row[0]) if grouped else 0
@@ -95,7 +106,9 @@ def test_running_totals(spark, grouped):
     expected = Counter()
     for _, members in groupby(sorted(rows, key=group_of), key=group_of):
         members = list(members)
-        expected.update((*row, total) for row, total in zip(members, accumulate(row[2] for row in members)))
+        expected.update(
+            (*row, total) for row, total in zip(members, accumulate(row[2] for row in members))
+        )
     table = frame(spark, "key int, step int, amount int", rows)
     found = running_totals(table, ["step"], {"total": F.col("amount")}, ["key"] if grouped else [])
     assert bag(found) == expected
@@ -110,9 +123,22 @@ def test_with_next_stops_at_the_end_of_a_group(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = Random(4).sample(range(100, 300), 200)
-    edges = [*pairwise(chain), *((50, spoke) for spoke in range(20, 80)), (1, 2), (2, 3), (3, 1), (9, 9)]
-    expected = {node: group[0] for group in (range(100, 300), range(20, 80), range(1, 4)) for node in group[1:]}
-    assert bag(connected_components(frame(spark, "a int, b int", edges))) == Counter(expected.items())
+    edges = [
+        *pairwise(chain),
+        *((50, spoke) for spoke in range(20, 80)),
+        (1, 2),
+        (2, 3),
+        (3, 1),
+        (9, 9),
+    ]
+    expected = {
+        node: group[0]
+        for group in (range(100, 300), range(20, 80), range(1, 4))
+        for node in group[1:]
+    }
+    assert bag(connected_components(frame(spark, "a int, b int", edges))) == Counter(
+        expected.items()
+    )
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
@@ -137,9 +163,15 @@ def test_near_pairs_of_short_and_long_texts(spark, max_edits):
 
 def test_basket_figures_are_exact_when_large_baskets_are_set_aside(spark):
     random = Random(6)
-    contents = [random.sample(range(40), size) for size in (40, 30, 30, 22, 12, 9, 6, *[1, 2, 3, 4] * 15)]
+    contents = [
+        random.sample(range(40), size) for size in (40, 30, 30, 22, 12, 9, 6, *[1, 2, 3, 4] * 15)
+    ]
     contents += [[90], [91, 92, 93, 94, 95, 96]]
-    members = frame(spark, "basket int, item int", [(b, item) for b, items in enumerate(contents) for item in items])
+    members = frame(
+        spark,
+        "basket int, item int",
+        [(b, item) for b, items in enumerate(contents) for item in items],
+    )
     shared = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
     links = defaultdict(dict)
     for (one, other), count in shared.items():
@@ -154,7 +186,9 @@ def test_basket_figures_are_exact_when_large_baskets_are_set_aside(spark):
     for _ in range(3):
         paid = {item: score / sum(links[item].values()) for item, score in scores.items()}
         scores = {
-            item: 0.15 / len(links) + 0.85 * sum(paid[other] * count for other, count in partners.items())
+            item: 0.15 / len(links) + 0.85 * sum(
+                paid[other] * count for other, count in partners.items()
+            )
             for item, partners in links.items()
         }
     found = baskets.page_rank(members, iterations=3, damping=0.85).select("item", "score")
@@ -165,15 +199,31 @@ def test_one_huge_basket_is_never_expanded_into_pairs(spark):
     huge = spark.range(100_000).selectExpr("0 AS basket", "int(id) AS item")
     members = huge.union(frame(spark, "basket int, item int", [(1, 5), (1, 6), (2, 5), (2, 6)]))
     assert baskets.frequent_pairs(members, 3).collect() == [(5, 6, 3)]
-    assert bag(baskets.neighbour_counts(members).groupBy("neighbours").count()) == {(99_999, 100_000): 1}
+    assert bag(baskets.neighbour_counts(members).groupBy("neighbours").count()) == {
+        (99_999, 100_000): 1
+    }
 
 
 def test_audit_finds_repeated_keys_orphans_and_faulty_values(spark):
-    parents = frame(spark, "category_id long, category_name string, source_system string", [(1, "a", "s"), (1, None, "s")])
-    children = frame(spark, "subcategory_id long, subcategory_name string, category_id long", [(1, "x" * 101, 2), (2, "y", 3)])
-    tables = {CATEGORIES.name: conform(parents, CATEGORIES), SUBCATEGORIES.name: conform(children, SUBCATEGORIES)}
+    parents = frame(
+        spark,
+        "category_id long, category_name string, source_system string",
+        [(1, "a", "s"), (1, None, "s")],
+    )
+    children = frame(
+        spark,
+        "subcategory_id long, subcategory_name string, category_id long",
+        [(1, "x" * 101, 2), (2, "y", 3)],
+    )
+    tables = {
+        CATEGORIES.name: conform(parents, CATEGORIES),
+        SUBCATEGORIES.name: conform(children, SUBCATEGORIES),
+    }
     report = audit([CATEGORIES, SUBCATEGORIES], tables)
-    assert sorted(report.collect()) == [(CATEGORIES.name, 2, 1, 0, 1), (SUBCATEGORIES.name, 2, 2, 2, 1)]
+    assert sorted(report.collect()) == [
+        (CATEGORIES.name, 2, 1, 0, 1),
+        (SUBCATEGORIES.name, 2, 2, 2, 1),
+    ]
     with pytest.raises(ConstraintViolation):
         require_sound(report)
     require_sound(audit([SUBCATEGORIES], tables, inherited=tables))

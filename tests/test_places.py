@@ -26,7 +26,10 @@ DAMAGED = {
     (None, "Coast", "Aland", None, "Milltown", "01001"): (MILLTOWN, "completion"),
     (*UPPER, None, "01001"): (MILLTOWN, "completion"),
     (*UPPER, "Milltown", None): (MILLTOWN, "completion"),
-    (None, "Coast", "Aland", None, "Milltown", None): ((*UPPER[:3], None, "Milltown", None), "completion"),
+    (None, "Coast", "Aland", None, "Milltown", None): (
+        (*UPPER[:3], None, "Milltown", None),
+        "completion",
+    ),
     (*UPPER, "Hilltown", None): ((*UPPER, "Hilltown", None), None),
     (None,) * 6: ((None,) * 6, None),
 }
@@ -34,7 +37,9 @@ DAMAGED = {
 
 def test_damaged_paths_join_their_place_and_similar_places_stay_apart(spark):
     paths = [*SOUND * 5, *DAMAGED]
-    repaired = repair_paths(staged(spark, [line(**dict(zip(GEO_PATH, path))) for path in paths])).collect()
+    repaired = (
+        repair_paths(staged(spark, [line(**dict(zip(GEO_PATH, path))) for path in paths])).collect()
+    )
     found = {row[:6]: (row[8:14], row.repairs) for row in repaired}
     assert found == {**{path: (path, None) for path in SOUND}, **DAMAGED}
     assert len({row.place_id for row in repaired}) == len({row[8:14] for row in repaired})

@@ -32,14 +32,25 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    joined = join(spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS key", "md5(string(id))"))
+    joined = join(
+        spark.range(30_000, numPartitions=8).selectExpr(
+            "if(id % 3 = 0, NULL, id) AS key", "md5(string(id))"
+        )
+    )
     joined.collect()
     assert "skew=true" in plan(joined)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["fct_sales", "core_orders", "sales_by_segment_as_of", "web_to_store_follow_up", "product_abc_classes", "row_id_gaps"],
+    [
+        "fct_sales",
+        "core_orders",
+        "sales_by_segment_as_of",
+        "web_to_store_follow_up",
+        "product_abc_classes",
+        "row_id_gaps",
+    ],
 )
 def test_no_single_task_no_nested_loop_and_no_python(spark, small_dir, name):
     found = plan(QUERIES[name](spark, small_dir))
@@ -49,9 +60,12 @@ def test_no_single_task_no_nested_loop_and_no_python(spark, small_dir, name):
 def test_a_report_reads_only_its_columns_and_parses_each_once(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     found = plan(QUERIES["monthly_channel_sales"](spark, small_dir))
-    assert [schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", found)] == [9, 9]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", found)
+    assert [schema.count(":") for schema in scans] == [9, 9]
     assert found.count("as date)") == 2
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan(QUERIES["top_products_by_market"](spark, small_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan(QUERIES["top_products_by_market"](spark, small_dir))
+    )

@@ -83,16 +83,23 @@ def test_compaction_rewrites_only_scattered_years_and_keeps_every_row(spark, tmp
     assert compacted.folders(FCT_SALES.name)[0] == untouched
 
 
-def test_clustering_lets_a_lookup_on_any_key_skip_most_files(spark, tmp_path, many_partitions, configure):
+def test_clustering_lets_a_lookup_on_any_key_skip_most_files(
+    spark, tmp_path, many_partitions, configure
+):
     configure({"spark.sql.shuffle.partitions": "64"})
     keys = {key: F.pmod(F.xxhash64("id", F.lit(key)), 1000) + 1 for key in facts.LOOKUP_KEYS}
-    rows = spark.range(30_000).withColumns({"sales_id": F.col("id"), "date_id": F.lit(20240101), **keys})
+    rows = spark.range(30_000).withColumns(
+        {"sales_id": F.col("id"), "date_id": F.lit(20240101), **keys}
+    )
     layer = Layer(spark, tmp_path)
     facts.store_facts(layer, conform(rows, FCT_SALES))
 
     footers = [pq.read_metadata(local(url)) for url in layer.read(FCT_SALES.name).inputFiles()]
     for key in facts.LOOKUP_KEYS:
-        ranges = [footer.row_group(0).column(FCT_SALES.columns.index(key)).statistics for footer in footers]
+        ranges = [
+            footer.row_group(0).column(FCT_SALES.columns.index(key)).statistics
+            for footer in footers
+        ]
         assert sum(span.min <= 100 <= span.max for span in ranges) <= len(ranges) / 2
         assert facts.look_up(layer, key, 100).count() == rows.where(F.col(key) == 100).count()
 

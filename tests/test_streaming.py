@@ -1,4 +1,4 @@
-"""Streams under lines out of order, odd batch boundaries and a crash between commit and checkpoint."""
+"""Streams under lines out of order, odd batch boundaries and a crash right after a commit."""
 
 from functools import partial
 
@@ -36,7 +36,9 @@ def crash_after_commit(monkeypatch, owner, start) -> None:
         commit(self)
         raise ConnectionError("planned crash")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="planned crash"
+    ):
         patch.setattr(owner, "commit", commit_and_die)
         start().awaitTermination()
 
@@ -49,7 +51,9 @@ def stream_shuffled(spark, awkward_dir, tmp_path, monkeypatch):
     def run(job) -> Layer:
         def start():
             groups = zip(FEEDS) if job is views.cross_channel_visits else [FEEDS]
-            return job(*(loads.staged_stream(spark, staging, *feeds) for feeds in groups), str(output))
+            return job(
+                *(loads.staged_stream(spark, staging, *feeds) for feeds in groups), str(output)
+            )
 
         for part in range(2):
             for feed in FEEDS:
@@ -68,7 +72,9 @@ def stream_shuffled(spark, awkward_dir, tmp_path, monkeypatch):
 def test_a_view_ends_up_equal_to_the_batch_result(stream_shuffled, awkward_dir, name):
     job, table = VIEWS[name]
     expected = open_tables(awkward_dir).sql(definition(name)).to_arrow_table()
-    assert_same_table(stream_shuffled(job).read(table).select(expected.column_names).toArrow(), expected)
+    assert_same_table(
+        stream_shuffled(job).read(table).select(expected.column_names).toArrow(), expected
+    )
 
 
 def test_every_sale_is_appended_or_parked_exactly_once(spark, stream_shuffled, awkward_dir):
@@ -76,13 +82,17 @@ def test_every_sale_is_appended_or_parked_exactly_once(spark, stream_shuffled, a
     dimensions = star.build_dimensions(data.staged(ONLINE), star.KEYED_DIMENSIONS)
     layer = stream_shuffled(partial(loads.append_facts, dimensions=dimensions))
     facts, parked = layer.read("fct_sales").collect(), layer.read(loads.PARKED).collect()
-    assert sorted(row.sales_id for row in facts + parked) == list(range(1, data.sales().count() + 1))
+    assert sorted(row.sales_id for row in facts + parked) == list(
+        range(1, data.sales().count() + 1)
+    )
     assert {row.channel for row in parked} == {"Offline"}
 
 
 def test_a_delivery_is_staged_once_although_its_batch_is_repeated(spark, tmp_path, monkeypatch):
     landing, staging = str(tmp_path / "landing"), str(tmp_path / "staging")
-    write_file(tmp_path / delivery_folder(landing, MONDAY) / "a.csv", ONLINE, [line(row_id=None), "1;2"])
+    write_file(
+        tmp_path / delivery_folder(landing, MONDAY) / "a.csv", ONLINE, [line(row_id=None), "1;2"]
+    )
     start = partial(loads.stage_feed, spark, ONLINE, landing, staging)
     crash_after_commit(monkeypatch, PendingLoad, start)
     start().awaitTermination()

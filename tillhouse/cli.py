@@ -81,8 +81,8 @@ def _command(*options: str):
 @_command("--online", "--offline", "--output", "--load-time", "--strict")
 def run(args: Namespace) -> None:
     """Stage both feeds' files and rebuild the mart."""
-    files = (args.online, args.offline)
-    warehouse.run_warehouse(build_session(), *files, args.output, args.load_time, args.strict).show()
+    spark, files = build_session(), (args.online, args.offline)
+    warehouse.run_warehouse(spark, *files, args.output, args.load_time, args.strict).show()
 
 
 @_command("--feed", "--files", "--staging", "--load-time", "--strict")
@@ -109,7 +109,8 @@ def refresh(args: Namespace) -> None:
 @_command("--staging", "--mart", "--last-year")
 def extend(args: Namespace) -> None:
     """Add newly staged lines to the mart."""
-    layer = mart.extend_mart(Dataset(build_session(), args.staging).staged(), args.mart, _years(args))
+    staged = Dataset(build_session(), args.staging).staged()
+    layer = mart.extend_mart(staged, args.mart, _years(args))
     count_rows(layer.read_all(STAR_TABLES)).show()
 
 
@@ -124,7 +125,8 @@ def normalise(args: Namespace) -> None:
     """Load the normalised layer from staging."""
     spark = build_session()
     prior = Dataset(spark, args.prior).prior_catalogue() if args.prior else None
-    core.load_core(spark, args.staging, args.layer, prior=prior, strict=args.strict).show(truncate=False)
+    report = core.load_core(spark, args.staging, args.layer, prior=prior, strict=args.strict)
+    report.show(truncate=False)
 
 
 @_command("--mart", "--url", "--user", "--mart-schema")
@@ -132,7 +134,8 @@ def deliver(args: Namespace) -> None:
     """Copy the published mart into a database."""
     target = _database(args, args.mart_schema)
     layer = Layer(target.spark, args.mart)
-    print(database.deliver_mart({table.name: layer.read(table.name) for table in STAR_TABLES}, target))
+    published = {table.name: layer.read(table.name) for table in STAR_TABLES}
+    print(database.deliver_mart(published, target))
 
 
 @_command("--url", "--user", "--staging-schema", "--mart-schema", "--strict")

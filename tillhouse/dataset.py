@@ -13,7 +13,9 @@ from tillhouse.sources.delimited import split_records, well_formed
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.staging import StagingTable
 
-_RECORD_SCHEMA = "file_name string, record_no bigint, delivered_at timestamp_ntz, record_text string"
+_RECORD_SCHEMA = (
+    "file_name string, record_no bigint, delivered_at timestamp_ntz, record_text string"
+)
 
 # The normalised tables that were taken over from an older system, and their names in the folder.
 _PRIOR_TABLES = {

@@ -16,9 +16,19 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
+def money_sum(amount: Column | str) -> Column:
+    """A sum in the one money type that totals keep however often they are added up."""
+    return F.sum(amount).cast(MONEY_TOTAL)
+
+
 def money_sums(*columns: str) -> list[Column]:
-    """Like `sums`, but in the one money type that totals keep however often they are added up."""
-    return [F.sum(name).cast(MONEY_TOTAL).alias(name) for name in columns]
+    """The `money_sum` of each column, under the column's own name."""
+    return [money_sum(name).alias(name) for name in columns]
+
+
+def sum_where(condition: Column, column: str) -> Column:
+    """Aggregate: the column's sum over the rows that meet the condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -16,7 +16,7 @@ def full_name(first: Column | str, last: Column | str) -> Column:
 
 
 def longer_than(text: Column | str, limit: int) -> Column:
-    """Whether a text has more than `limit` characters; they are counted only if it has more bytes."""
+    """Whether a text exceeds `limit` characters; they are counted only if its bytes do."""
     return (F.octet_length(text) > limit) & (F.length(text) > limit)
 
 
@@ -34,8 +34,8 @@ def tidy(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """Lower-case text without the accents of Latin, Greek and Cyrillic, composed or not."""
-    accented, plain = _accent_table()
-    return F.regexp_replace(F.translate(F.lower(text), accented, plain), r"\p{InCombiningDiacriticalMarks}", "")
+    unaccented = F.translate(F.lower(text), *_accent_table())
+    return F.regexp_replace(unaccented, r"\p{InCombiningDiacriticalMarks}", "")
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
@@ -53,6 +53,8 @@ def each_label_where(conditions: Mapping[str, Column]) -> Column:
 def _accent_table() -> tuple[str, str]:
     """The lower-case letters of those scripts that decompose, and their base letters."""
     letters = (chr(code) for code in (*range(0xC0, 0x500), *range(0x1E00, 0x2000)))
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters if letter.islower()}
+    bases = {
+        letter: unicodedata.normalize("NFD", letter)[0] for letter in letters if letter.islower()
+    }
     changed = {letter: base for letter, base in bases.items() if base != letter}
     return "".join(changed), "".join(changed.values())

@@ -15,15 +15,33 @@ def suggest_groups(products: DataFrame, folds: int = 10, doubt: float = 2.0) ->
     """Add `suggested_category` and `suggested_subcategory` to the named products.
 
     Each word of a name votes for the group in which it is most common. Its weight is the cube of
-    that group's share of the word, shrunk as if `doubt` more products disagreed, so that one telling
-    word outvotes several vague ones. Names are hashed into folds, and each fold is judged by the
-    others' labels alone: a misfiled product cannot vouch for itself.
+    that group's share of the word, shrunk as if `doubt` more products disagreed, so that one
+    telling word outvotes several vague ones. Names are hashed into folds, and each fold is judged
+    by the others' labels alone: a misfiled product cannot vouch for itself.
     """
     name = F.lower(F.upper("product_name"))
     words = F.array_distinct(F.array_append(F.split(name, r"[^\p{L}\p{M}\p{N}]+"), _ANY_NAME))
-    named = materialize(products.dropna(subset=["product_id", "product_name"]).select("product_id", "product_name", *PRODUCT_GROUP))
-    mentions = named.withColumn("fold", F.pmod(F.hash(name), folds)).withColumn("word", F.explode(words))
+    named = products.dropna(subset=["product_id", "product_name"])
+    named = materialize(named.select("product_id", "product_name", *PRODUCT_GROUP))
+    fold = F.pmod(F.hash(name), folds).alias("fold")
+    mentions = named.select("*", fold, F.explode(words).alias("word"))
+    votes = _votes(mentions, folds, doubt)
+    winners = (
+        lookup(mentions, votes, ["word", "fold"], "inner")
+        .groupBy("product_id", "group")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("product_id")
+        .agg(F.max(F.struct("weight", "group"))["group"].alias("group"))
+    )
+    return named.join(winners, "product_id", "left").select(
+        *named.columns,
+        F.col("group.category_name").alias("suggested_category"),
+        F.col("group.subcategory_name").alias("suggested_subcategory"),
+    )
+
 
+def _votes(mentions: DataFrame, folds: int, doubt: float) -> DataFrame:
+    """Per word and fold, the `group` that it stands for in the other folds, and its `weight`."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     evidence = (
         mentions.dropna(subset=PRODUCT_GROUP)
@@ -33,21 +51,9 @@ def suggest_groups(products: DataFrame, folds: int = 10, doubt: float = 2.0) ->
         .groupBy("word", "fold", "group")
         .agg(F.sum("count").alias("products"))
     )
-    weight = F.pow(F.max("products") / (F.sum("products") + doubt), 3)
     # Whole-number weights add up to the same total in any order.
-    votes = evidence.groupBy("word", "fold").agg(
+    weight = F.ceil(F.pow(F.max("products") / (F.sum("products") + doubt), 3) * 1e9)
+    return evidence.groupBy("word", "fold").agg(
         F.max(F.struct("products", "group"))["group"].alias("group"),
-        F.when(F.col("word") == _ANY_NAME, 0).otherwise(F.ceil(weight * 1e9)).alias("weight"),
-    )
-    winners = (
-        lookup(mentions, votes, ["word", "fold"], "inner")
-        .groupBy("product_id", "group")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("product_id")
-        .agg(F.max(F.struct("weight", "group"))["group"].alias("group"))
-    )
-    return named.join(winners, "product_id", "left").select(
-        *named.columns,
-        F.col("group.category_name").alias("suggested_category"),
-        F.col("group.subcategory_name").alias("suggested_subcategory"),
+        F.when(F.col("word") == _ANY_NAME, 0).otherwise(weight).alias("weight"),
     )

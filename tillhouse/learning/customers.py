@@ -5,61 +5,59 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
 
+_VALUE_MEASURES = ("recency_days", "order_count", "sales_amount")
+_CHURN_SIGNALS = ("recency_days", "order_count", "recent_orders", "tenure_days")
 _POINTS_PER_PARTITION = 200_000
 
 
 def value_clusters(rfm_values: DataFrame, groups: int = 5, seed: int = 2028) -> DataFrame:
-    """Add `cluster_no`, from k-means on the standardised logarithms of recency, orders and spending."""
-    measures = ("recency_days", "order_count", "sales_amount")
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in measures]
-    # The last digits of a floating-point sum depend on the order of its terms, so they are cut off.
-    moments = [F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs]
-    customer_count, *scales = rfm_values.agg(F.count("*"), *moments).first()
+    """Add `cluster_no`, from k-means on standardised logs of recency, orders and spending."""
+    customer_count = rfm_values.count()
     if not customer_count:
         return rfm_values.withColumn("cluster_no", F.lit(0))
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _VALUE_MEASURES]
+    points = rfm_values.withColumn("features", _vector(_standardised(rfm_values, logs)))
 
-    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)]
-    points = rfm_values.withColumn("features", array_to_vector(F.array(*scaled)))
     # Seeding samples each partition. A layout that depends on the data alone makes it repeatable.
     training = points.repartition(customer_count // _POINTS_PER_PARTITION + 1, "customer_id")
-    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster_no").fit(
-        training.sortWithinPartitions("customer_id")
-    )
+    k_means = KMeans(k=groups, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster_no")
+    model = k_means.fit(training.sortWithinPartitions("customer_id"))
     return model.transform(points).drop("features")
 
 
 def churn_scores(sales: DataFrame, year: int) -> DataFrame:
     """For the customers known before `year`: whether they skipped it, and how likely that looked.
 
-    A logistic regression learns from how customers stood a year earlier and who then stayed away, so
-    no line of `year` or later reaches a score.
+    A logistic regression learns from how customers stood a year earlier and who then stayed away,
+    so no line of `year` or later reaches a score.
     """
     standings = materialize(_standings(sales, [year - 1, year]))
-    signals = ("recency_days", "order_count", "recent_orders", "tenure_days")
-    features = [*(F.log1p(name) for name in signals), F.col("recency_days") / 365]
-    past, present = standings.where(F.col("year") < year), standings.where(F.col("year") == year)
-
-    churners, everyone = past.agg(F.count_if("churned"), F.count("*")).first()
-    if 0 < churners < everyone:
-        examples = past.select(
-            array_to_vector(F.array(*features)).alias("features"), F.col("churned").cast("double").alias("label")
-        )
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
-        terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-        score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    else:
-        score = F.lit((churners + 1) / (everyone + 2))
+    probability = _fit_churn(standings.where(F.col("year") < year))
     # Six places hide the noise that the order of floating-point sums leaves in the coefficients.
-    return present.select("customer_id", "recency_days", "order_count", "churned", F.round(score, 6).alias("churn_score"))
+    score = F.round(probability, 6).alias("churn_score")
+    present = standings.where(F.col("year") == year)
+    return present.select("customer_id", "recency_days", "order_count", "churned", score)
+
+
+def _standardised(rows: DataFrame, features: list[Column]) -> list[Column]:
+    """The features scaled to mean 0 and variance 1; a constant one becomes 0."""
+    # The last digits of a floating-point sum depend on the order of its terms, so they are cut off.
+    moments = rows.agg(
+        *(F.array(F.round(F.avg(each), 9), F.round(F.stddev_pop(each), 9)) for each in features)
+    )
+    return [
+        (feature - mean) / deviation if deviation else F.lit(0.0)
+        for feature, (mean, deviation) in zip(features, moments.first())
+    ]
 
 
 def _standings(sales: DataFrame, years: list[int]) -> DataFrame:
-    """Per year and customer with earlier lines: their record until then, and whether they churned."""
+    """Per year and customer with earlier lines: their record so far, and whether they churned."""
     new_year = F.explode(F.lit([date(year, 1, 1) for year in years]))
     age = F.datediff("new_year", "order_date")
     lines = sales.withColumn("new_year", new_year).select(
@@ -70,16 +68,31 @@ def _standings(sales: DataFrame, years: list[int]) -> DataFrame:
         (F.year("order_date") == F.year("new_year")).alias("bought"),
     )
     orders = lines.groupBy("customer_id", "year", "order_id").agg(
-        F.min("age").alias("youngest"), F.max("age").alias("oldest"), F.max("bought").alias("bought")
+        F.min("age").alias("youngest"),
+        F.max("age").alias("oldest"),
+        F.max("bought").alias("bought"),
     )
-    return (
-        orders.groupBy("customer_id", "year")
-        .agg(
-            F.min("youngest").alias("recency_days"),
-            F.max("oldest").alias("tenure_days"),
-            F.count("order_id").alias("order_count"),
-            F.count_if(F.col("youngest") <= 365).alias("recent_orders"),
-            (~F.max("bought")).alias("churned"),
-        )
-        .where("order_count > 0")
+    customers = orders.groupBy("customer_id", "year").agg(
+        F.min("youngest").alias("recency_days"),
+        F.max("oldest").alias("tenure_days"),
+        F.count("order_id").alias("order_count"),
+        F.count_if(F.col("youngest") <= 365).alias("recent_orders"),
+        (~F.max("bought")).alias("churned"),
     )
+    return customers.where("order_count > 0")
+
+
+def _fit_churn(past: DataFrame) -> Column:
+    """The fitted probability of churning; the smoothed base rate if only one outcome occurs."""
+    churners, everyone = past.agg(F.count_if("churned"), F.count("*")).first()
+    if churners in (0, everyone):
+        return F.lit((churners + 1) / (everyone + 2))
+    features = [*map(F.log1p, _CHURN_SIGNALS), F.col("recency_days") / 365]
+    examples = past.select(_vector(features), F.col("churned").cast("double"))
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.toDF("features", "label"))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _vector(features: list[Column]) -> Column:
+    return array_to_vector(F.array(*features))

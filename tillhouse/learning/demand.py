@@ -1,9 +1,8 @@
 """Unit demand per sub-category: next year's, and how it responds to discounts."""
 
-from collections import Counter
 from statistics import linear_regression
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.reports.common import PRODUCT_GROUP, line_count, sales_year, with_product_group
@@ -13,13 +12,18 @@ _MONTHS = range(1, 13)
 
 
 def forecast(
-    sales: DataFrame, products: DataFrame, year: int, prior_units: float = 1000.0, memory: float = 0.6
+    sales: DataFrame,
+    products: DataFrame,
+    year: int,
+    prior_units: float = 1000.0,
+    memory: float = 0.6,
 ) -> DataFrame:
     """Forecast each sub-category's monthly units in `year` from earlier years, beside the actuals.
 
-    The forecast is the whole business's trend, times the sub-category's share of the business, times
-    its share by month. Each year further back counts `memory` times less in the former share. The
-    latter leans on the overall season as if `prior_units` had followed it, which steadies thin series.
+    The forecast is the whole business's trend, times the sub-category's share of the business,
+    times its share by month. In the first share, each year further back counts `memory` times less.
+    The second leans on the overall season as if `prior_units` had followed it, which steadies thin
+    series.
     """
     monthly = materialize(
         with_product_group(sales.where("quantity > 0"), products)
@@ -27,28 +31,21 @@ def forecast(
         .groupBy(*PRODUCT_GROUP, sales_year(), F.month("order_date").alias("month"))
         .agg(F.sum("quantity").alias("units"))
     )
-    past, units = F.col("sales_year") < year, F.col("units")
-    by_year, by_month = Counter(), Counter()
-    for past_year, month, total in monthly.where(past).groupBy("sales_year", "month").sum("units").collect():
-        by_year[past_year] += total
-        by_month[month] += total
-    remembered = sum(total * memory ** (year - past_year) for past_year, total in sorted(by_year.items()))
-    season = F.lit([by_month[month] / max(by_month.total(), 1) for month in _MONTHS])
-
-    def per_month(condition):
-        return F.array(*(F.sum(F.when(condition & (F.col("month") == m), units).otherwise(0)) for m in _MONTHS))
-
+    age = year - F.col("sales_year")
     series = monthly.groupBy(*PRODUCT_GROUP).agg(
-        F.sum(F.when(past, units)).alias("history"),
-        F.sum(F.when(past, units * F.pow(memory, year - F.col("sales_year")))).alias("remembered"),
-        per_month(past).alias("history_by_month"),
-        per_month(F.col("sales_year") == year).alias("actuals"),
+        F.sum(F.when(age > 0, F.col("units"))).alias("history"),
+        F.sum(F.when(age > 0, F.col("units") * F.pow(memory, age))).alias("remembered"),
+        _units_by_month(age > 0).alias("history_by_month"),
+        _units_by_month(age == 0).alias("actuals"),
     )
+    by_year = dict(sorted(monthly.where(age > 0).groupBy("sales_year").sum("units").collect()))
+    remembered = sum(units * memory ** (year - past) for past, units in by_year.items())
+    annual_units = F.col("remembered") * (_extrapolate(by_year, year) / (remembered or 1))
+
     index = F.col("index")
-    annual = F.col("remembered") * (_extrapolate(by_year, year) / (remembered or 1))
-    month_share = (F.get("history_by_month", index) + prior_units * F.get(season, index)) / (
-        F.col("history") + prior_units
-    )
+    overall_share = F.get(F.lit(_season(monthly.where(age > 0))), index)
+    evidence = F.get("history_by_month", index) + prior_units * overall_share
+    month_share = evidence / (F.col("history") + prior_units)
     return (
         series.dropna(subset="history")
         .select("*", F.posexplode("actuals").alias("index", "actual_units"))
@@ -56,7 +53,7 @@ def forecast(
             *PRODUCT_GROUP,
             F.make_date(F.lit(year), index + 1, F.lit(1)).alias("sales_month"),
             "actual_units",
-            (annual * month_share).alias("forecast_units"),
+            (annual_units * month_share).alias("forecast_units"),
         )
     )
 
@@ -80,10 +77,22 @@ def discount_response(sales: DataFrame, products: DataFrame, min_lines: int = 30
     )
 
 
-def _extrapolate(totals: Counter, year: int) -> float:
+def _units_by_month(counts: Column) -> Column:
+    """Aggregate: an array of the twelve months' units, over the rows for which `counts` holds."""
+    in_month = (F.when(counts & (F.col("month") == month), F.col("units")) for month in _MONTHS)
+    return F.array(*(F.sum(units.otherwise(0)) for units in in_month))
+
+
+def _season(monthly: DataFrame) -> list[float]:
+    """Each month's share of all units."""
+    units = dict(monthly.groupBy("month").sum("units").collect())
+    return [units.get(month, 0) / max(sum(units.values()), 1) for month in _MONTHS]
+
+
+def _extrapolate(totals: dict[int, int], year: int) -> float:
     """The yearly totals' straight line at `year`, kept between half and twice the latest total."""
+    latest = float(totals[max(totals)]) if totals else 0.0
     if len(totals) < 3:
-        return float(totals[max(totals)]) if totals else 0.0
-    slope, intercept = linear_regression(*zip(*sorted(totals.items())))
-    latest = totals[max(totals)]
-    return min(max(slope * year + intercept, latest / 2), latest * 2.0)
+        return latest
+    slope, intercept = linear_regression(list(totals), list(totals.values()))
+    return min(max(slope * year + intercept, latest / 2), latest * 2)

@@ -1,6 +1,11 @@
-"""Estimating a line's profit from its product, amount, quantity and discount."""
+"""Estimating a line's profit from its product, amount, quantity and discount.
 
-from pyspark.sql import DataFrame
+A product costs a steady share of its list price, whatever discount is then given. The model is each
+product's median of that share and of its list price; medians, because some amounts have lost their
+decimal comma.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -12,38 +17,50 @@ _SHOWN = ("channel", "row_id", "order_id", "product_id", "order_date", "sales_am
 def estimate_profits(sales: DataFrame, test_year: int, implausible: float = 5.0) -> DataFrame:
     """Estimate the lines that lack a profit and, as a check, all lines of `test_year`.
 
-    A product costs a steady share of its list price, whatever discount is then given. The model is
-    each product's median share and list price over the lines before `test_year`; medians, because
-    some amounts have lost their decimal comma. An amount over `implausible` times the usual one is
-    taken for such a slip. Unseen products and unknown discounts get the typical values.
+    Only earlier years train. An amount over `implausible` times the usual one is taken for a slip
+    and replaced. Unseen products and unknown discounts get the typical values.
     """
-    lines = materialize(sales.select(*_SHOWN, "quantity", "discount"))
-    amount, quantity = F.col("sales_amount").cast("double"), F.col("quantity")
-    paid_share = F.when((F.col("discount") >= 0) & (F.col("discount") < 1), 1 - F.col("discount").cast("double"))
-    list_amount = amount / paid_share
-    observed = {
-        "cost_share": (amount - F.col("profit")) / list_amount,
-        "list_price": list_amount / quantity,
-        "usual_paid_share": paid_share,
-    }
-    training = lines.where(
-        (F.year("order_date") < test_year)
-        & F.isnotnull("profit")
-        & paid_share.isNotNull()
-        & (amount * quantity > 0)
-    )
-    model = materialize(
-        training.groupBy("product_id").agg(
-            *(F.percentile_approx(value, 0.5).alias(name) for name, value in observed.items())
+    lines, year = materialize(sales.select(*_SHOWN, "quantity", "discount")), F.year("order_date")
+    model = materialize(_fit(lines.where(year < test_year)))
+    typical = model.agg(
+        F.coalesce(_median("cost_share"), F.lit(1.0)).alias("cost_share"),
+        F.coalesce(_median("usual_paid_share"), F.lit(1.0)).alias("paid_share"),
+    ).first()
+
+    paid_share = F.coalesce(_paid_share(), "usual_paid_share", F.lit(typical.paid_share))
+    usual_list_amount = F.col("list_price") * F.col("quantity")
+    slipped = (F.col("quantity") != 0) & (F.abs(_amount()) > implausible * F.abs(usual_list_amount))
+    revenue = F.when(slipped, usual_list_amount * paid_share).otherwise(_amount())
+    list_amount = F.coalesce(revenue / _paid_share(), usual_list_amount, revenue / paid_share)
+    cost = list_amount * F.coalesce("cost_share", F.lit(typical.cost_share))
+
+    wanted = lookup(lines.where(F.isnull("profit") | (year == test_year)), model, ["product_id"])
+    return wanted.select(*_SHOWN, (revenue - cost).alias("estimated_profit"))
+
+
+def _fit(lines: DataFrame) -> DataFrame:
+    list_amount = _amount() / _paid_share()
+    usable = F.isnotnull("profit") & _paid_share().isNotNull() & (_amount() * F.col("quantity") > 0)
+    return (
+        lines.where(usable)
+        .groupBy("product_id")
+        .agg(
+            _median((_amount() - F.col("profit")) / list_amount).alias("cost_share"),
+            _median(list_amount / F.col("quantity")).alias("list_price"),
+            _median(_paid_share()).alias("usual_paid_share"),
         )
     )
-    typical_cost, typical_paid = model.agg(F.percentile_approx("cost_share", 0.5), F.avg("usual_paid_share")).first()
-
-    paid = F.coalesce(paid_share, F.col("usual_paid_share"), F.lit(typical_paid or 1.0))
-    usual_list_amount = F.col("list_price") * quantity
-    slipped = (quantity != 0) & (F.abs(amount) > implausible * F.abs(usual_list_amount))
-    revenue = F.when(slipped, usual_list_amount * paid).otherwise(amount)
-    listed = F.coalesce(revenue / paid_share, usual_list_amount, revenue / paid)
-    cost_share = F.coalesce("cost_share", F.lit(1.0 if typical_cost is None else typical_cost))
-    wanted = lines.where(F.isnull("profit") | (F.year("order_date") == test_year))
-    return lookup(wanted, model, ["product_id"]).select(*_SHOWN, (revenue - cost_share * listed).alias("estimated_profit"))
+
+
+def _amount() -> Column:
+    return F.col("sales_amount").cast("double")
+
+
+def _paid_share() -> Column:
+    """The share of the list price that the customer paid; null if the discount is unusable."""
+    discount = F.col("discount").cast("double")
+    return F.when((discount >= 0) & (discount < 1), 1 - discount)
+
+
+def _median(value: Column | str) -> Column:
+    return F.percentile_approx(value, 0.5)

@@ -29,7 +29,9 @@ def discount_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.discount_response(data.sales(), data.products())
 
 
-def missing_profit_estimates(spark: SparkSession, data_dir: str, test_year: int = 2027) -> DataFrame:
+def missing_profit_estimates(
+    spark: SparkSession, data_dir: str, test_year: int = 2027
+) -> DataFrame:
     """Estimated profits for the lines that lack one, and for a held-back year."""
     return profit.estimate_profits(Dataset(spark, data_dir).sales(), test_year)
 
@@ -39,6 +41,8 @@ def product_subcategory_suggestions(spark: SparkSession, data_dir: str) -> DataF
     return catalogue.suggest_groups(Dataset(spark, data_dir).products())
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, before_year: int = 2027) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, before_year: int = 2027
+) -> DataFrame:
     """Ten new products for each customer, learned from purchases in both channels."""
     return recommendations.recommend(Dataset(spark, data_dir).sales(), before_year)

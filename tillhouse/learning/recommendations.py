@@ -1,69 +1,90 @@
-"""Recommending products from the sub-categories that a customer favours."""
+"""Recommending products from the sub-categories that a customer favours.
 
-from pyspark.sql import DataFrame, Window
+The model: a customer picks a shelf, and then a product on it by its number of buyers. The shelves
+are the sub-categories, each as likely as the customer has bought from it, and the whole assortment.
+
+Customers are not scored against all products. The best `top` new ones must be among the first `top`
+plus already owned of a shelf that the customer uses, so scoring those gives the exact result.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import absent_from, lookup, with_group_totals
 from tillhouse.operators.numbering import running_totals
 from tillhouse.scratch import materialize
 
+_WHOLE_ASSORTMENT = ""
 _POSITIONS_PER_ROW = 1024
 
 
-def recommend(sales: DataFrame, before_year: int, top: int = 10, prior_purchases: float = 10.0) -> DataFrame:
+def recommend(
+    sales: DataFrame, before_year: int, top: int = 10, prior_purchases: float = 10.0
+) -> DataFrame:
     """The `top` products, new to each customer, that they are most likely to buy next.
 
-    The model: a customer picks a shelf and then a product on it by its number of buyers. The shelves
-    are the sub-categories, each as likely as the customer has bought from it, and the whole
-    assortment, which counts as `prior_purchases`. Only lines dated before `before_year` are used.
-
-    Customers are not scored against all products. The best new ones must be among the first `top`
-    plus already owned of a shelf that the customer uses, so scoring those gives the exact result.
+    Only lines dated before `before_year` are used. The shelf of the whole assortment counts as
+    `prior_purchases` purchases, so it matters most for customers of whom little is known.
     """
     training = sales.where((F.col("quantity") > 0) & (F.year("order_date") < before_year))
-    group = F.concat(F.lit("/"), "category", F.lit("/"), "sub_category")
-    bought = materialize(training.groupBy("customer_id", "product_id").agg(F.max(group).alias("group")))
-    products = materialize(
-        bought.groupBy("product_id", "group")
-        .count()
-        .groupBy("product_id")
-        .agg(F.sum("count").alias("buyers"), F.max(F.struct("count", "group"))["group"].alias("group"))
-    )
-    everything = F.lit("")
-    on_shelves = F.explode(F.array_compact(F.array(everything, "group")))
-    listings = with_group_totals(products.withColumn("shelf", on_shelves), ["shelf"], shelf_buyers=F.sum("buyers"))
-    listings = running_totals(listings, [F.desc("buyers"), "product_id"], {"position": F.lit(1)}, ["shelf"])
-
+    group = F.max(F.concat("category", F.lit("/"), "sub_category")).alias("group")
+    bought = materialize(training.groupBy("customer_id", "product_id").agg(group))
+    products = materialize(_popularity(bought))
     habits = materialize(
         lookup(bought.drop("group"), products, ["product_id"])
-        .withColumn("shelf", on_shelves)
+        .withColumn("shelf", _each_shelf())
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("owned"))
     )
-    taste = F.when(F.col("shelf") != everything, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
+
+    general = F.col("shelf") == _WHOLE_ASSORTMENT
+    taste = F.when(general, 0).otherwise(F.col("owned") / F.col("shelf_buyers"))
     appeal = F.col("buyers") * (taste + prior_purchases / max(bought.count(), 1))
     candidates = (
-        lookup(_leading_positions(habits, top), listings, ["shelf", "position"], "inner")
+        lookup(_leading_positions(habits, top), _listings(products), ["shelf", "position"], "inner")
         .groupBy("customer_id", "product_id")
         .agg(F.max(appeal).alias("appeal"))
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("appeal"), "product_id")
-    chosen = (
+    probability = F.col("appeal") / (F.col("owned") + prior_purchases)
+    return (
         absent_from(candidates, bought, ["customer_id", "product_id"])
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= top)
+        .join(habits.where(general), "customer_id")
+        .select("customer_id", "rank_no", "product_id", probability.alias("score"))
     )
-    probability = F.col("appeal") / (F.col("owned") + prior_purchases)
-    return chosen.join(habits.where(F.col("shelf") == everything), "customer_id").select(
-        "customer_id", "rank_no", "product_id", probability.alias("score")
+
+
+def _popularity(bought: DataFrame) -> DataFrame:
+    """Each product's number of `buyers`, and the `group` under which most of them bought it."""
+    usual_group = F.max(F.struct("count", "group"))["group"]
+    return (
+        bought.groupBy("product_id", "group")
+        .count()
+        .groupBy("product_id")
+        .agg(F.sum("count").alias("buyers"), usual_group.alias("group"))
     )
 
 
+def _listings(products: DataFrame) -> DataFrame:
+    """Each product's `position` by popularity on its shelves, and all `shelf_buyers` of those."""
+    shelved = products.withColumn("shelf", _each_shelf())
+    shelved = with_group_totals(shelved, ["shelf"], shelf_buyers=F.sum("buyers"))
+    popular_first = [F.desc("buyers"), "product_id"]
+    return running_totals(shelved, popular_first, {"position": F.lit(1)}, within=["shelf"])
+
+
 def _leading_positions(habits: DataFrame, top: int) -> DataFrame:
     """Positions 1 to `owned + top` of each shelf; a reseller's long range is spread over tasks."""
-    last, first = F.col("owned") + top, F.col("first_position")
+    first, last = F.col("first_position"), F.col("owned") + top
+    stride = F.lit(_POSITIONS_PER_ROW).cast("bigint")
     return (
-        habits.withColumn("first_position", F.explode(F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_ROW).cast("bigint"))))
+        habits.withColumn("first_position", F.explode(F.sequence(F.lit(1), last, stride)))
         .repartition("customer_id", "shelf", first)
-        .withColumn("position", F.explode(F.sequence(first, F.least(last, first + (_POSITIONS_PER_ROW - 1)))))
+        .withColumn("position", F.explode(F.sequence(first, F.least(last, first + stride - 1))))
     )
+
+
+def _each_shelf() -> Column:
+    return F.explode(F.array_compact(F.array(F.lit(_WHOLE_ASSORTMENT), "group")))

@@ -1,6 +1,6 @@
 """Customer accounts that probably belong to one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import phone_digits
@@ -10,6 +10,7 @@ from tillhouse.operators.similarity import near_pairs
 from tillhouse.scratch import materialize
 
 _HOUSEHOLD = ("geo_country", "geo_state", "geo_city", "last_name")
+_PERSON = (*_HOUSEHOLD, "first_name")
 _ACCOUNTS_PER_SLICE = 256
 
 
@@ -25,9 +26,11 @@ def phone_clusters(staged: DataFrame) -> DataFrame:
         .distinct()
     )
     links = with_group_totals(holdings.dropna(), ["phone"], first_holder=F.min("customer_id"))
-    roots = connected_components(links.select("customer_id", "first_holder")).toDF("customer_id", "root")
-    sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = lookup(holdings.select("customer_id").distinct(), roots, ["customer_id"]).select(
+    roots = connected_components(links.select("customer_id", "first_holder"))
+    sizes = roots.groupBy("root").agg(F.count("*") + 1).toDF("cluster_id", "cluster_size")
+
+    accounts = holdings.select("customer_id").distinct()
+    clustered = lookup(accounts, roots.toDF("customer_id", "root"), ["customer_id"]).select(
         "customer_id", F.coalesce("root", "customer_id").alias("cluster_id")
     )
     return lookup(clustered, sizes, ["cluster_id"]).fillna({"cluster_size": 1})
@@ -39,28 +42,42 @@ def duplicate_candidates(staged: DataFrame, max_edits: int = 2) -> DataFrame:
     Names are matched with each other first, and only the matches are expanded into accounts, so
     every pair that is produced belongs to the result.
     """
-    names = {
-        name: F.nullif(F.lower(F.trim(f"customer_{name}")), F.lit("")) for name in ("first_name", "last_name")
-    }
-    person = [*_HOUSEHOLD, "first_name"]
-    accounts = materialize(staged.withColumns(names).select("customer_id", *person).dropna().distinct())
-    people = materialize(accounts.groupBy(*person).agg(F.count("*").alias("holders")))
-
-    namesakes = people.where("holders > 1").select(*person, F.col("first_name").alias("similar"), F.lit(0).alias("edits"))
-    matches = namesakes.union(near_pairs(people, _HOUSEHOLD, "first_name", max_edits))
-    # A name that very many accounts hold is joined in slices, which spreads its pairs over tasks.
+    named = staged.withColumns({name: _plain(f"customer_{name}") for name in _PERSON[-2:]})
+    accounts = materialize(named.select("customer_id", *_PERSON).dropna().distinct())
+    people = materialize(accounts.groupBy(*_PERSON).agg(F.count("*").alias("holders")))
+
+    namesakes = people.where("holders > 1").select(*_PERSON, "first_name", F.lit(0))
+    lookalikes = near_pairs(people, _HOUSEHOLD, "first_name", max_edits)
+    matches = lookalikes.union(namesakes).toDF(*_PERSON, "similar_name", "edits")
+    return (
+        _account_pairs(matches, accounts, people)
+        .where("one <> other")
+        .groupBy(
+            F.least("one", "other").alias("customer_a"),
+            F.greatest("one", "other").alias("customer_b"),
+        )
+        .agg(F.min("edits").alias("name_distance"))
+    )
+
+
+def _account_pairs(matches: DataFrame, accounts: DataFrame, people: DataFrame) -> DataFrame:
+    """Each match with `one` holder of its first name and one `other` of the similar name.
+
+    A name that very many accounts hold is joined in slices, which spreads its pairs over tasks.
+    """
     slices = F.ceil(F.col("holders") / _ACCOUNTS_PER_SLICE)
-    ones = lookup(accounts, people, person).select(
-        *person, F.pmod(F.xxhash64("customer_id"), slices).alias("slice"), F.col("customer_id").alias("one")
+    ones = (
+        lookup(accounts.toDF("one", *_PERSON), people, _PERSON)
+        .withColumn("slice", F.pmod(F.xxhash64("one"), slices))
+        .drop("holders")
     )
     others = (
-        lookup(matches, people, person)
-        .join(accounts.toDF("other", *_HOUSEHOLD, "similar"), [*_HOUSEHOLD, "similar"])
+        lookup(matches, people, _PERSON)
+        .join(accounts.toDF("other", *_HOUSEHOLD, "similar_name"), [*_HOUSEHOLD, "similar_name"])
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     )
-    return (
-        ones.join(others, [*person, "slice"])
-        .where("one <> other")
-        .groupBy(F.least("one", "other").alias("customer_a"), F.greatest("one", "other").alias("customer_b"))
-        .agg(F.min("edits").alias("name_distance"))
-    )
+    return ones.join(others, [*_PERSON, "slice"])
+
+
+def _plain(name: str) -> Column:
+    return F.nullif(F.lower(F.trim(name)), F.lit(""))

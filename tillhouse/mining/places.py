@@ -1,10 +1,16 @@
 """Merging misspelt, padded and incomplete location paths into the places that they mean.
 
-The lines are the only gazetteer: what most of them write is taken to be right. Paths are compared by
-a key that ignores case, accents, padding, trailing remarks and a postal code's leading zeros. Then
-misspelt names are corrected, missing ones filled in, and every name gets its usual spelling.
+The lines are the only gazetteer: what most of them write is taken to be right. A path passes
+through four forms, each an array of six values from market to postal code:
+
+- `written`: without padding and trailing remarks;
+- `key`: also without case, accents and a postal code's leading zeros;
+- `corrected`: with misspelt names replaced;
+- `place`: with missing values filled in.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +24,11 @@ from tillhouse.scratch import materialize
 
 _LEVELS = range(len(PLACES.path))
 _CITY, _POSTAL = _LEVELS[-2:]
+_NAMES = _LEVELS[:_POSTAL]
 _REPAIRED = [f"repaired_{name}" for name in PLACES.path]
+# Names compete with each other if they have the same level and the same other names as context.
+_SLOT = ("level", "context")
+
 # A dash followed by words in lower case is a clerk's remark and not part of a name.
 _REMARK = r" - \p{Ll}+ \p{Ll}.*"
 # Shorter names, and numbered ones, are too often one letter apart from a different place.
@@ -31,16 +41,8 @@ def repair_paths(staged: DataFrame) -> DataFrame:
     `place_id` numbers the distinct repaired paths. `repairs` lists what was done (`format`,
     `spelling`, `completion`) and is null for a path that needed nothing.
     """
-    written = F.array(*(tidy(F.regexp_replace(name, _REMARK, "")) for name in PLACES.path))
-    names = F.transform(F.slice("written", 1, _POSTAL), lambda name: fold(name))
-    code = F.regexp_replace(F.upper(F.col("written")[_POSTAL]), r"\A0+(?=.)| ", "")
-    paths = materialize(
-        staged.groupBy(*(F.col(source).alias(name) for source, name in zip(PLACES.line_path, PLACES.path)))
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("written", written)
-        .withColumn("key", F.concat(names, F.array(code)))
-    )
-    paths = materialize(lookup(paths, _correct_spelling(paths), ["key"]))
+    paths = materialize(_distinct_paths(staged))
+    paths = materialize(_correct_spelling(paths))
     paths = materialize(_complete(paths))
     places = number_rows(_usual_spellings(paths), "place_id", _REPAIRED)
 
@@ -58,89 +60,120 @@ def repair_paths(staged: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_paths(staged: DataFrame) -> DataFrame:
+    """Each raw path with its `line_count` and its `written` and `key` forms."""
+    written = F.array(*(tidy(F.regexp_replace(name, _REMARK, "")) for name in PLACES.path))
+    names = F.transform(F.slice("written", 1, len(_NAMES)), fold)
+    code = F.regexp_replace(F.upper(F.col("written")[_POSTAL]), r"\A0+(?=.)| ", "")
+    return (
+        staged.groupBy(*PLACES.line_path)
+        .count()
+        .toDF(*PLACES.path, "line_count")
+        .withColumn("written", written)
+        .withColumn("key", F.concat(names, F.array(code)))
+    )
+
+
 def _correct_spelling(paths: DataFrame) -> DataFrame:
-    """Each `key` with its `corrected` form.
+    """Add the `corrected` form."""
+    other_names = (F.when(F.col("level") != level, F.col("key")[level]) for level in _NAMES)
+    cells = paths.select("key", "line_count", F.posexplode("key").alias("level", "name"))
+    cells = cells.withColumn("context", F.array(*other_names))
+    corrections = materialize(_corrections(cells))
+    # Twice, so that two different slips in one name meet even if a slip is the most frequent form.
+    for _ in range(2):
+        cells = lookup(cells, corrections, [*_SLOT, "name"])
+        cells = cells.withColumn("name", F.coalesce("better", "name")).drop("better")
+    corrected = cells.groupBy("key").agg(F.array(*_by_level("name")).alias("corrected"))
+    return lookup(paths, corrected, ["key"])
+
 
-    A name gives way to a more frequent one that is a single edit away, if their paths agree in all
-    other names and their postal districts do not tell them apart. A district is a postal code
-    without its last two characters.
+def _corrections(cells: DataFrame) -> DataFrame:
+    """The names that have a `better` one: more frequent in their slot, and a single edit away.
+
+    Names in different postal districts stay apart. A district is a postal code without its last two
+    characters.
     """
     code = F.col("key")[_POSTAL]
     district = F.left(code, F.length(code) - 2)
-    other_names = (F.when(F.col("level") != level, F.col("key")[level]) for level in range(_POSTAL))
-    cells = paths.select("key", "line_count", F.posexplode("key").alias("level", "name"))
-    cells, slot = cells.withColumn("context", F.array(*other_names)), ["level", "context"]
     usage = materialize(
         cells.where((F.col("level") != _POSTAL) & F.col("name").rlike(_CORRECTABLE))
-        .groupBy(*slot, "name")
+        .groupBy(*_SLOT, "name")
         .agg(*sums("line_count"), F.min(district).alias("low"), F.max(district).alias("high"))
     )
-    pairs = near_pairs(usage, slot, "name", max_edits=1)
-    weighed = usage.select(*slot, "name", F.struct("line_count", "name", "low", "high"))
+    pairs = near_pairs(usage, _SLOT, "name", max_edits=1)
+    weighed = usage.select(*_SLOT, "name", F.struct("line_count", "name", "low", "high"))
     for side in "ab":
-        pairs = lookup(pairs, weighed.toDF(*slot, f"text_{side}", side), [*slot, f"text_{side}"])
-    better = materialize(
+        pairs = lookup(pairs, weighed.toDF(*_SLOT, f"text_{side}", side), [*_SLOT, f"text_{side}"])
+    return (
         pairs.where("coalesce(a.low <= b.high AND b.low <= a.high, true)")
-        .groupBy(*slot, F.least("a", "b")["name"].alias("name"))
+        .groupBy(*_SLOT, F.least("a", "b")["name"].alias("name"))
         .agg(F.max(F.greatest("a", "b"))["name"].alias("better"))
     )
-    # Twice, so that two different slips in one name meet even if a slip is the most frequent form.
-    for _ in range(2):
-        cells = lookup(cells, better, [*slot, "name"]).withColumn("name", F.coalesce("better", "name")).drop("better")
-    return cells.groupBy("key").agg(F.array(*_by_level("name")).alias("corrected"))
 
 
 def _complete(paths: DataFrame) -> DataFrame:
-    """Add `place`: the corrected path with the gaps filled on which all fitting full paths agree.
+    """Add the `place` form: a gap is filled if all full paths that fit the known values agree.
 
-    A gap is filled only from what lies below it, and a postal code only from a known city. If the
+    A name is filled only from what lies below it, and a postal code only from a known city. If the
     postal code occurs in no full path, the names alone decide.
     """
     path = F.col("corrected")
-    without_code = F.when(path[_CITY].isNotNull(), F.array(*(path[level] for level in range(_POSTAL)), F.lit(None)))
-    clues = {"by_all": path, "by_names": without_code}
-    # A path of six values has at most 64 patterns of gaps.
-    patterns = (
-        paths.select(F.explode(F.array(*clues.values())).alias("clue"))
-        .select(F.transform("clue", lambda value: value.isNotNull()))
-        .dropna()
-        .distinct()
-        .collect()
-    )
-    views = [F.array(*(F.when(F.lit(known), path[level]) for level, known in enumerate(row[0]))) for row in patterns]
-    agreed = (F.when(F.min(path[level]) == F.max(path[level]), F.min(path[level])) for level in _LEVELS)
-    consensus = materialize(
-        paths.where(F.forall(F.slice(path, 1, _POSTAL), lambda name: name.isNotNull()))
-        .select(path, F.explode(F.array(path, *views)).alias("clue"))
-        .groupBy("clue")
-        .agg(F.array(*agreed).alias("agreed"))
-    )
-    filled = paths
+    clues = {"by_all": path, "by_names": F.when(path[_CITY].isNotNull(), _only(_NAMES))}
+    consensus = materialize(_consensus(paths, clues.values()))
+    informed = paths
     for name, clue in clues.items():
-        filled = lookup(filled.withColumn("clue", clue), consensus.toDF("clue", name), ["clue"])
+        informed = informed.withColumn("clue", clue)
+        informed = lookup(informed, consensus.toDF("clue", name), ["clue"])
 
-    def value(level: int) -> Column:
-        evidence = path[_CITY] if level == _POSTAL else F.coalesce(*(path[below] for below in _LEVELS[level + 1 :]))
-        return F.coalesce(path[level], F.when(evidence.isNotNull(), F.coalesce(*clues)[level]))
+    def filled(level: int) -> Column:
+        witnesses = [_CITY] if level == _POSTAL else _LEVELS[level + 1 :]
+        has_witness = F.coalesce(*(path[witness] for witness in witnesses)).isNotNull()
+        return F.coalesce(path[level], F.when(has_witness, F.coalesce(*clues)[level]))
 
-    return filled.select(*paths.columns, F.array(*map(value, _LEVELS)).alias("place"))
+    return informed.select(*paths.columns, F.array(*map(filled, _LEVELS)).alias("place"))
+
+
+def _consensus(paths: DataFrame, clues: Iterable[Column]) -> DataFrame:
+    """For each `clue` that a full path could leave, the values on which all such paths agree."""
+    path = F.col("corrected")
+    # Six values allow at most 64 patterns of known levels.
+    known_levels = F.array(*(F.when(F.col("clue")[level].isNotNull(), level) for level in _LEVELS))
+    asked = paths.select(F.explode(F.array(*clues)).alias("clue")).dropna()
+    patterns = [row[0] for row in asked.select(known_levels).distinct().collect()]
+
+    extremes = [(F.min(path[level]), F.max(path[level])) for level in _LEVELS]
+    return (
+        paths.where(F.forall(F.slice(path, 1, len(_NAMES)), F.isnotnull))
+        .select(path, F.explode(F.array(path, *map(_only, patterns))).alias("clue"))
+        .groupBy("clue")
+        .agg(F.array(*(F.when(low == high, low) for low, high in extremes)).alias("agreed"))
+    )
 
 
 def _usual_spellings(paths: DataFrame) -> DataFrame:
     """Each `place` with the most frequent way to write each of its names, mixed case preferred."""
-    cells = paths.select("*", F.posexplode("written").alias("level", "spelling"))
     level, spelling = F.col("level"), F.col("spelling")
-    uncorrected = F.get("key", level) == F.get("place", level)
+    cells = paths.select("*", F.posexplode("written").alias("level", "spelling"))
     cells = cells.withColumn("member", F.slice("place", 1, level + 1))
-    votes = cells.where(uncorrected).groupBy("member", "level", "spelling").agg(*sums("line_count"))
-    # A postal code that has lost its leading zeros is shorter than the right one.
-    proper = F.when(level == _POSTAL, F.length(spelling)).otherwise(
-        ((spelling != F.upper(spelling)) & (spelling != F.lower(spelling))).cast("int")
+    votes = (
+        cells.where(F.get("key", level) == F.get("place", level))
+        .groupBy("member", "level", "spelling")
+        .agg(*sums("line_count"))
     )
+    mixed_case = (spelling != F.upper(spelling)) & (spelling != F.lower(spelling))
+    # A postal code that has lost its leading zeros is shorter than the right one.
+    proper = F.when(level == _POSTAL, F.length(spelling)).otherwise(mixed_case.cast("int"))
     merit = F.struct(proper, "line_count", -F.length(spelling), "spelling")
     usual = votes.groupBy("member").agg(F.max(merit)["spelling"].alias("usual"))
-    spelt = lookup(cells, usual, ["member"]).groupBy("place")
-    return spelt.agg(*(name.alias(column) for name, column in zip(_by_level("usual"), _REPAIRED)))
+    spelt = lookup(cells, usual, ["member"]).groupBy("place").agg(*_by_level("usual"))
+    return spelt.toDF("place", *_REPAIRED)
+
+
+def _only(levels: Iterable[int | None]) -> Column:
+    """The corrected path with null at all other levels."""
+    path = F.col("corrected")
+    return F.array(*(F.when(F.lit(level in levels), path[level]) for level in _LEVELS))
 
 
 def _by_level(column: str) -> list[Column]:

@@ -18,14 +18,20 @@ def pair_affinity(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     members = _members(sales.withColumn("item", F.col("product_id")))
     pairs, order_count = concurrently(
         sales.sparkSession,
-        lambda: baskets.frequent_pairs(members, min_orders).toDF("product_a", "product_b", "orders_both"),
+        lambda: baskets.frequent_pairs(members, min_orders).toDF(
+            "product_a", "product_b", "orders_both"
+        ),
         members.select("basket").distinct().count,
     )
     popularity = members.groupBy("item").count()
     for side in "ab":
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
+        pairs = lookup(
+            pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"]
+        )
     confidence = F.col("orders_both") / F.col("orders_a")
-    return pairs.withColumns({"confidence": confidence, "lift": confidence * order_count / F.col("orders_b")})
+    return pairs.withColumns(
+        {"confidence": confidence, "lift": confidence * order_count / F.col("orders_b")}
+    )
 
 
 def copurchase_rank(sales: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -75,4 +81,6 @@ def frequent_subcategory_sets(
 
 
 def _members(sales: DataFrame) -> DataFrame:
-    return materialize(sales.where("quantity > 0").select(F.col("order_id").alias("basket"), "item").distinct())
+    return materialize(
+        sales.where("quantity > 0").select(F.col("order_id").alias("basket"), "item").distinct()
+    )

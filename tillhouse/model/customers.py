@@ -37,7 +37,9 @@ def observations(lines: DataFrame) -> DataFrame:
 
 def last_observations(candidates: DataFrame) -> DataFrame:
     """Reduce observations from several batches to the one that counts per customer and day."""
-    return last_per_key(candidates, ["customer_id", "order_date"], ["arrival", *TRACKED, "source_system"])
+    return last_per_key(
+        candidates, ["customer_id", "order_date"], ["arrival", *TRACKED, "source_system"]
+    )
 
 
 def versions(observed: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ class Hierarchy:
         for depth, table in enumerate(self.levels, start=1):
             level = stored[table.name].withColumnsRenamed(self._sources(depth))
             if found:
-                above = found[-1].select(F.col("member_id").alias("parent_id"), *self.path[: depth - 1])
+                above = found[-1].select(
+                    F.col("member_id").alias("parent_id"), *self.path[: depth - 1]
+                )
                 level = lookup(level, above, ["parent_id"])
             found.append(level.withColumn("depth", F.lit(depth)))
         return stack(found)
@@ -69,7 +71,9 @@ class Hierarchy:
     def split(self, members: DataFrame) -> dict[str, DataFrame]:
         """The members as one declared table per level, by table name."""
         return {
-            table.name: conform(members.where(F.col("depth") == depth), table, None, self._sources(depth))
+            table.name: conform(
+                members.where(F.col("depth") == depth), table, None, self._sources(depth)
+            )
             for depth, table in enumerate(self.levels, start=1)
         }
 
@@ -84,7 +88,7 @@ class Hierarchy:
         return F.element_at(F.lit(names), F.col("depth"))
 
     def _paths_in(self, lines: DataFrame) -> DataFrame:
-        """Every path that a line spells out, and all its ancestors; a required null name ends it."""
+        """Every path of the lines, with its ancestors; a missing required name ends a path."""
         places = lines.groupBy(
             *(F.col(source).alias(name) for source, name in zip(self.line_path, self.path))
         ).agg(F.max(is_online()).alias("online"))

@@ -70,7 +70,9 @@ def union_channels(staged: Mapping[Feed, DataFrame]) -> DataFrame:
         F.coalesce(F.length("row_id"), F.lit(_LONGER_THAN_ANY_ID)).alias("id_length"),
         "row_id",
     )
-    return lines.withColumns({**dict.fromkeys(absent, F.lit(None).cast("string")), "arrival": arrival})
+    return lines.withColumns(
+        {**dict.fromkeys(absent, F.lit(None).cast("string")), "arrival": arrival}
+    )
 
 
 def cleanse(staged: DataFrame) -> DataFrame:

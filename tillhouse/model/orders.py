@@ -33,6 +33,9 @@ _HEADER = (
 )
 ORDER_SOURCE = ("order_id", "arrival", *_HEADER)
 """The line columns from which `headers` are made."""
+ITEM_VALUES = ("order_id", "product_id", *(name for name in MEASURES if name != "total_cost"))
+"""The line columns that an order item keeps."""
+
 _REQUIRED_FOR_HEADER = ("order_id", "customer_id", "order_date")
 _REQUIRED_FOR_ITEM = ("order_date", "quantity", "sales_amount")
 
@@ -43,11 +46,15 @@ def stores(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     The ERP gives a store no market, region or postal code, so the town is all there is to match.
     """
     known = lines.where(~is_online() & F.isnotnull("store_id"))
-    firsts = first_per_key(known, ["store_id"], ["arrival", "store_type", "store_phone", *_STORE_TOWN])
+    firsts = first_per_key(
+        known, ["store_id"], ["arrival", "store_type", "store_phone", *_STORE_TOWN]
+    )
     towns = addresses.groupBy(
         *(F.col(name.removeprefix("store_")).alias(name) for name in _STORE_TOWN)
     ).agg(F.min("address_id").alias("address_id"))
-    return lookup(firsts, towns, _STORE_TOWN).withColumn("source_system", F.lit(OFFLINE.source_system))
+    return lookup(firsts, towns, _STORE_TOWN).withColumn(
+        "source_system", F.lit(OFFLINE.source_system)
+    )
 
 
 def cashiers(lines: DataFrame) -> DataFrame:
@@ -64,7 +71,9 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def with_address(order_headers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add `address_id`, which is null if a name from market to city is."""
-    return lookup(order_headers, addresses.withColumnsRenamed(dict(zip(PLACES.path, GEO_PATH))), GEO_PATH)
+    return lookup(
+        order_headers, addresses.withColumnsRenamed(dict(zip(PLACES.path, GEO_PATH))), GEO_PATH
+    )
 
 
 def link_orders(order_headers: DataFrame, history: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -90,7 +99,7 @@ def item_faults() -> dict[str, Column]:
 
 def derive_item_lines(lines: DataFrame, prior_products: DataFrame) -> DataFrame:
     """The lines that become order items, found without building their parent tables."""
-    columns = (*TRACE, "order_id", "product_id", "order_date", *MEASURES)
+    columns = (*TRACE, "order_date", *ITEM_VALUES)
     narrow = materialize(
         lines.select(
             *columns,

@@ -35,7 +35,10 @@ def upsert_products(stored: DataFrame, lines: DataFrame, subcategories: DataFram
     in_turn = Window.partitionBy("product_id").orderBy("incoming", "ta_update_dt")
     state = F.struct(*_ATTRIBUTES)
     changes = steps.withColumns(
-        {"changed": ~state.eqNullSafe(F.lag(state).over(in_turn)), "step": F.row_number().over(in_turn)}
+        {
+            "changed": ~state.eqNullSafe(F.lag(state).over(in_turn)),
+            "step": F.row_number().over(in_turn),
+        }
     ).where("changed")
     written = F.struct(*_ATTRIBUTES, "subcategory_id", "source_system", "ta_update_dt")
     current = (
@@ -46,7 +49,9 @@ def upsert_products(stored: DataFrame, lines: DataFrame, subcategories: DataFram
         )
         .select("product_id", "ta_insert_dt", "last_change.*")
     )
-    by_path = subcategories.groupBy(*PRODUCT_GROUPS.path).agg(F.min("subcategory_id").alias("path_id"))
+    by_path = subcategories.groupBy(*PRODUCT_GROUPS.path).agg(
+        F.min("subcategory_id").alias("path_id")
+    )
     return (
         lookup(current, by_path, PRODUCT_GROUPS.path)
         .withColumn("subcategory_id", F.coalesce("subcategory_id", "path_id"))
@@ -57,7 +62,9 @@ def upsert_products(stored: DataFrame, lines: DataFrame, subcategories: DataFram
 def _first_per_load(lines: DataFrame) -> DataFrame:
     group_names = dict(zip(PRODUCT_GROUPS.line_path, PRODUCT_GROUPS.path))
     complete = lines.dropna(subset=REQUIRED).withColumnsRenamed(group_names)
-    firsts = first_per_key(complete, ["product_id", "ta_insert_dt"], ["arrival", *_ATTRIBUTES, "channel"])
+    firsts = first_per_key(
+        complete, ["product_id", "ta_insert_dt"], ["arrival", *_ATTRIBUTES, "channel"]
+    )
     return firsts.select(
         "product_id",
         *_ATTRIBUTES,

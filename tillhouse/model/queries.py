@@ -58,7 +58,9 @@ def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_fact(Dataset(spark, data_dir).lines())
 
 
-def extend_surrogate_keys(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def extend_surrogate_keys(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Customer and product keys as of `cutoff`, extended by later lines without renumbering."""
     earlier, later = split_at(Dataset(spark, data_dir).staged(), cutoff)
 
@@ -145,7 +147,7 @@ def core_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed item per line whose order and product exist."""
     data = Dataset(spark, data_dir)
-    columns = [*tables.ORDER_ITEMS.columns[1:-1], "channel", "row_id"]
+    columns = [*orders.ITEM_VALUES, "channel", "row_id"]
     items = orders.derive_item_lines(data.bounded_lines(), data.prior(tables.PRODUCTS))
     return number_rows(items.select(*columns), "order_item_id")
 

@@ -3,7 +3,7 @@
 Dimensions come from all lines, so a member that only an unusable line mentions still has its key.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -126,16 +126,15 @@ CASHIER = Dimension(
     sources={name: f"cashier_{name}" for name in ("first_name", "last_name", "email", "phone")},
     offline_only=True,
 )
-DIMENSIONS = (DATE, PRODUCT, CUSTOMER, GEOGRAPHY, STORE, CASHIER)
+MEMBER_DIMENSIONS = (PRODUCT, CUSTOMER, GEOGRAPHY, STORE, CASHIER)
+DIMENSIONS = (DATE, *MEMBER_DIMENSIONS)
 KEYED_DIMENSIONS = (CUSTOMER, PRODUCT, GEOGRAPHY)
 """The dimensions that the fact reaches through a surrogate key."""
 
 FACT_VALUES = tuple(tables.FCT_SALES.columns[1:])
 """The fact's columns other than `sales_id`."""
-SOURCE_COLUMNS = (
-    *("arrival", "channel", "order_id", "order_date", *MEASURES),
-    *(name for dimension in DIMENSIONS[1:] for name in (*dimension.identity, *dimension.attributes)),
-)
+_MEMBER_COLUMNS = [name for each in MEMBER_DIMENSIONS for name in each.identity + each.attributes]
+SOURCE_COLUMNS = ("arrival", "channel", "order_id", "order_date", *MEASURES, *_MEMBER_COLUMNS)
 """The columns of a cleansed line from which the star schema is built."""
 _FACT_ORDER = ("arrival", *(name for name in FACT_VALUES if name not in ("channel", "total_cost")))
 
@@ -146,13 +145,11 @@ def dated(lines: DataFrame) -> DataFrame:
 
 
 def build_dimensions(
-    lines: DataFrame, dimensions: Iterable[Dimension | DateDimension] = DIMENSIONS
+    lines: DataFrame, dimensions: Sequence[Dimension | DateDimension] = DIMENSIONS
 ) -> dict[str, DataFrame]:
     """Build dimensions side by side and return them by table name."""
-    built = map_concurrently(
-        lines.sparkSession, lambda dimension: (dimension.table.name, dimension.build(lines)), dimensions
-    )
-    return dict(built)
+    built = map_concurrently(lines.sparkSession, lambda each: each.build(lines), dimensions)
+    return {dimension.table.name: rows for dimension, rows in zip(dimensions, built)}
 
 
 def attach_keys(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -170,7 +167,7 @@ def fact_numbering(lines: DataFrame) -> BlockNumbering:
 
 
 def number_facts(facts: DataFrame, numbering: BlockNumbering, after: int = 0) -> DataFrame:
-    """Put `sales_id` first, counting from `after + 1` in order of arrival and then of the values."""
+    """Put `sales_id` first, counting from `after + 1` by arrival and then by the values."""
     others = (name for name in facts.columns if name not in _FACT_ORDER)
     return numbering.number(facts, "sales_id", [*_FACT_ORDER, *others], after)
 

@@ -27,14 +27,19 @@ from tillhouse.sources.feeds import FEEDS
 def scan_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both staging tables exactly as stored, each row with the name of its table."""
     data = Dataset(spark, data_dir)
-    return stack(data.staging(feed).select(F.lit(feed.staging_table).alias("source_table"), "*") for feed in FEEDS)
+    return stack(
+        data.staging(feed).select(F.lit(feed.staging_table).alias("source_table"), "*")
+        for feed in FEEDS
+    )
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's well-formed records without exact repeats; null equals null."""
     data = Dataset(spark, data_dir)
     return stack(
-        data.delivered_rows(feed).distinct().select(F.lit(feed.record_table).alias("source_table"), "*")
+        data.delivered_rows(feed)
+        .distinct()
+        .select(F.lit(feed.record_table).alias("source_table"), "*")
         for feed in FEEDS
     )
 
@@ -49,7 +54,9 @@ def audit_stamp(spark: SparkSession, data_dir: str, load_time: datetime = RUN_TI
 def tag_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's real channel, which its table decides, beside the label that the feed gave it."""
     data = Dataset(spark, data_dir)
-    labelled = {feed: data.staging(feed).withColumn("feed_label", F.col("channel")) for feed in FEEDS}
+    labelled = {
+        feed: data.staging(feed).withColumn("feed_label", F.col("channel")) for feed in FEEDS
+    }
     return lines.union_channels(labelled).select(*TRACE, "feed_label")
 
 
@@ -65,7 +72,9 @@ def cleanse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's sales, profit and freight, as staged and as read, and whether they are bad."""
-    return _before_and_after(spark, data_dir, sales_amount="sales", profit="profit", shipping_cost="shipping_cost")
+    return _before_and_after(
+        spark, data_dir, sales_amount="sales", profit="profit", shipping_cost="shipping_cost"
+    )
 
 
 def cleanse_discount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,19 +95,28 @@ def cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         "profit": money_text(F.col("profit")),
         "shipping_cost": money_text(F.col("shipping_cost")),
     }
-    stated = (parse_decimal(text, "decimal(38,10)").alias(f"stated_{name}") for name, text in texts.items())
+    stated = (
+        parse_decimal(text, "decimal(38,10)").alias(f"stated_{name}")
+        for name, text in texts.items()
+    )
     declared = (field for field in tables.FCT_SALES.fields if field.name in texts)
     return (
         Dataset(spark, data_dir)
         .staged()
         .select(*TRACE, *stated)
-        .withColumns({field.name: F.col(f"stated_{field.name}").try_cast(field.type) for field in declared})
+        .withColumns(
+            {field.name: F.col(f"stated_{field.name}").try_cast(field.type) for field in declared}
+        )
     )
 
 
 def total_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's total cost, beside the three amounts from which it is derived."""
-    return Dataset(spark, data_dir).lines().select(*TRACE, "sales_amount", "profit", "shipping_cost", "total_cost")
+    return (
+        Dataset(spark, data_dir)
+        .lines()
+        .select(*TRACE, "sales_amount", "profit", "shipping_cost", "total_cost")
+    )
 
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +142,16 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     data, dimensions = Dataset(spark, data_dir), (star.PRODUCT, star.GEOGRAPHY, star.CASHIER)
     texts = tuple(field for each in dimensions for field in each.table.fields if field.max_length)
     sources = {name: source for each in dimensions for name, source in each.sources.items()}
-    return stack(conform(data.staging(feed), Table("conformed", (), texts), sources=sources) for feed in FEEDS)
+    return stack(
+        conform(data.staging(feed), Table("conformed", (), texts), sources=sources)
+        for feed in FEEDS
+    )
 
 
 def keep_first_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the line that decides its attributes in the dimension."""
-    order = ["arrival", *star.PRODUCT.attributes, *TRACE]
-    return first_per_key(Dataset(spark, data_dir).staged(), star.PRODUCT.identity, order).drop("arrival")
+    staged, order = Dataset(spark, data_dir).staged(), ["arrival", *star.PRODUCT.attributes, *TRACE]
+    return first_per_key(staged, star.PRODUCT.identity, order).drop("arrival")
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +178,9 @@ def lookup_geography_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_unkeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that get all four keys of a fact; only an unreadable date costs a line one."""
     cleansed = Dataset(spark, data_dir).lines()
-    keyed = star.attach_keys(star.dated(cleansed), star.build_dimensions(cleansed, star.KEYED_DIMENSIONS))
+    keyed = star.attach_keys(
+        star.dated(cleansed), star.build_dimensions(cleansed, star.KEYED_DIMENSIONS)
+    )
     return keyed.select(*TRACE, "date_id", *(dimension.key for dimension in star.KEYED_DIMENSIONS))
 
 
@@ -170,7 +193,7 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             **{feed.name: data.staging(feed) for feed in FEEDS},
             "combined": staged,
             tables.DIM_DATE.name: star.DATE.build(cleansed),
-            **{dimension.table.name: dimension.members(staged) for dimension in star.DIMENSIONS[1:]},
+            **{each.table.name: each.members(staged) for each in star.MEMBER_DIMENSIONS},
             tables.FCT_SALES.name: star.dated(cleansed),
         }
     )

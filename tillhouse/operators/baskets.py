@@ -20,102 +20,99 @@ SMALL_BASKET = 32
 def frequent_pairs(members: DataFrame, min_baskets: int, small: int = SMALL_BASKET) -> DataFrame:
     """`item` < `partner` and `shared`, for the pairs that share at least `min_baskets` baskets.
 
-    Such a pair still meets in some basket after both items have left their `min_baskets - 1`
-    largest ones. Only the pairs that do are then looked up in the baskets that were left.
+    This is prefix filtering. Such a pair still meets in some basket after both items have left
+    their `min_baskets - 1` largest ones. Only the pairs that do are looked up in the baskets left.
     """
-    common = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    sized = materialize(present_in(_with_sizes(members), common, ["item"]))
+    frequent_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    sized = materialize(present_in(_with_sizes(members), frequent_items, ["item"]))
     largest = materialize(_largest_baskets(sized, min_baskets - 1, small))
-    rest = materialize(_outside_largest(sized, largest).drop("largest"))
-    met = materialize(
-        _partners(rest, rest, small)
+    remaining = _outside_largest(sized, largest).drop("largest")
+    candidates = materialize(
+        _partners(remaining, remaining, small)
         .where("item < partner")
         .groupBy("item", "partner")
         .agg(F.count("*").alias("shared"))
     )
-
-    of_partner = largest.toDF("partner", "partner_largest")
-    left_out = F.flatten(F.array_compact(F.array("largest", "partner_largest")))
-    unchecked = lookup(lookup(met, largest, ["item"]), of_partner, ["partner"]).select(
-        "item", "partner", F.explode(F.array_distinct(left_out)).alias("basket")
-    )
-    for side in ("item", "partner"):
-        holders = sized.where(F.col("size") > small).withColumnRenamed("item", side)
-        unchecked = present_in(unchecked, holders, ["basket", side])
+    set_aside = _shared_largest_baskets(candidates, largest, sized.where(F.col("size") > small))
     return (
-        stack([met, unchecked.select("item", "partner", F.lit(1).alias("shared"))])
+        stack([candidates, set_aside.select("item", "partner", F.lit(1).alias("shared"))])
         .groupBy("item", "partner")
         .agg(*sums("shared"))
         .where(F.col("shared") >= min_baskets)
     )
 
 
-def neighbour_counts(members: DataFrame, set_aside: int = 3, small: int = SMALL_BASKET) -> DataFrame:
+def neighbour_counts(
+    members: DataFrame, set_aside: int = 3, small: int = SMALL_BASKET
+) -> DataFrame:
     """`item` and `neighbours`: how many other items share a basket with it, if any do.
 
-    The union of an item's `set_aside` largest baskets is measured one basket at a time, once for all
-    items that have the same ones. Its other baskets add the partners that this union lacks.
+    That is the size of the union of the item's baskets, less one. Its `set_aside` largest baskets
+    are steps. What a step adds to the larger steps before it, the `covered` ones, is counted once
+    for all items that take the same steps. Only the other baskets are listed item by item.
     """
-    sized = materialize(_with_sizes(members).where("size > 1"))
+    sized = materialize(_with_sizes(members))
+    large = sized.where(F.col("size") > small)
     largest = materialize(_largest_baskets(sized, set_aside, small))
-    steps = largest.select("*", F.posexplode("largest").alias("position", "step")).select(
-        "item", "step", F.slice("largest", 1, F.col("position")).alias("covered")
+
+    steps = largest.select("*", F.posexplode("largest").alias("position", "step"))
+    steps = steps.select("item", "step", F.slice("largest", 1, F.col("position")).alias("covered"))
+    shared_visits = (
+        steps.select("step", "covered", F.col("step").alias("basket"))
+        .distinct()
+        .join(large.select("basket", "size").distinct(), "basket")
     )
-    own = _outside_largest(sized, largest).withColumnRenamed("largest", "covered")
-    sizes = sized.where(F.col("size") > small).select("basket", "size").distinct()
-    common = steps.select("step", "covered", F.col("step").alias("basket")).distinct().join(sizes, "basket")
-
-    plain = _partners(own.where(F.isnull("covered")), sized, small)
-    uncovered = _partners(stack([own.where(F.isnotnull("covered")), common]), sized, small)
-    holders = sized.where(F.col("size") > small).select("basket", F.col("item").alias("partner"))
-    for position in range(set_aside):
-        probe = uncovered.withColumn("basket", F.get("covered", position))
-        uncovered = absent_from(probe, holders, ["basket", "partner"])
+    own_visits = _outside_largest(sized, largest).withColumnRenamed("largest", "covered")
+
+    unchecked = _partners(own_visits.where(F.isnull("covered")), sized, small)
+    checked = _partners(stack([own_visits.dropna(subset="covered"), shared_visits]), sized, small)
     reached = materialize(
-        stack([plain, uncovered]).groupBy("item", "step", "covered").agg(F.count_distinct("partner").alias("found"))
+        stack([unchecked, _outside_covered(checked, large, set_aside)])
+        .groupBy("item", "step", "covered")
+        .agg(F.count_distinct("partner").alias("found"))
     )
-    through_largest = lookup(steps, reached.where(F.isnull("item")).drop("item"), ["step", "covered"], "inner")
+    by_step = reached.where(F.isnull("item")).drop("item")
+    through_steps = lookup(steps, by_step, ["step", "covered"], "inner")
     return (
-        stack([reached.where(F.isnotnull("item")), through_largest])
+        stack([reached.dropna(subset="item"), through_steps])
         .groupBy("item")
         .agg((F.sum("found") - 1).alias("neighbours"))
     )
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """`item`, `link_weight` and `score`, where two items are linked once per basket that they share.
+    """`item`, `link_weight` and `score`, with two items linked once per basket they share.
 
     The links are never listed. Each item pays its score per link into its baskets, and collects
     from each basket the total less its own payment, so an iteration is linear in `members`.
     """
-    sized = materialize(_with_sizes(members).where("size > 1"))
-    items = materialize(
-        sized.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight"))
-    )
+    sized = materialize(_with_sizes(members))
+    weights = (F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight"))
+    items = materialize(sized.groupBy("item").agg(*weights))
     item_count = max(items.count(), 1)
+
     payment = F.col("score") / F.col("link_weight")
+    next_score = (1 - damping) / item_count + damping * F.sum("amount")
     scores = items.withColumn("score", F.lit(1 / item_count))
     for _ in range(iterations):
         pots = lookup(sized, scores, ["item"]).groupBy("basket").agg(F.sum(payment).alias("amount"))
         collected = lookup(sized, pots, ["basket"]).select("item", "amount")
-        own = scores.select(*items.columns, (-payment * F.col("baskets")).alias("amount"))
+        own_payments = scores.select(*items.columns, (-payment * F.col("baskets")).alias("amount"))
         scores = materialize(
-            stack([own, collected])
+            stack([own_payments, collected])
             .groupBy("item")
-            .agg(
-                *sums("baskets", "link_weight"),
-                ((1 - damping) / item_count + damping * F.sum("amount")).alias("score"),
-            )
+            .agg(*sums("baskets", "link_weight"), next_score.alias("score"))
         )
     return scores.drop("baskets")
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:
-    return with_group_totals(members, ["basket"], size=F.count("*"))
+    """The members of baskets with more than one item, and each basket's `size`."""
+    return with_group_totals(members, ["basket"], size=F.count("*")).where("size > 1")
 
 
 def _largest_baskets(sized: DataFrame, count: int, small: int) -> DataFrame:
-    """Per item, an array of its `count` largest baskets, small ones aside, in one order for all items.
+    """Per item, its `count` largest baskets, small ones aside, in one order for all items.
 
     Spark applies the limit on the rank before the shuffle, so a hot item fills no task.
     """
@@ -130,12 +127,34 @@ def _largest_baskets(sized: DataFrame, count: int, small: int) -> DataFrame:
 
 
 def _outside_largest(sized: DataFrame, largest: DataFrame) -> DataFrame:
-    return lookup(sized, largest, ["item"]).where("largest IS NULL OR NOT array_contains(largest, basket)")
+    outside = F.isnull("largest") | ~F.array_contains("largest", F.col("basket"))
+    return lookup(sized, largest, ["item"]).where(outside)
 
 
 def _partners(visits: DataFrame, sized: DataFrame, small: int) -> DataFrame:
     """Each visit with every item of its basket as `partner`; a large basket is joined in slices."""
     slices = F.ceil(F.col("size") / small)
-    partners = sized.select("basket", F.pmod(F.xxhash64("item"), slices).alias("slice"), F.col("item").alias("partner"))
+    own_slice = F.pmod(F.xxhash64("item"), slices).alias("slice")
+    partners = sized.select("basket", own_slice, F.col("item").alias("partner"))
     sliced = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.join(partners, ["basket", "slice"]).drop("slice", "size")
+
+
+def _shared_largest_baskets(pairs: DataFrame, largest: DataFrame, large: DataFrame) -> DataFrame:
+    """One row per pair and basket that holds both items and is among the largest of either."""
+    pairs = lookup(pairs, largest, ["item"])
+    pairs = lookup(pairs, largest.toDF("partner", "partner_largest"), ["partner"])
+    either = F.array_distinct(F.flatten(F.array_compact(F.array("largest", "partner_largest"))))
+    shared = pairs.select("item", "partner", F.explode(either).alias("basket"))
+    for side in ("item", "partner"):
+        shared = present_in(shared, large.withColumnRenamed("item", side), ["basket", side])
+    return shared
+
+
+def _outside_covered(partners: DataFrame, large: DataFrame, most_covered: int) -> DataFrame:
+    """The rows whose `partner` is in none of their `covered` baskets."""
+    holders = large.withColumnRenamed("item", "partner")
+    for position in range(most_covered):
+        probes = partners.withColumn("basket", F.get("covered", position))
+        partners = absent_from(probes, holders, ["basket", "partner"])
+    return partners

@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both_ways = links.union(links.select("root", "node"))
         lowest = materialize(
-            both_ways.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
+            both_ways.groupBy("node").agg(
+                F.min("root").alias("lowest"), F.count("*").alias("degree")
+            )
         )
         if lowest.where("lowest < node AND degree > 1").isEmpty():
             return links

@@ -33,7 +33,9 @@ def value_faults(table: Table, among: Sequence[str] | None = None) -> dict[str,
     return faults
 
 
-def conflicting_keys(rows: DataFrame, key: Sequence[str], attributes: Sequence[str] = ()) -> DataFrame:
+def conflicting_keys(
+    rows: DataFrame, key: Sequence[str], attributes: Sequence[str] = ()
+) -> DataFrame:
     """The keys with more than one candidate row, with `candidates` and `line_count`.
 
     Every row is a candidate, or, if `attributes` are given, every distinct combination of them.
@@ -85,7 +87,9 @@ def audit(
         faulty = rows.where(reduce(or_, value_faults(table).values()))
         findings.append(faulty.select(name, F.lit(1).alias("faulty_rows")))
         if check_parents and table.foreign_keys:
-            findings.append(orphans(rows, table, tables).select(name, F.lit(1).alias("orphan_rows")))
+            findings.append(
+                orphans(rows, table, tables).select(name, F.lit(1).alias("orphan_rows"))
+            )
 
     keys = stack(keys)
     per_key = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))

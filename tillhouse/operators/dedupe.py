@@ -37,6 +37,6 @@ def _choose(
 ) -> DataFrame:
     nulls_last = F.struct(*(part for name in order for part in (F.isnull(name), name)))
     others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    # Spark sorts for this aggregate. It compares a leading hash much faster than ids that begin alike.
+    # Spark sorts for this aggregate, and compares a hash much faster than ids that begin alike.
     chosen = rows.groupBy(F.xxhash64(*key), *key).agg(extreme(nulls_last).alias("_row"), *others)
     return chosen.select(*key, *(f"_row.{name}" for name in order), *aggregates)

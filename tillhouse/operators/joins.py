@@ -52,7 +52,9 @@ def nearest_event(
     timeline = stack(
         [
             days,
-            events.select(key, F.col(event_day).alias(day), F.struct(*event_columns).alias("_event")),
+            events.select(
+                key, F.col(event_day).alias(day), F.struct(*event_columns).alias("_event")
+            ),
         ]
     )
     so_far = (

@@ -99,13 +99,15 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = [total.over(so_far) + carry for total, carry in zip(sums, carried)]
-    return placed.select(*rows.columns, *(total.alias(name) for name, total in zip(totals, running)))
+    return placed.select(
+        *rows.columns, *(total.alias(name) for name, total in zip(totals, running))
+    )
 
 
 def with_next(
     rows: DataFrame, within: Sequence[str], order: SortOrder, values: Mapping[str, str]
 ) -> DataFrame:
-    """`lead` for groups of any size: `values` maps new columns to columns of the group's next row."""
+    """`lead` for groups of any size: `values` maps new columns to columns of the next row."""
     numbered = number_rows(rows, "_row", [*within, *order])
     following = numbered.select(
         (F.col("_row") - 1).alias("_row"),
@@ -125,7 +127,7 @@ def _place(rows: DataFrame, order: SortOrder) -> DataFrame:
 
 
 def _earlier_partitions(placed: DataFrame, aggregates: Sequence[Column]) -> list[Column]:
-    """Per aggregate, its total over the partitions before a row's own; one row per partition is read."""
+    """Each aggregate over the partitions before a row's own. Collects one row per partition."""
     summary = placed.groupBy(_PART).agg(*aggregates)
     by_part = {row[0]: row[1:] for row in summary.collect()}
     offsets = []

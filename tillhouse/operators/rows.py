@@ -17,7 +17,7 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def listed(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
-    """One row per value. Stacked onto an aggregation's input, it keeps the groups that are empty."""
+    """One row per value. Stacked onto an aggregation's input, it keeps empty groups."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
@@ -25,7 +25,8 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, without computing them again.
 
     Spark pushes an ordinary filter below the projection that defines its columns and copies their
-    expressions into it, once per mention. It cannot push a filter below the generator that feeds it.
+    expressions into it, once per mention. It cannot push a filter below the generator that feeds
+    it.
     """
     return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
@@ -57,4 +58,6 @@ def conform(
             return wall_time(run_time or datetime.now())
         return F.lit(field.default)
 
-    return rows.select([value(field).try_cast(field.type).alias(field.name) for field in table.fields])
+    return rows.select(
+        [value(field).try_cast(field.type).alias(field.name) for field in table.fields]
+    )

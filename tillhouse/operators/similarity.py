@@ -5,7 +5,9 @@ share what is left after deleting up to that many characters from each. Long tex
 many such variants; cut into one piece more than the edits allowed, one piece survives unchanged.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +21,28 @@ _SHORT = 24
 def near_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """The pairs of different texts of a block that are at most `max_edits` apart.
 
-    The columns are `block`, `text_a` < `text_b` and `edits`. It reads `rows` twice.
+    The columns are `block`, `text_a` < `text_b` and `edits`. `rows` must hold each text of a block
+    once, and is read twice.
     """
-    texts = rows.select(F.struct(*block).alias("block"), F.col(text).alias("text")).dropna().distinct()
+    texts = rows.select(F.struct(*block).alias("block"), F.col(text).alias("text")).dropna()
     contested = texts.groupBy("block").count().where("count > 1")
     texts = materialize(present_in(texts, contested, ["block"]))
-
-    length = F.length("text")
-    deletions = texts.where(length <= _SHORT + max_edits).select("*", F.explode(_deletions(max_edits)))
-    long_texts = texts.where(length > _SHORT)
-    shifts, growths = range(-max_edits, max_edits + 1), range(max_edits + 1)
-    indexed = deletions.union(long_texts.select("*", F.explode(_pieces(max_edits, [0], [0]))))
-    probes = deletions.union(long_texts.select("*", F.explode(_pieces(max_edits, growths, shifts))))
+    short_texts = texts.where(F.length("text") <= _SHORT + max_edits)
+    long_texts = texts.where(F.length("text") > _SHORT)
+
+    def signed(name: str, pieces: Column) -> DataFrame:
+        by_deletions = short_texts.select("*", F.explode(_deletions(max_edits)))
+        by_pieces = long_texts.select("*", F.explode(pieces))
+        return by_deletions.union(by_pieces).toDF("block", name, "signature")
+
+    growths, shifts = range(max_edits + 1), range(-max_edits, max_edits + 1)
+    indexed = signed("one", _pieces(max_edits + 1, growths=[0], shifts=[0]))
+    probes = signed("other", _pieces(max_edits + 1, growths, shifts))
+    pair = (F.least("one", "other").alias("text_a"), F.greatest("one", "other").alias("text_b"))
     return (
-        indexed.toDF("block", "one", "signature")
-        .join(probes.toDF("block", "other", "signature"), ["signature", "block"])
+        indexed.join(probes, ["signature", "block"])
         .where("one <> other")
-        .select("block", F.least("one", "other").alias("text_a"), F.greatest("one", "other").alias("text_b"))
+        .select("block", *pair)
         .distinct()
         .select("block.*", "text_a", "text_b", F.levenshtein("text_a", "text_b").alias("edits"))
         .where(F.col("edits") <= max_edits)
@@ -48,7 +55,7 @@ def _deletions(max_edits: int) -> Column:
     def with_one_deleted(word: Column) -> Column:
         # The position after the last character deletes nothing, which keeps the word itself.
         positions = F.sequence(F.lit(0), F.length(word))
-        return F.transform(positions, lambda kept: F.concat(F.left(word, kept), F.substr(word, kept + 2)))
+        return F.transform(positions, lambda at: F.concat(F.left(word, at), F.substr(word, at + 2)))
 
     variants = F.array("text")
     for _ in range(max_edits):
@@ -56,14 +63,14 @@ def _deletions(max_edits: int) -> Column:
     return F.transform(variants, lambda variant: F.xxhash64(variant))
 
 
-def _pieces(max_edits: int, growths: Sequence[int], shifts: Sequence[int]) -> Column:
-    """Hashes of what the text holds at, or `shifts` beside, the pieces of a text longer by `growths`."""
-    count = max_edits + 1
+def _pieces(count: int, growths: Sequence[int], shifts: Sequence[int]) -> Column:
+    """Hashes of the text at the `count` pieces of one longer by `growths`, moved by `shifts`."""
 
     def piece(cut: Column) -> Column:
-        length, index = F.length("text") + cut[0], cut[1]
-        start, end = (F.floor(length * (index + step) / count).cast("int") for step in (0, 1))
-        return F.xxhash64(length, index, F.substr("text", start + cut[2] + 1, end - start))
+        length, index, shift = F.length("text") + cut[0], cut[1], cut[2]
+        start = F.floor(length * index / count).cast("int")
+        end = F.floor(length * (index + 1) / count).cast("int")
+        return F.xxhash64(length, index, F.substr("text", start + shift + 1, end - start))
 
-    cuts = [[growth, index, shift] for growth in growths for index in range(count) for shift in shifts]
-    return F.array_distinct(F.transform(F.from_json(F.lit(str(cuts)), "array<array<int>>"), piece))
+    cuts = json.dumps(list(product(growths, range(count), shifts)))
+    return F.array_distinct(F.transform(F.from_json(F.lit(cuts), "array<array<int>>"), piece))

@@ -20,7 +20,7 @@ from tillhouse.operators.constraints import audit, require_no_rejects, require_s
 from tillhouse.operators.joins import absent_from, lookup
 from tillhouse.operators.numbering import highest, number_rows
 from tillhouse.operators.rows import conform
-from tillhouse.plans.history import key_versions
+from tillhouse.plans.history import HISTORY, key_versions
 from tillhouse.plans.ledger import claim_new_lines
 from tillhouse.plans.screening import QUARANTINE
 from tillhouse.schema import Table
@@ -32,7 +32,6 @@ ITEM_SOURCES = "order_item_sources"
 """The side table that traces each order item to its staged line; items have no natural key."""
 AUDIT = "audit"
 
-_ITEM_VALUES = tables.ORDER_ITEMS.columns[1:-1]
 # Lines that agree in these columns arrive together and find their parents at the same time.
 _ITEM_SOURCE = (*TRACE, "order_id", "product_id")
 
@@ -50,108 +49,111 @@ def load_core(
     `prior` holds the rows with which the three product tables start in a new layer. Lines that give
     no order item are quarantined; with `strict`, one of them fails the load.
     """
-    layer, run_time = Layer(spark, location), run_time or datetime.now()
-    stored = {**layer.read_all(tables.CORE_TABLES), **_starting_catalogue(layer, prior)}
+    load = CoreLoad(Layer(spark, location), run_time or datetime.now(), prior)
     with scratch_scope(spark):
         misfit = labels_where(bounds_faults()).alias("misfit")
-        every_line = materialize(Dataset(spark, staging).lines().select(*LINE_COLUMNS, "arrival", misfit))
+        cleansed = Dataset(spark, staging).lines()
+        every_line = materialize(cleansed.select(*LINE_COLUMNS, "arrival", misfit))
         lines = every_line.where(F.isnull("misfit"))
 
-        addresses, products, history, headers, _ = concurrently(
+        headers, addresses, products, history, _ = concurrently(
             spark,
-            lambda: PLACES.leaves(_load_hierarchy(layer, PLACES, lines, stored, run_time)),
-            lambda: write_catalogue(layer, lines, run_time, prior),
-            lambda: _load_customers(layer, lines, run_time),
             lambda: materialize(orders.headers(lines)),
-            lambda: _overwrite(layer, tables.CASHIERS, orders.cashiers(lines), run_time),
+            lambda: load.write_places_and_stores(lines),
+            lambda: load.write_catalogue(lines),
+            lambda: load.write_customers(lines),
+            lambda: load.overwrite(tables.CASHIERS, orders.cashiers(lines)),
         )
-        _overwrite(layer, tables.STORES, orders.stores(lines, addresses), run_time)
-        _, candidates = concurrently(
+        candidates, _ = concurrently(
             spark,
-            lambda: _overwrite(layer, tables.ORDERS, orders.link_orders(headers, history, addresses), run_time),
             lambda: materialize(_item_candidates(every_line, headers, products)),
+            lambda: load.overwrite(tables.ORDERS, orders.link_orders(headers, history, addresses)),
         )
-        left_out = candidates.where(F.isnotnull("reason"))
+        load.write_items(candidates, strict)
+    return load.audit_and_commit()
+
+
+class CoreLoad:
+    """The steps of one run. Each merges into its tables and returns what their children need."""
+
+    def __init__(
+        self, layer: Layer, run_time: datetime, prior: Mapping[str, DataFrame] | None = None
+    ):
+        self.layer = layer
+        self._run_time = run_time
+        self._before = layer.read_all(tables.CORE_TABLES)
+        if prior and tables.PRODUCTS.name not in layer:
+            self._before.update(prior)
+
+    def write_places_and_stores(self, lines: DataFrame) -> DataFrame:
+        """Write the six geography tables and then the stores, and return the addresses."""
+        addresses = self._write_hierarchy(PLACES, lines)
+        self.overwrite(tables.STORES, orders.stores(lines, addresses))
+        return addresses
+
+    def write_catalogue(self, lines: DataFrame) -> DataFrame:
+        """Write categories, sub-categories and products, and return the products.
+
+        Loads that were applied before are skipped, since replaying one would undo later changes.
+        """
+        name, arrived = tables.PRODUCTS.name, claim_new_lines(self.layer, lines)
+        if arrived is not None:
+            subcategories = self._write_hierarchy(PRODUCT_GROUPS, arrived)
+            self.layer.replace(name, upsert_products(self._before[name], arrived, subcategories))
+        return self.layer.read(name)
+
+    def write_customers(self, lines: DataFrame) -> DataFrame:
+        """Write the customer versions and return them."""
+        derived = customers.versions(customers.observations(lines))
+        history = key_versions(self.layer, derived, self._before[HISTORY], self._run_time)
+        self.layer.replace(HISTORY, history)
+        return history
+
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table that has a natural key; rows that it held keep their insert time."""
+        known = self._before[table.name].select(*table.key, F.col("ta_insert_dt").alias("since"))
+        rows = lookup(conform(rows, table, self._run_time), known, table.key)
+        rows = rows.withColumn("ta_insert_dt", F.coalesce("since", "ta_insert_dt"))
+        self.layer.replace(table.name, rows.drop("since"))
+
+    def write_items(self, candidates: DataFrame, strict: bool) -> None:
+        """Append the candidates that are no items yet, and quarantine those with a `reason`."""
+        layer, key, last_key = self.layer, tables.ORDER_ITEMS.key[0], 0
+        fresh, left_out = candidates.where(F.isnull("reason")), candidates.dropna(subset="reason")
         if strict:
             require_no_rejects(left_out)
+        if ITEM_SOURCES in layer:
+            loaded = layer.read(ITEM_SOURCES)
+            fresh = absent_from(fresh, loaded.select(*_ITEM_SOURCE).distinct(), _ITEM_SOURCE)
+            last_key = highest(loaded, key)
+        numbered = number_rows(fresh, key, after=last_key)
+        items = conform(numbered.drop("ta_insert_dt"), tables.ORDER_ITEMS, self._run_time)
         concurrently(
-            spark,
-            lambda: _append_items(layer, candidates.where(F.isnull("reason")), run_time),
+            layer.spark,
+            lambda: layer.append(tables.ORDER_ITEMS.name, items),
+            lambda: layer.append(ITEM_SOURCES, numbered.select(key, *_ITEM_SOURCE)),
             lambda: layer.replace(QUARANTINE, left_out),
         )
 
-    inherited = {table.name: stored[table.name] for table in tables.PRODUCT_TABLES}
-    layer.replace(AUDIT, audit(tables.CORE_TABLES, layer.read_all(tables.CORE_TABLES), inherited))
-    require_sound(layer.read(AUDIT))
-    layer.commit()
-    return layer.read(AUDIT)
-
-
-def write_catalogue(
-    layer: Layer, lines: DataFrame, run_time: datetime, prior: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
-    """Bring categories, sub-categories and products up to date, and return the products.
-
-    Staging loads that were applied before are skipped, since replaying one would undo later changes.
-    """
-    arrived = claim_new_lines(layer, lines)
-    if arrived is not None:
-        stored = _starting_catalogue(layer, prior)
-        groups = _load_hierarchy(layer, PRODUCT_GROUPS, arrived, stored, run_time)
-        merged = upsert_products(stored[tables.PRODUCTS.name], arrived, PRODUCT_GROUPS.leaves(groups))
-        layer.replace(tables.PRODUCTS.name, merged)
-    return layer.read(tables.PRODUCTS.name)
-
-
-def _starting_catalogue(layer: Layer, prior: Mapping[str, DataFrame] | None) -> Mapping[str, DataFrame]:
-    return prior if prior and tables.PRODUCTS.name not in layer else layer.read_all(tables.PRODUCT_TABLES)
-
-
-def _load_hierarchy(
-    layer: Layer,
-    hierarchy: Hierarchy,
-    lines: DataFrame,
-    stored: Mapping[str, DataFrame],
-    run_time: datetime,
-) -> DataFrame:
-    members = materialize(hierarchy.extend(lines, run_time, stored))
-    map_concurrently(layer.spark, lambda level: layer.replace(*level), hierarchy.split(members).items())
-    return members
-
-
-def _load_customers(layer: Layer, lines: DataFrame, run_time: datetime) -> DataFrame:
-    name = tables.CUSTOMER_VERSIONS.name
-    derived = customers.versions(customers.observations(lines))
-    layer.replace(name, key_versions(layer, derived, layer.read(name) if name in layer else None, run_time))
-    return layer.read(name)
-
+    def audit_and_commit(self) -> DataFrame:
+        """Publish the tables if every constraint holds in the rows that this run brought."""
+        written = self.layer.read_all(tables.CORE_TABLES)
+        inherited = {table.name: self._before[table.name] for table in tables.PRODUCT_TABLES}
+        self.layer.replace(AUDIT, audit(tables.CORE_TABLES, written, inherited))
+        require_sound(self.layer.read(AUDIT))
+        self.layer.commit()
+        return self.layer.read(AUDIT)
 
-def _overwrite(layer: Layer, table: Table, rows: DataFrame, run_time: datetime) -> None:
-    """Replace a table that has a natural key; rows that it held before keep their insert time."""
-    rows = conform(rows, table, run_time)
-    if table.name in layer:
-        known = layer.read(table.name).select(*table.key, F.col("ta_insert_dt").alias("since"))
-        since = F.coalesce("since", "ta_insert_dt")
-        rows = lookup(rows, known, table.key).withColumn("ta_insert_dt", since).drop("since")
-    layer.replace(table.name, rows)
+    def _write_hierarchy(self, hierarchy: Hierarchy, lines: DataFrame) -> DataFrame:
+        members = materialize(hierarchy.extend(lines, self._run_time, self._before))
+        levels = hierarchy.split(members).items()
+        map_concurrently(self.layer.spark, lambda level: self.layer.replace(*level), levels)
+        return hierarchy.leaves(members)
 
 
 def _item_candidates(every_line: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    columns = (*TRACE, "order_date", *_ITEM_VALUES)
+    """Every line's item values, and the `reason` why it gives no order item, if there is one."""
+    columns = (*TRACE, "order_date", *orders.ITEM_VALUES)
     probed = orders.find_parents(every_line.select(*columns, "misfit"), headers, products)
-    return probed.select(*columns, F.coalesce("misfit", labels_where(orders.item_faults())).alias("reason"))
-
-
-def _append_items(layer: Layer, item_lines: DataFrame, run_time: datetime) -> None:
-    key, last_key = tables.ORDER_ITEMS.key[0], 0
-    if ITEM_SOURCES in layer:
-        loaded = layer.read(ITEM_SOURCES)
-        item_lines = absent_from(item_lines, loaded.select(*_ITEM_SOURCE).distinct(), _ITEM_SOURCE)
-        last_key = highest(loaded, key)
-    numbered = number_rows(item_lines, key, after=last_key)
-    items = conform(numbered.drop("ta_insert_dt"), tables.ORDER_ITEMS, run_time)
-    concurrently(
-        layer.spark,
-        lambda: layer.append(tables.ORDER_ITEMS.name, items),
-        lambda: layer.append(ITEM_SOURCES, numbered.select(key, *_ITEM_SOURCE)),
-    )
+    reason = F.coalesce("misfit", labels_where(orders.item_faults()))
+    return probed.select(*columns, reason.alias("reason"))

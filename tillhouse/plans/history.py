@@ -31,7 +31,9 @@ def merge_into_history(
     if prior is None or HISTORY in layer:
         prior = layer.read_or_empty(HISTORY, CUSTOMER_VERSIONS.schema)
     with scratch_scope(layer.spark):
-        layer.replace(HISTORY, customers.merge_history(prior, customers.observations(lines), run_time))
+        layer.replace(
+            HISTORY, customers.merge_history(prior, customers.observations(lines), run_time)
+        )
     layer.commit()
     return layer
 
@@ -50,14 +52,17 @@ def repair_history(lines: DataFrame, location: str, run_time: datetime) -> Layer
             lambda: materialize(_unknown_orders(layer, lines)),
         )
         rework = Rework(layer, observed, ["customer_id"])
-        their_orders = stack([rework.stored(ORDER_LINKS, new_orders.schema), new_orders]).select(*_ORDER)
+        stored_orders = rework.stored(ORDER_LINKS, new_orders.schema).select(*_ORDER)
+        their_orders = stored_orders.union(new_orders)
         history = rework_versions(layer, rework, observed, run_time)
         rework.replace(ORDER_LINKS, customers.version_on(their_orders, history))
     layer.commit()
     return layer
 
 
-def rework_versions(layer: Layer, rework: Rework, observed: DataFrame, run_time: datetime) -> DataFrame:
+def rework_versions(
+    layer: Layer, rework: Rework, observed: DataFrame, run_time: datetime
+) -> DataFrame:
     """Add new observations to the stored ones, and derive their customers' versions again.
 
     The observations are kept because versions alone cannot tell what follows a late line: whether
@@ -78,7 +83,7 @@ def rework_versions(layer: Layer, rework: Rework, observed: DataFrame, run_time:
 def key_versions(
     layer: Layer, derived: DataFrame, stored: DataFrame | None, run_time: datetime
 ) -> DataFrame:
-    """Key versions from the layer's own counter, so that a deleted version's key is never reused."""
+    """Key versions from the layer's counter, so that a deleted version's key is never reused."""
     last_key = layer.progress.get(_LAST_KEY, 0)
     history = customers.assign_keys(derived, run_time, stored, after=last_key)
     layer.progress[_LAST_KEY] = max(last_key, highest(history, "customer_surr_id"))
@@ -89,7 +94,9 @@ def compare_histories(old: Layer, new: Layer) -> DataFrame:
     """What a repair did to each version, and how many stored orders it moved to that version."""
 
     def content(layer: Layer, name: str) -> DataFrame:
-        return layer.read(HISTORY).select(*customers.VERSION, F.struct(*customers.TRACKED, "end_dt").alias(name))
+        return layer.read(HISTORY).select(
+            *customers.VERSION, F.struct(*customers.TRACKED, "end_dt").alias(name)
+        )
 
     former_links = old.read(ORDER_LINKS).select("order_id", F.col("start_dt").alias("former_start"))
     gains = (

@@ -64,7 +64,9 @@ def stage_offline_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each staging table holds after a stopped load, a restart and a repeated delivery."""
     data, location = Dataset(spark, data_dir), scratch_location(spark, "staging")
-    return stack(map_concurrently(spark, lambda feed: drills.staging_drill(data, feed, location), FEEDS))
+    return stack(
+        map_concurrently(spark, lambda feed: drills.staging_drill(data, feed, location), FEEDS)
+    )
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,9 @@ def star_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.refresh_mart(spark, data_dir, scratch_location(spark, "mart"))
 
 
-def star_refresh_restart(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def star_refresh_restart(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """What readers of the mart see before, during and after a refresh that is stopped midway."""
     return drills.mart_drill(Dataset(spark, data_dir), scratch_location(spark, "mart"), cutoff)
 
@@ -94,7 +98,9 @@ def star_incremental_refresh(
 
     before = first.read(FCT_SALES.name).groupBy(facts.YEAR).agg(F.count("*").alias("rows_before"))
     after = (
-        lookup(rerun.read(FCT_SALES.name), rerun.read(tables.DIM_CUSTOMER.name), ["customer_surr_id"])
+        lookup(
+            rerun.read(FCT_SALES.name), rerun.read(tables.DIM_CUSTOMER.name), ["customer_surr_id"]
+        )
         .groupBy(facts.YEAR)
         .agg(
             F.count("*").alias("rows_after"),
@@ -114,7 +120,9 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all deliveries, rebuild the mart, and sum it up by year and channel."""
     data, output = Dataset(spark, data_dir), scratch_location(spark, "warehouse")
     staging_copy = warehouse.staging_location(output)
-    landings = map_concurrently(spark, lambda feed: drills.copy_feed(data, feed, staging_copy), FEEDS)
+    landings = map_concurrently(
+        spark, lambda feed: drills.copy_feed(data, feed, staging_copy), FEEDS
+    )
     warehouse.run_warehouse(spark, *landings, output)
     members = {
         "customers": "customer_surr_id",
@@ -181,28 +189,38 @@ def core_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior products after every staging load has been upserted into them."""
     data, layer = Dataset(spark, data_dir), Layer(spark, scratch_location(spark, "catalogue"))
     lines = materialize(data.bounded_lines().select(*PRODUCT, "channel", "ta_insert_dt", "arrival"))
-    products = core.write_catalogue(layer, lines, RUN_TIME, data.prior_catalogue())
+    products = core.CoreLoad(layer, RUN_TIME, data.prior_catalogue()).write_catalogue(lines)
     layer.commit()
     groups = PRODUCT_GROUPS.leaves(PRODUCT_GROUPS.members(layer.read_all(PRODUCT_GROUPS.levels)))
     columns = tables.PRODUCTS.columns
-    return lookup(products, groups, ["subcategory_id"]).select(*columns[:4], *PRODUCT_GROUPS.path, *columns[4:])
+    return lookup(products, groups, ["subcategory_id"]).select(
+        *columns[:4], *PRODUCT_GROUPS.path, *columns[4:]
+    )
 
 
 def customer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior customer history, continued with what the staged lines say later."""
     data = Dataset(spark, data_dir)
     prior = data.prior(tables.CUSTOMER_VERSIONS)
-    layer = history.merge_into_history(data.bounded_lines(), scratch_location(spark, "history"), RUN_TIME, prior)
+    layer = history.merge_into_history(
+        data.bounded_lines(), scratch_location(spark, "history"), RUN_TIME, prior
+    )
     kept = prior.select("customer_surr_id", F.col("customer_surr_id").alias("kept_id"))
     return lookup(layer.read(history.HISTORY), kept, ["customer_surr_id"]).select(
-        "customer_surr_id", "kept_id", "customer_id", *customers.TRACKED, "start_dt", "end_dt", "is_active"
+        "customer_surr_id",
+        "kept_id",
+        "customer_id",
+        *customers.TRACKED,
+        "start_dt",
+        "end_dt",
+        "is_active",
     )
 
 
 def customer_history_late_repair(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """How the lines staged from `cutoff` on change each customer version, and the orders it gains."""
+    """How the lines staged from `cutoff` on change each customer version and its orders."""
     location = scratch_location(spark, "history")
     old, repaired = (
         history.repair_history(within_bounds(cleanse(staged)), location, RUN_TIME)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import each_label_where
-from tillhouse.model import star
+from tillhouse.model import products, star
 from tillhouse.model.lines import GEO_PATH, TRACE, bounds_faults
 from tillhouse.operators.constraints import conflicting_keys
 from tillhouse.operators.joins import absent_from, lookup
@@ -13,10 +13,13 @@ from tillhouse.operators.rows import stack
 from tillhouse.sources.feeds import is_online
 
 _REQUIRED = (
-    *("order_id", "order_date", "customer_id"),
-    *("product_id", "product_name", "category", "sub_category"),
-    *GEO_PATH[:-1],
-    *("quantity", "sales_amount"),
+    "order_id",
+    "order_date",
+    "customer_id",
+    *products.REQUIRED,
+    *(name for name in GEO_PATH if name != "geo_postalcode"),
+    "quantity",
+    "sales_amount",
 )
 _REQUIRED_OFFLINE = ("store_id", "cashier_id")
 
@@ -52,9 +55,13 @@ def repeated_keys(lines: DataFrame) -> DataFrame:
     line_ids = conflicting_keys(lines.dropna(subset="row_id"), ["channel", "row_id"])
     found = [(F.concat(F.lit("stg_"), F.lower("channel")), "row_id", line_ids)]
     for entity, (key, attributes) in _ENTITIES.items():
-        found.append((F.lit(entity), key, conflicting_keys(lines.dropna(subset=key), [key], attributes)))
+        found.append(
+            (F.lit(entity), key, conflicting_keys(lines.dropna(subset=key), [key], attributes))
+        )
     return stack(
-        keys.select(target.alias("target"), F.col(key).alias("key_value"), "candidates", "line_count")
+        keys.select(
+            target.alias("target"), F.col(key).alias("key_value"), "candidates", "line_count"
+        )
         for target, key, keys in found
     )
 
@@ -68,7 +75,7 @@ def unknown_members(children: DataFrame, staged: DataFrame) -> DataFrame:
 
     def members(lines: DataFrame) -> DataFrame:
         identities = {star.DATE.table.name: F.array(F.col("order_date").cast("string"))}
-        identities |= {each.table.name: F.array(*each.identity) for each in star.DIMENSIONS[1:]}
+        identities |= {each.table.name: F.array(*each.identity) for each in star.MEMBER_DIMENSIONS}
         by_table = F.map_from_arrays(F.lit(list(identities)), F.array(*identities.values()))
         return lines.select(*TRACE, F.explode(by_table).alias("parent_table", "member"))
 
@@ -88,7 +95,9 @@ def outside_partitions(facts: DataFrame, start: int, end: int) -> DataFrame:
 def history_faults(versions: DataFrame) -> DataFrame:
     """One row per customer version and way in which its period or its active flag is wrong."""
     periods = versions.select("customer_surr_id", "customer_id", "start_dt", "end_dt", "is_active")
-    ordered = with_next(periods, ["customer_id"], ["start_dt", "customer_surr_id"], {"next_start": "start_dt"})
+    ordered = with_next(
+        periods, ["customer_id"], ["start_dt", "customer_surr_id"], {"next_start": "start_dt"}
+    )
     active = periods.groupBy("customer_id").agg(F.count_if("is_active").alias("active_versions"))
     end, next_start = F.col("end_dt"), F.col("next_start")
     problems = {

@@ -1,14 +1,13 @@
-"""Profiles of the raw staging tables: what the columns hold, which ids are missing, which dominate."""
+"""Profiles of raw staging: what the columns hold, which ids are missing and which dominate."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import with_group_totals
+from tillhouse.functions.measures import sum_where
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.rows import listed, stack
-from tillhouse.scratch import materialize
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,16 +19,12 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         _value_counts(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
     )
     value, lines = F.col("value"), F.col("lines")
-
-    def lines_where(condition):
-        return F.sum(F.when(condition, lines).otherwise(0))
-
     top = F.min(F.when(value.isNotNull(), F.struct((-lines).alias("rarity"), value)))
     return frequencies.groupBy("table_name", "column_name").agg(
         F.sum(lines).alias("row_count"),
-        lines_where(value.isNull()).alias("null_count"),
-        lines_where(value == "").alias("empty_count"),
-        lines_where(value.startswith(" ") | value.endswith(" ")).alias("padded_count"),
+        sum_where(value.isNull(), "lines").alias("null_count"),
+        sum_where(value == "", "lines").alias("empty_count"),
+        sum_where(value.startswith(" ") | value.endswith(" "), "lines").alias("padded_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
         top["value"].alias("top_value"),
@@ -41,8 +36,8 @@ def id_gaps(staged: DataFrame) -> DataFrame:
     """Per channel, the runs of line numbers that are absent between the smallest and the largest.
 
     Every number marks itself as present and its successor as following. Where just one mark falls,
-    a run of staged numbers begins or ends. Only those edges are sorted; they alternate, so that each
-    end and the beginning after it enclose a gap.
+    a run of staged numbers begins or ends. Only those edges are sorted; they alternate, so that
+    each end and the beginning after it enclose a gap.
     """
     number = F.col("row_id").cast("bigint")
     edges = (
@@ -68,28 +63,24 @@ def hot_keys(staged: DataFrame, columns: Sequence[str], percent: int = 1) -> Dat
     A Misra-Gries summary of fixed size finds a superset of them without a shuffle of keys. A second
     pass counts just those candidates, so that the reported counts are exact.
     """
-    candidates = staged.freqItems(list(columns), support=percent / 200).first()
-    # Other values fall together under a null key; real nulls stay out of the count.
-    watched = [
-        F.when(F.isnotnull(name), F.struct(F.when(F.col(name).isin(found), F.col(name)).alias("key")))
-        for name, found in zip(columns, candidates)
-    ]
-    counted = (
-        staged.select(*(cell.alias(name) for name, cell in zip(columns, watched)))
-        .unpivot([], list(columns), "column_name", "cell")
-        .where(F.isnotnull("cell"))
-        .groupBy("column_name", F.col("cell.key").alias("key_value"))
-        .agg(F.count("*").alias("estimated_lines"))
-    )
+    summaries = staged.freqItems(list(columns), support=percent / 200).first()
+    candidates = list(set().union(*summaries) - {None})
+    # All other values fall together under a null key, so a column is left with few rows.
+    key = F.when(F.col("value").isin(candidates), F.col("value")).alias("key_value")
+    filled = F.sum("estimated_lines").over(Window.partitionBy("column_name"))
     return (
-        with_group_totals(materialize(counted), ["column_name"], filled_lines=F.sum("estimated_lines"))
-        .where(F.isnotnull("key_value") & (F.col("estimated_lines") * 100 >= F.col("filled_lines") * percent))
-        .select("column_name", "key_value", "filled_lines", "estimated_lines")
+        staged.unpivot([], list(columns), "column_name", "value")
+        .dropna()
+        .groupBy("column_name", key)
+        .agg(F.count("*").alias("estimated_lines"))
+        .select("column_name", "key_value", filled.alias("filled_lines"), "estimated_lines")
+        .where(F.col("estimated_lines") * 100 >= F.col("filled_lines") * percent)
+        .dropna()
     )
 
 
 def _value_counts(rows: DataFrame) -> DataFrame:
-    """Rows per text column and value, plus a row of weight 0 that keeps an empty table's columns."""
+    """Rows per text column and value; rows of weight 0 keep an empty table's columns."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     cells = rows.unpivot([], texts, "column_name", "value")
     counted = cells.groupBy("column_name", "value").agg(F.count("*").alias("lines"))

@@ -1,10 +1,11 @@
-"""Accounting for lines between the layers: what a load skipped, screened out or counts differently."""
+"""Accounting between the layers: what a load skipped, screened out or counts differently."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY_TOTAL, money_sums
-from tillhouse.functions.text import labels_where
+from tillhouse.functions.measures import money_sum, money_sums
 from tillhouse.model.lines import LOAD, is_valid_sale
 from tillhouse.model.star import Dimension
 from tillhouse.model.tables import SALES_YEARS
@@ -19,8 +20,6 @@ def skipped_edits(records: DataFrame, staged: DataFrame, feed: Feed) -> DataFram
     """The well-formed records whose `row_id` is staged, but never with exactly their values.
 
     `changed_columns` names the columns in which a record differs from all staged rows of its id.
-    An id can have many rows on both sides, so records are not compared with rows pair by pair: each
-    of their values is looked up among the distinct staged values of that id and column.
     """
     whole_row = F.array(*feed.columns).alias("fields")
     identified = records.dropna(subset="row_id")
@@ -33,23 +32,8 @@ def skipped_edits(records: DataFrame, staged: DataFrame, feed: Feed) -> DataFram
     per_id = counterparts.groupBy("row_id").agg(F.sum("count").alias("staged_rows"))
     unseen = absent_from(records, counterparts, ["fields"])
     edited = materialize(lookup(unseen, per_id, ["row_id"], "inner").hint("rebalance"))
-
-    cell, each_cell = ("row_id", "position", "value"), F.posexplode("fields").alias("position", "value")
-    record = ("file_name", "record_no", "row_id", "staged_rows")
-    cells = edited.select(*record, each_cell)
-    staged_cells = (
-        present_in(counterparts, edited.select("row_id").distinct(), ["row_id"])
-        .select("row_id", each_cell)
-        .distinct()
-    )
-    changes = (
-        lookup(cells, staged_cells.withColumn("is_staged", F.lit(True)), cell)
-        .groupBy(*record)
-        .agg(F.collect_set(F.when(F.isnull("is_staged"), F.col("position"))).alias("changed"))
-    )
-    changed = {name: F.array_contains("changed", position) for position, name in enumerate(feed.columns)}
-    names = F.coalesce(labels_where(changed), F.lit(""))
-    return changes.select(F.lit(feed.channel).alias("channel"), *record, names.alias("changed_columns"))
+    changes = _changed_columns(edited, counterparts, feed.columns)
+    return changes.select(F.lit(feed.channel).alias("channel"), "*")
 
 
 def load_outcomes(lines: DataFrame, late_after_days: int = 30) -> DataFrame:
@@ -73,7 +57,7 @@ def load_outcomes(lines: DataFrame, late_after_days: int = 30) -> DataFrame:
             ),
             F.count_if(delay > late_after_days).alias("late_lines"),
             F.max(delay).alias("max_delay_days"),
-            F.sum(F.when(accepted, F.col("sales_amount"))).cast(MONEY_TOTAL).alias("sales_amount"),
+            money_sum(F.when(accepted, F.col("sales_amount"))).alias("sales_amount"),
         )
     )
 
@@ -85,7 +69,12 @@ def fact_losses(checked_facts: DataFrame) -> DataFrame:
     """
     reasons = F.split("reason", ",")
     return (
-        checked_facts.select("channel", "sales_amount", F.size(reasons).alias("faults"), F.explode(reasons).alias("reason"))
+        checked_facts.select(
+            "channel",
+            "sales_amount",
+            F.size(reasons).alias("faults"),
+            F.explode(reasons).alias("reason"),
+        )
         .groupBy("channel", "reason")
         .agg(
             F.count("*").alias("rejected_rows"),
@@ -96,7 +85,7 @@ def fact_losses(checked_facts: DataFrame) -> DataFrame:
 
 
 def stale_attributes(staged: DataFrame, dimension: Dimension) -> DataFrame:
-    """The attributes that a dimension keeps as first seen, although the newest line says otherwise."""
+    """The attributes that a dimension keeps as first seen, but that the newest line changes."""
     key, attributes = dimension.identity[0], dimension.attributes
     named = staged.dropna(subset=key)
     kept = first_per_key(named, [key], ["arrival", *attributes])
@@ -123,7 +112,7 @@ def order_differences(order_items: DataFrame, facts: DataFrame) -> DataFrame:
     )
     per_order = both.groupBy("order_id").agg(
         *(F.count(side).alias(f"{side}_lines") for side in sides),
-        *(F.sum(f"{side}_sales").cast(MONEY_TOTAL).alias(f"{side}_sales") for side in sides),
+        *money_sums("core_sales", "mart_sales"),
     )
     status = (
         F.when(F.col("mart_lines") == 0, "core_only")
@@ -133,3 +122,25 @@ def order_differences(order_items: DataFrame, facts: DataFrame) -> DataFrame:
     return per_order.where("core_lines <> mart_lines OR NOT core_sales <=> mart_sales").select(
         "order_id", status.alias("status"), "core_lines", "mart_lines", "core_sales", "mart_sales"
     )
+
+
+def _changed_columns(edited: DataFrame, counterparts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace each record's `fields` with the names of those that no counterpart shares.
+
+    An id can have many rows on both sides, so records are not compared with rows pair by pair: each
+    of their values is looked up among the distinct staged values of that id and column.
+    """
+    record = [name for name in edited.columns if name != "fields"]
+    each_cell = F.posexplode("fields").alias("position", "value")
+    staged_cells = (
+        present_in(counterparts, edited.select("row_id").distinct(), ["row_id"])
+        .select("row_id", each_cell, F.lit(True).alias("is_staged"))
+        .distinct()
+    )
+    changed = F.sort_array(F.collect_set(F.when(F.isnull("is_staged"), F.col("position"))))
+    changed_names = F.transform(changed, lambda position: F.get(F.lit(list(names)), position))
+    return (
+        lookup(edited.select(*record, each_cell), staged_cells, ["row_id", "position", "value"])
+        .groupBy(*record)
+        .agg(F.array_join(changed_names, ",").alias("changed_columns"))
+    )

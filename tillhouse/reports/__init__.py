@@ -1 +1 @@
-"""Sales reports. Unless a function says otherwise, `sales` are valid sales lines, returns included."""
+"""Sales reports. Their `sales` arguments are valid sales lines, returns included."""

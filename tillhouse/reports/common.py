@@ -1,6 +1,6 @@
 """Columns that many reports share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -25,6 +25,12 @@ def distinct_counts(*entities: str) -> list[Column]:
     return [F.count_distinct(f"{entity}_id").alias(f"{entity}_count") for entity in entities]
 
 
+def a_year_earlier(column: str, *series: str) -> Column:
+    """The column's value in the calendar year before, given one row per series and year."""
+    year_before = Window.partitionBy(*series).orderBy("sales_year").rangeBetween(-1, -1)
+    return F.first(column).over(year_before)
+
+
 def with_product_group(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add category and sub-category from the product dimension; a line's own may have drifted."""
     return lookup(sales, products.select("product_id", *PRODUCT_GROUP), ["product_id"])

@@ -7,10 +7,10 @@ reseller's partition holds no more rows than the calendar does.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY_TOTAL, money_sums, ratio, sums
+from tillhouse.functions.measures import MONEY_TOTAL, money_sum, money_sums, ratio, sum_where, sums
 from tillhouse.operators.joins import as_of_join, nearest_event
 from tillhouse.operators.numbering import running_totals
-from tillhouse.reports.common import distinct_counts, line_count, sales_year
+from tillhouse.reports.common import a_year_earlier, distinct_counts, line_count, sales_year
 from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import is_online
 
@@ -24,39 +24,46 @@ def sales_by_segment_as_of(sales: DataFrame, versions: DataFrame) -> DataFrame:
     return (
         nearest_event(days, then, "customer_id", "order_date", "start_dt")
         .join(now, "customer_id", "left")
-        .groupBy(sales_year(), F.isnotnull("start_dt").alias("has_version"), "segment_then", "segment_now")
+        .groupBy(
+            sales_year(),
+            F.isnotnull("start_dt").alias("has_version"),
+            "segment_then",
+            "segment_now",
+        )
         .agg(*sums("line_count"), *distinct_counts("customer"), *money_sums("sales_amount"))
     )
 
 
 def channel_mix(sales: DataFrame) -> DataFrame:
     """Customers per year who buy online, in stores or both, by what they did the year before."""
-    online, amount = is_online(), F.col("sales_amount")
+    online = is_online()
     mix = F.when(F.min(online), "online_only").when(F.max(online), "both").otherwise("offline_only")
     years = sales.groupBy("customer_id", sales_year()).agg(
         mix.alias("channel_mix"),
-        F.sum(F.when(online, amount).otherwise(0)).alias("online_sales"),
-        F.sum(F.when(~online, amount).otherwise(0)).alias("offline_sales"),
+        sum_where(online, "sales_amount").alias("online_sales"),
+        sum_where(~online, "sales_amount").alias("offline_sales"),
     )
-    year_before = Window.partitionBy("customer_id").orderBy("sales_year").rangeBetween(-1, -1)
+    previous_mix = F.coalesce(a_year_earlier("channel_mix", "customer_id"), F.lit("none"))
     return (
-        years.withColumn("previous_mix", F.coalesce(F.first("channel_mix").over(year_before), F.lit("none")))
+        years.withColumn("previous_mix", previous_mix)
         .groupBy("sales_year", "channel_mix", "previous_mix")
         .agg(F.count("*").alias("customer_count"), *money_sums("online_sales", "offline_sales"))
     )
 
 
-def store_follow_ups(online_sales: DataFrame, offline_sales: DataFrame, within_days: int = 30) -> DataFrame:
+def store_follow_ups(
+    online_sales: DataFrame, offline_sales: DataFrame, within_days: int = 30
+) -> DataFrame:
     """For each web order, the customer's next day in a store, if it comes within `within_days`."""
-    web_orders = materialize(
-        online_sales.groupBy("order_id", "customer_id", "order_date").agg(
-            F.sum("sales_amount").cast(MONEY_TOTAL).alias("online_sales")
-        )
+    by_order = online_sales.groupBy("order_id", "customer_id", "order_date")
+    web_orders = materialize(by_order.agg(money_sum("sales_amount").alias("online_sales")))
+    store_date = F.col("order_date").alias("next_store_date")
+    store_days = offline_sales.groupBy("customer_id", store_date).agg(
+        money_sum("sales_amount").alias("store_sales"), F.min("store_id").alias("store_id")
     )
-    store_days = offline_sales.groupBy("customer_id", F.col("order_date").alias("next_store_date")).agg(
-        F.sum("sales_amount").cast(MONEY_TOTAL).alias("store_sales"), F.min("store_id").alias("store_id")
+    matched = as_of_join(
+        web_orders, store_days, "customer_id", "order_date", "next_store_date", forward=True
     )
-    matched = as_of_join(web_orders, store_days, "customer_id", "order_date", "next_store_date", forward=True)
     in_time = F.col("days_between") <= within_days
     follow_up = ("next_store_date", "days_between", "store_sales", "store_id")
     return matched.withColumn("days_between", F.datediff("next_store_date", "order_date")).select(
@@ -68,7 +75,9 @@ def rfm_values(sales: DataFrame) -> DataFrame:
     """Each customer's recency, counted back from the latest sale of all, orders and spending."""
     totals = materialize(
         sales.groupBy("customer_id").agg(
-            F.max("order_date").alias("last_date"), *distinct_counts("order"), *money_sums("sales_amount")
+            F.max("order_date").alias("last_date"),
+            *distinct_counts("order"),
+            *money_sums("sales_amount"),
         )
     )
     today = F.lit(totals.agg(F.max("last_date")).first()[0]).cast("date")
@@ -103,7 +112,9 @@ def rfm_scores(sales: DataFrame, grades: int = 5) -> DataFrame:
     )
 
     def scored(name: str) -> Column:
-        reached = [F.when(merits[name] >= row.lowest, row.grade) for row in thresholds if row.score == name]
+        reached = [
+            F.when(merits[name] >= row.lowest, row.grade) for row in thresholds if row.score == name
+        ]
         return F.array_max(F.array(F.lit(1), *reached))
 
     return values.withColumns({name: scored(name) for name in merits})

@@ -25,7 +25,7 @@ def monthly_customer_sketches(sales: DataFrame, precision: int = 14) -> DataFram
 
 
 def distinct_customers(sketches: DataFrame) -> DataFrame:
-    """Distinct buyers overall (`depth` 0), per year (1) and per year and market (2), from sketches."""
+    """Distinct buyers overall (`depth` 0), per year (1) and per year and market (2)."""
     merged = sketches.rollup("sales_year", "market").agg(
         (2 - F.bit_count(F.grouping_id())).alias("depth"),
         *sums("line_count"),
@@ -37,7 +37,7 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(
     sales: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 95, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Percentiles of the order values per channel and year, off by at most `1 / accuracy` in rank."""
+    """Percentiles of the order values per channel and year, within `1 / accuracy` in rank."""
     # The summary holds doubles, in which whole cents are exact.
     cents = (F.col("sales_amount") * 100).cast("bigint")
     summary = F.percentile_approx(cents, [percent / 100 for percent in percents], accuracy)
@@ -45,7 +45,9 @@ def order_value_quantiles(
         _orders(sales)
         .groupBy(*_STRATUM)
         .agg(F.count("*").alias("order_count"), summary.alias("cents"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "cents")).alias("pct", "value"))
+        .select(
+            "*", F.explode(F.map_from_arrays(F.lit(list(percents)), "cents")).alias("pct", "value")
+        )
         .withColumn("order_value", (F.col("value").cast(MONEY_TOTAL) / 100).cast(MONEY_TOTAL))
         .select(*_STRATUM, "pct", "order_count", "order_value")
     )
@@ -55,8 +57,8 @@ def audit_sample(sales: DataFrame, one_in: int = 100, seed: int = 2028) -> DataF
     """Draw exactly one in `one_in` whole orders, rounded up, from each channel and year.
 
     The orders with the lowest seeded hashes are drawn, so the sample does not depend on how the
-    input is split. The hash's top bits cut a stratum into lots of even size. Counting the lots tells
-    which of them reach into the sample, and only those are sorted, each in its own window.
+    input is split. The hash's top bits cut a stratum into lots of even size. Counting the lots
+    tells which of them reach into the sample, and only those are sorted, each in its own window.
     """
     ticket = F.xxhash64(F.lit(seed), *_STRATUM, "order_id")
     orders = materialize(_orders(sales)).withColumns(
@@ -81,4 +83,6 @@ def audit_sample(sales: DataFrame, one_in: int = 100, seed: int = 2028) -> DataF
 
 
 def _orders(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("channel", sales_year(), "order_id").agg(line_count(), *money_sums("sales_amount"))
+    return sales.groupBy("channel", sales_year(), "order_id").agg(
+        line_count(), *money_sums("sales_amount")
+    )

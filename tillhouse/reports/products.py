@@ -10,7 +10,13 @@ from tillhouse.functions.measures import MONEY_TOTAL, margin, money_sums, ratio,
 from tillhouse.model.tables import DIM_DATE, DIM_PRODUCT, FCT_SALES, MONEY
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import running_totals
-from tillhouse.reports.common import PRODUCT_GROUP, line_count, market, sales_year, with_product_group
+from tillhouse.reports.common import (
+    PRODUCT_GROUP,
+    line_count,
+    market,
+    sales_year,
+    with_product_group,
+)
 from tillhouse.scratch import materialize
 
 
@@ -23,18 +29,20 @@ def top_by_market(sales: DataFrame, products: DataFrame, top: int = 10) -> DataF
     totals = sales.groupBy(sales_year(), market(), "product_id").agg(
         *money_sums("sales_amount"), *sums("quantity")
     )
-    best_first = Window.partitionBy("sales_year", "market").orderBy(F.desc("sales_amount"), "product_id")
-    leaders = totals.withColumn("sales_rank", F.row_number().over(best_first)).where(F.col("sales_rank") <= top)
+    league = Window.partitionBy("sales_year", "market")
+    rank = F.row_number().over(league.orderBy(F.desc("sales_amount"), "product_id"))
+    leaders = totals.withColumn("sales_rank", rank).where(F.col("sales_rank") <= top)
+    product = ("product_id", "product_name", "category_name")
     return lookup(leaders, products, ["product_id"], "inner").select(
-        *("sales_year", "market", "sales_rank"),
-        *("product_id", "product_name", "category_name"),
-        *("sales_amount", "quantity"),
+        "sales_year", "market", "sales_rank", *product, "sales_amount", "quantity"
     )
 
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank the products with positive sales, and class them by the share of those ranked before."""
-    totals = materialize(sales.groupBy("product_id").agg(*money_sums("sales_amount")).where("sales_amount > 0"))
+    totals = materialize(
+        sales.groupBy("product_id").agg(*money_sums("sales_amount")).where("sales_amount > 0")
+    )
     everything = F.lit(totals.agg(F.sum("sales_amount")).first()[0] or Decimal(0))
     ranked = running_totals(
         totals,
@@ -42,8 +50,12 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         {"sales_rank": F.lit(1), "cumulative_sales": F.col("sales_amount")},
     ).withColumn("cumulative_sales", F.col("cumulative_sales").cast(MONEY_TOTAL))
     before = (F.col("cumulative_sales") - F.col("sales_amount")) * 100
-    abc_class = F.when(before < everything * a_percent, "A").when(before < everything * b_percent, "B")
-    return ranked.withColumn("abc_class", abc_class.otherwise("C"))
+    abc_class = (
+        F.when(before < everything * a_percent, "A")
+        .when(before < everything * b_percent, "B")
+        .otherwise("C")
+    )
+    return ranked.withColumn("abc_class", abc_class)
 
 
 def margin_by_discount_band(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -72,7 +84,8 @@ def margin_by_discount_band(sales: DataFrame, products: DataFrame) -> DataFrame:
 def supplier_results(star_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each supplier's yearly sales, margin and share of returned units, from the star schema.
 
-    The fact is summed per product and year before it meets the product dimension.
+    The fact is summed per product and year before it meets the product dimension. Lines without a
+    profit are summed apart, since the margin leaves them out.
     """
     quantity = F.col("quantity")
     years = star_tables[DIM_DATE.name].select("date_id", F.col("year").alias("sales_year"))
@@ -101,14 +114,13 @@ def supplier_results(star_tables: Mapping[str, DataFrame]) -> DataFrame:
 def price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 10) -> DataFrame:
     """The lines whose unit price is over `factor` times off their product's exact lower median."""
     price, median = F.col("unit_price"), F.col("median_price")
-    priced = materialize(
-        sales.where("quantity > 0 AND sales_amount > 0").select(
-            *("channel", "row_id", "order_id", "product_id"),
-            (F.col("sales_amount") / F.col("quantity")).cast(MONEY).alias("unit_price"),
-        )
-    )
+    unit_price = (F.col("sales_amount") / F.col("quantity")).cast(MONEY).alias("unit_price")
+    sold = sales.where("quantity > 0 AND sales_amount > 0")
+    priced = materialize(sold.select("channel", "row_id", "order_id", "product_id", unit_price))
     histogram = priced.groupBy("product_id", "unit_price").agg(line_count())
-    cumulated = running_totals(histogram, ["unit_price"], {"reached": F.col("line_count")}, ["product_id"])
+    cumulated = running_totals(
+        histogram, ["unit_price"], {"reached": F.col("line_count")}, ["product_id"]
+    )
     judged = (
         priced.groupBy("product_id")
         .agg(F.count("*").alias("product_lines"))

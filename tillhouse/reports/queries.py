@@ -29,7 +29,9 @@ def geography_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by product category, customer segment and channel, with every subtotal."""
     data = Dataset(spark, data_dir)
-    return sales.category_segment_cube(data.sales(), data.products(), star.CUSTOMER.members(data.staged()))
+    return sales.category_segment_cube(
+        data.sales(), data.products(), star.CUSTOMER.members(data.staged())
+    )
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,9 @@ def core_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by year, market and category, from order items and the two hierarchies."""
     data = Dataset(spark, data_dir)
     measures = ("quantity", "sales_amount", "profit")
-    lines = materialize(data.bounded_lines().select(*orders.ORDER_SOURCE, *PRODUCT, *measures, "ta_insert_dt"))
+    lines = materialize(
+        data.bounded_lines().select(*orders.ORDER_SOURCE, *PRODUCT, *measures, "ta_insert_dt")
+    )
     headers, addresses, (catalogue, groups) = concurrently(
         spark,
         lambda: materialize(orders.headers(lines)),
@@ -59,7 +63,9 @@ def core_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _catalogue(lines, data.prior_catalogue()),
     )
     items = orders.item_lines(lines, headers, catalogue)
-    return sales.normalised_sales(items, orders.with_address(headers, addresses), addresses, catalogue, groups)
+    return sales.normalised_sales(
+        items, orders.with_address(headers, addresses), addresses, catalogue, groups
+    )
 
 
 def top_products_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +112,9 @@ def cashier_discount_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the customer's segment on the order date and by their segment now."""
     data = Dataset(spark, data_dir)
-    return customers.sales_by_segment_as_of(data.sales(), versions(observations(data.bounded_lines())))
+    return customers.sales_by_segment_as_of(
+        data.sales(), versions(observations(data.bounded_lines()))
+    )
 
 
 def customer_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +141,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per market, per year and overall, estimated from stored monthly sketches."""
     summaries = Layer(spark, scratch_location(spark, "summaries"))
-    summaries.replace("customers", estimates.monthly_customer_sketches(Dataset(spark, data_dir).sales()))
+    summaries.replace(
+        "customers", estimates.monthly_customer_sketches(Dataset(spark, data_dir).sales())
+    )
     summaries.commit()
     return estimates.distinct_customers(summaries.read("customers"))
 

@@ -2,13 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY_TOTAL, margin, money_sums, ratio, sums
+from tillhouse.functions.measures import MONEY_TOTAL, margin, money_sums, ratio, sum_where, sums
 from tillhouse.model.tables import SALES_YEARS
 from tillhouse.operators.joins import lookup, with_group_totals
-from tillhouse.reports.common import distinct_counts, line_count, market, sales_year, with_product_group
+from tillhouse.reports.common import (
+    a_year_earlier,
+    distinct_counts,
+    line_count,
+    market,
+    sales_year,
+    with_product_group,
+)
 from tillhouse.scratch import materialize
 
 _PLACE = ("market", "region", "country", "state", "city")
@@ -23,35 +30,35 @@ def monthly_by_channel(sales: DataFrame) -> DataFrame:
         *money_sums("sales_amount", "profit", "total_cost"),
         margin().alias("margin"),
     )
-    year_before = Window.partitionBy("channel", "sales_month").orderBy("sales_year").rangeBetween(-1, -1)
-    prior = F.col("prior_year_sales")
-    return months.withColumn("prior_year_sales", F.first("sales_amount").over(year_before)).withColumn(
-        "growth", ratio(F.col("sales_amount") - prior, prior)
-    )
+    prior = a_year_earlier("sales_amount", "channel", "sales_month")
+    growth = ratio(F.col("sales_amount") - prior, prior)
+    return months.withColumns({"prior_year_sales": prior, "growth": growth})
 
 
 def geography_rollup(sales: DataFrame) -> DataFrame:
-    """Totals from the whole business (`depth` 0) down to cities, with each place's share of its parent."""
-    # The rollup copies its input once per level, so lines are folded into orders first.
-    orders = sales.groupBy(*(F.col(f"geo_{name}").alias(name) for name in _PLACE), "order_id").agg(
-        line_count(), *sums("sales_amount", "profit")
-    )
+    """Totals from the whole business (`depth` 0) down to cities, with shares of the parent."""
+    place = (F.col(f"geo_{name}").alias(name) for name in _PLACE)
+    orders = sales.groupBy(*place, "order_id").agg(line_count(), *sums("sales_amount", "profit"))
+    # A distinct count would shuffle every order once per level. But an order has one row per place
+    # by now, and nearly all go to one place. Those can simply be added up.
+    scattered = F.count("*").over(Window.partitionBy("order_id")) > 1
+    order_count = F.count_if(F.isnull("scattered_id")) + F.count_distinct("scattered_id")
     places = materialize(
-        orders.rollup(*_PLACE).agg(
+        orders.withColumn("scattered_id", F.when(scattered, F.col("order_id")))
+        .rollup(*_PLACE)
+        .agg(
             (len(_PLACE) - F.bit_count(F.grouping_id())).alias("depth"),
             *sums("line_count"),
-            *distinct_counts("order"),
+            order_count.alias("order_count"),
             *money_sums("sales_amount", "profit"),
         )
     )
     path, depth = F.array(*_PLACE), F.col("depth")
-    parents = places.select(F.slice(path, 1, depth).alias("parent"), F.col("sales_amount").alias("whole"))
+    parents = places.select(F.slice(path, 1, depth), "sales_amount").toDF("parent", "parent_sales")
     children = places.withColumn("parent", F.when(depth > 0, F.slice(path, 1, depth - 1)))
+    share = ratio(F.col("sales_amount"), F.col("parent_sales")).alias("share_of_parent")
     return lookup(children, parents, ["parent"]).select(
-        "depth",
-        *_PLACE,
-        *("line_count", "order_count", "sales_amount", "profit"),
-        ratio(F.col("sales_amount"), F.col("whole")).alias("share_of_parent"),
+        "depth", *_PLACE, "line_count", "order_count", "sales_amount", "profit", share
     )
 
 
@@ -87,7 +94,9 @@ def daily_trend(sales: DataFrame, years: range = SALES_YEARS) -> DataFrame:
         )
     )
     every_day = F.sequence(F.lit(date(years[0], 1, 1)), F.lit(date(years[-1], 12, 31)))
-    calendar = trading_days.select("market").distinct().withColumn("sales_date", F.explode(every_day))
+    calendar = (
+        trading_days.select("market").distinct().withColumn("sales_date", F.explode(every_day))
+    )
     series = lookup(calendar, trading_days, ["market", "sales_date"]).fillna(0)
 
     four_weeks = Window.partitionBy("market").orderBy("sales_date").rowsBetween(-27, 0)
@@ -106,32 +115,24 @@ def shipping_lags(sales: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) ->
     They are read off a histogram of the lags, whose size the calendar bounds.
     """
     group = ("sales_year", "market", "channel")
-    histogram = sales.groupBy(
-        sales_year(), market(), "channel", F.datediff("ship_date", "order_date").alias("lag")
-    ).agg(line_count())
-    lag, shipped = F.col("lag"), F.col("lag") >= 0
-
-    def lines_where(condition):
-        return F.sum(F.when(condition, F.col("line_count")).otherwise(0))
+    days = F.datediff("ship_date", "order_date").alias("lag")
+    histogram = sales.groupBy(sales_year(), market(), "channel", days).count()
 
-    whole = Window.partitionBy(*group)
+    lag, shipped = F.col("lag"), F.col("lag") >= 0
+    shipped_lines, whole = sum_where(shipped, "count"), Window.partitionBy(*group)
     cumulated = histogram.withColumns(
-        {
-            "reached": lines_where(shipped).over(whole.orderBy("lag")),
-            "shipped": lines_where(shipped).over(whole),
-        }
+        {"reached": shipped_lines.over(whole.orderBy("lag")), "total": shipped_lines.over(whole)}
     )
 
-    def percentile(percent: int):
-        enough = F.col("reached") * 100 >= F.col("shipped") * percent
+    def percentile(percent: int) -> Column:
+        enough = F.col("reached") * 100 >= F.col("total") * percent
         return F.min(F.when(shipped & enough, lag)).alias(f"p{percent}_days")
 
-    total_days = F.sum(F.when(shipped, lag * F.col("line_count")))
     return cumulated.groupBy(*group).agg(
-        lines_where(lag.isNull()).alias("unshipped_lines"),
-        lines_where(lag < 0).alias("backdated_lines"),
-        lines_where(shipped).alias("shipped_lines"),
-        ratio(total_days, lines_where(shipped)).alias("mean_days"),
+        sum_where(lag.isNull(), "count").alias("unshipped_lines"),
+        sum_where(lag < 0, "count").alias("backdated_lines"),
+        shipped_lines.alias("shipped_lines"),
+        ratio(F.sum(F.when(shipped, lag * F.col("count"))), shipped_lines).alias("mean_days"),
         *map(percentile, percents),
         F.max(F.when(shipped, lag)).alias("max_days"),
     )
@@ -151,7 +152,11 @@ def device_payment_mix(online_sales: DataFrame) -> DataFrame:
 
 
 def normalised_sales(
-    items: DataFrame, orders: DataFrame, addresses: DataFrame, products: DataFrame, subcategories: DataFrame
+    items: DataFrame,
+    orders: DataFrame,
+    addresses: DataFrame,
+    products: DataFrame,
+    subcategories: DataFrame,
 ) -> DataFrame:
     """Sales by year, market and category from the normalised layer, without the mart.
 
@@ -162,7 +167,9 @@ def normalised_sales(
         addresses.select("address_id", F.col("market").alias("market_name")),
         ["address_id"],
     )
-    product_groups = lookup(products.select("product_id", "subcategory_id"), subcategories, ["subcategory_id"])
+    product_groups = lookup(
+        products.select("product_id", "subcategory_id"), subcategories, ["subcategory_id"]
+    )
     per_order = (
         with_product_group(items, product_groups)
         .groupBy("order_id", "category_name")
@@ -171,5 +178,9 @@ def normalised_sales(
     return (
         lookup(per_order, order_places, ["order_id"])
         .groupBy("sales_year", "market_name", "category_name")
-        .agg(*sums("item_count"), F.count("*").alias("order_count"), *money_sums("sales_amount", "profit"))
+        .agg(
+            *sums("item_count"),
+            F.count("*").alias("order_count"),
+            *money_sums("sales_amount", "profit"),
+        )
     )

@@ -28,9 +28,9 @@ def scorecard(offline_sales: DataFrame, stores: DataFrame) -> DataFrame:
     typed = materialize(lookup(results, stores.select("store_id", "store_type"), ["store_id"]))
     league = ["store_type", "sales_year"]
     tied = typed.groupBy(*league, "sales_amount").count()
-    ranks = running_totals(tied, [F.desc("sales_amount")], {"reached": F.col("count")}, league).select(
-        *league, "sales_amount", (F.col("reached") - F.col("count") + 1).cast("int").alias("rank_in_type")
-    )
+    cumulated = running_totals(tied, [F.desc("sales_amount")], {"reached": F.col("count")}, league)
+    rank = (F.col("reached") - F.col("count") + 1).cast("int")
+    ranks = cumulated.select(*league, "sales_amount", rank.alias("rank_in_type"))
     return lookup(typed, ranks, [*league, "sales_amount"]).select(
         "store_id", "sales_year", "store_type", *results.columns[2:], "rank_in_type"
     )
@@ -43,7 +43,11 @@ def cashier_discounts(offline_sales: DataFrame, deep: Decimal = Decimal("0.30"))
         offline_sales.dropna(subset=["store_id", "cashier_id"])
         .where(discount.between(0, 1))
         .groupBy("store_id", "cashier_id")
-        .agg(line_count(), F.count_if(discount >= deep).alias("deep_discount_lines"), F.sum(discount).alias("granted"))
+        .agg(
+            line_count(),
+            F.count_if(discount >= deep).alias("deep_discount_lines"),
+            F.sum(discount).alias("granted"),
+        )
     )
     compared = with_group_totals(
         cashiers, ["store_id"], store_lines=F.sum("line_count"), store_granted=F.sum("granted")
@@ -52,7 +56,10 @@ def cashier_discounts(offline_sales: DataFrame, deep: Decimal = Decimal("0.30"))
     mean = ratio(F.col("granted"), F.col("line_count"))
     peer_mean = ratio(F.col("store_granted") - F.col("granted"), peer_lines)
     return compared.select(
-        *("store_id", "cashier_id", "line_count", "deep_discount_lines"),
+        "store_id",
+        "cashier_id",
+        "line_count",
+        "deep_discount_lines",
         mean.alias("mean_discount"),
         peer_lines.alias("peer_lines"),
         peer_mean.alias("peer_mean_discount"),

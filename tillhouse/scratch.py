@@ -38,7 +38,7 @@ def _run_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """A new location under `spark.checkpoint.dir` that lasts until its scope or the process ends."""
+    """A new location under `spark.checkpoint.dir`, kept until its scope or the process ends."""
     parent = _scope.get() or _run_folder(spark)
     return f"{parent.location}/{purpose}-{uuid.uuid4().hex[:12]}"
 
@@ -62,7 +62,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once into a scratch Parquet table and return a reader of it.
 
     This cuts the lineage, lets later readers prune columns, and gives the optimizer the true size
-    when it decides whether to broadcast. The reader belongs to `spark`, by default the rows' session.
+    when it decides whether to broadcast. The reader belongs to `spark`, by default the rows'
+    session.
     """
     spark = spark or rows.sparkSession
     location = scratch_location(spark, "rows")

@@ -31,7 +31,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session with the library's settings; `settings` override them."""
     builder = SparkSession.builder.appName("tillhouse")
     if master:

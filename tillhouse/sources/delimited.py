@@ -1,8 +1,8 @@
 """The feeds' file format, read from files or from a table of raw records.
 
 Fields are separated by semicolons and bind by position, whatever the header says. A quoted field
-may hold semicolons, line breaks and doubled quotes. An unquoted empty field is null and a quoted one
-is empty text. Every reader adds `reason`: null, `field_count` or `too_long`.
+may hold semicolons, line breaks and doubled quotes. An unquoted empty field is null and a quoted
+one is empty text. Every reader adds `reason`: null, `field_count` or `too_long`.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader

@@ -60,4 +60,6 @@ class Folder:
 def stream_reader(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
     """A file stream reader that skips no file for its age: renamed files keep their write time."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
+    return (
+        reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
+    )

@@ -2,8 +2,8 @@
 
 Parquet has no transactions. So every write goes to a new folder, and a small numbered JSON file
 lists the folders that make up each table. Publishing that file is the commit. A stopped job leaves
-only folders that nothing lists, and since nothing is overwritten, a reader keeps the version that it
-opened. A layer takes one writer at a time.
+only folders that nothing lists, and since nothing is overwritten, a reader keeps the version that
+it opened. A layer takes one writer at a time.
 """
 
 import json

@@ -21,7 +21,9 @@ class Rework:
     the cluster's number of cores. `changes` is read several times and should be materialized.
     """
 
-    def __init__(self, layer: Layer, changes: DataFrame, key: Sequence[str], buckets: int | None = None):
+    def __init__(
+        self, layer: Layer, changes: DataFrame, key: Sequence[str], buckets: int | None = None
+    ):
         wanted = buckets or layer.spark.sparkContext.defaultParallelism
         bucket_count = layer.progress.setdefault("buckets", wanted)
         self._layer, self._key = layer, key

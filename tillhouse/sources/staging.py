@@ -38,7 +38,9 @@ class StagingTable:
 
     def read_or_empty(self) -> DataFrame:
         """All staged rows, or none before the first load."""
-        return self.read() if self.folder.exists() else no_rows(self.spark, self.feed.staging_schema)
+        return (
+            self.read() if self.folder.exists() else no_rows(self.spark, self.feed.staging_schema)
+        )
 
     def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The staged rows as a stream that picks up every further load."""

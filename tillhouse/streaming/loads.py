@@ -12,7 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import wall_time
 from tillhouse.model import customers, star
-from tillhouse.model.lines import MEASURES, TRACE, cleanse, union_channels, valid_sales, within_bounds
+from tillhouse.model.lines import (
+    MEASURES,
+    TRACE,
+    cleanse,
+    union_channels,
+    valid_sales,
+    within_bounds,
+)
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.rows import stack
@@ -64,7 +71,8 @@ def stage_feed(
 
     files = read_files(stream_reader(spark), feed, landing)
     records = files.withColumn("ta_insert_dt", delivery_time("source_file"))
-    return start(records.writeStream.foreachBatch(load_batch), f"{staging}/_checkpoint-{feed.name}", every)
+    checkpoint = f"{staging}/_checkpoint-{feed.name}"
+    return start(records.writeStream.foreachBatch(load_batch), checkpoint, every)
 
 
 def append_facts(
@@ -81,8 +89,10 @@ def append_facts(
         _append_or_park(layer, keyed, layer.append)
         layer.progress[LAST_SALES_ID] = last_id + keyed.count()
 
-    members = (name for dimension in star.DIMENSIONS[1:] for name in dimension.identity)
-    sales = valid_sales(cleanse(staged)).select(*TRACE, "order_id", "order_date", *members, *MEASURES)
+    members = (name for dimension in star.MEMBER_DIMENSIONS for name in dimension.identity)
+    sales = valid_sales(cleanse(staged)).select(
+        *TRACE, "order_id", "order_date", *members, *MEASURES
+    )
     return write_to_layer(sales, location, apply, every=every)
 
 
@@ -111,7 +121,8 @@ def upsert_products(staged: DataFrame, location: str, every: str | None = None)
 
     def apply(layer: Layer, changes: DataFrame) -> None:
         rework = Rework(layer, changes, ["product_id"])
-        rework.replace(LATEST_PRODUCTS, latest(stack([rework.stored(LATEST_PRODUCTS, changes.schema), changes])))
+        stored = rework.stored(LATEST_PRODUCTS, changes.schema)
+        rework.replace(LATEST_PRODUCTS, latest(stack([stored, changes])))
 
     sightings = staged.dropna(subset=["product_id", "product_name"]).select(
         "product_id",

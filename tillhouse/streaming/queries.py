@@ -39,7 +39,9 @@ def stream_stage_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         set_aside = table.read_quarantine().select(delivery, F.lit(1).alias("malformed_records"))
         appended = table.read_delivered().select(
-            delivery, F.lit(1).alias("appended_rows"), F.isnull("row_id").cast("int").alias("appended_without_id")
+            delivery,
+            F.lit(1).alias("appended_rows"),
+            F.isnull("row_id").cast("int").alias("appended_without_id"),
         )
         return stack([delivered, set_aside, appended]).withColumn("channel", F.lit(feed.channel))
 
@@ -57,7 +59,9 @@ def stream_fact_append(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     return _fact_outcomes(_stream_facts(spark, data_dir, cutoff))
 
 
-def parked_lines_release(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def parked_lines_release(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The streamed facts once the dimensions have caught up and the parked lines were retried."""
     layer = _stream_facts(spark, data_dir, cutoff)
     current = star.build_dimensions(Dataset(spark, data_dir).staged(), star.KEYED_DIMENSIONS)
@@ -102,10 +106,13 @@ def stream_cross_channel_visits(spark: SparkSession, data_dir: str) -> DataFrame
     return replay_staging(Dataset(spark, data_dir), job).read(views.VISITS)
 
 
-def _replay(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], StreamingQuery]) -> Layer:
-    return replay_staging(
-        Dataset(spark, data_dir), lambda staging, output: job(loads.staged_stream(spark, staging), output)
-    )
+def _replay(
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], StreamingQuery]
+) -> Layer:
+    def start(staging: str, output: str) -> StreamingQuery:
+        return job(loads.staged_stream(spark, staging), output)
+
+    return replay_staging(Dataset(spark, data_dir), start)
 
 
 def _stream_facts(spark: SparkSession, data_dir: str, cutoff: datetime) -> Layer:

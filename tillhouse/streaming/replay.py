@@ -5,7 +5,7 @@ The job is stopped after each instalment and started again from its checkpoint f
 
 from collections.abc import Callable
 from datetime import datetime
-from itertools import batched, pairwise
+from itertools import batched, pairwise, product
 from math import ceil
 
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ from tillhouse.sources.staging import PendingLoad, StagingTable
 from tillhouse.streaming.loads import stage_feed
 
 
-def replay_staging(data: Dataset, job: Callable[[str, str], StreamingQuery], instalments: int = 3) -> Layer:
+def replay_staging(
+    data: Dataset, job: Callable[[str, str], StreamingQuery], instalments: int = 3
+) -> Layer:
     """Fill a copy of staging in load-time order, running `job(staging, output)` after each part."""
     spark = data.spark
     staging, output = scratch_location(spark, "staging"), scratch_location(spark, "stream")
@@ -39,21 +41,23 @@ def replay_staging(data: Dataset, job: Callable[[str, str], StreamingQuery], ins
         load.write_rows(rows.where(F.col("ta_insert_dt") > wall_time(after)) if after else rows)
         return load
 
-    prepared = map_concurrently(spark, prepare, [(period, feed) for period in periods for feed in FEEDS])
-    for loads in batched(prepared, len(FEEDS)):
+    parts = product(periods, FEEDS)
+    for loads in batched(map_concurrently(spark, prepare, parts), len(FEEDS)):
         for load in loads:
             load.commit()
         job(staging, output).awaitTermination()
     return Layer(spark, output)
 
 
-def replay_deliveries(data: Dataset, feed: Feed, staging: str, instalments: int = 2) -> StagingTable:
+def replay_deliveries(
+    data: Dataset, feed: Feed, staging: str, instalments: int = 2
+) -> StagingTable:
     """Move a feed's deliveries into a landing area in time order, staging them into a copy."""
     spark, held = data.spark, copy_feed(data, feed, staging)
     landing, deliveries = scratch_location(spark, "landing"), list_deliveries(spark, held)
     for arriving in batched(deliveries, ceil(len(deliveries) / instalments) or 1):
         for delivered_at in arriving:
-            source, target = (Folder(spark, delivery_folder(area, delivered_at)) for area in (held, landing))
-            source.publish_as(target)
+            target = Folder(spark, delivery_folder(landing, delivered_at))
+            Folder(spark, delivery_folder(held, delivered_at)).publish_as(target)
         stage_feed(spark, feed, landing, staging).awaitTermination()
     return StagingTable(spark, staging, feed)

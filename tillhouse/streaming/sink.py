@@ -27,8 +27,9 @@ def write_to_layer(
 ) -> StreamingQuery:
     """Start a stream that has `apply` write each micro-batch to the layer at `location`.
 
-    `apply` gets the batch after `condense`, materialized, so it may read it freely. The batch number
-    is committed together with the tables. If a restart repeats a batch, it is not applied again.
+    `apply` gets the batch after `condense`, materialized, so it may read it freely. The batch
+    number is committed together with the tables. If a restart repeats a batch, it is not applied
+    again.
     """
     spark = stream.sparkSession
 

@@ -1,7 +1,8 @@
 """Stored reports that follow the stream of staged lines.
 
 A line may arrive years after its order date, so there is no watermark. State that the calendar
-bounds lives in Spark's state store. State that grows with the customers lives in the layer's tables.
+bounds lives in Spark's state store. State that grows with the customers lives in the layer's
+tables.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +30,7 @@ _BUYING_DAYS, _QUARTER = "buying_days", "quarter"
 
 
 def daily_sales(staged: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep totals per order date, channel and market; each batch upserts the totals that it moved."""
+    """Keep totals per order date, channel and market; each batch upserts those that it moved."""
     key = ["order_date", "channel", "market"]
     totals = (
         valid_sales(cleanse(staged))
@@ -57,15 +58,21 @@ def reject_rates(staged: DataFrame, location: str, every: str | None = None) ->
         "bad_number",
         (~is_valid_sale()).alias("unusable"),
     )
-    counts = [F.count_if(name).alias(f"{name}_lines") for name in ("undated", "bad_number", "unusable")]
+    counts = [
+        F.count_if(name).alias(f"{name}_lines") for name in ("undated", "bad_number", "unusable")
+    ]
     windows = verdicts.groupBy("channel", F.window("ta_insert_dt", "28 days", "7 days")).agg(
         line_count(), *counts, (F.count_if("unusable") / F.count("*")).alias("unusable_share")
     )
-    rates = windows.select("channel", F.col("window.start").cast("date").alias("window_start"), *windows.columns[2:])
-    return write_to_layer(
-        rates, location, lambda layer, table: layer.replace(REJECT_RATES, table), mode="complete", every=every
+    rates = windows.select(
+        "channel", F.col("window.start").cast("date").alias("window_start"), *windows.columns[2:]
     )
 
+    def apply(layer: Layer, all_windows: DataFrame) -> None:
+        layer.replace(REJECT_RATES, all_windows)
+
+    return write_to_layer(rates, location, apply, mode="complete", every=every)
+
 
 def purchase_runs(
     staged: DataFrame, location: str, max_gap_days: int = 14, every: str | None = None
@@ -74,35 +81,25 @@ def purchase_runs(
 
     A batch's days enter as runs of one day, and are merged with the customer's stored runs.
     """
-    measures = [*sums("line_count", "online_lines"), *money_sums("sales_amount")]
-
-    def one_day_runs(sales: DataFrame) -> DataFrame:
-        day = F.col("order_date")
-        return sales.groupBy("customer_id", day.alias("first_date"), day.alias("last_date")).agg(
-            line_count(), F.count_if(is_online()).alias("online_lines"), *money_sums("sales_amount")
-        )
 
     def apply(layer: Layer, days: DataFrame) -> None:
         rework = Rework(layer, days, ["customer_id"])
-        in_order = Window.partitionBy("customer_id").orderBy("first_date")
-        reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        merged = (
-            stack([rework.stored(PURCHASE_RUNS, days.schema), days])
-            .withColumn("after_gap", F.datediff("first_date", reached) > max_gap_days)
-            .withColumn("run_no", F.count_if("after_gap").over(in_order))
-            .groupBy("customer_id", "run_no")
-            .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), *measures)
-        )
-        rework.replace(PURCHASE_RUNS, merged.drop("run_no"))
+        runs = stack([rework.stored(PURCHASE_RUNS, days.schema), days])
+        rework.replace(PURCHASE_RUNS, _merge_runs(runs, max_gap_days))
 
-    sales = valid_sales(cleanse(staged)).select("customer_id", "order_date", "channel", "sales_amount")
-    return write_to_layer(sales, location, apply, condense=one_day_runs, every=every)
+    sales = valid_sales(cleanse(staged))
+    purchases = sales.select("customer_id", "order_date", "channel", "sales_amount")
+    return write_to_layer(purchases, location, apply, condense=_one_day_runs, every=every)
 
 
 def cross_channel_visits(
-    online: DataFrame, offline: DataFrame, location: str, within_days: int = 7, every: str | None = None
+    online: DataFrame,
+    offline: DataFrame,
+    location: str,
+    within_days: int = 7,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append each pair of a web order day and a store day of the same customer within `within_days`.
+    """Append each web order day with the customer's store days in the next `within_days`.
 
     Either side may come first, at any distance, so the days seen so far are kept in a table by
     quarter and not in a join's state. A batch's new days meet each other and the stored days of the
@@ -110,32 +107,63 @@ def cross_channel_visits(
     """
     day = ["channel", "customer_id", "order_date"]
 
-    def matches(web: DataFrame, shop: DataFrame) -> DataFrame:
-        store_days = shop.where(~is_online()).selectExpr("customer_id", "order_date AS store_date")
-        return (
-            web.where(is_online())
-            .withColumn("days_between", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
-            .withColumn("store_date", F.date_add("order_date", "days_between"))
-            .join(store_days, ["customer_id", "store_date"])
-            .selectExpr("customer_id", "order_date AS online_date", "store_date", "days_between")
-        )
-
     def apply(layer: Layer, days: DataFrame) -> None:
-        around = F.sequence(F.date_sub("order_date", within_days), F.date_add("order_date", within_days))
-        nearby = days.select("order_date").distinct().select(F.explode(around).alias("order_date"))
-        quarters = [row[0] for row in nearby.select(_quarter()).distinct().collect()]
-        known = layer.read_or_empty(_BUYING_DAYS, days.schema, quarters)
+        known = layer.read_or_empty(_BUYING_DAYS, days.schema, _quarters_near(days, within_days))
         fresh = materialize(absent_from(days, known, day))
-        visits = stack([matches(fresh, stack([known, fresh])), matches(known, fresh)])
+        new_web_days = _visits(fresh, stack([known, fresh]), within_days)
+        new_store_days = _visits(known, fresh, within_days)
         by_quarter = fresh.select(*day, _quarter()).hint("rebalance", _QUARTER)
         concurrently(
             layer.spark,
-            lambda: layer.append(VISITS, visits),
+            lambda: layer.append(VISITS, stack([new_web_days, new_store_days])),
             lambda: layer.append(_BUYING_DAYS, by_quarter, _QUARTER),
         )
 
     both = stack(valid_sales(cleanse(staged)).select(*day) for staged in (online, offline))
-    return write_to_layer(both, location, apply, condense=lambda batch: batch.distinct(), every=every)
+    return write_to_layer(both, location, apply, condense=lambda rows: rows.distinct(), every=every)
+
+
+def _one_day_runs(sales: DataFrame) -> DataFrame:
+    day = F.col("order_date")
+    return sales.groupBy("customer_id", day.alias("first_date"), day.alias("last_date")).agg(
+        line_count(), F.count_if(is_online()).alias("online_lines"), *money_sums("sales_amount")
+    )
+
+
+def _merge_runs(runs: DataFrame, max_gap_days: int) -> DataFrame:
+    """Join a customer's runs wherever they overlap or lie at most `max_gap_days` apart."""
+    in_order = Window.partitionBy("customer_id").orderBy("first_date")
+    reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("after_gap", F.datediff("first_date", reached) > max_gap_days)
+        .withColumn("run_no", F.count_if("after_gap").over(in_order))
+        .groupBy("customer_id", "run_no")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            *sums("line_count", "online_lines"),
+            *money_sums("sales_amount"),
+        )
+        .drop("run_no")
+    )
+
+
+def _visits(web: DataFrame, shop: DataFrame, within_days: int) -> DataFrame:
+    """The online days of `web`, each with the offline days of `shop` that follow it in time."""
+    store_days = shop.where(~is_online()).selectExpr("customer_id", "order_date AS store_date")
+    return (
+        web.where(is_online())
+        .withColumn("days_between", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
+        .withColumn("store_date", F.date_add("order_date", "days_between"))
+        .join(store_days, ["customer_id", "store_date"])
+        .selectExpr("customer_id", "order_date AS online_date", "store_date", "days_between")
+    )
+
+
+def _quarters_near(days: DataFrame, reach: int) -> list[int]:
+    around = F.sequence(F.date_sub("order_date", reach), F.date_add("order_date", reach))
+    nearby = days.select("order_date").distinct().select(F.explode(around).alias("order_date"))
+    return [row[0] for row in nearby.select(_quarter()).distinct().collect()]
 
 
 def _quarter() -> Column:
