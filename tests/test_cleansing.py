@@ -164,6 +164,6 @@ def test_text_helpers(spark):
         " ": full_name(nothing, nothing),
         "5550100": phone_digits(F.lit("(555) 01-00")),
         None: F.coalesce(phone_digits(F.lit("000-0000")), phone_digits(F.lit("123456"))),
-        "cordoba cordoba": fold(F.lit("Córdoba CÓRDOBA")),
+        "cordoba cordoba": fold(F.lit("Córdoba CO\u0301RDOBA")),
     }
     assert spark.range(1).select(*expected.values()).first() == tuple(expected)

@@ -20,7 +20,7 @@ SOUND = [
 DAMAGED = {
     (*UPPER, "MILLTOWN\xa0", "1001"): (MILLTOWN, "format"),
     (*UPPER, "Milltown - ask at the desk", "01001"): (MILLTOWN, "format"),
-    (*UPPER, "Hárbour", ""): (HARBOUR, "format"),
+    (*UPPER, "Ha\u0301rbour", ""): (HARBOUR, "format"),
     (*UPPER, "Miltown", "01001"): (MILLTOWN, "spelling"),
     ("North", "Coast", "Alland", "Upper", "Milltown", "01001"): (MILLTOWN, "spelling"),
     (None, "Coast", "Aland", None, "Milltown", "01001"): (MILLTOWN, "completion"),

@@ -23,7 +23,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import listed, stack
 from tillhouse.plans import core, database, drills, history, mart, staging, warehouse
 from tillhouse.plans.screening import QUARANTINE, screen_sales
-from tillhouse.scratch import materialize, scratch_location
+from tillhouse.scratch import materialize, scratch_location, scratch_scope
 from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources import facts
 from tillhouse.sources.database import Connection, open_database
@@ -285,13 +285,14 @@ def _stage(data: Dataset, feed: Feed) -> DataFrame:
 def _stored_facts(spark: SparkSession, data_dir: str, clustered: bool) -> Layer:
     """Store the unvalidated fact by year, and quarantine the rows that belong to no year."""
     layer = Layer(spark, scratch_location(spark, "facts"))
-    built = materialize(star.build_fact(Dataset(spark, data_dir).lines()))
-    homeless = built.where(~in_partitions()).withColumn("reason", F.lit("out_of_range:date_id"))
-    concurrently(
-        spark,
-        lambda: facts.store_facts(layer, built.where(in_partitions()), clustered=clustered),
-        lambda: layer.replace(QUARANTINE, homeless),
-    )
+    with scratch_scope(spark):
+        built = materialize(star.build_fact(Dataset(spark, data_dir).lines()))
+        homeless = built.where(~in_partitions()).withColumn("reason", F.lit("out_of_range:date_id"))
+        concurrently(
+            spark,
+            lambda: facts.store_facts(layer, built.where(in_partitions()), clustered=clustered),
+            lambda: layer.replace(QUARANTINE, homeless),
+        )
     layer.commit()
     return layer
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.dataset import Dataset
 from tillhouse.functions.dates import wall_time
 from tillhouse.plans.drills import copy_feed
-from tillhouse.scratch import scratch_location
+from tillhouse.scratch import scratch_location, scratch_scope
 from tillhouse.session import map_concurrently
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.files import Folder
@@ -28,24 +28,13 @@ def replay_staging(
     data: Dataset, job: Callable[[str, str], StreamingQuery], instalments: int = 3
 ) -> Layer:
     """Fill a copy of staging in load-time order, running `job(staging, output)` after each part."""
-    spark = data.spark
-    staging, output = scratch_location(spark, "staging"), scratch_location(spark, "stream")
-    shares = [part / instalments for part in range(1, instalments + 1)]
-    cuts = data.staged().agg(F.percentile_approx("ta_insert_dt", shares)).first()[0] or []
-    periods = pairwise([None, *cuts[:-1], datetime.max])
-
-    def prepare(part: tuple[tuple[datetime | None, datetime], Feed]) -> PendingLoad:
-        (after, until), feed = part
-        rows = data.staging(feed).where(F.col("ta_insert_dt") <= wall_time(until))
-        load = PendingLoad(StagingTable(spark, staging, feed), "import")
-        load.write_rows(rows.where(F.col("ta_insert_dt") > wall_time(after)) if after else rows)
-        return load
-
-    parts = product(periods, FEEDS)
-    for loads in batched(map_concurrently(spark, prepare, parts), len(FEEDS)):
-        for load in loads:
-            load.commit()
-        job(staging, output).awaitTermination()
+    spark, output = data.spark, scratch_location(data.spark, "stream")
+    with scratch_scope(spark):
+        staging = scratch_location(spark, "staging")
+        for loads in batched(_prepare_loads(data, staging, instalments), len(FEEDS)):
+            for load in loads:
+                load.commit()
+            job(staging, output).awaitTermination()
     return Layer(spark, output)
 
 
@@ -61,3 +50,20 @@ def replay_deliveries(
             Folder(spark, delivery_folder(held, delivered_at)).publish_as(target)
         stage_feed(spark, feed, landing, staging).awaitTermination()
     return StagingTable(spark, staging, feed)
+
+
+def _prepare_loads(data: Dataset, staging: str, instalments: int) -> list[PendingLoad]:
+    """Write, but do not commit, one load per feed for each of some equally full periods."""
+    shares = [part / instalments for part in range(1, instalments + 1)]
+    ends = data.staged().agg(F.percentile_approx("ta_insert_dt", shares)).first()[0] or []
+    periods = pairwise([datetime.min, *ends[:-1], datetime.max])
+
+    def prepare(part: tuple[tuple[datetime, datetime], Feed]) -> PendingLoad:
+        (start, end), feed = part
+        staged_at = F.col("ta_insert_dt")
+        in_period = (staged_at >= wall_time(start)) & (staged_at < wall_time(end))
+        load = PendingLoad(StagingTable(data.spark, staging, feed), "import")
+        load.write_rows(data.staging(feed).where(in_period))
+        return load
+
+    return map_concurrently(data.spark, prepare, product(periods, FEEDS))
