@@ -69,3 +69,8 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, small_dir):
     assert re.search(
         "WindowGroupLimit.*Partial", plan(QUERIES["top_products_by_market"](spark, small_dir))
     )
+
+
+def test_exploded_recommendation_candidates_are_not_broadcast(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert "BuildLeft" not in plan(QUERIES["product_recommendations"](spark, small_dir))

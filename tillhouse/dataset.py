@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import wall_time
 from tillhouse.model import lines, star, tables
 from tillhouse.schema import Table
-from tillhouse.session import enable_skew_joins
+from tillhouse.session import apply_runtime_settings
 from tillhouse.sources.delimited import split_records, well_formed
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.staging import StagingTable
@@ -33,7 +33,7 @@ class Dataset:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        enable_skew_joins(spark)
+        apply_runtime_settings(spark)
         self.spark = spark
         self.location = str(location)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, never_broadcast
 from tillhouse.reports.common import PRODUCT_GROUP
 from tillhouse.scratch import materialize
 
@@ -25,7 +25,7 @@ def suggest_groups(products: DataFrame, folds: int = 10, doubt: float = 2.0) ->
     named = materialize(named.select("product_id", "product_name", *PRODUCT_GROUP))
     fold = F.pmod(F.hash(name), folds).alias("fold")
     mentions = named.select("*", fold, F.explode(words).alias("word"))
-    votes = _votes(mentions, folds, doubt)
+    votes = never_broadcast(_votes(mentions, folds, doubt))
     winners = (
         lookup(mentions, votes, ["word", "fold"], "inner")
         .groupBy("product_id", "group")

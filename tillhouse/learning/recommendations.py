@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import absent_from, lookup, with_group_totals
 from tillhouse.operators.numbering import running_totals
+from tillhouse.operators.rows import spread
 from tillhouse.scratch import materialize
 
 _WHOLE_ASSORTMENT = ""
@@ -41,9 +42,10 @@ def recommend(
     taste = F.when(general, 0).otherwise(F.col("owned") / F.col("shelf_buyers"))
     appeal = F.col("buyers") * (taste + prior_purchases / max(bought.count(), 1))
     candidates = (
-        lookup(_leading_positions(habits, top), _listings(products), ["shelf", "position"], "inner")
+        lookup(_leading_positions(habits, top), _listings(products), ["shelf", "position"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(appeal).alias("appeal"))
+        .dropna(subset="appeal")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("appeal"), "product_id")
     probability = F.col("appeal") / (F.col("owned") + prior_purchases)
@@ -79,11 +81,9 @@ def _leading_positions(habits: DataFrame, top: int) -> DataFrame:
     """Positions 1 to `owned + top` of each shelf; a reseller's long range is spread over tasks."""
     first, last = F.col("first_position"), F.col("owned") + top
     stride = F.lit(_POSITIONS_PER_ROW).cast("bigint")
-    return (
-        habits.withColumn("first_position", F.explode(F.sequence(F.lit(1), last, stride)))
-        .repartition("customer_id", "shelf", first)
-        .withColumn("position", F.explode(F.sequence(first, F.least(last, first + stride - 1))))
-    )
+    ranges = habits.withColumn("first_position", F.explode(F.sequence(F.lit(1), last, stride)))
+    position = F.explode(F.sequence(first, F.least(last, first + stride - 1)))
+    return spread(ranges, "customer_id", "shelf", first).withColumn("position", position)
 
 
 def _each_shelf() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import phone_digits
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, with_group_totals
+from tillhouse.operators.rows import spread
 from tillhouse.operators.similarity import near_pairs
 from tillhouse.scratch import materialize
 
@@ -76,7 +77,7 @@ def _account_pairs(matches: DataFrame, accounts: DataFrame, people: DataFrame) -
         .join(accounts.toDF("other", *_HOUSEHOLD, "similar_name"), [*_HOUSEHOLD, "similar_name"])
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     )
-    return ones.join(others, [*_PERSON, "slice"])
+    return spread(others, *_PERSON, "slice").join(ones, [*_PERSON, "slice"])
 
 
 def _plain(name: str) -> Column:

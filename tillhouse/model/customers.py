@@ -19,6 +19,8 @@ from tillhouse.sources.feeds import source_system
 
 TRACKED = ("first_name", "last_name", "phone", "segment")
 """The attributes whose change starts a version."""
+TRACKED_SOURCE = tuple(f"customer_{name}" for name in TRACKED)
+"""The line columns that hold them."""
 VERSION = ("customer_id", "start_dt")
 """The natural key of a version."""
 
@@ -29,7 +31,7 @@ def observations(lines: DataFrame) -> DataFrame:
     """What the last line of each customer and order date says about the customer."""
     sightings = (
         lines.dropna(subset=["customer_id", "order_date"])
-        .withColumnsRenamed({f"customer_{name}": name for name in TRACKED})
+        .withColumnsRenamed(dict(zip(TRACKED_SOURCE, TRACKED)))
         .withColumn("source_system", source_system())
     )
     return last_observations(sightings)

@@ -161,6 +161,11 @@ def valid_sales(lines: DataFrame, years: range = SALES_YEARS) -> DataFrame:
     return filter_computed(lines, is_valid_sale(years))
 
 
+def is_within_bounds() -> Column:
+    """Whether every value of a cleansed line fits its warehouse column; never null."""
+    return ~reduce(or_, bounds_faults().values()).eqNullSafe(True)
+
+
 def within_bounds(lines: DataFrame) -> DataFrame:
-    """The cleansed lines whose every value fits its warehouse column, dated or not."""
-    return filter_computed(lines, ~reduce(or_, bounds_faults().values()).eqNullSafe(True))
+    """The cleansed lines that fit the warehouse, dated or not."""
+    return filter_computed(lines, is_within_bounds())

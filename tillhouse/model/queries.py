@@ -14,7 +14,7 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.rows import conform, stack
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently, map_concurrently
-from tillhouse.sources.feeds import CUSTOMER, OFFLINE
+from tillhouse.sources.feeds import OFFLINE
 
 
 def cleanse_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def core_cashiers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 
 def core_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header per order, with its address and the customer version valid on its date."""
-    needed = (*orders.ORDER_SOURCE, *CUSTOMER[1:])
+    needed = (*orders.ORDER_SOURCE, *customers.TRACKED_SOURCE)
     lines = materialize(Dataset(spark, data_dir).bounded_lines().select(*needed))
     headers, history, addresses = concurrently(
         spark,

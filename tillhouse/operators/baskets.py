@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sums
 from tillhouse.operators.joins import absent_from, lookup, present_in, with_group_totals
-from tillhouse.operators.rows import stack
+from tillhouse.operators.rows import spread, stack
 from tillhouse.scratch import materialize
 
 SMALL_BASKET = 32
@@ -137,7 +137,8 @@ def _partners(visits: DataFrame, sized: DataFrame, small: int) -> DataFrame:
     own_slice = F.pmod(F.xxhash64("item"), slices).alias("slice")
     partners = sized.select("basket", own_slice, F.col("item").alias("partner"))
     sliced = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(partners, ["basket", "slice"]).drop("slice", "size")
+    key = ["basket", "slice"]
+    return spread(sliced, *key).join(partners, key).drop("slice", "size")
 
 
 def _shared_largest_baskets(pairs: DataFrame, largest: DataFrame, large: DataFrame) -> DataFrame:

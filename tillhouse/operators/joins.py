@@ -1,6 +1,6 @@
 """Lookups in which null matches null, and as-of joins.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it measures to be small; otherwise it
+Nothing here forces a broadcast. Spark broadcasts a side that it finds to be small; otherwise it
 shuffles both sides and splits the partitions of hot keys. It can split only a join that reads both
 sides straight from a shuffle, which the null-safe condition ensures even when one side has just
 been aggregated by the same key.
@@ -31,6 +31,11 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return lookup(rows, table.select(*on), on, "left_anti")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join with exploded rows shuffle; Spark estimates their size before the explosion."""
+    return rows.hint("merge")
+
+
 def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group; unlike a window, this never gathers a group in one task.
 

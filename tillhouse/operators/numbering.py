@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import absent_from, lookup
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 SortOrder = Sequence[Column | str]
 
@@ -52,7 +53,7 @@ class BlockNumbering:
         self._block, self._starts = block, None
         sizes = materialize(census.groupBy(block.alias(_BLOCK)).count())
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-        tasks = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(census.sparkSession)
         if not total or largest <= max(small_block, total / tasks / 2):
             ends = running_totals(sizes, [_BLOCK], {"end": F.col("count")})
             self._starts = materialize(ends.selectExpr(_BLOCK, "end - count AS _start"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_time
 from tillhouse.schema import RUN_TIME, Field, Table
+from tillhouse.session import shuffle_partitions
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -31,6 +32,14 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash rows over all shuffle partitions before a step that multiplies them.
+
+    Left to itself, Spark merges partitions by their size, which says nothing of the work to come.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def stamp(rows: DataFrame, load_time: datetime) -> DataFrame:
     """Give every row the same `ta_insert_dt`; a literal, so retried tasks agree on it."""
     return rows.withColumn("ta_insert_dt", wall_time(load_time))

@@ -12,7 +12,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import present_in
+from tillhouse.operators.joins import never_broadcast, present_in
+from tillhouse.operators.rows import spread
 from tillhouse.scratch import materialize
 
 _SHORT = 24
@@ -26,7 +27,7 @@ def near_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int)
     """
     texts = rows.select(F.struct(*block).alias("block"), F.col(text).alias("text")).dropna()
     contested = texts.groupBy("block").count().where("count > 1")
-    texts = materialize(present_in(texts, contested, ["block"]))
+    texts = materialize(spread(present_in(texts, contested, ["block"]), "block", "text"))
     short_texts = texts.where(F.length("text") <= _SHORT + max_edits)
     long_texts = texts.where(F.length("text") > _SHORT)
 
@@ -40,7 +41,7 @@ def near_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int)
     probes = signed("other", _pieces(max_edits + 1, growths, shifts))
     pair = (F.least("one", "other").alias("text_a"), F.greatest("one", "other").alias("text_b"))
     return (
-        indexed.join(probes, ["signature", "block"])
+        indexed.join(never_broadcast(probes), ["signature", "block"])
         .where("one <> other")
         .select("block", *pair)
         .distinct()

@@ -46,6 +46,7 @@ def repair_history(lines: DataFrame, location: str, run_time: datetime) -> Layer
     """
     layer = Layer(lines.sparkSession, location)
     with scratch_scope(layer.spark):
+        lines = materialize(lines.select(*orders.ORDER_SOURCE, *customers.TRACKED_SOURCE))
         observed, new_orders = concurrently(
             layer.spark,
             lambda: materialize(customers.observations(lines)),

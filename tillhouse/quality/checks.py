@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import each_label_where
 from tillhouse.model import products, star
-from tillhouse.model.lines import GEO_PATH, TRACE, bounds_faults
+from tillhouse.model.lines import GEO_PATH, TRACE, bounds_faults, is_within_bounds
 from tillhouse.operators.constraints import conflicting_keys
-from tillhouse.operators.joins import absent_from, lookup
+from tillhouse.operators.joins import absent_from, lookup, never_broadcast
 from tillhouse.operators.numbering import with_next
-from tillhouse.operators.rows import stack
+from tillhouse.operators.rows import filter_computed, stack
 from tillhouse.sources.feeds import is_online
 
 _REQUIRED = (
@@ -43,7 +43,8 @@ def missing_values(lines: DataFrame) -> DataFrame:
 
 def values_out_of_bounds(lines: DataFrame) -> DataFrame:
     """One row per cleansed line and text that is too long or number that is bad."""
-    return lines.select(*TRACE, each_label_where(bounds_faults()).alias("fault")).select(
+    misfits = filter_computed(lines, ~is_within_bounds())
+    return misfits.select(*TRACE, each_label_where(bounds_faults()).alias("fault")).select(
         *TRACE,
         F.substring_index("fault", ":", -1).alias("column_name"),
         F.substring_index("fault", ":", 1).alias("problem"),
@@ -80,7 +81,7 @@ def unknown_members(children: DataFrame, staged: DataFrame) -> DataFrame:
         return lines.select(*TRACE, F.explode(by_table).alias("parent_table", "member"))
 
     wanted = members(children).where("size(member) > 1 OR member[0] IS NOT NULL")
-    known = members(staged).select("parent_table", "member").distinct()
+    known = never_broadcast(members(staged).select("parent_table", "member").distinct())
     return absent_from(wanted, known, ["parent_table", "member"]).drop("member")
 
 

@@ -10,7 +10,7 @@ from tillhouse.model.lines import LOAD, is_valid_sale
 from tillhouse.model.star import Dimension
 from tillhouse.model.tables import SALES_YEARS
 from tillhouse.operators.dedupe import first_per_key, last_per_key
-from tillhouse.operators.joins import absent_from, lookup, present_in
+from tillhouse.operators.joins import absent_from, lookup, never_broadcast, present_in
 from tillhouse.operators.rows import stack
 from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import Feed
@@ -132,7 +132,7 @@ def _changed_columns(edited: DataFrame, counterparts: DataFrame, names: Sequence
     """
     record = [name for name in edited.columns if name != "fields"]
     each_cell = F.posexplode("fields").alias("position", "value")
-    staged_cells = (
+    staged_cells = never_broadcast(
         present_in(counterparts, edited.select("row_id").distinct(), ["row_id"])
         .select("row_id", each_cell, F.lit(True).alias("is_staged"))
         .distinct()

@@ -11,16 +11,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# One reseller or one store can hold a large share of all lines. These settings let Spark split
-# such a key's join partition over many tasks, even where that costs a further shuffle.
-SKEW_SETTINGS = {
+# What the jobs rely on, and what a running session can still be given.
+RUNTIME_SETTINGS = {
+    # One reseller or one store can hold a large share of all lines. Spark is to split such a key's
+    # join partition over many tasks, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods, and checking a whole line in one method can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 SESSION_SETTINGS = {
-    **SKEW_SETTINGS,
+    **RUNTIME_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,13 +44,18 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def enable_skew_joins(spark: SparkSession) -> None:
-    """Apply the skew settings to a session built elsewhere, unless its owner has chosen values."""
-    for name, value in SKEW_SETTINGS.items():
+def apply_runtime_settings(spark: SparkSession) -> None:
+    """Give a session built elsewhere the runtime settings that its owner has not chosen."""
+    for name, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

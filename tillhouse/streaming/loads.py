@@ -26,7 +26,7 @@ from tillhouse.operators.rows import stack
 from tillhouse.plans.history import rework_versions
 from tillhouse.plans.staging import write_load
 from tillhouse.scratch import materialize, scratch_scope
-from tillhouse.session import concurrently, enable_skew_joins
+from tillhouse.session import apply_runtime_settings, concurrently
 from tillhouse.sources.delimited import read_files
 from tillhouse.sources.facts import LAST_SALES_ID, store_facts
 from tillhouse.sources.feeds import CUSTOMER, FEEDS, Feed
@@ -46,7 +46,7 @@ def staged_stream(
     spark: SparkSession, staging: str, *feeds: Feed, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of both staging tables, or of the named ones, as a stream."""
-    enable_skew_joins(spark)
+    apply_runtime_settings(spark)
     tables = (StagingTable(spark, staging, feed) for feed in feeds or FEEDS)
     return union_channels({table.feed: table.read_stream(max_bytes_per_batch) for table in tables})
 

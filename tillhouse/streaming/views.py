@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import money_sums, sums
 from tillhouse.model.lines import cleanse, is_valid_sale, valid_sales
-from tillhouse.operators.joins import absent_from
+from tillhouse.operators.joins import absent_from, never_broadcast
 from tillhouse.operators.rows import stack
 from tillhouse.reports.common import line_count, market
 from tillhouse.scratch import materialize
@@ -155,6 +155,7 @@ def _visits(web: DataFrame, shop: DataFrame, within_days: int) -> DataFrame:
         web.where(is_online())
         .withColumn("days_between", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
         .withColumn("store_date", F.date_add("order_date", "days_between"))
+        .transform(never_broadcast)
         .join(store_days, ["customer_id", "store_date"])
         .selectExpr("customer_id", "order_date AS online_date", "store_date", "days_between")
     )
