@@ -15,11 +15,6 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
 
 
-def longer_than(text: Column | str, limit: int) -> Column:
-    """Whether a text exceeds `limit` characters; they are counted only if its bytes do."""
-    return (F.octet_length(text) > limit) & (F.length(text) > limit)
-
-
 def phone_digits(phone: Column | str) -> Column:
     """The digits of a phone number; null if it is too short or a placeholder such as 000-0000."""
     digits = F.regexp_replace(phone, "[^0-9]+", "")

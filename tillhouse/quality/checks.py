@@ -54,17 +54,12 @@ def values_out_of_bounds(lines: DataFrame) -> DataFrame:
 def repeated_keys(lines: DataFrame) -> DataFrame:
     """Line ids that are staged twice, and entities that the lines describe in conflicting ways."""
     line_ids = conflicting_keys(lines.dropna(subset="row_id"), ["channel", "row_id"])
-    found = [(F.concat(F.lit("stg_"), F.lower("channel")), "row_id", line_ids)]
+    staging_table = F.concat(F.lit("stg_"), F.lower("channel"))
+    findings = [line_ids.withColumn("channel", staging_table)]
     for entity, (key, attributes) in _ENTITIES.items():
-        found.append(
-            (F.lit(entity), key, conflicting_keys(lines.dropna(subset=key), [key], attributes))
-        )
-    return stack(
-        keys.select(
-            target.alias("target"), F.col(key).alias("key_value"), "candidates", "line_count"
-        )
-        for target, key, keys in found
-    )
+        conflicts = conflicting_keys(lines.dropna(subset=key), [key], attributes)
+        findings.append(conflicts.select(F.lit(entity), "*"))
+    return stack(rows.toDF("target", "key_value", "candidates", "line_count") for rows in findings)
 
 
 def unknown_members(children: DataFrame, staged: DataFrame) -> DataFrame:

@@ -9,14 +9,17 @@ PRODUCT_GROUP = ("category_name", "subcategory_name")
 
 
 def sales_year() -> Column:
+    """The year of the order date."""
     return F.year("order_date").alias("sales_year")
 
 
 def market() -> Column:
+    """The line's market; null is a market like any other."""
     return F.col("geo_market").alias("market")
 
 
 def line_count() -> Column:
+    """Aggregate: the number of lines, repeats included."""
     return F.count("*").alias("line_count")
 
 

@@ -18,8 +18,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM interprets longer methods, and checking a whole line in one method can exceed this.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 SESSION_SETTINGS = {

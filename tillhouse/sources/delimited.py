@@ -8,7 +8,6 @@ one is empty text. Every reader adds `reason`: null, `field_count` or `too_long`
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.rows import filter_computed
 from tillhouse.sources.feeds import MAX_FIELD_LENGTH, MAX_ROW_ID_LENGTH, Feed
@@ -17,6 +16,7 @@ _DIALECT = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     # Left at its default, this marker would turn quoted empty text into null as well.
     "nullValue": "\x00no value\x00",
     "mode": "PERMISSIVE",
@@ -24,7 +24,8 @@ _DIALECT = {
 }
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"[^";\n]*+|(?!")[^;\n]*+)'
-_SELF_CONTAINED_RECORD = rf"\A(?!\z){_FIELD}(?:;{_FIELD})*+\z"
+# Spark's CSV reader fails outright on tens of thousands of fields.
+_SELF_CONTAINED_RECORD = rf"\A(?!\z){_FIELD}(?:;{_FIELD}){{0,999}}+\z"
 _OPEN_QUOTE = rf'\A(?:{_FIELD};)*+"(?:[^"]++|"")*+\z'
 
 
@@ -46,23 +47,27 @@ def read_files(
     Each file is read by one task, and blank lines are skipped.
     """
     records = (
-        reader.schema(_schema(feed))
+        reader.schema(feed.file_schema.add("unsplit_text", "string"))
         .options(**_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
         .csv(paths)
     )
     return records.withColumns(
-        {"source_file": F.col("_metadata.file_path"), "reason": _reason(feed, F.lit(True))}
+        {"source_file": F.col("_metadata.file_path"), "reason": _reason(feed)}
     )
 
 
 def split_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Split the `record_text` of archived records, headers aside, into the feed's columns."""
-    fields = F.from_csv("record_text", _schema(feed).simpleString(), _DIALECT)
+    text = F.col("record_text")
+    written = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_FIELD});"))
+    columns = (F.get("_fields", index).alias(name) for index, name in enumerate(feed.columns))
+    fits = F.array_size("_fields").eqNullSafe(len(feed.columns))
+    unsplit = F.when(~fits, text).alias("unsplit_text")
     return (
         records.where("record_no <> 1")
-        .withColumn("_fields", fields)
-        .select(*records.columns, "_fields.*")
-        .withColumn("reason", _reason(feed, is_self_contained(F.col("record_text"))))
+        .withColumn("_fields", F.when(is_self_contained(text), F.transform(written, _unquote)))
+        .select(*records.columns, *columns, unsplit)
+        .withColumn("reason", _reason(feed))
     )
 
 
@@ -76,11 +81,12 @@ def malformed(records: DataFrame) -> DataFrame:
     return filter_computed(records, F.isnotnull("reason"))
 
 
-def _schema(feed: Feed) -> StructType:
-    return feed.file_schema.add("unsplit_text", "string")
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).when(field != "", field)
 
 
-def _reason(feed: Feed, complete: Column) -> Column:
+def _reason(feed: Feed) -> Column:
     longest_field = F.greatest(*(F.length(name) for name in feed.columns))
     too_long = (F.length("row_id") > MAX_ROW_ID_LENGTH) | (longest_field > MAX_FIELD_LENGTH)
-    return F.when(F.isnotnull("unsplit_text") | ~complete, "field_count").when(too_long, "too_long")
+    return F.when(F.isnotnull("unsplit_text"), "field_count").when(too_long, "too_long")

@@ -88,15 +88,19 @@ class PendingLoad:
         self._target = table.folder / name
 
     def write_rows(self, rows: DataFrame) -> None:
+        """Write the rows that the load appends."""
         rows.select(*self._columns).write.parquet((self._folder / "rows").location)
 
     def write_quarantine(self, records: DataFrame) -> None:
+        """Write the records that the load sets aside."""
         kept = records.select(*self._columns, *_QUARANTINE_COLUMNS)
         kept.write.parquet((self._folder / _QUARANTINE).location)
 
     def mark_loaded(self, deliveries: Iterable[datetime]) -> None:
+        """Note the deliveries that the load holds, so that they are not loaded again."""
         for load_time in deliveries:
             self._folder.write_text(load_time.strftime(_MARKER), "")
 
     def commit(self) -> None:
+        """Make the rows, the quarantine and the notes visible in one step."""
         self._folder.publish_as(self._target)
