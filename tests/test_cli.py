@@ -33,7 +33,7 @@ def test_a_week_of_operation(spark, tmp_path, capsys):
     run(f"extend --staging {staging} --mart {mart} --last-year 2028")
     assert Layer(spark, mart).read("fct_sales").count() == 3
 
-    run(f"stream daily-sales --staging {staging} --output {tmp_path}/daily")
+    run(f"stream daily-sales --staging {staging} --output {tmp_path}/daily --batch-bytes 1")
     assert Layer(spark, tmp_path / "daily").read("daily_sales").count() == 2
     run(f"query dim_date --data {staging} --save {tmp_path}/dates")
     assert spark.read.parquet(f"{tmp_path}/dates").count() == 2

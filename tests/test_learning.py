@@ -50,6 +50,15 @@ def test_value_clusters_are_tight_stable_and_repeatable(spark, large_dir, config
     assert bag(queries.customer_value_clusters(spark, large_dir)) == bag(clustered)
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_customer_than_groups_get_one_group_each(spark, kinds):
+    rows = [(f"C{number}", 9 * (number % kinds), 1, -5.0 * number) for number in range(6)]
+    schema = "customer_id string, recency_days int, order_count bigint, sales_amount double"
+    found = customers.value_clusters(frame(spark, schema, rows))
+    assert len(bag(found.select("cluster_no"))) == kinds
+    assert len(bag(found.select("cluster_no", "recency_days"))) == kinds
+
+
 def test_churn_scores_rank_at_least_as_well_as_recency(spark, large_dir, known_sales):
     found = queries.customer_churn_scores(spark, large_dir).toPandas().set_index("customer_id")
     earlier = known_sales[known_sales.sales_year < 2026].groupby("customer_id")

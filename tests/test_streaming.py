@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, line, write_file
+from tests.builders import MONDAY, line, staging_rows, write_file
 from tests.comparison import assert_same_table, open_tables
 from tillhouse.dataset import Dataset
 from tillhouse.definitions import definition
@@ -88,6 +88,23 @@ def test_every_sale_is_appended_or_parked_exactly_once(spark, stream_shuffled, a
     assert {row.channel for row in parked} == {"Offline"}
 
 
+def test_a_running_stream_picks_up_loads_and_keeps_few_state_stores(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    table, output = StagingTable(spark, tmp_path, ONLINE), tmp_path / "output"
+    table.import_rows(staging_rows(spark, ONLINE, [line()]))
+    running = views.daily_sales(loads.staged_stream(spark, tmp_path, ONLINE), output, "1 second")
+    try:
+        for line_count in (1, 2):
+            running.processAllAvailable()
+            assert Layer(spark, output).read(views.DAILY_SALES).first().line_count == line_count
+            table.import_rows(staging_rows(spark, ONLINE, [line()]))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert len(list(output.glob("_checkpoint/state/0/[0-9]*"))) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_delivery_is_staged_once_although_its_batch_is_repeated(spark, tmp_path, monkeypatch):
     landing, staging = str(tmp_path / "landing"), str(tmp_path / "staging")
     write_file(

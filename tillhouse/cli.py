@@ -5,6 +5,10 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.dataset import Dataset
 from tillhouse.functions.dates import wall_time
 from tillhouse.model.tables import DIMENSION_TABLES, SALES_YEARS, STAR_TABLES
@@ -14,9 +18,10 @@ from tillhouse.registry import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.database import Connection, Database
 from tillhouse.sources.facts import compact_facts
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.records import read_records
+from tillhouse.sources.staging import StagingTable
 from tillhouse.streaming import loads, views
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
@@ -44,6 +49,7 @@ _OPTIONS = {
     "--last-year": {"type": int, "default": SALES_YEARS[-1], "help": "the fact's last partition"},
     "--strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
     "--every": {"help": "a trigger interval such as '5 minutes'; default: catch up and stop"},
+    "--batch-bytes": {"type": int, "help": "the most staged data per feed in one batch"},
     "--url": {"help": "a JDBC URL; the password comes from the environment"},
     "--user": {},
     "--staging-schema": {"default": "staging"},
@@ -64,10 +70,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in options:
             subcommand.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
+    if getattr(args, "load_time", None) and args.load_time.tzinfo:
+        parser.error("--load-time takes a time without a zone")
     try:
         args.job(args)
-    except ConstraintViolation as violation:
-        raise SystemExit(str(violation)) from violation
+    except (ConstraintViolation, FileNotFoundError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
+    except AnalysisException as failure:
+        if failure.getCondition() == "PATH_NOT_FOUND":
+            raise SystemExit(failure.getMessage()) from failure
+        raise
 
 
 def _command(*options: str):
@@ -82,14 +94,18 @@ def _command(*options: str):
 def run(args: Namespace) -> None:
     """Stage both feeds' files and rebuild the mart."""
     spark, files = build_session(), (args.online, args.offline)
-    warehouse.run_warehouse(spark, *files, args.output, args.load_time, args.strict).show()
+    _show(warehouse.run_warehouse(spark, *files, args.output, args.load_time, args.strict))
 
 
 @_command("--feed", "--files", "--staging", "--load-time", "--strict")
 def stage(args: Namespace) -> None:
     """Append one feed's new lines to its staging table."""
     spark, feed = build_session(), _FEEDS[args.feed]
+    table = StagingTable(spark, args.staging, feed)
+    earlier = table.loaded_deliveries()
     warehouse.stage_files(spark, feed, args.files, args.staging, args.load_time, args.strict)
+    loaded = [wall_time(time) for time in table.loaded_deliveries() - earlier]
+    _show(table.load_report().where(F.col("delivered_at").isin(loaded)))
 
 
 @_command("--feed", "--files", "--data", "--load-time")
@@ -103,7 +119,7 @@ def archive(args: Namespace) -> None:
 @_command("--staging", "--mart", "--last-year", "--strict")
 def refresh(args: Namespace) -> None:
     """Rebuild the mart from staging."""
-    mart.refresh_mart(build_session(), args.staging, args.mart, args.strict, _years(args)).show()
+    _show(mart.refresh_mart(build_session(), args.staging, args.mart, args.strict, _years(args)))
 
 
 @_command("--staging", "--mart", "--last-year")
@@ -111,13 +127,13 @@ def extend(args: Namespace) -> None:
     """Add newly staged lines to the mart."""
     staged = Dataset(build_session(), args.staging).staged()
     layer = mart.extend_mart(staged, args.mart, _years(args))
-    count_rows(layer.read_all(STAR_TABLES)).show()
+    _show(count_rows(layer.read_all(STAR_TABLES)))
 
 
 @_command("--mart")
 def compact(args: Namespace) -> None:
     """Cluster anew the years of the fact that appends have scattered."""
-    print("Compacted years:", compact_facts(Layer(build_session(), args.mart)))
+    print("Compacted years:", compact_facts(_published(args.mart)))
 
 
 @_command("--staging", "--layer", "--prior", "--strict")
@@ -125,17 +141,14 @@ def normalise(args: Namespace) -> None:
     """Load the normalised layer from staging."""
     spark = build_session()
     prior = Dataset(spark, args.prior).prior_catalogue() if args.prior else None
-    report = core.load_core(spark, args.staging, args.layer, prior=prior, strict=args.strict)
-    report.show(truncate=False)
+    _show(core.load_core(spark, args.staging, args.layer, prior=prior, strict=args.strict))
 
 
 @_command("--mart", "--url", "--user", "--mart-schema")
 def deliver(args: Namespace) -> None:
     """Copy the published mart into a database."""
     target = _database(args, args.mart_schema)
-    layer = Layer(target.spark, args.mart)
-    published = {table.name: layer.read(table.name) for table in STAR_TABLES}
-    print(database.deliver_mart(published, target))
+    print(database.deliver_mart(_published(args.mart).read_all(STAR_TABLES), target))
 
 
 @_command("--url", "--user", "--staging-schema", "--mart-schema", "--strict")
@@ -152,26 +165,21 @@ def stream_stage(args: Namespace) -> None:
     loads.stage_feed(build_session(), feed, args.files, args.staging, args.every).awaitTermination()
 
 
-@_command("--staging", "--mart", "--output", "--every")
+@_command("--staging", "--mart", "--output", "--every", "--batch-bytes")
 def stream_facts(args: Namespace) -> None:
     """Turn parked and newly staged lines into facts, keyed by a mart's dimensions."""
-    spark = build_session()
-    published = Layer(spark, args.mart)
-    dimensions = {table.name: published.read(table.name) for table in DIMENSION_TABLES}
-    loads.release_parked(Layer(spark, args.output), dimensions)
-    staged = loads.staged_stream(spark, args.staging)
-    loads.append_facts(staged, args.output, dimensions, args.every).awaitTermination()
+    dimensions = _published(args.mart).read_all(DIMENSION_TABLES)
+    loads.release_parked(Layer(build_session(), args.output), dimensions)
+    loads.append_facts(_staged_stream(args), args.output, dimensions, args.every).awaitTermination()
 
 
-@_command("view", "--staging", "--output", "--every")
+@_command("view", "--staging", "--output", "--every", "--batch-bytes")
 def stream(args: Namespace) -> None:
     """Keep a stored table current from the stream of staged lines."""
-    spark = build_session()
     if args.view in _VIEWS:
-        job, streams = _VIEWS[args.view], [loads.staged_stream(spark, args.staging)]
+        job, streams = _VIEWS[args.view], [_staged_stream(args)]
     else:
-        job = views.cross_channel_visits
-        streams = [loads.staged_stream(spark, args.staging, feed) for feed in FEEDS]
+        job, streams = views.cross_channel_visits, [_staged_stream(args, feed) for feed in FEEDS]
     job(*streams, args.output, every=args.every).awaitTermination()
 
 
@@ -195,13 +203,29 @@ def queries(_: Namespace) -> None:
 @_command("--layer")
 def unlisted(args: Namespace) -> None:
     """List the folders of a layer that its newest version does not use."""
-    print(*Layer(build_session(), args.layer).unlisted_folders(), sep="\n")
+    print(*_published(args.layer).unlisted_folders(), sep="\n")
+
+
+def _show(report: DataFrame) -> None:
+    report.orderBy(report.columns[0]).show(100, truncate=False)
+
+
+def _published(location: str) -> Layer:
+    layer = Layer(build_session(), location)
+    if not layer.version:
+        raise SystemExit(f"Nothing has been published in {location}")
+    return layer
 
 
 def _years(args: Namespace) -> range:
     return range(SALES_YEARS.start, args.last_year + 1)
 
 
+def _staged_stream(args: Namespace, *feeds: Feed) -> DataFrame:
+    spark = build_session()
+    return loads.staged_stream(spark, args.staging, *feeds, max_bytes_per_batch=args.batch_bytes)
+
+
 def _database(args: Namespace, schema: str) -> Database:
     connection = Connection.resolve(args.url, args.user)
     if connection is None:

@@ -17,10 +17,11 @@ _POINTS_PER_PARTITION = 200_000
 
 def value_clusters(rfm_values: DataFrame, groups: int = 5, seed: int = 2028) -> DataFrame:
     """Add `cluster_no`, from k-means on standardised logs of recency, orders and spending."""
-    customer_count = rfm_values.count()
-    if not customer_count:
-        return rfm_values.withColumn("cluster_no", F.lit(0))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _VALUE_MEASURES]
+    point = F.struct(*logs)
+    customer_count, varied = rfm_values.agg(F.count("*"), F.min(point) < F.max(point)).first()
+    if not varied:
+        return rfm_values.withColumn("cluster_no", F.lit(0))
     points = rfm_values.withColumn("features", _vector(_standardised(rfm_values, logs)))
 
     # Seeding samples each partition. A layout that depends on the data alone makes it repeatable.

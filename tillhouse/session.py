@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # What the jobs rely on, and what a running session can still be given.
 RUNTIME_SETTINGS = {
     # One reseller or one store can hold a large share of all lines. Spark is to split such a key's
@@ -51,7 +53,7 @@ def apply_runtime_settings(spark: SparkSession) -> None:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before Spark merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def map_concurrently(

@@ -11,9 +11,11 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.rows import stack
 from tillhouse.schema import no_rows
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.files import Folder, stream_reader
@@ -57,6 +59,19 @@ class StagingTable:
             schema.add(name, "string")
         return self._read_loads(_QUARANTINE, schema)
 
+    def load_report(self) -> DataFrame:
+        """Per loaded delivery, how many records were quarantined and how many rows appended."""
+        appended = self.read_delivered().select("ta_insert_dt", F.isnull("row_id").alias("no_id"))
+        return (
+            stack([appended, self.read_quarantine().select("ta_insert_dt", "reason")])
+            .groupBy(F.col("ta_insert_dt").alias("delivered_at"))
+            .agg(
+                F.count("reason").alias("malformed_records"),
+                F.count("no_id").alias("appended_rows"),
+                F.count_if("no_id").alias("appended_without_id"),
+            )
+        )
+
     def loaded_deliveries(self) -> set[datetime]:
         """The load times of the deliveries that have been committed."""
         return {datetime.strptime(name, _MARKER) for name in self.folder.names("load-*/_loaded-*")}

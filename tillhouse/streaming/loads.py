@@ -24,7 +24,7 @@ from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.history import rework_versions
-from tillhouse.plans.staging import write_load
+from tillhouse.plans.staging import commit_load
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import apply_runtime_settings, concurrently
 from tillhouse.sources.delimited import read_files
@@ -65,9 +65,8 @@ def stage_feed(
         with scratch_scope(spark):
             records = materialize(batch, spark)
             arrived = {row[0] for row in records.select("ta_insert_dt").distinct().collect()}
-            if waiting := arrived - table.loaded_deliveries():
-                is_waiting = F.col("ta_insert_dt").isin([wall_time(time) for time in waiting])
-                write_load(table, records.where(is_waiting), waiting).commit()
+            waiting = [wall_time(time) for time in arrived - table.loaded_deliveries()]
+            commit_load(table, records.where(F.col("ta_insert_dt").isin(waiting)))
 
     files = read_files(stream_reader(spark), feed, landing)
     records = files.withColumn("ta_insert_dt", delivery_time("source_file"))

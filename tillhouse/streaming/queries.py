@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.dataset import Dataset, split_at
 from tillhouse.defaults import CUTOFF
-from tillhouse.functions.measures import money_sums, sums
+from tillhouse.functions.measures import money_sums
 from tillhouse.model import star
 from tillhouse.model.customers import TRACKED
 from tillhouse.model.tables import FCT_SALES
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.plans.history import HISTORY
 from tillhouse.reports.common import line_count, sales_year
@@ -29,29 +30,15 @@ from tillhouse.streaming.replay import replay_deliveries, replay_staging
 def stream_stage_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage both feeds continuously, and account for the records of every delivery."""
     data, staging = Dataset(spark, data_dir), scratch_location(spark, "staging")
-    figures = ("data_records", "malformed_records", "appended_rows", "appended_without_id")
-    delivery = F.col("ta_insert_dt").alias("delivered_at")
-
-    def events(feed: Feed) -> DataFrame:
-        table = replay_deliveries(data, feed, staging)
-        delivered = data.records(feed).select(
-            "delivered_at", (F.col("record_no") != 1).cast("int").alias("data_records")
-        )
-        set_aside = table.read_quarantine().select(delivery, F.lit(1).alias("malformed_records"))
-        appended = table.read_delivered().select(
-            delivery,
-            F.lit(1).alias("appended_rows"),
-            F.isnull("row_id").cast("int").alias("appended_without_id"),
-        )
-        return stack([delivered, set_aside, appended]).withColumn("channel", F.lit(feed.channel))
 
-    return (
-        stack(map_concurrently(spark, events, FEEDS))
-        .fillna(0)
-        .groupBy("channel", "delivered_at")
-        .agg(*sums(*figures))
-        .withColumn("skipped_records", F.expr("data_records - malformed_records - appended_rows"))
-    )
+    def account(feed: Feed) -> DataFrame:
+        delivered = data.records(feed).groupBy(F.lit(feed.channel).alias("channel"), "delivered_at")
+        sizes = delivered.agg(F.count_if(F.col("record_no") != 1).alias("data_records"))
+        return lookup(sizes, replay_deliveries(data, feed, staging).load_report(), ["delivered_at"])
+
+    skipped = F.col("data_records") - F.col("malformed_records") - F.col("appended_rows")
+    accounts = stack(map_concurrently(spark, account, FEEDS))
+    return accounts.fillna(0).withColumn("skipped_records", skipped)
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

@@ -1,14 +1,18 @@
 """Running a stream into a layer, so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tillhouse.sources.layer import Layer
 
 _LAST_BATCH = "last_batch"
+_settings_lock = threading.Lock()
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -17,6 +21,22 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+@contextmanager
+def small_state(spark: SparkSession, partitions: int = 8) -> Iterator[None]:
+    """Give the streams started in a block few state stores.
+
+    A stream copies the session's settings as it starts, and then commits one state store per
+    shuffle partition in every batch, however little they hold.
+    """
+    with _settings_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def write_to_layer(
     stream: DataFrame,
     location: str,

@@ -19,7 +19,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.feeds import is_online
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.rework import Rework
-from tillhouse.streaming.sink import write_to_layer
+from tillhouse.streaming.sink import small_state, write_to_layer
 
 DAILY_SALES = "daily_sales"
 REJECT_RATES = "reject_rates"
@@ -46,7 +46,8 @@ def daily_sales(staged: DataFrame, location: str, every: str | None = None) -> S
     def apply(layer: Layer, moved: DataFrame) -> None:
         Rework(layer, moved, key).replace(DAILY_SALES, moved)
 
-    return write_to_layer(totals, location, apply, mode="update", every=every)
+    with small_state(staged.sparkSession):
+        return write_to_layer(totals, location, apply, mode="update", every=every)
 
 
 def reject_rates(staged: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -71,7 +72,8 @@ def reject_rates(staged: DataFrame, location: str, every: str | None = None) ->
     def apply(layer: Layer, all_windows: DataFrame) -> None:
         layer.replace(REJECT_RATES, all_windows)
 
-    return write_to_layer(rates, location, apply, mode="complete", every=every)
+    with small_state(staged.sparkSession):
+        return write_to_layer(rates, location, apply, mode="complete", every=every)
 
 
 def purchase_runs(
