@@ -10,8 +10,13 @@ from tillhouse.functions.dates import year_of_key
 from tillhouse.functions.text import labels_where
 from tillhouse.model import star
 from tillhouse.model.tables import DIMENSION_TABLES, FCT_SALES, SALES_YEARS, STAR_TABLES
-from tillhouse.operators.constraints import audit, require_no_rejects, require_sound, value_faults
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.constraints import (
+    audit,
+    flag_parents,
+    require_no_rejects,
+    require_sound,
+    value_faults,
+)
 from tillhouse.operators.rows import stack
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently, map_concurrently
@@ -81,17 +86,14 @@ def check_facts(lines: DataFrame, dimensions: Checked, years: range = SALES_YEAR
             for table in DIMENSION_TABLES
         )
     )
+    keyed = star.attach_keys(star.dated(lines), dimensions.tables)
+    facts, rejected_parents = flag_parents(keyed, FCT_SALES, rejected_keys)
     faults = {
         **value_faults(FCT_SALES, among=star.FACT_VALUES),
         "bad_number": F.col("bad_number"),
         "out_of_range:date_id": ~in_partitions(years),
+        **{f"rejected_parent:{name}": holds for name, holds in rejected_parents.items()},
     }
-    facts = star.attach_keys(star.dated(lines), dimensions.tables)
-    for field in FCT_SALES.foreign_keys:
-        flag = f"_rejected_{field.name}"
-        flagged = rejected_keys.select(field.name, F.lit(True).alias(flag)).dropna()
-        facts = lookup(facts, flagged, [field.name])
-        faults[f"rejected_parent:{field.parent}"] = F.col(flag)
     return facts.select("arrival", *star.FACT_VALUES, labels_where(faults).alias("reason"))
 
 

@@ -11,6 +11,7 @@ from tillhouse.functions.measures import sums
 from tillhouse.operators.joins import absent_from, lookup
 from tillhouse.operators.rows import listed, stack
 from tillhouse.schema import Table
+from tillhouse.scratch import materialize
 
 _FIGURES = ("row_count", "distinct_keys", "orphan_rows", "faulty_rows")
 
@@ -48,15 +49,19 @@ def conflicting_keys(
     )
 
 
-def orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows with a foreign key that is not null and that its parent table lacks."""
-    probed, dangling = rows, F.lit(False)
+def flag_parents(
+    rows: DataFrame, table: Table, keys: DataFrame
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows and, per parent table, the condition under which a row points at one of `keys`.
+
+    `keys` has a column for each of the table's foreign keys, and holds each value once.
+    """
+    conditions = {}
     for field in table.foreign_keys:
-        found = f"_has_{field.name}"
-        keys = parents[field.parent].select(field.name, F.lit(True).alias(found))
-        probed = lookup(probed, keys, [field.name])
-        dangling |= F.isnotnull(field.name) & F.isnull(found)
-    return probed.where(dangling).select(*rows.columns)
+        flag = f"_listed_{field.name}"
+        rows = lookup(rows, keys.select(field.name, F.lit(True).alias(flag)).dropna(), [field.name])
+        conditions[field.parent] = F.isnotnull(flag)
+    return rows, conditions
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,23 +82,18 @@ def audit(
 
     Rows that are unchanged from `inherited` count as neither orphans nor faulty.
     """
-    inherited, keys, findings = inherited or {}, [], []
+    changed = {table: tables[table.name] for table in declarations}
     for table in declarations:
-        rows, name = tables[table.name], F.lit(table.name).alias("table_name")
-        keys.append(rows.select(name, *_stackable_key(table)))
-        if table.name in inherited:
-            rows = absent_from(rows, inherited[table.name], table.columns)
+        if table.name in (inherited or {}):
+            changed[table] = absent_from(changed[table], inherited[table.name], table.columns)
+    findings = [_key_counts(declarations, tables)]
+    for table, rows in changed.items():
         faulty = rows.where(reduce(or_, value_faults(table).values()))
-        findings.append(faulty.select(name, F.lit(1).alias("faulty_rows")))
-        if check_parents and table.foreign_keys:
-            findings.append(
-                orphans(rows, table, tables).select(name, F.lit(1).alias("orphan_rows"))
-            )
-
-    keys = stack(keys)
-    per_key = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
-    findings.append(per_key.select("table_name", "row_count", F.lit(1).alias("distinct_keys")))
-    names = listed(keys.sparkSession, "table_name", (table.name for table in declarations))
+        findings.append(_tally(faulty, table, "faulty_rows"))
+    if check_parents:
+        findings += _orphan_counts(changed, tables)
+
+    names = listed(findings[0].sparkSession, "table_name", (table.name for table in declarations))
     zeros = names.withColumns(dict.fromkeys(_FIGURES, F.lit(0)))
     return stack([zeros, *findings]).groupBy("table_name").agg(*sums(*_FIGURES))
 
@@ -111,7 +111,41 @@ def require_no_rejects(rejected: DataFrame) -> None:
         raise ConstraintViolation(f"Strict mode refuses a row for {example.reason}: {example}")
 
 
-def _stackable_key(table: Table) -> list[Column]:
-    """The key under names by position and type, so that all tables' keys share one shuffle."""
-    types = {field.name: field.type.simpleString() for field in table.fields}
-    return [F.col(name).alias(f"{types[name]}_{index}") for index, name in enumerate(table.key)]
+def _key_counts(declarations: Sequence[Table], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per key of every table. Naming keys by type and position gives them one shuffle."""
+
+    def keys_of(table: Table) -> DataFrame:
+        keys = tables[table.name].select(*table.key)
+        names = (f"{kind}_{position}" for position, (_, kind) in enumerate(keys.dtypes))
+        return keys.toDF(*names).withColumn("table_name", F.lit(table.name))
+
+    all_keys = stack(map(keys_of, declarations))
+    per_key = all_keys.groupBy(*all_keys.columns).agg(F.count("*").alias("row_count"))
+    return per_key.select("table_name", "row_count", F.lit(1).alias("distinct_keys"))
+
+
+def _orphan_counts(
+    children: Mapping[Table, DataFrame], parents: Mapping[str, DataFrame]
+) -> list[DataFrame]:
+    """Tallies of the rows with a foreign key that is not null and that its parent lacks.
+
+    Only distinct keys meet their parents. The rows are read again only if some key is missing.
+    """
+    unmatched = [
+        absent_from(rows.select(key.name).dropna().distinct(), parents[key.parent], [key.name])
+        for table, rows in children.items()
+        for key in table.foreign_keys
+    ]
+    missing = materialize(stack(unmatched).distinct()) if unmatched else None
+    if missing is None or missing.isEmpty():
+        return []
+    tallies = []
+    for table, rows in children.items():
+        flagged, dangling = flag_parents(rows, table, missing)
+        orphans = flagged.where(reduce(or_, dangling.values(), F.lit(False)))
+        tallies.append(_tally(orphans, table, "orphan_rows"))
+    return tallies
+
+
+def _tally(rows: DataFrame, table: Table, figure: str) -> DataFrame:
+    return rows.select(F.lit(table.name).alias("table_name"), F.lit(1).alias(figure))
