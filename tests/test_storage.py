@@ -36,6 +36,13 @@ def test_writes_show_together_and_a_reader_keeps_its_version(spark, tmp_path):
     assert newest.unlisted_folders() == [f"{tmp_path}/a/{reader.folders('a')[0]}"]
 
 
+def test_the_newest_of_many_versions_is_opened(spark, tmp_path):
+    for version in range(30):
+        layer = Layer(spark, tmp_path)
+        assert layer.version == version
+        layer.commit()
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = Layer(spark, tmp_path), Layer(spark, tmp_path)
     first.commit()

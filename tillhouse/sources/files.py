@@ -31,9 +31,13 @@ class Folder:
         self.filesystem.mkdirs(self.hadoop_path)
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted last path components of the entries that match a glob below this folder."""
-        matches = self.filesystem.globStatus((self / pattern).hadoop_path) or []
-        return sorted(status.getPath().getName() for status in matches)
+        """The names of the entries that match a glob below this folder, in path order."""
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others from the JVM one by one."""
+        matches = self._glob(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self.filesystem.open((self / name).hadoop_path)
@@ -56,6 +60,9 @@ class Folder:
         if target.exists() or not self.filesystem.rename(self.hadoop_path, target.hadoop_path):
             raise FileExistsError(f"Another writer has already published {target.location}")
 
+    def _glob(self, pattern: str):
+        return self.filesystem.globStatus((self / pattern).hadoop_path) or []
+
 
 def stream_reader(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
     """A file stream reader that skips no file for its age: renamed files keep their write time."""

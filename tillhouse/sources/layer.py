@@ -29,8 +29,8 @@ class Layer:
         self._root = Folder(spark, location)
         self._versions = self._root / "_versions"
         self.version, self._tables, self.progress = 0, {}, {}
-        if published := self._versions.names("*.json"):
-            newest = json.loads(self._versions.read_text(published[-1]))
+        if published := self._versions.last_name("*.json"):
+            newest = json.loads(self._versions.read_text(published))
             self.version = newest["version"]
             self._tables, self.progress = newest["tables"], newest["progress"]
 
