@@ -57,6 +57,11 @@ def test_no_single_task_no_nested_loop_and_no_python(spark, small_dir, name):
     assert not re.search("SinglePartition|NestedLoop|Cartesian|EvalPython", found)
 
 
+def test_facts_are_numbered_within_the_shuffle_that_joins_their_offsets(spark, small_dir):
+    window_input = plan(QUERIES["fct_sales"](spark, small_dir)).partition("SortMergeJoin")[0]
+    assert "Window" in window_input and "Exchange" not in window_input
+
+
 def test_a_report_reads_only_its_columns_and_parses_each_once(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     found = plan(QUERIES["monthly_channel_sales"](spark, small_dir))

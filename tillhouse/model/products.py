@@ -8,6 +8,7 @@ from tillhouse.model.tables import PRODUCTS
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
+from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import source_system
 
 REQUIRED = ("product_id", "product_name", *PRODUCT_GROUPS.line_path)
@@ -23,40 +24,47 @@ def upsert_products(stored: DataFrame, lines: DataFrame, subcategories: DataFram
     load's time. A known one is overwritten only if an attribute differs; then `ta_update_dt` moves
     and `ta_insert_dt` stays. `subcategories` are the leaves of the extended product hierarchy.
 
-    All loads are applied in one pass: a product has at most one row per load by then, and a step is
-    a change if it differs from the step before it.
+    The loads are not replayed. A product's last change is simply its first step after the last one
+    with other attributes than it ends up with, and aggregates find both.
     """
-    steps = stack(
-        [
-            lookup(stored, subcategories, ["subcategory_id"]).withColumn("incoming", F.lit(False)),
-            _first_per_load(lines).withColumn("incoming", F.lit(True)),
-        ]
-    )
-    in_turn = Window.partitionBy("product_id").orderBy("incoming", "ta_update_dt")
-    state = F.struct(*_ATTRIBUTES)
-    changes = steps.withColumns(
-        {
-            "changed": ~state.eqNullSafe(F.lag(state).over(in_turn)),
-            "step": F.row_number().over(in_turn),
-        }
-    ).where("changed")
+    earlier = lookup(stored, subcategories, ["subcategory_id"]).withColumn("incoming", F.lit(False))
+    loads = _first_per_load(lines).withColumn("incoming", F.lit(True))
+    turn = F.struct("incoming", "ta_update_dt")
+    steps = materialize(stack([earlier, loads])).withColumn("turn", turn)
+
+    settled = F.isnull("outdated_until") | (F.col("turn") > F.col("outdated_until"))
     written = F.struct(*_ATTRIBUTES, "subcategory_id", "source_system", "ta_update_dt")
     current = (
-        changes.groupBy("product_id")
+        lookup(steps, _last_outdated_turns(steps), ["product_id"])
+        .groupBy("product_id")
         .agg(
-            F.min_by("ta_insert_dt", "step").alias("ta_insert_dt"),
-            F.max_by(written, "step").alias("last_change"),
+            F.min_by("ta_insert_dt", "turn").alias("ta_insert_dt"),
+            F.min_by(written, F.when(settled, F.col("turn"))).alias("last_change"),
         )
         .select("product_id", "ta_insert_dt", "last_change.*")
     )
+    return _with_subcategory_id(current, subcategories).select(*PRODUCTS.columns)
+
+
+def _last_outdated_turns(steps: DataFrame) -> DataFrame:
+    """Per product that ever changed, the last turn at which it differed from its final state."""
+    latest_first = Window.partitionBy("product_id").orderBy(F.desc("outdated_until"))
+    return (
+        steps.groupBy("product_id", *_ATTRIBUTES)
+        .agg(F.max("turn").alias("outdated_until"))
+        .withColumn("recency", F.row_number().over(latest_first))
+        .where("recency = 2")
+        .select("product_id", "outdated_until")
+    )
+
+
+def _with_subcategory_id(products: DataFrame, subcategories: DataFrame) -> DataFrame:
+    """Point the products that came from lines at the lowest sub-category of their names."""
     by_path = subcategories.groupBy(*PRODUCT_GROUPS.path).agg(
         F.min("subcategory_id").alias("path_id")
     )
-    return (
-        lookup(current, by_path, PRODUCT_GROUPS.path)
-        .withColumn("subcategory_id", F.coalesce("subcategory_id", "path_id"))
-        .select(*PRODUCTS.columns)
-    )
+    linked = lookup(products, by_path, PRODUCT_GROUPS.path)
+    return linked.withColumn("subcategory_id", F.coalesce("subcategory_id", "path_id"))
 
 
 def _first_per_load(lines: DataFrame) -> DataFrame:

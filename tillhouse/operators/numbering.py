@@ -64,7 +64,9 @@ class BlockNumbering:
             return number_rows(rows, name, order, after, has_copies=True)
         in_block = Window.partitionBy(_BLOCK).orderBy(*map(F.asc_nulls_last, order))
         number = F.col("_start") + F.row_number().over(in_block) + after
-        placed = rows.withColumn(_BLOCK, self._block).join(self._starts, _BLOCK)
+        # With exactly the stored type, the join needs no cast and the window reuses its shuffle.
+        block = self._block.cast(self._starts.schema[_BLOCK].dataType)
+        placed = rows.withColumn(_BLOCK, block).join(self._starts, _BLOCK)
         return placed.select(number.alias(name), *rows.columns)
 
 
