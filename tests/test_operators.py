@@ -191,8 +191,8 @@ def test_basket_figures_are_exact_when_large_baskets_are_set_aside(spark):
             )
             for item, partners in links.items()
         }
-    found = baskets.page_rank(members, iterations=3, damping=0.85).select("item", "score")
-    assert dict(found.collect()) == pytest.approx(scores)
+    found = baskets.page_rank(members, iterations=3, damping=0.85, rows_per_slice=4)
+    assert dict(found.select("item", "score").collect()) == pytest.approx(scores)
 
 
 def test_one_huge_basket_is_never_expanded_into_pairs(spark):

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import phone_digits
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup, with_group_totals
-from tillhouse.operators.rows import spread
+from tillhouse.operators.joins import Slices, lookup, with_group_totals
 from tillhouse.operators.similarity import near_pairs
 from tillhouse.scratch import materialize
 
@@ -66,18 +65,11 @@ def _account_pairs(matches: DataFrame, accounts: DataFrame, people: DataFrame) -
 
     A name that very many accounts hold is joined in slices, which spreads its pairs over tasks.
     """
-    slices = F.ceil(F.col("holders") / _ACCOUNTS_PER_SLICE)
-    ones = (
-        lookup(accounts.toDF("one", *_PERSON), people, _PERSON)
-        .withColumn("slice", F.pmod(F.xxhash64("one"), slices))
-        .drop("holders")
-    )
-    others = (
-        lookup(matches, people, _PERSON)
-        .join(accounts.toDF("other", *_HOUSEHOLD, "similar_name"), [*_HOUSEHOLD, "similar_name"])
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    )
-    return spread(others, *_PERSON, "slice").join(ones, [*_PERSON, "slice"])
+    by_name = Slices(_PERSON, "holders", _ACCOUNTS_PER_SLICE)
+    ones = by_name.assign(lookup(accounts.toDF("one", *_PERSON), people, _PERSON), "one")
+    similar = [*_HOUSEHOLD, "similar_name"]
+    others = lookup(matches, people, _PERSON).join(accounts.toDF("other", *similar), similar)
+    return by_name.join(ones.drop("holders"), others)
 
 
 def _plain(name: str) -> Column:

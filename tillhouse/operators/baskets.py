@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sums
-from tillhouse.operators.joins import absent_from, lookup, present_in, with_group_totals
-from tillhouse.operators.rows import spread, stack
+from tillhouse.operators.joins import Slices, absent_from, lookup, present_in, with_group_totals
+from tillhouse.operators.rows import stack
 from tillhouse.scratch import materialize
 
 SMALL_BASKET = 32
@@ -80,29 +80,40 @@ def neighbour_counts(
     )
 
 
-def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    members: DataFrame, iterations: int, damping: float, rows_per_slice: int = 10_000
+) -> DataFrame:
     """`item`, `link_weight` and `score`, with two items linked once per basket they share.
 
     The links are never listed. Each item pays its score per link into its baskets, and collects
-    from each basket the total less its own payment, so an iteration is linear in `members`.
+    from each basket the total less its own payment, so an iteration is linear in `members`. Those
+    are shuffled once by item and once by basket, hot ones in slices; after that only sums move.
     """
     sized = materialize(_with_sizes(members))
     weights = (F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight"))
     items = materialize(sized.groupBy("item").agg(*weights))
     item_count = max(items.count(), 1)
-
     payment = F.col("score") / F.col("link_weight")
     next_score = (1 - damping) / item_count + damping * F.sum("amount")
+
+    by_item = Slices(["item"], "baskets", rows_per_slice)
+    by_basket = Slices(["basket"], "size", rows_per_slice)
+    payers = by_item.assign(lookup(sized, items, ["item"]), "basket").drop("baskets", "link_weight")
+    payers, payees = payers.persist(), by_basket.assign(sized, "item").drop("size").persist()
     scores = items.withColumn("score", F.lit(1 / item_count))
-    for _ in range(iterations):
-        pots = lookup(sized, scores, ["item"]).groupBy("basket").agg(F.sum(payment).alias("amount"))
-        collected = lookup(sized, pots, ["basket"]).select("item", "amount")
-        own_payments = scores.select(*items.columns, (-payment * F.col("baskets")).alias("amount"))
-        scores = materialize(
-            stack([own_payments, collected])
-            .groupBy("item")
-            .agg(*sums("baskets", "link_weight"), next_score.alias("score"))
-        )
+    try:
+        for _ in range(iterations):
+            paid = by_item.join(payers, scores)
+            pots = paid.groupBy("basket", "size").agg(F.sum(payment).alias("amount"))
+            own_payments = scores.withColumn("amount", -payment * F.col("baskets"))
+            scores = materialize(
+                stack([own_payments, by_basket.join(payees, pots).select("item", "amount")])
+                .groupBy("item")
+                .agg(*sums("baskets", "link_weight"), next_score.alias("score"))
+            )
+    finally:
+        payers.unpersist()
+        payees.unpersist()
     return scores.drop("baskets")
 
 
@@ -133,12 +144,9 @@ def _outside_largest(sized: DataFrame, largest: DataFrame) -> DataFrame:
 
 def _partners(visits: DataFrame, sized: DataFrame, small: int) -> DataFrame:
     """Each visit with every item of its basket as `partner`; a large basket is joined in slices."""
-    slices = F.ceil(F.col("size") / small)
-    own_slice = F.pmod(F.xxhash64("item"), slices).alias("slice")
-    partners = sized.select("basket", own_slice, F.col("item").alias("partner"))
-    sliced = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    key = ["basket", "slice"]
-    return spread(sliced, *key).join(partners, key).drop("slice", "size")
+    by_basket = Slices(["basket"], "size", small)
+    partners = by_basket.assign(sized.withColumnRenamed("item", "partner"), "partner")
+    return by_basket.join(partners.drop("size"), visits).drop("size")
 
 
 def _shared_largest_baskets(pairs: DataFrame, largest: DataFrame, large: DataFrame) -> DataFrame:

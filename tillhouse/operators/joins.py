@@ -1,4 +1,4 @@
-"""Lookups in which null matches null, and as-of joins.
+"""Lookups in which null matches null, salted joins and as-of joins.
 
 Nothing here forces a broadcast. Spark broadcasts a side that it finds to be small; otherwise it
 shuffles both sides and splits the partitions of hot keys. It can split only a join that reads both
@@ -7,11 +7,14 @@ been aggregated by the same key.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import stack
+from tillhouse.operators.rows import spread, stack
+
+_SLICE = "_slice"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,6 +48,33 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Colum
     return lookup(rows, totals, group)
 
 
+@dataclass(frozen=True)
+class Slices:
+    """A salted join, where Spark's own splitting cannot help: for pairs, or with a cached side.
+
+    A key's rows on one side are cut into slices of about `rows_per_slice`, and its rows on the
+    other side go to every slice. On both, the column `size` holds the key's row count on the first
+    side.
+    """
+
+    key: Sequence[str]
+    size: str
+    rows_per_slice: int
+
+    def assign(self, rows: DataFrame, by: str) -> DataFrame:
+        """Put each row in the slice that a hash of `by` picks, and partition the rows by slice."""
+        sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(by), self._count()))
+        return spread(sliced, *self.key, _SLICE).sortWithinPartitions(*self.key, _SLICE)
+
+    def join(self, assigned: DataFrame, others: DataFrame) -> DataFrame:
+        """The inner join of assigned rows with the other side."""
+        copies = others.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), self._count() - 1)))
+        return assigned.join(never_broadcast(copies), [*self.key, _SLICE]).drop(_SLICE)
+
+    def _count(self) -> Column:
+        return F.ceil(F.col(self.size) / self.rows_per_slice)
+
+
 def nearest_event(
     days: DataFrame, events: DataFrame, key: str, day: str, event_day: str, forward: bool = False
 ) -> DataFrame:
