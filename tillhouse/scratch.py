@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import runs_in_one_process
 from tillhouse.sources.files import Folder
 
 _run_folders: dict[str, Folder] = {}
@@ -20,12 +21,12 @@ def _shared_location(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if location := configured or spark.sparkContext.getCheckpointDir():
         return location
-    if spark.sparkContext.master.startswith("local"):
+    if runs_in_one_process(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
-def _run_folder(spark: SparkSession) -> Folder:
+def run_folder(spark: SparkSession) -> Folder:
     """This process's own new subfolder of the shared location, removed when the process ends."""
     location = _shared_location(spark)
     with _run_folders_lock:
@@ -39,7 +40,7 @@ def _run_folder(spark: SparkSession) -> Folder:
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new location under `spark.checkpoint.dir`, kept until its scope or the process ends."""
-    parent = _scope.get() or _run_folder(spark)
+    parent = _scope.get() or run_folder(spark)
     return f"{parent.location}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -65,7 +66,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     when it decides whether to broadcast. The reader belongs to `spark`, by default the rows'
     session.
     """
-    spark = spark or rows.sparkSession
-    location = scratch_location(spark, "rows")
+    return store(rows, scratch_location(spark or rows.sparkSession, "rows"), spark)
+
+
+def store(rows: DataFrame, location: str, spark: SparkSession | None = None) -> DataFrame:
+    """Like `materialize`, at a new location of the caller's choice."""
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(location)

@@ -51,6 +51,20 @@ def apply_runtime_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, which jobs in the original never see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process, and so share its memory and its local disk."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before Spark merges small ones."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -24,6 +24,11 @@ class Folder:
     def filesystem(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The location with its scheme and host, as a process without Spark's defaults needs it."""
+        return self.filesystem.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)
 
@@ -47,10 +52,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file; an existing one is never replaced."""
         stream = self.filesystem.create((self / name).hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
