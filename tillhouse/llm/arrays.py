@@ -1,6 +1,6 @@
 """Ragged arrays: flat values plus the offsets at which each row begins, in NumPy and in Arrow."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +74,30 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def unaligned_words(data: np.ndarray) -> np.ndarray:
+    """A view whose element `i` is the little-endian 64-bit integer that begins at byte `i`."""
+    return np.ndarray((len(data) - 7,), "<i8", data, strides=(1,))
+
+
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of non-negative integers occurs, in sorted order, and each row's rank.
+
+    Columns are packed into one sort key, which is replaced by its ranks whenever it would overflow.
+    """
+    key, span = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        width = int(column.max(initial=0)) + 1
+        if span * width >= 2**63:
+            examples, key = _ranked(key)
+            span = len(examples)
+        key, span = key * width + column, span * width
+    return _ranked(key)
+
+
+def _ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = key.argsort()
+    runs, ranks = run_offsets(key[order]), np.empty_like(order)
+    ranks[order] = owners(runs)
+    return order[runs[:-1]], ranks
