@@ -9,16 +9,37 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, warc
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.language_model import train_language_model
 from tillhouse.llm.line_dedup import deduplicate_lines
+from tillhouse.llm.pii import pseudonymise
+from tillhouse.llm.quality import score_quality, train_quality
+from tillhouse.llm.search import quantise, top_k
 from tillhouse.llm.simhash import near_duplicate_classes
 from tillhouse.llm.tasks import utf8
+from tillhouse.llm.toxicity import score_toxicity, train_toxicity
+from tillhouse.llm.training import is_held_out
 from tillhouse.scratch import materialize, scratch_location
 
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+
+_CLASSIFIER_FOLDS = 5
+_LANGUAGE_MODEL_FOLDS = 10
+
+# Good for trials only: whoever knows the key can test guesses against the surrogates.
+_TRIAL_SURROGATE_KEY = "tillhouse-trial"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the labels as `label`, without the fifth of the documents that is held out."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+    return labels.where(~is_held_out("doc_id", _CLASSIFIER_FOLDS))
+
+
 def standard_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary of 50,000 tokens in a folder, by default `TOKENIZER_DIR`."""
     folder = folder or os.environ["TOKENIZER_DIR"]
@@ -71,12 +92,63 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, keyed by `TILLHOUSE_SURROGATE_KEY`."""
+    key = os.environ.get("TILLHOUSE_SURROGATE_KEY", _TRIAL_SURROGATE_KEY).encode()
+    safe = pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return safe.withColumn("n_replaced", F.size("surrogates").cast("long"))
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the class of near duplicates that it belongs to."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
     return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen the held-out labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    return _verdicts(score_toxicity(documents, model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by a vote in which no held-out document takes part."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_quality(documents, training_labels(spark, data_dir, "quality"))
+    return _verdicts(score_quality(documents, model), GOOD_FROM)
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    held_out = is_held_out("doc_id", _CLASSIFIER_FOLDS).alias("held_out")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted)
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth embedding, in steps of 1/64."""
+    vector = quantise(F.col("embedding"), 64).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
+    held_out = is_held_out("doc_id", _LANGUAGE_MODEL_FOLDS)
+    model, blocks = train_language_model(
+        read_table(spark, data_dir, "documents"), scratch_location(spark, "ngrams"), ~held_out
+    )
+    return model.score_blocks(blocks).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.unigrams.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
     vocabulary = standard_vocabulary()
