@@ -27,7 +27,7 @@ from tillhouse.scratch import materialize, scratch_location, scratch_scope
 from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources import facts
 from tillhouse.sources.database import Connection, open_database
-from tillhouse.sources.delimited import read_files, well_formed
+from tillhouse.sources.delimited import well_formed
 from tillhouse.sources.feeds import FEEDS, OFFLINE, ONLINE, PRODUCT, Feed
 from tillhouse.sources.landing import land_records
 from tillhouse.sources.layer import Layer
@@ -273,7 +273,7 @@ def mart_database_load(
 def _scan_files(data: Dataset, feed: Feed) -> DataFrame:
     landing = scratch_location(data.spark, f"{feed.name}-files")
     land_records(data.records(feed), feed, landing)
-    return well_formed(read_files(data.spark.read, feed, landing)).select(*feed.columns)
+    return well_formed(staging.read_feed(data.spark, feed, landing)).select(*feed.columns)
 
 
 def _stage(data: Dataset, feed: Feed) -> DataFrame:

@@ -1,73 +1,55 @@
-"""The feeds' file format, read from files or from a table of raw records.
+"""The syntax of the feeds' records.
 
 Fields are separated by semicolons and bind by position, whatever the header says. A quoted field
 may hold semicolons, line breaks and doubled quotes. An unquoted empty field is null and a quoted
-one is empty text. Every reader adds `reason`: null, `field_count` or `too_long`.
+one is empty text.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.rows import filter_computed
 from tillhouse.sources.feeds import MAX_FIELD_LENGTH, MAX_ROW_ID_LENGTH, Feed
 
-_DIALECT = {
-    "sep": ";",
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    # Left at its default, this marker would turn quoted empty text into null as well.
-    "nullValue": "\x00no value\x00",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "unsplit_text",
-}
-
-_FIELD = r'(?:"(?:[^"]++|"")*+"[^";\n]*+|(?!")[^;\n]*+)'
-# Spark's CSV reader fails outright on tens of thousands of fields.
-_SELF_CONTAINED_RECORD = rf"\A(?!\z){_FIELD}(?:;{_FIELD}){{0,999}}+\z"
-_OPEN_QUOTE = rf'\A(?:{_FIELD};)*+"(?:[^"]++|"")*+\z'
-
-
-def is_self_contained(record: Column) -> Column:
-    """Whether the text reads as exactly one record in a file: not empty, and no quote left open."""
-    return record.rlike(_SELF_CONTAINED_RECORD)
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"[^";\n]*+|(?!")[^;\n]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
+_OPEN_QUOTE = rf'(?:{_FIELD};)*+"{_INSIDE_QUOTES}\z'
 
 
 def leaves_quote_open(text: Column) -> Column:
     """Whether the text, read from the start of a record, ends inside a quoted field."""
-    return text.rlike(_OPEN_QUOTE)
+    return text.contains('"') & text.rlike(rf"\A{_OPEN_QUOTE}")
 
 
-def read_files(
-    reader: DataFrameReader | DataStreamReader, feed: Feed, paths: str | list[str]
-) -> DataFrame:
-    """Read every file below `paths` into the feed's columns, `source_file` and `reason`.
+def closes_record(line: Column) -> Column:
+    """What a line does to a record whose quote is open: true if it properly ends the record.
 
-    Each file is read by one task, and blank lines are skipped.
+    Null means that a quote is still open after it. False means that it cannot continue the record,
+    because its first lone quote stands in the middle of a field.
     """
-    records = (
-        reader.schema(feed.file_schema.add("unsplit_text", "string"))
-        .options(**_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
-        .csv(paths)
-    )
-    return records.withColumns(
-        {"source_file": F.col("_metadata.file_path"), "reason": _reason(feed)}
-    )
+    stays_open = ~line.contains('"') | line.rlike(rf'\A{_INSIDE_QUOTES}(?:\z|";{_OPEN_QUOTE})')
+    return F.when(~stays_open, line.rlike(rf'\A{_INSIDE_QUOTES}"(?:;|\r?\z)'))
 
 
 def split_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Split the `record_text` of archived records, headers aside, into the feed's columns."""
+    """Split each `record_text`, headers aside, into the feed's columns.
+
+    `reason` is null for a well-formed record, and else `field_count` or `too_long`.
+    """
     text = F.col("record_text")
-    written = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_FIELD});"))
+    written = F.when(~text.contains('"'), F.split(text, ";")).when(
+        text.rlike(_WHOLE_RECORD),
+        F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_FIELD});")),
+    )
     columns = (F.get("_fields", index).alias(name) for index, name in enumerate(feed.columns))
-    fits = F.array_size("_fields").eqNullSafe(len(feed.columns))
-    unsplit = F.when(~fits, text).alias("unsplit_text")
+    fits = F.array_size("_fields").eqNullSafe(len(feed.columns)).alias("_fits")
     return (
         records.where("record_no <> 1")
-        .withColumn("_fields", F.when(is_self_contained(text), F.transform(written, _unquote)))
-        .select(*records.columns, *columns, unsplit)
+        .withColumn("_fields", F.transform(written, _unquote))
+        .select(*records.columns, *columns, fits)
         .withColumn("reason", _reason(feed))
+        .drop("_fits")
     )
 
 
@@ -89,4 +71,4 @@ def _unquote(field: Column) -> Column:
 def _reason(feed: Feed) -> Column:
     longest_field = F.greatest(*(F.length(name) for name in feed.columns))
     too_long = (F.length("row_id") > MAX_ROW_ID_LENGTH) | (longest_field > MAX_FIELD_LENGTH)
-    return F.when(F.isnotnull("unsplit_text"), "field_count").when(too_long, "too_long")
+    return F.when(~F.col("_fits"), "field_count").when(too_long, "too_long")

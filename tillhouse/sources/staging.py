@@ -7,7 +7,6 @@ time and a file system that renames folders atomically, as streaming checkpoints
 """
 
 import uuid
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,13 +16,20 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.rows import stack
 from tillhouse.schema import no_rows
+from tillhouse.scratch import store
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.files import Folder, stream_reader
 
 _MARKER = "_loaded-%Y%m%d-%H%M%S-%f"
 # Readers of the table skip whatever lies below a name that starts with an underscore.
 _QUARANTINE = "_quarantine/records"
-_QUARANTINE_COLUMNS = ("source_file", "reason", "unsplit_text")
+_QUARANTINE_COLUMNS = {
+    "source_file": "string",
+    "record_no": "long",
+    "reason": "string",
+    "record_text": "string",
+}
+_FILES = "_files/names"
 
 
 class StagingTable:
@@ -53,10 +59,10 @@ class StagingTable:
         return self._read_loads("rows", self.feed.staging_schema)
 
     def read_quarantine(self) -> DataFrame:
-        """The malformed records of all loads, each with its file and a reason."""
+        """The malformed records of all loads, each with its place, its own text and a reason."""
         schema = self.feed.staging_schema
-        for name in _QUARANTINE_COLUMNS:
-            schema.add(name, "string")
+        for name, kind in _QUARANTINE_COLUMNS.items():
+            schema.add(name, kind)
         return self._read_loads(_QUARANTINE, schema)
 
     def load_report(self) -> DataFrame:
@@ -76,6 +82,10 @@ class StagingTable:
         """The load times of the deliveries that have been committed."""
         return {datetime.strptime(name, _MARKER) for name in self.folder.names("load-*/_loaded-*")}
 
+    def loaded_files(self) -> DataFrame:
+        """Each `source_file` from which a committed load has taken records."""
+        return self._read_loads(_FILES, StructType().add("source_file", "string"))
+
     def import_rows(self, rows: DataFrame) -> None:
         """Append rows that were staged elsewhere, as they are."""
         load = PendingLoad(self, "import")
@@ -111,9 +121,11 @@ class PendingLoad:
         kept = records.select(*self._columns, *_QUARANTINE_COLUMNS)
         kept.write.parquet((self._folder / _QUARANTINE).location)
 
-    def mark_loaded(self, deliveries: Iterable[datetime]) -> None:
-        """Note the deliveries that the load holds, so that they are not loaded again."""
-        for load_time in deliveries:
+    def mark_loaded(self, records: DataFrame) -> None:
+        """Note the files and deliveries of the load's records, so that none is loaded again."""
+        files = records.select("source_file", "ta_insert_dt").distinct()
+        files = store(files, (self._folder / _FILES).location)
+        for (load_time,) in files.select("ta_insert_dt").distinct().collect():
             self._folder.write_text(load_time.strftime(_MARKER), "")
 
     def commit(self) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import wall_time
 from tillhouse.model import customers, star
 from tillhouse.model.lines import (
     MEASURES,
@@ -24,14 +23,12 @@ from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.history import rework_versions
-from tillhouse.plans.staging import commit_load
+from tillhouse.plans.staging import load_arrivals
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import apply_runtime_settings, concurrently
-from tillhouse.sources.delimited import read_files
 from tillhouse.sources.facts import LAST_SALES_ID, store_facts
 from tillhouse.sources.feeds import CUSTOMER, FEEDS, Feed
 from tillhouse.sources.files import stream_reader
-from tillhouse.sources.landing import delivery_time
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.rework import Rework
 from tillhouse.sources.staging import StagingTable
@@ -57,21 +54,20 @@ def stage_feed(
     """Stage deliveries as they appear in a landing area, into which each must be moved whole.
 
     Ids are checked against the staging table itself and not against stream state, so they never
-    expire. The table's own record of deliveries keeps a repeated batch from being loaded twice.
+    expire. The stream carries only file names; their records take the same path as in a batch load.
     """
     table = StagingTable(spark, staging, feed)
 
     def load_batch(batch: DataFrame, _: int) -> None:
         with scratch_scope(spark):
-            records = materialize(batch, spark)
-            arrived = {row[0] for row in records.select("ta_insert_dt").distinct().collect()}
-            waiting = [wall_time(time) for time in arrived - table.loaded_deliveries()]
-            commit_load(table, records.where(F.col("ta_insert_dt").isin(waiting)))
+            load_arrivals(table, landing, materialize(batch, spark))
 
-    files = read_files(stream_reader(spark), feed, landing)
-    records = files.withColumn("ta_insert_dt", delivery_time("source_file"))
+    listing = stream_reader(spark).format("binaryFile").schema("path string")
+    files = listing.load(landing, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file")
+    )
     checkpoint = f"{staging}/_checkpoint-{feed.name}"
-    return start(records.writeStream.foreachBatch(load_batch), checkpoint, every)
+    return start(files.writeStream.foreachBatch(load_batch), checkpoint, every)
 
 
 def append_facts(
