@@ -7,6 +7,7 @@ from tests.comparison import bag
 from tillhouse.dataset import Dataset
 from tillhouse.model.tables import CUSTOMER_VERSIONS
 from tillhouse.plans.history import HISTORY, ORDER_LINKS, merge_into_history, repair_history
+from tillhouse.sources.rework import current_rows
 
 
 def seen(month: int, segment: str, row_id: str = "1", customer: str = "C1") -> dict:
@@ -20,12 +21,13 @@ def seen(month: int, segment: str, row_id: str = "1", customer: str = "C1") -> d
 
 
 def versions(layer, customer: str = "C1") -> list[tuple]:
-    rows = layer.read(HISTORY).where(f"customer_id = '{customer}'").orderBy("start_dt").collect()
+    history = current_rows(layer, HISTORY).orderBy("start_dt")
+    rows = history.where(f"customer_id = '{customer}'").collect()
     return [(row.customer_surr_id, row.segment, row.start_dt.month, row.end_dt) for row in rows]
 
 
 def order_keys(layer) -> dict[str, int]:
-    return dict(layer.read(ORDER_LINKS).select("order_id", "customer_surr_id").collect())
+    return dict(current_rows(layer, ORDER_LINKS).select("order_id", "customer_surr_id").collect())
 
 
 def test_a_late_line_splits_a_version_and_another_merges_it_again(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Versioned layers, keyed rewrites, the fact's layout and scratch folders."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,11 @@ from tests.builders import frame
 from tests.comparison import bag
 from tillhouse.model.tables import FCT_SALES
 from tillhouse.operators.rows import conform
-from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.scratch import materialize, scratch_location, scratch_scope
 from tillhouse.session import concurrently
 from tillhouse.sources import facts
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.rework import Rework
+from tillhouse.sources.rework import Rework, current_rows
 
 
 def local(url: str) -> Path:
@@ -50,18 +51,23 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
         second.commit()
 
 
-def test_a_rework_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
-    layer = Layer(spark, tmp_path)
-    rows = frame(spark, "key int, value string", [(key, "old") for key in range(50)])
-    Rework(layer, rows, ["key"], buckets=4).replace("t", rows)
-    before = set(layer.folders("t"))
+def test_a_rework_writes_what_changed_and_not_the_table(spark, tmp_path):
+    layer, schema = Layer(spark, tmp_path), "key int, value string"
+    expected = dict.fromkeys(range(5000), "old")
+    rows = frame(spark, schema, expected.items())
+    Rework(layer, rows, ["key"]).replace("t", rows)
+    (base,) = layer.folders("t")
+
+    for key, value in [(7, "new"), (8, None), (7, "newer"), (9, "new"), (8, "back"), (9, None)]:
+        change = frame(spark, schema, [(key, value)])
+        rework = Rework(layer, change, ["key"])
+        assert dict(rework.stored("t", rows.schema).collect()).get(key) == expected.pop(key, None)
+        rework.replace("t", change.dropna())
+        expected |= {key: value} if value else {}
 
-    change = frame(spark, "key int, value string", [(7, "new")])
-    rework = Rework(layer, change, ["key"])
-    assert rework.stored("t", rows.schema).collect() == [(7, "old")]
-    rework.replace("t", change)
-    assert bag(layer.read("t").select("value")) == {("old",): 49, ("new",): 1}
-    assert len(before & set(layer.folders("t"))) == 3
+    assert sorted(current_rows(layer, "t").collect()) == sorted(expected.items())
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written < 5020 and layer.folders("t")[0] == base and len(layer.folders("t")) <= 3
 
 
 @pytest.mark.parametrize(
@@ -118,3 +124,11 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(sp
     kept, freed = (local(rows.inputFiles()[0]) for rows in (outside, inside))
     assert kept.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert kept.exists() and not freed.exists()
+
+
+@pytest.mark.parametrize("master", ["local-cluster[2,1,1024]", "yarn"])
+def test_executors_in_other_processes_get_no_machine_local_scratch(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_location(session, "rows")

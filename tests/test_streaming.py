@@ -15,8 +15,9 @@ from tillhouse.plans.history import HISTORY
 from tillhouse.sources.feeds import FEEDS, ONLINE
 from tillhouse.sources.landing import delivery_folder
 from tillhouse.sources.layer import Layer
+from tillhouse.sources.rework import current_rows
 from tillhouse.sources.staging import PendingLoad, StagingTable
-from tillhouse.streaming import loads, views
+from tillhouse.streaming import loads, sink, views
 
 VIEWS = {
     "stream_daily_sales": (views.daily_sales, views.DAILY_SALES),
@@ -72,9 +73,8 @@ def stream_shuffled(spark, awkward_dir, tmp_path, monkeypatch):
 def test_a_view_ends_up_equal_to_the_batch_result(stream_shuffled, awkward_dir, name):
     job, table = VIEWS[name]
     expected = open_tables(awkward_dir).sql(definition(name)).to_arrow_table()
-    assert_same_table(
-        stream_shuffled(job).read(table).select(expected.column_names).toArrow(), expected
-    )
+    stored = current_rows(stream_shuffled(job), table)
+    assert_same_table(stored.select(expected.column_names).toArrow(), expected)
 
 
 def test_every_sale_is_appended_or_parked_exactly_once(spark, stream_shuffled, awkward_dir):
@@ -105,6 +105,14 @@ def test_a_running_stream_picks_up_loads_and_keeps_few_state_stores(spark, tmp_p
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
+def test_starting_a_stream_never_changes_the_callers_session(spark, tmp_path, configure, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    configure({setting: "500"})
+    monkeypatch.setattr(sink, "start", lambda *_: spark.conf.get(setting))
+    StagingTable(spark, tmp_path, ONLINE).import_rows(staging_rows(spark, ONLINE, [line()]))
+    assert views.daily_sales(loads.staged_stream(spark, tmp_path, ONLINE), tmp_path) == "500"
+
+
 def test_a_delivery_is_staged_once_although_its_batch_is_repeated(spark, tmp_path, monkeypatch):
     landing, staging = str(tmp_path / "landing"), str(tmp_path / "staging")
     write_file(

@@ -13,7 +13,7 @@ from tillhouse.operators.rows import stack
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import concurrently
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.rework import Rework
+from tillhouse.sources.rework import Rework, current_rows
 
 HISTORY = CUSTOMER_VERSIONS.name
 OBSERVATIONS = "customer_observations"
@@ -75,7 +75,7 @@ def rework_versions(
     history, _ = concurrently(
         layer.spark,
         lambda: key_versions(layer, derived, stored, run_time),
-        lambda: rework.append(OBSERVATIONS, observed),
+        lambda: layer.append(OBSERVATIONS, observed),
     )
     rework.replace(HISTORY, history)
     return history
@@ -95,13 +95,13 @@ def compare_histories(old: Layer, new: Layer) -> DataFrame:
     """What a repair did to each version, and how many stored orders it moved to that version."""
 
     def content(layer: Layer, name: str) -> DataFrame:
-        return layer.read(HISTORY).select(
+        return current_rows(layer, HISTORY).select(
             *customers.VERSION, F.struct(*customers.TRACKED, "end_dt").alias(name)
         )
 
-    former_links = old.read(ORDER_LINKS).select("order_id", F.col("start_dt").alias("former_start"))
+    former_links = current_rows(old, ORDER_LINKS).selectExpr("order_id", "start_dt AS former_start")
     gains = (
-        new.read(ORDER_LINKS)
+        current_rows(new, ORDER_LINKS)
         .join(former_links, "order_id")
         .where("start_dt <> former_start")
         .groupBy(*customers.VERSION)

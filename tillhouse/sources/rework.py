@@ -1,4 +1,9 @@
-"""Updating the rows of some keys in Parquet tables, which cannot be changed in place."""
+"""Updating the rows of some keys in Parquet tables, which cannot be changed in place.
+
+An update appends the changed keys' new rows as a revision, and `current_rows` reads the newest
+revision of each key. A new revision absorbs those before it that are not much larger. So revisions
+stay few, and the rows written follow the number of changed keys and not the size of the table.
+"""
 
 from collections.abc import Sequence
 
@@ -6,47 +11,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import absent_from, present_in
+from tillhouse.operators.joins import absent_from, present_in, with_group_totals
 from tillhouse.operators.rows import stack
+from tillhouse.schema import no_rows
+from tillhouse.scratch import materialize
 from tillhouse.sources.layer import Layer
 
-BUCKET = "bucket"
+_REVISION, _DELETED = "revision", "deleted"
+_REWORKED = "reworked_tables"
+
+
+def current_rows(layer: Layer, name: str) -> DataFrame:
+    """A table of a layer, without the rows that a `Rework` has superseded."""
+    state = layer.progress.get(_REWORKED, {}).get(name)
+    return _visible(_newest(layer.read(name), state["key"])) if state else layer.read(name)
 
 
 class Rework:
-    """Reads and replaces what a layer's tables hold for the keys that occur in `changes`.
-
-    The tables are partitioned by a hash of the key, and only the buckets of changed keys are read
-    and rewritten. The number of buckets is fixed when a layer is first written: `buckets`, or else
-    the cluster's number of cores. `changes` is read several times and should be materialized.
-    """
-
-    def __init__(
-        self, layer: Layer, changes: DataFrame, key: Sequence[str], buckets: int | None = None
-    ):
-        wanted = buckets or layer.spark.sparkContext.defaultParallelism
-        bucket_count = layer.progress.setdefault("buckets", wanted)
-        self._layer, self._key = layer, key
-        self._keys = changes.select(*key).distinct()
-        self._bucket = F.pmod(F.xxhash64(*key), bucket_count).alias(BUCKET)
-        self._touched = [row[0] for row in changes.select(self._bucket).distinct().collect()]
+    """Reads and replaces what a layer's tables hold for the keys that occur in `changes`."""
+
+    def __init__(self, layer: Layer, changes: DataFrame, key: Sequence[str]):
+        self._layer, self._key = layer, list(key)
+        self._keys = materialize(changes.select(*key).distinct())
 
     def stored(self, name: str, schema: StructType) -> DataFrame:
-        """The table's rows for the changed keys."""
-        return present_in(self._touched_rows(name, schema), self._keys, self._key)
+        """The table's current rows for the changed keys."""
+        if name not in self._layer:
+            return no_rows(self._layer.spark, schema)
+        rows = present_in(self._layer.read(name), self._keys, self._key)
+        is_reworked = name in self._layer.progress.get(_REWORKED, {})
+        return _visible(_newest(rows, self._key)) if is_reworked else rows
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` all that the table holds for the changed keys; other keys keep their rows."""
-        others = absent_from(self._touched_rows(name, rows.schema), self._keys, self._key)
-        content = self._bucketed(stack([rows, others]))
-        self._layer.replace_partitions(name, content, BUCKET, self._touched)
+        tables = self._layer.progress.setdefault(_REWORKED, {})
+        sizes = tables.setdefault(name, {"key": self._key, "sizes": []})["sizes"]
+        revisions, size = len(sizes), self._keys.count()
+        while sizes and sizes[-1] <= 2 * size:
+            size += sizes.pop()
+        absorbed = range(len(sizes), revisions)
+
+        rows = materialize(rows)
+        emptied = absent_from(self._keys, rows.select(*self._key).distinct(), self._key)
+        parts = [rows, emptied.withColumn(_DELETED, F.lit(True))]
+        if absorbed:
+            others = absent_from(self._layer.read(name, absorbed), self._keys, self._key)
+            parts.append(_newest(others, self._key))
+        revision = stack(parts).withColumn(_REVISION, F.lit(absorbed.start))
+        self._layer.replace_partitions(name, revision, _REVISION, absorbed)
+        sizes.append(size)
+
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows of the changed keys to a table, rewriting nothing."""
-        self._layer.append(name, self._bucketed(rows), BUCKET)
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    dated = with_group_totals(rows, key, _newest=F.max(_REVISION))
+    return dated.where(F.col(_REVISION) == F.col("_newest")).drop(_REVISION, "_newest")
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", self._bucket).hint("rebalance", BUCKET)
 
-    def _touched_rows(self, name: str, schema: StructType) -> DataFrame:
-        return self._layer.read_or_empty(name, schema, self._touched).drop(BUCKET)
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_DELETED)).drop(_DELETED)

@@ -22,7 +22,7 @@ from tillhouse.scratch import scratch_location
 from tillhouse.session import map_concurrently
 from tillhouse.sources.feeds import FEEDS, OFFLINE, ONLINE, Feed
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.rework import BUCKET
+from tillhouse.sources.rework import current_rows
 from tillhouse.streaming import loads, views
 from tillhouse.streaming.replay import replay_deliveries, replay_staging
 
@@ -58,19 +58,19 @@ def parked_lines_release(
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table that the stream of staged lines keeps at its latest attributes."""
-    products = _replay(spark, data_dir, loads.upsert_products).read(loads.LATEST_PRODUCTS)
-    return products.drop("arrival", BUCKET)
+    layer = _replay(spark, data_dir, loads.upsert_products)
+    return current_rows(layer, loads.LATEST_PRODUCTS).drop("arrival")
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer versions that a stream maintains from lines out of date order."""
-    history = _replay(spark, data_dir, loads.maintain_history).read(HISTORY)
+    history = current_rows(_replay(spark, data_dir, loads.maintain_history), HISTORY)
     return history.select("customer_id", *TRACKED, "start_dt", "end_dt", "is_active")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per channel and market, kept current by a stream, late lines included."""
-    return _replay(spark, data_dir, views.daily_sales).read(views.DAILY_SALES).drop(BUCKET)
+    return _replay(spark, data_dir, views.daily_sales).read(views.DAILY_SALES)
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_purchase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchases, grouped into runs that end after two weeks without an order."""
-    return _replay(spark, data_dir, views.purchase_runs).read(views.PURCHASE_RUNS).drop(BUCKET)
+    return current_rows(_replay(spark, data_dir, views.purchase_runs), views.PURCHASE_RUNS)
 
 
 def stream_cross_channel_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,16 @@
 """Running a stream into a layer, so that each micro-batch takes effect exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.scratch import materialize, scratch_scope
-from tillhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from tillhouse.session import SHUFFLE_PARTITIONS, session_with
 from tillhouse.sources.layer import Layer
 
 _LAST_BATCH = "last_batch"
-_settings_lock = threading.Lock()
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -21,20 +19,26 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def small_state(spark: SparkSession, partitions: int = 8) -> Iterator[None]:
-    """Give the streams started in a block few state stores.
+def write_totals(
+    totals: DataFrame, location: str, name: str, every: str | None = None, partitions: int = 8
+) -> StreamingQuery:
+    """Keep a streaming aggregate of bounded size as a table that every batch replaces in one write.
 
-    A stream copies the session's settings as it starts, and then commits one state store per
-    shuffle partition in every batch, however little they hold.
+    A stream commits one state store per shuffle partition in every batch, however little they hold.
+    So it runs in a session of its own with few partitions, which it enters through a view.
     """
-    with _settings_lock:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    spark, view = totals.sparkSession, f"totals_{uuid.uuid4().hex}"
+    totals.createTempView(view)
+    totals = session_with(spark, {SHUFFLE_PARTITIONS: str(partitions)}).table(view)
+    spark.catalog.dropTempView(view)
+
+    def commit_batch(all_totals: DataFrame, _: int) -> None:
+        layer = Layer(spark, location)
+        layer.replace(name, all_totals)
+        layer.commit()
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(commit_batch)
+    return start(writer, f"{location}/_checkpoint", every)
 
 
 def write_to_layer(
@@ -42,10 +46,9 @@ def write_to_layer(
     location: str,
     apply: Callable[[Layer, DataFrame], None],
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that has `apply` write each micro-batch to the layer at `location`.
+    """Start a stateless stream that has `apply` write each micro-batch to the layer at `location`.
 
     `apply` gets the batch after `condense`, materialized, so it may read it freely. The batch
     number is committed together with the tables. If a restart repeats a batch, it is not applied
@@ -55,14 +58,12 @@ def write_to_layer(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         layer = Layer(spark, location)
-        with scratch_scope(spark):
-            # A repeated batch must be computed all the same, so that the stream's state advances.
-            # It is read back in the caller's session, since a stream's own does not adapt to skew.
-            changes = materialize(condense(batch), spark)
-            if batch_id > layer.progress.get(_LAST_BATCH, -1):
-                apply(layer, changes)
-                layer.progress[_LAST_BATCH] = batch_id
-                layer.commit()
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(commit_batch)
+        if batch_id > layer.progress.get(_LAST_BATCH, -1):
+            with scratch_scope(spark):
+                # Read back in the caller's session, since a stream's own does not adapt to skew.
+                apply(layer, materialize(condense(batch), spark))
+            layer.progress[_LAST_BATCH] = batch_id
+            layer.commit()
+
+    writer = stream.writeStream.foreachBatch(commit_batch)
     return start(writer, f"{location}/_checkpoint", every)

@@ -19,7 +19,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.feeds import is_online
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.rework import Rework
-from tillhouse.streaming.sink import small_state, write_to_layer
+from tillhouse.streaming.sink import write_to_layer, write_totals
 
 DAILY_SALES = "daily_sales"
 REJECT_RATES = "reject_rates"
@@ -30,8 +30,7 @@ _BUYING_DAYS, _QUARTER = "buying_days", "quarter"
 
 
 def daily_sales(staged: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep totals per order date, channel and market; each batch upserts those that it moved."""
-    key = ["order_date", "channel", "market"]
+    """Keep totals per order date, channel and market, late lines included."""
     totals = (
         valid_sales(cleanse(staged))
         .groupBy("order_date", "channel", market())
@@ -42,12 +41,7 @@ def daily_sales(staged: DataFrame, location: str, every: str | None = None) -> S
             F.max("ta_insert_dt").alias("last_staged"),
         )
     )
-
-    def apply(layer: Layer, moved: DataFrame) -> None:
-        Rework(layer, moved, key).replace(DAILY_SALES, moved)
-
-    with small_state(staged.sparkSession):
-        return write_to_layer(totals, location, apply, mode="update", every=every)
+    return write_totals(totals, location, DAILY_SALES, every)
 
 
 def reject_rates(staged: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -68,12 +62,7 @@ def reject_rates(staged: DataFrame, location: str, every: str | None = None) ->
     rates = windows.select(
         "channel", F.col("window.start").cast("date").alias("window_start"), *windows.columns[2:]
     )
-
-    def apply(layer: Layer, all_windows: DataFrame) -> None:
-        layer.replace(REJECT_RATES, all_windows)
-
-    with small_state(staged.sparkSession):
-        return write_to_layer(rates, location, apply, mode="complete", every=every)
+    return write_totals(rates, location, REJECT_RATES, every)
 
 
 def purchase_runs(
