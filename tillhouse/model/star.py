@@ -18,6 +18,7 @@ from tillhouse.operators.joins import absent_from, lookup
 from tillhouse.operators.numbering import BlockNumbering, new_members, number_rows
 from tillhouse.operators.rows import conform, filter_computed
 from tillhouse.schema import Table
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources.feeds import is_online
 
@@ -131,6 +132,8 @@ DIMENSIONS = (DATE, *MEMBER_DIMENSIONS)
 KEYED_DIMENSIONS = (CUSTOMER, PRODUCT, GEOGRAPHY)
 """The dimensions that the fact reaches through a surrogate key."""
 
+FACT_KEYS = ("date_id", *(dimension.key for dimension in KEYED_DIMENSIONS))
+"""The keys without which a line is no fact."""
 FACT_VALUES = tuple(tables.FCT_SALES.columns[1:])
 """The fact's columns other than `sales_id`."""
 _MEMBER_COLUMNS = [name for each in MEMBER_DIMENSIONS for name in each.identity + each.attributes]
@@ -160,6 +163,11 @@ def attach_keys(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return lines.withColumn("date_id", date_key("order_date"))
 
 
+def fully_keyed(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The cleansed lines that get all of `FACT_KEYS`, with those keys."""
+    return attach_keys(dated(lines), dimensions).dropna(subset=FACT_KEYS)
+
+
 def fact_numbering(lines: DataFrame) -> BlockNumbering:
     """Count the facts that some lines will give, by load and by ten thousand line numbers."""
     leading_digits = F.left("arrival.row_id", F.col("arrival.id_length") - 4)
@@ -175,14 +183,27 @@ def number_facts(facts: DataFrame, numbering: BlockNumbering, after: int = 0) ->
 def build_fact(
     lines: DataFrame, dimensions: Mapping[str, DataFrame] | None = None, after: int = 0
 ) -> DataFrame:
-    """One fact per dated line, before any validation.
+    """One fact for each line that gets all four keys, numbered without gaps, before validation.
 
     Without `dimensions`, those of the lines themselves are used.
     """
-    dimensions, numbering = concurrently(
-        lines.sparkSession,
-        lambda: dimensions or build_dimensions(lines, KEYED_DIMENSIONS),
-        lambda: fact_numbering(lines),
-    )
-    facts = attach_keys(dated(lines), dimensions).select("arrival", *FACT_VALUES)
-    return number_facts(facts, numbering, after).drop("arrival")
+    return traced_fact(lines, dimensions, after).drop("arrival")
+
+
+def traced_fact(
+    lines: DataFrame, dimensions: Mapping[str, DataFrame] | None = None, after: int = 0
+) -> DataFrame:
+    """`build_fact`, with the `arrival` that leads from each fact back to its line."""
+    if dimensions:
+        keyed = fully_keyed(lines, dimensions).select("arrival", "order_date", *FACT_VALUES)
+        keyed = materialize(keyed)
+        numbering = fact_numbering(keyed)
+    else:
+        # The lines' own dimensions hold all their members, so the count need not wait for the keys.
+        dimensions, numbering = concurrently(
+            lines.sparkSession,
+            lambda: build_dimensions(lines, KEYED_DIMENSIONS),
+            lambda: fact_numbering(lines),
+        )
+        keyed = attach_keys(dated(lines), dimensions)
+    return number_facts(keyed.select("arrival", *FACT_VALUES), numbering, after)

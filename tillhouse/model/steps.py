@@ -99,15 +99,12 @@ def cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_decimal(text, "decimal(38,10)").alias(f"stated_{name}")
         for name, text in texts.items()
     )
-    declared = (field for field in tables.FCT_SALES.fields if field.name in texts)
-    return (
-        Dataset(spark, data_dir)
-        .staged()
-        .select(*TRACE, *stated)
-        .withColumns(
-            {field.name: F.col(f"stated_{field.name}").try_cast(field.type) for field in declared}
-        )
+    declared = (
+        parse_decimal(texts[field.name], field.type).alias(field.name)
+        for field in tables.FCT_SALES.fields
+        if field.name in texts
     )
+    return Dataset(spark, data_dir).staged().select(*TRACE, *stated, *declared)
 
 
 def total_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,12 +173,10 @@ def lookup_geography_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unkeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that get all four keys of a fact; only an unreadable date costs a line one."""
+    """The lines that get all four keys of a fact: date, customer, product and location."""
     cleansed = Dataset(spark, data_dir).lines()
-    keyed = star.attach_keys(
-        star.dated(cleansed), star.build_dimensions(cleansed, star.KEYED_DIMENSIONS)
-    )
-    return keyed.select(*TRACE, "date_id", *(dimension.key for dimension in star.KEYED_DIMENSIONS))
+    keyed = star.fully_keyed(cleansed, star.build_dimensions(cleansed, star.KEYED_DIMENSIONS))
+    return keyed.select(*TRACE, *star.FACT_KEYS)
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
