@@ -227,3 +227,12 @@ def test_audit_finds_repeated_keys_orphans_and_faulty_values(spark):
     with pytest.raises(ConstraintViolation):
         require_sound(report)
     require_sound(audit([SUBCATEGORIES], tables, inherited=tables))
+
+
+def test_many_huge_baskets_of_the_same_items_are_not_expanded_either(spark):
+    alike = spark.range(500_000).selectExpr("int(id % 5) AS basket", "int(id div 5) AS item")
+    extras = [(0, -1), (1, -2), (8, -1), (8, -2), (9, 7), (9, -3)]
+    members = alike.union(frame(spark, "basket int, item int", extras))
+    counts = dict(baskets.neighbour_counts(members).collect())
+    assert [counts.pop(item) for item in (-1, -2, -3, 7)] == [100_001, 100_001, 1, 100_002]
+    assert Counter(counts.values()) == {100_001: 99_999}

@@ -47,11 +47,58 @@ def neighbour_counts(
 ) -> DataFrame:
     """`item` and `neighbours`: how many other items share a basket with it, if any do.
 
-    That is the size of the union of the item's baskets, less one. Its `set_aside` largest baskets
-    are steps. What a step adds to the larger steps before it, the `covered` ones, is counted once
-    for all items that take the same steps. Only the other baskets are listed item by item.
+    That is the size of the union of the item's baskets, less one. Items that lie in exactly the same
+    large baskets form a group, for which the union of those is counted once. Small baskets then add
+    the partners whose group shares no large basket with the item's.
     """
     sized = materialize(_with_sizes(members))
+    large, others = sized.where(F.col("size") > small), sized.where(F.col("size") <= small)
+    groups = materialize(_groups(large))
+    grouped = materialize(lookup(large, groups, ["item"]).select("basket", "group").distinct())
+    reach = _union_sizes(grouped.toDF("basket", "item"), set_aside, small).toDF("group", "found")
+
+    pairs = _partners(others, others, small).select("item", "partner").distinct()
+    pairs = lookup(lookup(pairs, groups, ["item"]), groups.toDF("partner", "other"), ["partner"])
+    return (
+        stack([lookup(groups, reach, ["group"]), _apart(materialize(pairs), grouped)])
+        .groupBy("item")
+        .agg((F.sum(F.coalesce("found", F.lit(1))) - 1).alias("neighbours"))
+    )
+
+
+def _groups(large: DataFrame) -> DataFrame:
+    """Each item's `group`: its number of `baskets`, a 128-bit hash of them, and its `items`.
+
+    The hash is an aggregate, so the baskets of a hot item are never gathered.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
+    signed = large.groupBy("item").agg(F.count("*").alias("baskets"), *halves)
+    signature = ["baskets", "high", "low"]
+    counted = with_group_totals(signed, signature, items=F.count("*"))
+    return counted.select("item", F.struct(*signature, "items").alias("group"))
+
+
+def _apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The `item` of each pair whose `group` and `other` group share no basket of `grouped`."""
+    in_both = F.isnotnull("group") & F.isnotnull("other")
+    # Groups sort by their number of baskets, so it is the shorter list that is walked.
+    ordered = pairs.where(in_both).select(
+        "item", F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")
+    )
+    visits = lookup(grouped, ordered.select("group", "other").distinct(), ["group"], "inner")
+    meeting = present_in(visits, grouped.toDF("basket", "other"), ["basket", "other"])
+    strangers = absent_from(ordered, meeting.select("group", "other").distinct(), ["group", "other"])
+    return pairs.where(~in_both).select("item").union(strangers.select("item"))
+
+
+def _union_sizes(members: DataFrame, set_aside: int, small: int) -> DataFrame:
+    """For baskets of groups, each given as an `item`: how many items a group's baskets hold in all.
+
+    Its `set_aside` baskets with the most groups are steps. What a step adds to the steps before it,
+    the `covered` ones, is counted once for all groups that take the same steps. Only the other
+    baskets are listed group by group.
+    """
+    sized = materialize(with_group_totals(members, ["basket"], size=F.count("*")))
     large = sized.where(F.col("size") > small)
     largest = materialize(_largest_baskets(sized, set_aside, small))
 
@@ -68,16 +115,14 @@ def neighbour_counts(
     checked = _partners(stack([own_visits.dropna(subset="covered"), shared_visits]), sized, small)
     reached = materialize(
         stack([unchecked, _outside_covered(checked, large, set_aside)])
+        .select("item", "step", "covered", "partner")
+        .distinct()
         .groupBy("item", "step", "covered")
-        .agg(F.count_distinct("partner").alias("found"))
+        .agg(F.sum("partner.items").alias("found"))
     )
     by_step = reached.where(F.isnull("item")).drop("item")
     through_steps = lookup(steps, by_step, ["step", "covered"], "inner")
-    return (
-        stack([reached.dropna(subset="item"), through_steps])
-        .groupBy("item")
-        .agg((F.sum("found") - 1).alias("neighbours"))
-    )
+    return stack([reached.where(F.isnotnull("item")), through_steps]).groupBy("item").sum("found")
 
 
 def page_rank(
