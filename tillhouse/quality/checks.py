@@ -7,9 +7,10 @@ from tillhouse.functions.text import each_label_where
 from tillhouse.model import products, star
 from tillhouse.model.lines import GEO_PATH, TRACE, bounds_faults, is_within_bounds
 from tillhouse.operators.constraints import conflicting_keys
-from tillhouse.operators.joins import absent_from, lookup, never_broadcast
+from tillhouse.operators.joins import absent_from, lookup, present_in
 from tillhouse.operators.numbering import with_next
 from tillhouse.operators.rows import filter_computed, stack
+from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import is_online
 
 _REQUIRED = (
@@ -76,8 +77,11 @@ def unknown_members(children: DataFrame, staged: DataFrame) -> DataFrame:
         return lines.select(*TRACE, F.explode(by_table).alias("parent_table", "member"))
 
     wanted = members(children).where("size(member) > 1 OR member[0] IS NOT NULL")
-    known = never_broadcast(members(staged).select("parent_table", "member").distinct())
-    return absent_from(wanted, known, ["parent_table", "member"]).drop("member")
+    wanted, key = materialize(wanted), ["parent_table", "member"]
+    # Staging dwarfs a delivery, so it is narrowed to the delivered members before any shuffle.
+    asked = materialize(wanted.select(*key).distinct())
+    known = materialize(present_in(members(staged).select(*key), asked, key).distinct())
+    return absent_from(wanted, known, key).drop("member")
 
 
 def outside_partitions(facts: DataFrame, start: int, end: int) -> DataFrame:
