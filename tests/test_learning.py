@@ -178,3 +178,15 @@ def test_held_back_lines_change_no_prediction(spark, awkward_dir, awkward_sales)
         predictions = bag(predict(awkward_sales).drop(outcome))
         assert predictions and all(np.isfinite(row[-1]) for row in predictions)
         assert bag(predict(altered).drop(outcome)) == predictions
+
+
+def test_names_that_share_the_only_labelled_fold_learn_from_each_other(spark):
+    rows = [("1", "spade", "Garden", "Digging"), ("2", "whisk", "Kitchen", "Baking")]
+    schema = "product_id string, product_name string, category_name string, subcategory_name string"
+    found = catalogue.suggest_groups(frame(spark, schema, rows), folds=1)
+    suggested = dict(found.select("product_id", "suggested_subcategory").collect())
+    assert suggested == {"1": "Baking", "2": "Digging"}
+
+
+def test_a_year_without_sales_counts_as_zero_in_the_trend():
+    assert demand._extrapolate({2022: 90, 2024: 90}, 2025) == pytest.approx(60)

@@ -1,6 +1,6 @@
 """Suggesting a product's group from its name, to place unfiled products and spot misfiled ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, never_broadcast
@@ -33,13 +33,24 @@ def suggest_groups(products: DataFrame, folds: int = 10, doubt: float = 2.0) ->
         .groupBy("product_id")
         .agg(F.max(F.struct("weight", "group"))["group"].alias("group"))
     )
+    group = F.coalesce("group", *_groups_of_other_names(named, name))
     return named.join(winners, "product_id", "left").select(
         *named.columns,
-        F.col("group.category_name").alias("suggested_category"),
-        F.col("group.subcategory_name").alias("suggested_subcategory"),
+        group["category_name"].alias("suggested_category"),
+        group["subcategory_name"].alias("suggested_subcategory"),
     )
 
 
+def _groups_of_other_names(named: DataFrame, name: Column) -> list[Column]:
+    """For a fold that holds all labels: the groups of the two commonest names, except one's own."""
+    labelled = named.dropna(subset=PRODUCT_GROUP).groupBy(name.alias("name"))
+    commonest = labelled.agg(F.min(F.struct(*PRODUCT_GROUP)), F.count("*").alias("products"))
+    return [
+        F.when(name != other, F.struct(*(F.lit(group[level]).alias(level) for level in PRODUCT_GROUP)))
+        for other, group, _ in commonest.orderBy(F.desc("products"), "name").take(2)
+    ]
+
+
 def _votes(mentions: DataFrame, folds: int, doubt: float) -> DataFrame:
     """Per word and fold, the `group` that it stands for in the other folds, and its `weight`."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))

@@ -90,8 +90,12 @@ def _season(monthly: DataFrame) -> list[float]:
 
 
 def _extrapolate(totals: dict[int, int], year: int) -> float:
-    """The yearly totals' straight line at `year`, kept between half and twice the latest total."""
-    latest = float(totals[max(totals)]) if totals else 0.0
+    """The yearly totals' straight line at `year`, kept between half and twice the latest total.
+
+    A year without sales counts as 0 once the business has begun.
+    """
+    totals = {past: totals.get(past, 0) for past in range(min(totals, default=year), year)}
+    latest = float(totals.get(year - 1, 0))
     if len(totals) < 3:
         return latest
     slope, intercept = linear_regression(list(totals), list(totals.values()))
