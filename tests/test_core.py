@@ -4,14 +4,15 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.builders import MONDAY, line, write_tables
+from tests.builders import MONDAY, line, lines, write_tables
 from tests.comparison import assert_same_table, bag, open_tables
 from tillhouse.dataset import Dataset
 from tillhouse.definitions import definition
 from tillhouse.model import tables
 from tillhouse.model.queries import core_order_items
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.plans.core import load_core
+from tillhouse.plans.core import CoreLoad, load_core
+from tillhouse.plans.ledger import claim_new_lines
 from tillhouse.plans.screening import QUARANTINE
 from tillhouse.sources.layer import Layer
 
@@ -52,6 +53,7 @@ def test_the_layer_holds_the_stated_rows_and_a_rerun_changes_none(spark, awkward
 
     load_core(spark, awkward_dir, tmp_path, SECOND_RUN, data.prior_catalogue())
     assert content(Layer(spark, tmp_path)) == content(layer)
+    assert Layer(spark, tmp_path).version == layer.version and not layer.unlisted_folders()
 
 
 def test_a_later_load_keeps_keys_and_admits_a_line_whose_order_has_come(spark, tmp_path):
@@ -89,6 +91,30 @@ def test_a_later_load_keeps_keys_and_admits_a_line_whose_order_has_come(spark, t
     assert layer.read(QUARANTINE).count() == 0
 
 
+def test_products_do_not_depend_on_how_loads_fall_into_runs(spark, tmp_path):
+    first, second, third = (MONDAY + timedelta(weeks=week) for week in range(3))
+
+    def seen(product: str, name: str, at: datetime) -> dict:
+        return line(product_id=product, product_name=name, ta_insert_dt=at)
+
+    runs = [
+        ([seen("A", "new", second), seen("C", "same", third)], [seen("B", "shop", first)]),
+        ([], [seen("A", "old", first.replace(hour=1)), seen("C", "same", second)]),
+        ([seen("B", "web", first)], []),
+    ]
+    online, offline = [], []
+    for web, shop in runs:
+        online, offline, layer = online + web, offline + shop, Layer(spark, tmp_path)
+        staged = lines(spark, online, offline)
+        products = CoreLoad(layer, FIRST_RUN).write_catalogue(staged, claim_new_lines(layer, staged))
+        layer.commit()
+    assert sorted(products.drop("product_supplier", "subcategory_id").collect()) == [
+        ("A", "new", "online_web_store", first.replace(hour=1), second),
+        ("B", "web", "online_web_store", first, first),
+        ("C", "same", "offline_legacy_erp", second, second),
+    ]
+
+
 def test_order_items_have_unique_keys(spark, awkward_dir):
     items = core_order_items(spark, awkward_dir).toArrow()
     expected = open_tables(awkward_dir).sql(definition("order_item_lines")).to_arrow_table()

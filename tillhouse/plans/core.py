@@ -1,7 +1,7 @@
 """Loading the normalised layer: fourteen tables, from geography down to order items.
 
 Each run merges the whole of staging into what the layer holds. Rows that exist keep their keys and
-insert times, so loading the same staging again changes nothing.
+insert times. If staging has no new load, a run writes nothing.
 """
 
 from collections.abc import Mapping
@@ -17,9 +17,9 @@ from tillhouse.model.hierarchy import PLACES, PRODUCT_GROUPS, Hierarchy
 from tillhouse.model.lines import LINE_COLUMNS, TRACE, bounds_faults
 from tillhouse.model.products import upsert_products
 from tillhouse.operators.constraints import audit, require_no_rejects, require_sound
-from tillhouse.operators.joins import absent_from, lookup
+from tillhouse.operators.joins import absent_from, lookup, present_in
 from tillhouse.operators.numbering import highest, number_rows
-from tillhouse.operators.rows import conform
+from tillhouse.operators.rows import conform, stack
 from tillhouse.plans.history import HISTORY, key_versions
 from tillhouse.plans.ledger import claim_new_lines
 from tillhouse.plans.screening import QUARANTINE
@@ -30,6 +30,8 @@ from tillhouse.sources.layer import Layer
 
 ITEM_SOURCES = "order_item_sources"
 """The side table that traces each order item to its staged line; items have no natural key."""
+PRODUCT_ORIGINS = "product_origins"
+"""The products with which the layer began, from which a product's loads are replayed."""
 AUDIT = "audit"
 
 # Lines that agree in these columns arrive together and find their parents at the same time.
@@ -51,8 +53,10 @@ def load_core(
     """
     load = CoreLoad(Layer(spark, location), run_time or datetime.now(), prior)
     with scratch_scope(spark):
-        misfit = labels_where(bounds_faults()).alias("misfit")
         cleansed = Dataset(spark, staging).lines()
+        if (arrived := claim_new_lines(load.layer, cleansed)) is None:
+            return load.layer.read(AUDIT)
+        misfit = labels_where(bounds_faults()).alias("misfit")
         every_line = materialize(cleansed.select(*LINE_COLUMNS, "arrival", misfit))
         lines = every_line.where(F.isnull("misfit"))
 
@@ -60,16 +64,15 @@ def load_core(
             spark,
             lambda: materialize(orders.headers(lines)),
             lambda: load.write_places_and_stores(lines),
-            lambda: load.write_catalogue(lines),
+            lambda: load.write_catalogue(lines, arrived),
             lambda: load.write_customers(lines),
             lambda: load.overwrite(tables.CASHIERS, orders.cashiers(lines)),
         )
-        candidates, _ = concurrently(
+        concurrently(
             spark,
-            lambda: materialize(_item_candidates(every_line, headers, products)),
+            lambda: load.write_items(_item_candidates(every_line, headers, products), strict),
             lambda: load.overwrite(tables.ORDERS, orders.link_orders(headers, history, addresses)),
         )
-        load.write_items(candidates, strict)
     return load.audit_and_commit()
 
 
@@ -91,16 +94,24 @@ class CoreLoad:
         self.overwrite(tables.STORES, orders.stores(lines, addresses))
         return addresses
 
-    def write_catalogue(self, lines: DataFrame) -> DataFrame:
+    def write_catalogue(self, lines: DataFrame, arrived: DataFrame) -> DataFrame:
         """Write categories, sub-categories and products, and return the products.
 
-        Loads that were applied before are skipped, since replaying one would undo later changes.
+        `lines` are all of staging, and `arrived` the new ones among them. Loads can come out of time
+        order, so the products that they mention are replayed from their origins; the others stay.
         """
-        name, arrived = tables.PRODUCTS.name, claim_new_lines(self.layer, lines)
-        if arrived is not None:
-            subcategories = self._write_hierarchy(PRODUCT_GROUPS, arrived)
-            self.layer.replace(name, upsert_products(self._before[name], arrived, subcategories))
-        return self.layer.read(name)
+        layer, name, key = self.layer, tables.PRODUCTS.name, tables.PRODUCTS.key
+        origins, untouched = self._before[name], []
+        if PRODUCT_ORIGINS in layer:
+            mentioned = materialize(arrived.select(*key).distinct())
+            untouched = [absent_from(self._before[name], mentioned, key)]
+            origins = present_in(layer.read(PRODUCT_ORIGINS), mentioned, key)
+            lines = present_in(lines, mentioned, key)
+        else:
+            layer.replace(PRODUCT_ORIGINS, origins)
+        replayed = upsert_products(origins, lines, self._write_hierarchy(PRODUCT_GROUPS, lines))
+        layer.replace(name, stack([replayed, *untouched]))
+        return layer.read(name)
 
     def write_customers(self, lines: DataFrame) -> DataFrame:
         """Write the customer versions and return them."""
@@ -119,6 +130,7 @@ class CoreLoad:
     def write_items(self, candidates: DataFrame, strict: bool) -> None:
         """Append the candidates that are no items yet, and quarantine those with a `reason`."""
         layer, key, last_key = self.layer, tables.ORDER_ITEMS.key[0], 0
+        candidates = materialize(candidates)
         fresh, left_out = candidates.where(F.isnull("reason")), candidates.dropna(subset="reason")
         if strict:
             require_no_rejects(left_out)

@@ -22,6 +22,7 @@ from tillhouse.model.validation import build_star, in_partitions
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import listed, stack
 from tillhouse.plans import core, database, drills, history, mart, staging, warehouse
+from tillhouse.plans.ledger import claim_new_lines
 from tillhouse.plans.screening import QUARANTINE, screen_sales
 from tillhouse.scratch import materialize, scratch_location, scratch_scope
 from tillhouse.session import concurrently, map_concurrently
@@ -189,7 +190,8 @@ def core_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior products after every staging load has been upserted into them."""
     data, layer = Dataset(spark, data_dir), Layer(spark, scratch_location(spark, "catalogue"))
     lines = materialize(data.bounded_lines().select(*PRODUCT, "channel", "ta_insert_dt", "arrival"))
-    products = core.CoreLoad(layer, RUN_TIME, data.prior_catalogue()).write_catalogue(lines)
+    load = core.CoreLoad(layer, RUN_TIME, data.prior_catalogue())
+    products = load.write_catalogue(lines, claim_new_lines(layer, lines))
     layer.commit()
     groups = PRODUCT_GROUPS.leaves(PRODUCT_GROUPS.members(layer.read_all(PRODUCT_GROUPS.levels)))
     columns = tables.PRODUCTS.columns
