@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.dataset import Dataset
 from tillhouse.functions.dates import wall_time
-from tillhouse.model.tables import DIMENSION_TABLES, SALES_YEARS, STAR_TABLES
+from tillhouse.model.tables import DIMENSION_TABLES, STAR_TABLES
 from tillhouse.operators.constraints import ConstraintViolation, count_rows
-from tillhouse.plans import core, database, mart, warehouse
+from tillhouse.plans import core, database, mart, restatement, warehouse
 from tillhouse.registry import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.database import Connection, Database
-from tillhouse.sources.facts import compact_facts
+from tillhouse.sources.facts import compact_facts, live_years
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.records import read_records
@@ -46,7 +46,8 @@ _OPTIONS = {
     "--save": {"help": "a new folder for the result, which is otherwise shown"},
     "--prior": {"help": "a folder with the prior_* tables from which a new layer starts"},
     "--load-time": {"type": datetime.fromisoformat, "help": "names the delivery; default: now"},
-    "--last-year": {"type": int, "default": SALES_YEARS[-1], "help": "the fact's last partition"},
+    "--first-year": {"type": int, "help": "the fact's first live year; default: as it is"},
+    "--last-year": {"type": int, "help": "the fact's last live year; default: as it is"},
     "--strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
     "--every": {"help": "a trigger interval such as '5 minutes'; default: catch up and stop"},
     "--batch-bytes": {"type": int, "help": "the most staged data per feed in one batch"},
@@ -130,6 +131,21 @@ def extend(args: Namespace) -> None:
     _show(count_rows(layer.read_all(STAR_TABLES)))
 
 
+@_command("--mart", "--first-year", "--last-year")
+def roll_over(args: Namespace) -> None:
+    """Move the fact's live years: archive those that leave, admit the rows that waited."""
+    layer = mart.roll_over(_published(args.mart).spark, args.mart, _years(args))
+    print("Live years:", list(live_years(layer)))
+
+
+@_command("--data", "--mart")
+def restate(args: Namespace) -> None:
+    """Apply the archived deliveries' corrections of staged lines to the fact."""
+    before, corrected = _published(args.mart), restatement.corrections(_dataset(args))
+    moved = restatement.monthly_movement(before, restatement.restate(corrected, args.mart))
+    _show(moved.where("rows_withdrawn + rows_added > 0"))
+
+
 @_command("--mart")
 def compact(args: Namespace) -> None:
     """Cluster anew the years of the fact that appends have scattered."""
@@ -210,6 +226,10 @@ def _show(report: DataFrame) -> None:
     report.orderBy(report.columns[0]).show(100, truncate=False)
 
 
+def _dataset(args: Namespace) -> Dataset:
+    return Dataset(build_session(), args.data)
+
+
 def _published(location: str) -> Layer:
     layer = Layer(build_session(), location)
     if not layer.version:
@@ -218,7 +238,11 @@ def _published(location: str) -> Layer:
 
 
 def _years(args: Namespace) -> range:
-    return range(SALES_YEARS.start, args.last_year + 1)
+    stored = live_years(Layer(build_session(), args.mart))
+    first, last = getattr(args, "first_year", None) or stored[0], args.last_year or stored[-1]
+    if last < first:
+        raise SystemExit(f"The last year must not come before {first}")
+    return range(first, last + 1)
 
 
 def _staged_stream(args: Namespace, *feeds: Feed) -> DataFrame:

@@ -1,7 +1,6 @@
 """Order lines: stacking the staged feeds, typing their text and screening the result."""
 
 from collections.abc import Mapping
-from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -74,12 +73,13 @@ def union_channels(staged: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def cleanse(staged: DataFrame) -> DataFrame:
+def cleanse(staged: DataFrame, *carried: str) -> DataFrame:
     """Type the dates and numbers of stacked lines and derive `total_cost`.
 
     An unreadable date, discount or quantity is merely null. Unreadable money, a fractional quantity
     and any overflow are null too but count as bad: the struct `bad` tells which measures are, and
     `bad_number` whether any is. The struct `raw` keeps the original text, for quarantines.
+    Columns that no feed has are dropped unless they are `carried`.
     """
     as_text = staged.withColumns(
         {
@@ -119,7 +119,7 @@ def cleanse(staged: DataFrame) -> DataFrame:
     return (
         typed.withColumn("total_cost", cost.try_cast(MONEY))
         .withColumns(flags)
-        .select(*LINE_COLUMNS, "bad_number", "bad", "raw", "arrival")
+        .select(*LINE_COLUMNS, "bad_number", "bad", "raw", "arrival", *carried)
     )
 
 
@@ -142,7 +142,7 @@ def bounds_faults() -> dict[str, Column]:
 
 def sale_faults(years: range = SALES_YEARS) -> dict[str, Column]:
     """Per reason, the condition under which a dated line cannot stand as a sale."""
-    in_range = F.col("order_date").between(date(years[0], 1, 1), date(years[-1], 12, 31))
+    in_range = F.year("order_date").between(years[0], years[-1])
     return {
         "out_of_range:order_date": ~in_range,
         **{f"missing:{name}": F.isnull(name) for name in _REQUIRED_FOR_SALE},

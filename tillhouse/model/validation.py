@@ -21,6 +21,9 @@ from tillhouse.operators.rows import stack
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently, map_concurrently
 
+OUT_OF_RANGE = "out_of_range:date_id"
+"""Why a fact is rejected whose year has no partition."""
+
 
 @dataclass(frozen=True)
 class Checked:
@@ -91,7 +94,7 @@ def check_facts(lines: DataFrame, dimensions: Checked, years: range = SALES_YEAR
     faults = {
         **value_faults(FCT_SALES, among=star.FACT_VALUES),
         "bad_number": F.col("bad_number"),
-        "out_of_range:date_id": ~in_partitions(years),
+        OUT_OF_RANGE: ~in_partitions(years),
         **{f"rejected_parent:{name}": holds for name, holds in rejected_parents.items()},
     }
     return facts.select("arrival", *star.FACT_VALUES, labels_where(faults).alias("reason"))

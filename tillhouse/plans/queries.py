@@ -21,9 +21,20 @@ from tillhouse.model.tables import FCT_SALES, SALES_YEARS, STAR_TABLES
 from tillhouse.model.validation import build_star, in_partitions
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import listed, stack
-from tillhouse.plans import core, database, drills, history, mart, staging, warehouse
+from tillhouse.plans import (
+    core,
+    database,
+    drills,
+    history,
+    mart,
+    restatement,
+    staging,
+    warehouse,
+    years,
+)
+from tillhouse.plans.compaction import compare_storage
 from tillhouse.plans.ledger import claim_new_lines
-from tillhouse.plans.screening import QUARANTINE, screen_sales
+from tillhouse.plans.screening import screen_sales
 from tillhouse.scratch import materialize, scratch_location, scratch_scope
 from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources import facts
@@ -179,6 +190,56 @@ def fact_key_lookup(
     )
 
 
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact as monthly loads leave it, compact it, and compare each year's two states."""
+    location = scratch_location(spark, "facts")
+    scattered = Layer(spark, location)
+    with scratch_scope(spark):
+        built = star.traced_fact(Dataset(spark, data_dir).lines()).where(in_partitions())
+        staged_at = F.col("arrival.ta_insert_dt")
+        facts.store_loads(scattered, built, F.year(staged_at) * 100 + F.month(staged_at))
+    scattered.commit()
+    facts.compact_facts(Layer(spark, location))
+    return compare_storage(scattered, Layer(spark, location))
+
+
+def fact_year_rollover(
+    spark: SparkSession, data_dir: str, live: range = range(2023, 2029)
+) -> DataFrame:
+    """Where each year's facts lie before and after the live range has moved on."""
+    location = scratch_location(spark, "facts")
+    phases = {
+        "before": _stored_facts(spark, data_dir, clustered=False, location=location),
+        "after": mart.roll_over(spark, location, live),
+    }
+    placed = stack(
+        rows.select(F.lit(phase).alias("phase"), F.lit(place).alias("place"), *FCT_SALES.columns)
+        for phase, layer in phases.items()
+        for place, rows in (
+            ("live", layer.read(FCT_SALES.name)),
+            ("archive", layer.read_or_empty(years.ARCHIVE, FCT_SALES.schema)),
+            ("quarantine", years.waiting_facts(layer)),
+        )
+    )
+    return placed.groupBy("phase", "place", facts.sales_year()).agg(
+        F.count("*").alias("fact_rows"),
+        F.min("sales_id").alias("min_sales_id"),
+        F.max("sales_id").alias("max_sales_id"),
+        *money_sums("sales_amount"),
+    )
+
+
+def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's figures move when the feeds' skipped corrections reach the stored fact."""
+    data, location = Dataset(spark, data_dir), scratch_location(spark, "mart")
+    before, corrected = concurrently(
+        spark,
+        lambda: mart.extend_mart(data.staged(), location),
+        lambda: restatement.corrections(data),
+    )
+    return restatement.monthly_movement(before, restatement.restate(corrected, location))
+
+
 def core_layer_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load all fourteen normalised tables, and count their rows, keys and orphans."""
     prior = Dataset(spark, data_dir).prior_catalogue()
@@ -284,17 +345,14 @@ def _stage(data: Dataset, feed: Feed) -> DataFrame:
     return StagingTable(data.spark, location, feed).read_delivered()
 
 
-def _stored_facts(spark: SparkSession, data_dir: str, clustered: bool) -> Layer:
+def _stored_facts(
+    spark: SparkSession, data_dir: str, clustered: bool, location: str | None = None
+) -> Layer:
     """Store the unvalidated fact by year, and quarantine the rows that belong to no year."""
-    layer = Layer(spark, scratch_location(spark, "facts"))
+    layer = Layer(spark, location or scratch_location(spark, "facts"))
     with scratch_scope(spark):
         built = materialize(star.build_fact(Dataset(spark, data_dir).lines()))
-        homeless = built.where(~in_partitions()).withColumn("reason", F.lit("out_of_range:date_id"))
-        concurrently(
-            spark,
-            lambda: facts.store_facts(layer, built.where(in_partitions()), clustered=clustered),
-            lambda: layer.replace(QUARANTINE, homeless),
-        )
+        years.store_in_range(layer, built, clustered=clustered)
     layer.commit()
     return layer
 

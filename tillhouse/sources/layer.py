@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schema import Table, no_rows
@@ -100,6 +101,25 @@ class Layer:
         kept = [folder for folder in self.folders(name) if folder not in replaced]
         self._write(name, rows, kept, partition_by, options)
 
+    def append_each(self, name: str, rows: DataFrame, load: str, partition_by: str) -> None:
+        """In one job, what an `append` for each value of the integer column `load` would leave."""
+        table, stem = self._root / name, self._new_write()
+        rows = rows.withColumn("write", F.concat_ws("-", F.lit(stem), load)).drop(load)
+        levels = ["write", partition_by]
+        rows.hint("rebalance", *levels).write.parquet(table.location, "append", levels)
+        added = [
+            f"{write}/{partition}"
+            for write in table.names(f"write={stem}-*")
+            for partition in (table / write).names(f"{partition_by}=*")
+        ]
+        schema = rows.drop("write").schema.jsonValue()
+        self._tables[name] = {"schema": schema, "folders": self.folders(name) + added}
+
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the next version, if they exist. Their files stay."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def commit(self) -> None:
         """Publish all writes of this handle at once; fails if another writer got there first."""
         version = self.version + 1
@@ -118,6 +138,9 @@ class Layer:
             unlisted += [(table / write).location for write in table.names() if write not in listed]
         return unlisted
 
+    def _new_write(self) -> str:
+        return f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
     def _holding(self, name: str, partitions: Iterable[int]) -> list[str]:
         wanted, values = set(partitions), self.partitions(name)
         return [folder for folder, value in zip(self.folders(name), values) if value in wanted]
@@ -130,7 +153,7 @@ class Layer:
         partition_by: str | None,
         options: Mapping[str, str] | None,
     ) -> None:
-        write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        write = f"write={self._new_write()}"
         target = self._root / name / write
         rows.write.options(**(options or {})).parquet(target.location, partitionBy=partition_by)
         if partition_by:
