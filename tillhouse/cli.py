@@ -13,7 +13,7 @@ from tillhouse.dataset import Dataset
 from tillhouse.functions.dates import wall_time
 from tillhouse.model.tables import DIMENSION_TABLES, STAR_TABLES
 from tillhouse.operators.constraints import ConstraintViolation, count_rows
-from tillhouse.plans import core, database, mart, restatement, warehouse
+from tillhouse.plans import core, database, mart, publishing, restatement, warehouse
 from tillhouse.registry import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.database import Connection, Database
@@ -160,6 +160,13 @@ def normalise(args: Namespace) -> None:
     _show(core.load_core(spark, args.staging, args.layer, prior=prior, strict=args.strict))
 
 
+@_command("--layer", "--mart")
+def publish(args: Namespace) -> None:
+    """Build a mart with customer versions from the normalised layer."""
+    layer = publishing.publish_from_core(build_session(), args.layer, args.mart)
+    _show(count_rows(layer.read_all(STAR_TABLES)))
+
+
 @_command("--mart", "--url", "--user", "--mart-schema")
 def deliver(args: Namespace) -> None:
     """Copy the published mart into a database."""

@@ -27,6 +27,7 @@ from tillhouse.plans import (
     drills,
     history,
     mart,
+    publishing,
     restatement,
     staging,
     warehouse,
@@ -247,6 +248,16 @@ def core_layer_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     return report.drop("faulty_rows")
 
 
+def mart_from_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the normalised layer, publish a star from it, and total that by segment and place."""
+    prior, location = Dataset(spark, data_dir).prior_catalogue(), scratch_location(spark, "mart")
+    with scratch_scope(spark):
+        normalised = scratch_location(spark, "core")
+        core.load_core(spark, data_dir, normalised, RUN_TIME, prior)
+        published = publishing.publish_from_core(spark, normalised, location)
+    return publishing.sales_by_segment_and_place(published)
+
+
 def core_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior products after every staging load has been upserted into them."""
     data, layer = Dataset(spark, data_dir), Layer(spark, scratch_location(spark, "catalogue"))
