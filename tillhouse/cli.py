@@ -13,7 +13,7 @@ from tillhouse.dataset import Dataset
 from tillhouse.functions.dates import wall_time
 from tillhouse.model.tables import DIMENSION_TABLES, STAR_TABLES
 from tillhouse.operators.constraints import ConstraintViolation, count_rows
-from tillhouse.plans import core, database, mart, publishing, restatement, warehouse
+from tillhouse.plans import core, database, erasure, mart, publishing, restatement, warehouse
 from tillhouse.registry import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.database import Connection, Database
@@ -48,6 +48,7 @@ _OPTIONS = {
     "--load-time": {"type": datetime.fromisoformat, "help": "names the delivery; default: now"},
     "--first-year": {"type": int, "help": "the fact's first live year; default: as it is"},
     "--last-year": {"type": int, "help": "the fact's last live year; default: as it is"},
+    "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "a time without a zone"},
     "--strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
     "--every": {"help": "a trigger interval such as '5 minutes'; default: catch up and stop"},
     "--batch-bytes": {"type": int, "help": "the most staged data per feed in one batch"},
@@ -75,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("--load-time takes a time without a zone")
     try:
         args.job(args)
-    except (ConstraintViolation, FileNotFoundError) as refusal:
+    except (ConstraintViolation, FileExistsError, FileNotFoundError) as refusal:
         raise SystemExit(str(refusal)) from refusal
     except AnalysisException as failure:
         if failure.getCondition() == "PATH_NOT_FOUND":
@@ -167,6 +168,15 @@ def publish(args: Namespace) -> None:
     _show(count_rows(layer.read_all(STAR_TABLES)))
 
 
+@_command("--staging", "--output", "--mart", "--layer", "--cutoff")
+def erase(args: Namespace) -> None:
+    """Erase the names and phones of customers last staged before a cutoff."""
+    locations = (args.staging, args.output, args.mart, args.layer)
+    done = erasure.erase_lapsed_customers(build_session(), *locations, args.cutoff)
+    _show(done.report)
+    print(f"Stage into {args.output} from now on, and remove:", *done.superseded, sep="\n")
+
+
 @_command("--mart", "--url", "--user", "--mart-schema")
 def deliver(args: Namespace) -> None:
     """Copy the published mart into a database."""

@@ -34,9 +34,11 @@ from tillhouse.plans import (
     years,
 )
 from tillhouse.plans.compaction import compare_storage
+from tillhouse.plans.erasure import erase_lapsed_customers
 from tillhouse.plans.ledger import claim_new_lines
 from tillhouse.plans.screening import screen_sales
-from tillhouse.scratch import materialize, scratch_location, scratch_scope
+from tillhouse.schema import Table
+from tillhouse.scratch import materialize, scratch_location, scratch_scope, store
 from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources import facts
 from tillhouse.sources.database import Connection, open_database
@@ -303,6 +305,36 @@ def customer_history_late_repair(
     return history.compare_histories(old, repaired)
 
 
+def lapsed_customer_erasure(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """What erasing the customers last seen before `cutoff` does to staging, history and mart.
+
+    It works on copies, which it frees in all their versions once the figures are stored.
+    """
+    data, result = Dataset(spark, data_dir), scratch_location(spark, "report")
+
+    def publish(table: Table, rows: DataFrame) -> None:
+        layer = Layer(spark, f"{copies}/{table.name}")
+        layer.replace(table.name, rows)
+        layer.commit()
+
+    def copy(feed: Feed) -> None:
+        StagingTable(spark, f"{copies}/staging", feed).import_rows(data.staging(feed))
+
+    with scratch_scope(spark):
+        copies, versions = scratch_location(spark, "copies"), tables.CUSTOMER_VERSIONS
+        concurrently(
+            spark,
+            lambda: map_concurrently(spark, copy, FEEDS),
+            lambda: publish(tables.DIM_CUSTOMER, star.CUSTOMER.build(data.staged())),
+            lambda: publish(versions, customers.derive_history(data.bounded_lines(), RUN_TIME)),
+        )
+        names = ("staging", "erased-staging", tables.DIM_CUSTOMER.name, versions.name)
+        erasure = erase_lapsed_customers(spark, *(f"{copies}/{name}" for name in names), cutoff)
+        return store(erasure.report, result)
+
+
 def staging_database_extract(
     spark: SparkSession, data_dir: str, connection: Connection | None = None
 ) -> DataFrame:

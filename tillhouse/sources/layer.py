@@ -129,10 +129,10 @@ class Layer:
         (self._versions / draft).publish_as(self._versions / f"{version:012d}.json")
         self.version = version
 
-    def unlisted_folders(self) -> list[str]:
-        """Folders of superseded or stopped writes, for a retention job to clear when none runs."""
+    def unlisted_folders(self, *names: str) -> list[str]:
+        """Folders of superseded or stopped writes to some or all tables, to clear when no job runs."""
         unlisted = []
-        for name in self._root.names("[^_]*"):
+        for name in names or self._root.names("[^_]*"):
             table = self._root / name
             listed = {folder.split("/")[0] for folder in self.folders(name)}
             unlisted += [(table / write).location for write in table.names() if write not in listed]

@@ -7,6 +7,7 @@ time and a file system that renames folders atomically, as streaming checkpoints
 """
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -80,7 +81,7 @@ class StagingTable:
 
     def loaded_deliveries(self) -> set[datetime]:
         """The load times of the deliveries that have been committed."""
-        return {datetime.strptime(name, _MARKER) for name in self.folder.names("load-*/_loaded-*")}
+        return {datetime.strptime(name, _MARKER) for name in self.folder.names("[^_]*/_loaded-*")}
 
     def loaded_files(self) -> DataFrame:
         """Each `source_file` from which a committed load has taken records."""
@@ -92,6 +93,15 @@ class StagingTable:
         load.write_rows(rows)
         load.commit()
 
+    def succeed(self, former: "StagingTable", rows: DataFrame) -> None:
+        """Start this table with `rows`, in place of one whose deliveries must not be loaded again."""
+        if self.folder.names("[^_.]*"):
+            raise FileExistsError(f"{self.folder.location} already holds rows")
+        load = PendingLoad(self, "import")
+        load.write_rows(rows)
+        load.mark_deliveries(former.loaded_deliveries())
+        load.commit()
+
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.schema(self.feed.staging_schema).option("recursiveFileLookup", True)
         return reader.parquet(self.folder.location)
@@ -125,7 +135,10 @@ class PendingLoad:
         """Note the files and deliveries of the load's records, so that none is loaded again."""
         files = records.select("source_file", "ta_insert_dt").distinct()
         files = store(files, (self._folder / _FILES).location)
-        for (load_time,) in files.select("ta_insert_dt").distinct().collect():
+        self.mark_deliveries(row[0] for row in files.select("ta_insert_dt").distinct().collect())
+
+    def mark_deliveries(self, load_times: Iterable[datetime]) -> None:
+        for load_time in load_times:
             self._folder.write_text(load_time.strftime(_MARKER), "")
 
     def commit(self) -> None:
