@@ -75,7 +75,21 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         random.shuffle(rows)
         content[feed.staging_table] = rows
         content[feed.record_table] = _records(random, feed, rows)
-    return write_tables(folder, **content, **_prior_tables(random))
+    content |= _prior_tables(random)
+    return write_tables(folder, **content, return_slips=_slips(random, content))
+
+
+def _slips(random: Random, content: dict[str, list[dict]]) -> list[dict]:
+    """Up to two slips for each return, mostly naming some order that has the product."""
+    every_line = [row for feed in FEEDS for row in content[feed.staging_table]]
+    return [
+        {**row, "channel": feed.channel, "receipt_order_id": random.choice([None, "", *orders])}
+        for feed in FEEDS
+        for row in content[feed.staging_table]
+        if row["quantity"] == "-1"
+        for orders in [[o["order_id"] for o in every_line if o["product_id"] == row["product_id"]]]
+        for _ in range(random.randrange(3))
+    ]
 
 
 def _line(random: Random) -> dict:

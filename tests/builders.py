@@ -27,6 +27,9 @@ _RECORDS = pa.schema(
 _SCHEMAS = {
     **{feed.staging_table: to_arrow_schema(feed.staging_schema) for feed in FEEDS},
     **{feed.record_table: _RECORDS for feed in FEEDS},
+    "return_slips": pa.schema(
+        dict.fromkeys(["channel", "order_id", "product_id", "receipt_order_id"], pa.string())
+    ),
     "prior_categories": to_arrow_schema(tables.CATEGORIES.schema),
     "prior_subcategories": to_arrow_schema(tables.SUBCATEGORIES.schema),
     "prior_products": to_arrow_schema(tables.PRODUCTS.schema),

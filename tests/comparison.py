@@ -13,6 +13,7 @@ INPUT_TABLES = (
     "stg_offline",
     "online_csv",
     "offline_csv",
+    "return_slips",
     "prior_categories",
     "prior_subcategories",
     "prior_products",

@@ -16,6 +16,7 @@ from tillhouse.sources.staging import StagingTable
 _RECORD_SCHEMA = (
     "file_name string, record_no bigint, delivered_at timestamp_ntz, record_text string"
 )
+_SLIP_SCHEMA = "channel string, order_id string, product_id string, receipt_order_id string"
 
 # The normalised tables that were taken over from an older system, and their names in the folder.
 _PRIOR_TABLES = {
@@ -74,6 +75,10 @@ class Dataset:
         load_time = F.col("delivered_at").alias("ta_insert_dt")
         return self.delivered_records(feed).select(*feed.columns, load_time)
 
+    def return_slips(self) -> DataFrame:
+        """The service desks' notes of the receipts that came with returns."""
+        return self._read("return_slips", _SLIP_SCHEMA)
+
     def prior(self, table: Table) -> DataFrame:
         """The rows with which a normalised table starts."""
         return self._read(_PRIOR_TABLES[table.name], table.schema)

@@ -9,7 +9,8 @@ from tillhouse.model.customers import observations, versions
 from tillhouse.model.hierarchy import PLACES, PRODUCT_GROUPS
 from tillhouse.model.products import upsert_products
 from tillhouse.model.validation import check_dimensions, check_facts
-from tillhouse.reports import customers, estimates, products, sales, stores
+from tillhouse.operators.joins import lookup
+from tillhouse.reports import customers, estimates, products, returns, sales, stores
 from tillhouse.scratch import materialize, scratch_location
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import OFFLINE, ONLINE, PRODUCT
@@ -21,6 +22,13 @@ def monthly_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_by_channel(Dataset(spark, data_dir).sales())
 
 
+def return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the sale that it reverses, and the net sales of that sale's month."""
+    data = Dataset(spark, data_dir)
+    booked = returns.book_returns(data.sales(), data.return_slips(), scratch_location(spark, "net"))
+    return lookup(booked.read(returns.MATCHES), booked.read(returns.NET_SALES), ["booked_month"])
+
+
 def geography_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales at every level from the whole business down to cities."""
     return sales.geography_rollup(Dataset(spark, data_dir).sales())
