@@ -184,6 +184,15 @@ def deliver(args: Namespace) -> None:
     print(database.deliver_mart(_published(args.mart).read_all(STAR_TABLES), target))
 
 
+@_command("--online", "--offline", "--url", "--user", "--staging-schema", "--load-time", "--strict")
+def stage_database(args: Namespace) -> None:
+    """Append both feeds' new lines to the staging tables of a database."""
+    target, folders = _database(args, args.staging_schema), (args.online, args.offline)
+    load_time = args.load_time or datetime.now()
+    database.stage_in_database(target, dict(zip(FEEDS, folders)), load_time, args.strict)
+    print({feed.name: target.count(database.staging_table(feed).name) for feed in FEEDS})
+
+
 @_command("--url", "--user", "--staging-schema", "--mart-schema", "--strict")
 def refresh_database(args: Namespace) -> None:
     """Rebuild a database's mart from the staging tables in the same database."""

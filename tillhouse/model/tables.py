@@ -108,7 +108,7 @@ FCT_SALES = Table(
         _text("cashier_id", 50, parent=DIM_CASHIER.name),
         _text("channel", 20, required=True),
         *_MEASURES,
-        Field("total_cost", MONEY),
+        Field("total_cost", MONEY, formula='"shipping_cost" + "sales_amount" - "profit"'),
     ),
 )
 DIMENSION_TABLES = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_STORE, DIM_CASHIER)

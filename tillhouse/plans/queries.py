@@ -41,7 +41,7 @@ from tillhouse.schema import Table
 from tillhouse.scratch import materialize, scratch_location, scratch_scope, store
 from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources import facts
-from tillhouse.sources.database import Connection, open_database
+from tillhouse.sources.database import Connection, Database, open_database
 from tillhouse.sources.delimited import well_formed
 from tillhouse.sources.feeds import FEEDS, OFFLINE, ONLINE, PRODUCT, Feed
 from tillhouse.sources.landing import land_records
@@ -357,29 +357,85 @@ def mart_database_load(
     with open_database(spark, connection, schema="dm") as target:
         database.deliver_mart(accepted, target)
         database.deliver_mart(accepted, target)
-        cells = stack(
-            target.read(table.name, split_by=table.key[0]).select(
-                F.lit(table.name).alias("table_name"),
-                _added(F.isnull(name) for name in table.columns).alias("null_values"),
-                *(["sales_amount", "total_cost"] if table is FCT_SALES else []),
-            )
-            for table in STAR_TABLES
+        return _read_back_mart(target)
+
+
+def mart_schema_deploy(
+    spark: SparkSession, data_dir: str, connection: Connection | None = None
+) -> DataFrame:
+    """Set up and load the declared mart in a database, and report the rules that are in force."""
+    accepted = build_star(Dataset(spark, data_dir).lines()).accepted()
+    with open_database(spark, connection, schema="dm") as target:
+        database.deliver_mart(accepted, target)
+        definitions = {name: target.definition(name) for name in accepted}
+        figures = _read_back_mart(target)
+    rules = stack(
+        listed(spark, "table_name", [name]).withColumns(
+            {
+                "key_columns": F.lit(table.key_columns),
+                "foreign_keys": F.lit(table.foreign_keys),
+                "required_columns": F.lit(sum(column.required for column in table.columns)),
+                "computed_columns": F.lit(sum(column.computed for column in table.columns)),
+            }
+        )
+        for name, table in definitions.items()
+    )
+    return materialize(rules).join(figures.drop("null_values", "sales_amount"), "table_name")
+
+
+def staging_database_load(
+    spark: SparkSession, data_dir: str, connection: Connection | None = None
+) -> DataFrame:
+    """Stage all deliveries in a database, and profile every load that it then holds.
+
+    Staging tables that are missing or empty there start with the rows of the folder's.
+    """
+    data = Dataset(spark, data_dir)
+    landings = dict(zip(FEEDS, map_concurrently(spark, lambda feed: _landed(data, feed), FEEDS)))
+    with open_database(spark, connection, schema="staging") as target:
+        for feed in FEEDS:
+            target.deploy([table := database.staging_table(feed)])
+            if not target.count(table.name):
+                target.load({table.name: data.staging(feed)})
+        database.stage_in_database(target, landings, RUN_TIME)
+        ids = (
+            F.count_distinct("row_id").alias("distinct_row_ids"),
+            F.count_if(F.isnull("row_id")).alias("null_row_ids"),
         )
         return materialize(
-            stack([cells, listed(spark, "table_name", accepted)])
-            .groupBy("table_name")
-            .agg(
-                F.count("null_values").alias("row_count"),
-                F.coalesce(F.sum("null_values"), F.lit(0)).alias("null_values"),
-                *money_sums("sales_amount", "total_cost"),
-            )
+            stack(_profile_loads(database.extract_feed(target, feed), feed, *ids) for feed in FEEDS)
         )
 
 
-def _scan_files(data: Dataset, feed: Feed) -> DataFrame:
+def _read_back_mart(target: Database) -> DataFrame:
+    cells = stack(
+        target.read(table.name, table.key[0]).select(
+            F.lit(table.name).alias("table_name"),
+            _added(F.isnull(name) for name in table.columns).alias("null_values"),
+            *(["sales_amount", "total_cost"] if table is FCT_SALES else []),
+        )
+        for table in STAR_TABLES
+    )
+    return materialize(
+        stack([cells, listed(target.spark, "table_name", (table.name for table in STAR_TABLES))])
+        .groupBy("table_name")
+        .agg(
+            F.count("null_values").alias("row_count"),
+            F.coalesce(F.sum("null_values"), F.lit(0)).alias("null_values"),
+            *money_sums("sales_amount", "total_cost"),
+        )
+    )
+
+
+def _landed(data: Dataset, feed: Feed) -> str:
     landing = scratch_location(data.spark, f"{feed.name}-files")
     land_records(data.records(feed), feed, landing)
-    return well_formed(staging.read_feed(data.spark, feed, landing)).select(*feed.columns)
+    return landing
+
+
+def _scan_files(data: Dataset, feed: Feed) -> DataFrame:
+    records = staging.read_feed(data.spark, feed, _landed(data, feed))
+    return well_formed(records).select(*feed.columns)
 
 
 def _stage(data: Dataset, feed: Feed) -> DataFrame:
@@ -400,10 +456,11 @@ def _stored_facts(
     return layer
 
 
-def _profile_loads(rows: DataFrame, feed: Feed) -> DataFrame:
+def _profile_loads(rows: DataFrame, feed: Feed, *further: Column) -> DataFrame:
     texts = [F.col(name) for name in feed.columns]
     return rows.groupBy(F.lit(feed.channel).alias("channel"), "ta_insert_dt").agg(
         F.count("*").alias("row_count"),
+        *further,
         F.sum(_added(text.isNull() for text in texts)).alias("null_values"),
         F.sum(_added(text.eqNullSafe("") for text in texts)).alias("empty_values"),
         F.sum(F.length(F.concat_ws("", *texts))).alias("characters"),

@@ -12,7 +12,10 @@ RUN_TIME = object()
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `parent` names the table whose key of the same name the column points at."""
+    """A column. `parent` names the table whose key of the same name the column points at.
+
+    `formula` is the SQL with which a database computes the column itself.
+    """
 
     name: str
     type: DataType
@@ -20,6 +23,7 @@ class Field:
     max_length: int | None = None
     default: object = None
     parent: str | None = None
+    formula: str | None = None
 
 
 @dataclass(frozen=True)
