@@ -10,13 +10,12 @@ import json
 import string
 import uuid
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import materialize, scratch_location
+from tillhouse.scratch import materialize, scratch_location, scratch_scope
 from tillhouse.session import apply_runtime_settings, shuffle_partitions
 from tillhouse.sources.files import Folder
 
@@ -97,13 +96,15 @@ class LineIndex:
         if batch > expected:
             raise ValueError(f"Batch {expected} must come before batch {batch}")
         if batch == expected:
-            entries = self.unsettled(lines).withColumn("batch", F.lit(batch))
-            self._write(entries, range(batch, batch + 1))
+            with scratch_scope(self._spark):
+                entries = self.unsettled(lines).withColumn("batch", F.lit(batch))
+                self._write(entries, range(batch, batch + 1))
         self._compact()
 
     def unsettled(self, lines: DataFrame) -> DataFrame:
         """One entry for each hash of a batch that no run shows to be repeated already."""
-        entries = (
+        # Stored, or the optimizer would move the joins below the count and gather hot lines.
+        entries = materialize(
             lines.select("line_hash", "id")
             .distinct()
             .groupBy("line_hash")
@@ -126,9 +127,10 @@ class LineIndex:
             self._write(self._merged(newest), range(newest[0].start, newest[-1].stop))
 
     def _merged(self, runs: list[range]) -> DataFrame:
-        parts = [self._read(run) for run in runs] or [self._spark.createDataFrame([], _RUN_COLUMNS)]
+        # One plain scan: Spark 4.1 takes a union of bucketed scans to be co-located when it is not.
         return (
-            reduce(DataFrame.union, parts)
+            self._spark.read.schema(_RUN_COLUMNS)
+            .parquet(*(self._run_folder(run).location for run in runs))
             .groupBy("line_hash")
             .agg(
                 F.sum("documents").alias("documents"),
