@@ -38,6 +38,8 @@ PARKED = "parked_lines"
 LATEST_PRODUCTS = "latest_products"
 PRODUCT_ATTRIBUTES = ("product_name", "product_supplier", "category", "sub_category")
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def staged_stream(
     spark: SparkSession, staging: str, *feeds: Feed, max_bytes_per_batch: int | None = None
@@ -62,7 +64,7 @@ def stage_feed(
         with scratch_scope(spark):
             load_arrivals(table, landing, materialize(batch, spark))
 
-    listing = stream_reader(spark).format("binaryFile").schema("path string")
+    listing = stream_reader(spark).format("binaryFile").schema(_FILE_LISTING)
     files = listing.load(landing, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file")
     )
