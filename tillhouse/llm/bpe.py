@@ -98,9 +98,8 @@ class Vocabulary:
         ids = np.array(ids, np.int32)
         return list_array(ids, np.searchsorted(self._byte_offsets(ids), bytes_of(segments)[1]))
 
-    def encode_with_offsets(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each text, and the characters that each token touches."""
-        encoded = self.encode(texts)
+    def character_offsets(self, texts: pa.Array, encoded: pa.Array) -> pa.Array:
+        """For each token of the encoded texts, the range of the characters that it touches."""
         (ids, offsets), (data, bounds) = values_of(encoded), bytes_of(texts)
         begun, at = offsets_of(_begins_character(data)), self._byte_offsets(ids)
         before_text = np.repeat(begun[bounds[:-1]], np.diff(offsets))
@@ -108,7 +107,7 @@ class Vocabulary:
             start=(begun[at[:-1] + 1] - 1 - before_text).astype(np.int32),
             end=(begun[at[1:]] - before_text).astype(np.int32),
         )
-        return struct_array(token_ids=encoded, token_offsets=list_array(spans, offsets))
+        return list_array(spans, offsets)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
@@ -135,32 +134,38 @@ def _segment_offsets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, offsets: bool = False, text_column: str = "text"
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    offsets: bool = False,
+    round_trip: bool = False,
+    text_column: str = "text",
 ) -> DataFrame:
-    """Add `token_ids` and, if asked, `token_offsets`: each token's `start` and `end` in the text.
+    """Add `token_ids`. Each row is encoded whole and on its own; null and empty texts have no ids.
 
-    Offsets count code points from 0 and exclude the end; tokens that share a character all cover it.
-    Null and empty texts have no tokens. Each row is encoded on its own, whole and without a shuffle.
+    With `offsets`, `token_offsets` holds each token's `start` and `end` in code points from 0, the end
+    excluded; tokens that share a character all cover it. With `round_trip`, the same worker decodes
+    the ids again into `decoded_bytes`, which takes half the memory of a separate `decode`.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
-    if not offsets:
-        ids = per_text(
-            spark,
-            text_column,
-            lambda texts: shared.value.encode(texts),
-            "array<int>",
-            _PORTION_BYTES,
-        )
-        return documents.withColumn("token_ids", ids)
-    both = per_text(
-        spark,
-        text_column,
-        lambda texts: shared.value.encode_with_offsets(texts),
-        "struct<token_ids: array<int>, token_offsets: array<struct<start: int, end: int>>>",
-    )
-    return documents.withColumn("token_ids", both).withColumns(
-        {name: F.col("token_ids")[name] for name in ("token_ids", "token_offsets")}
+    types = {"token_ids": "array<int>"}
+    if offsets:
+        types["token_offsets"] = "array<struct<start: int, end: int>>"
+    if round_trip:
+        types["decoded_bytes"] = "binary"
+
+    def compute(texts: pa.Array) -> pa.Array:
+        results = {"token_ids": shared.value.encode(texts)}
+        if offsets:
+            results["token_offsets"] = shared.value.character_offsets(texts, results["token_ids"])
+        if round_trip:
+            results["decoded_bytes"] = shared.value.decode(results["token_ids"])
+        return struct_array(**results)
+
+    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    encoded = per_text(spark, text_column, compute, f"struct<{fields}>", _PORTION_BYTES)
+    return documents.withColumn("token_ids", encoded).withColumns(
+        {name: F.col("token_ids")[name] for name in types}
     )
 
 

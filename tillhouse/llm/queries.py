@@ -151,9 +151,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select("doc_id", *token_digests())
+    documents = read_table(spark, data_dir, "documents")
+    encoded = bpe.encode(documents, standard_vocabulary(), round_trip=True)
+    return encoded.select("doc_id", *token_digests())
 
 
 def token_digests() -> list[Column]:
