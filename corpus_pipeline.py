@@ -47,9 +47,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with their number and digests of them and of their decoding."""
-    vocabulary = queries.standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", *queries.token_digests(), "token_ids")
+    encoded = bpe.encode(docs, queries.standard_vocabulary(), round_trip=True)
+    return encoded.select("doc_id", *queries.token_digests(), "token_ids")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
