@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import absent_from, with_group_totals
@@ -50,11 +50,21 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark, confi
         "web_to_store_follow_up",
         "product_abc_classes",
         "row_id_gaps",
+        "return_matches",
+        "stage_online_feed",
     ],
 )
-def test_no_single_task_no_nested_loop_and_no_python(spark, small_dir, name):
-    found = plan(QUERIES[name](spark, small_dir))
-    assert not re.search("SinglePartition|NestedLoop|Cartesian|EvalPython", found)
+def test_no_single_task_no_nested_loop_and_no_python(spark, small_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *arguments, **options):
+        plans.append(plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    plans.append(plan(QUERIES[name](spark, small_dir)))
+    assert len(plans) > 1
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|EvalPython", "".join(plans))
 
 
 def test_facts_are_numbered_within_the_shuffle_that_joins_their_offsets(spark, small_dir):
