@@ -66,6 +66,13 @@ def record(feed: Feed, values: dict) -> str:
     return ";".join(field(values[name]) for name in feed.columns)
 
 
+def archived(feed: Feed, rows: Iterable[dict], delivered_at: datetime = MONDAY) -> list[dict]:
+    """Lines as the archived records of one file."""
+    origin = {"file_name": "a.csv", "delivered_at": delivered_at}
+    numbered = enumerate(rows, start=2)
+    return [{**origin, "record_no": n, "record_text": record(feed, row)} for n, row in numbered]
+
+
 def write_file(path: Path, feed: Feed, rows: Iterable[dict | str], ending: str = "\n") -> str:
     """Write lines, or raw records, below a header, and return the file's folder."""
     records = (row if isinstance(row, str) else record(feed, row) for row in rows)

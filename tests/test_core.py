@@ -106,7 +106,8 @@ def test_products_do_not_depend_on_how_loads_fall_into_runs(spark, tmp_path):
     for web, shop in runs:
         online, offline, layer = online + web, offline + shop, Layer(spark, tmp_path)
         staged = lines(spark, online, offline)
-        products = CoreLoad(layer, FIRST_RUN).write_catalogue(staged, claim_new_lines(layer, staged))
+        arrived = claim_new_lines(layer, staged)
+        products = CoreLoad(layer, FIRST_RUN).write_catalogue(staged, arrived)
         layer.commit()
     assert sorted(products.drop("product_supplier", "subcategory_id").collect()) == [
         ("A", "new", "online_web_store", first.replace(hour=1), second),

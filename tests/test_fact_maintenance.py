@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import MONDAY, line, lines, record, staged, write_tables
+from tests.builders import MONDAY, archived, line, lines, staged, write_tables
 from tests.comparison import assert_same_table, bag, open_tables
 from tillhouse.dataset import Dataset
 from tillhouse.definitions import definition
@@ -33,7 +33,8 @@ def test_an_amount_is_rounded_once(spark, tmp_path):
 
 def test_a_line_with_an_unknown_member_is_dropped_and_leaves_no_gap(spark):
     dimensions = star.build_dimensions(lines(spark, [line()]), star.KEYED_DIMENSIONS)
-    changes = [{}, {"customer_id": "?"}, {"product_id": "?"}, {"geo_city": "?"}, {"order_date": "?"}, {}]
+    unknown = ("customer_id", "product_id", "geo_city", "order_date")
+    changes = [{}, *({name: "?"} for name in unknown), {}]
     rows = [line(row_id=str(n), order_id=str(n), **change) for n, change in enumerate(changes)]
     facts = star.build_fact(lines(spark, rows), dimensions)
     assert sorted(facts.select("sales_id", "order_id").collect()) == [(1, "0"), (2, "5")]
@@ -69,10 +70,7 @@ def test_the_last_usable_correction_replaces_all_facts_of_its_line(spark, tmp_pa
         line(row_id="3", quantity="5"),
         line(row_id="never staged"),
     ]
-    records = [
-        {"file_name": "a", "record_no": n, "delivered_at": NEXT_WEEK, "record_text": record(ONLINE, r)}
-        for n, r in enumerate(delivered, start=2)
-    ]
+    records = archived(ONLINE, delivered, NEXT_WEEK)
     data = Dataset(spark, write_tables(tmp_path, stg_online=stored, online_csv=records))
     before = mart.extend_mart(data.staged(), tmp_path / "mart")
     after, again = (

@@ -105,7 +105,7 @@ def test_a_running_stream_picks_up_loads_and_keeps_few_state_stores(spark, tmp_p
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
-def test_starting_a_stream_never_changes_the_callers_session(spark, tmp_path, configure, monkeypatch):
+def test_a_stream_never_changes_the_callers_session(spark, tmp_path, configure, monkeypatch):
     setting = "spark.sql.shuffle.partitions"
     configure({setting: "500"})
     monkeypatch.setattr(sink, "start", lambda *_: spark.conf.get(setting))

@@ -1,7 +1,7 @@
 """Checks and reports against rows worked out by hand, with their ties, nulls and boundaries.
 
-Unless a case says otherwise, a line is of 5 January 2024 and sells 2 units for 100, with a discount of
-0.1, a profit of 30 and freight of 5.
+Unless a case says otherwise, a line is of 5 January 2024 and sells 2 units for 100, with a discount
+of 0.1, a profit of 30 and freight of 5.
 """
 
 from collections import Counter
@@ -10,20 +10,17 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import MONDAY, line, record, write_tables
+from tests.builders import archived, line, write_tables
 from tillhouse.registry import QUERIES
 from tillhouse.sources.feeds import ONLINE
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a named query on some online and offline lines, and on lines delivered by the web store."""
+    """Run a named query on some staged lines, and on lines that the web store has delivered."""
 
     def query(name: str, online=(), offline=(), delivered=(), **others):
-        records = [
-            {"file_name": "a", "record_no": n, "delivered_at": MONDAY, "record_text": record(ONLINE, r)}
-            for n, r in enumerate(delivered, start=2)
-        ]
+        records = archived(ONLINE, delivered)
         tables = {"stg_online": list(online), "stg_offline": list(offline), "online_csv": records}
         return QUERIES[name](spark, write_tables(tmp_path, **tables, **others))
 
@@ -45,22 +42,26 @@ def assert_rows(result, columns: str, *expected: tuple) -> None:
 
 
 def test_dates_come_once_and_in_ascending_order(run, many_partitions):
-    days = ["31.12.9999", "5.3.2024", "05.03.2024", "31.2.2024", *(f"1.1.{y}" for y in range(2009, 2000, -1))]
+    days = ["31.12.9999", "5.3.2024", "05.03.2024", "31.2.2024"]
+    days += [f"1.1.{year}" for year in range(2009, 2000, -1)]
     rows = run("dim_date", table("order_date", *zip(days))).collect()
     assert [row.date_id for row in rows] == [*range(20010101, 20100101, 10000), 20240305, 99991231]
     assert rows[-2] == (20240305, date(2024, 3, 5), 5, 3, "March", 1, 2024)
 
 
 def test_missing_values_count_after_cleansing_and_shop_keys_only_offline(run):
-    online = table("order_id quantity store_id geo_postalcode", ("", "x", None, None), (None, "1", None, "1"))
+    columns = "order_id quantity store_id geo_postalcode"
+    online = table(columns, ("", "x", None, None), (None, "1", None, "1"))
     result = run("check_not_null", online, [line(cashier_id=None)] * 2)
     missing = [("Online", "1", "quantity"), ("Online", "2", "order_id")]
-    assert_rows(result, "channel row_id column_name", *missing, *[("Offline", "1", "cashier_id")] * 2)
+    missing += [("Offline", "1", "cashier_id")] * 2
+    assert_rows(result, "channel row_id column_name", *missing)
 
 
 def test_keys_repeat_by_line_in_staging_and_by_distinct_attributes_elsewhere(run):
     online = table("row_id product_name", ("1", "pan"), ("1", "pan"), (None, "pan "), (None, None))
-    assert_rows(run("check_primary_key", online), "*", ("stg_online", "1", 2, 2), ("product", "product_", 3, 4))
+    repeated = [("stg_online", "1", 2, 2), ("product", line()["product_id"], 3, 4)]
+    assert_rows(run("check_primary_key", online), "*", *repeated)
 
 
 def test_a_null_id_has_no_parent_to_miss_but_a_null_place_has(run):
@@ -85,7 +86,8 @@ def test_the_partition_range_includes_its_start_and_not_its_end(run):
 
 def test_gaps_ignore_leading_zeros_and_ids_that_are_no_numbers(run):
     ids = zip(["1", "003", "3", " 5", "x", None, "7"])
-    assert_rows(run("row_id_gaps", table("row_id", *ids)), "*", ("Online", 2, 2, 1), ("Online", 4, 6, 3))
+    result = run("row_id_gaps", table("row_id", *ids))
+    assert_rows(result, "*", ("Online", 2, 2, 1), ("Online", 4, 6, 3))
 
 
 def test_a_correction_names_the_columns_in_which_it_differs_from_every_counterpart(run):
@@ -93,7 +95,8 @@ def test_a_correction_names_the_columns_in_which_it_differs_from_every_counterpa
     staged = table(columns, ("1", "a", "1"), ("1", "b", None))
     delivered = table(columns, ("1", "b", None), ("1", "b", "1"), ("1", "c", ""), ("2", "c", ""))
     result = run("ignored_corrections", staged, delivered=delivered)
-    assert_rows(result, "record_no staged_rows changed_columns", (3, 2, ""), (4, 2, "order_id,sales"))
+    edits = [(3, 2, ""), (4, 2, "order_id,sales")]
+    assert_rows(result, "record_no staged_rows changed_columns", *edits)
 
 
 def test_margin_counts_only_lines_with_a_profit_and_growth_needs_a_base(run):
@@ -153,7 +156,7 @@ def test_tied_stores_share_a_rank_and_null_is_a_type(run):
 
 
 def test_cohorts_count_calendar_months_across_channels(run):
-    online = table("customer_id order_date", ("A", "1.1.2024"), ("A", "2.1.2024"), ("B", "1.12.2023"))
+    online = table("customer_id order_date", *zip("AAB", ["1.1.2024", "2.1.2024", "1.12.2023"]))
     result = run("cohort_retention", online, [line(customer_id="A", order_date="31.12.2023")])
     december = date(2023, 12, 1)
     assert_rows(result, "*", (december, 0, 2, 2, 1, 200), (december, 1, 2, 1, 0.5, 200))
@@ -185,7 +188,8 @@ def test_the_previous_mix_is_that_of_the_year_just_before(run):
 
 
 def test_a_store_visit_follows_within_thirty_days_inclusive(run):
-    online = table("order_id order_date", *zip("abcd", ["31.12.2023", "1.1.2024", "31.1.2024", "1.2.2024"]))
+    days = ["31.12.2023", "1.1.2024", "31.1.2024", "1.2.2024"]
+    online = table("order_id order_date", *zip("abcd", days))
     shops = table("order_date store_id", *(("31.1.2024", store) for store in (None, "b", "Z")))
     assert_rows(
         run("web_to_store_follow_up", online, shops),
@@ -238,7 +242,8 @@ def test_a_cashier_is_compared_with_the_others_of_the_same_store(run):
 def test_a_null_place_is_a_group_and_not_a_subtotal(run):
     result = run("geography_sales_rollup", table("geo_market sales", (None, "25"), ("M", "75")))
     shares = [(0, None, 1, 100, None), (1, None, 1, 25, 0.25), (1, "M", 1, 75, 0.75)]
-    assert_rows(result.where("depth < 2"), "depth market order_count sales_amount share_of_parent", *shares)
+    columns = "depth market order_count sales_amount share_of_parent"
+    assert_rows(result.where("depth < 2"), columns, *shares)
 
 
 def test_the_cube_takes_its_labels_from_the_dimensions(run):
@@ -252,14 +257,14 @@ def test_the_cube_takes_its_labels_from_the_dimensions(run):
 
 
 def test_null_and_empty_devices_stay_apart(run):
-    online = table("device_type session_id sales", (None, None, "30"), ("", "V", "10"), ("", "V", "10"))
+    online = table("device_type session_id sales", (None, None, "30"), *[("", "V", "10")] * 2)
     columns = "device_type session_count average_order_value share_of_year"
     assert_rows(run("device_payment_mix", online), columns, (None, 0, 30, 0.6), ("", 1, 20, 0.4))
 
 
 def test_an_outlier_lies_strictly_beyond_five_times_the_lower_median(run):
     prices = ["1,99", "2", "10", "10", "10", "12", "12", "12", "50", "50,01"]
-    result = run("unit_price_outliers", table("sales quantity", *((price, "1") for price in prices)))
+    result = run("unit_price_outliers", [line(sales=price, quantity="1") for price in prices])
     assert_rows(result, "unit_price median_price direction", (1.99, 10, "low"), (50.01, 10, "high"))
 
 

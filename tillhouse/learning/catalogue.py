@@ -45,10 +45,11 @@ def _groups_of_other_names(named: DataFrame, name: Column) -> list[Column]:
     """For a fold that holds all labels: the groups of the two commonest names, except one's own."""
     labelled = named.dropna(subset=PRODUCT_GROUP).groupBy(name.alias("name"))
     commonest = labelled.agg(F.min(F.struct(*PRODUCT_GROUP)), F.count("*").alias("products"))
-    return [
-        F.when(name != other, F.struct(*(F.lit(group[level]).alias(level) for level in PRODUCT_GROUP)))
-        for other, group, _ in commonest.orderBy(F.desc("products"), "name").take(2)
-    ]
+    fallbacks = []
+    for other, group, _ in commonest.orderBy(F.desc("products"), "name").take(2):
+        levels = (F.lit(group[level]).alias(level) for level in PRODUCT_GROUP)
+        fallbacks.append(F.when(name != other, F.struct(*levels)))
+    return fallbacks
 
 
 def _votes(mentions: DataFrame, folds: int, doubt: float) -> DataFrame:

@@ -47,9 +47,9 @@ def neighbour_counts(
 ) -> DataFrame:
     """`item` and `neighbours`: how many other items share a basket with it, if any do.
 
-    That is the size of the union of the item's baskets, less one. Items that lie in exactly the same
-    large baskets form a group, for which the union of those is counted once. Small baskets then add
-    the partners whose group shares no large basket with the item's.
+    That is the size of the union of the item's baskets, less one. Items that lie in exactly the
+    same large baskets form a group, for which the union of those is counted once. Small baskets
+    then add the partners whose group shares no large basket with the item's.
     """
     sized = materialize(_with_sizes(members))
     large, others = sized.where(F.col("size") > small), sized.where(F.col("size") <= small)
@@ -82,12 +82,12 @@ def _apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
     """The `item` of each pair whose `group` and `other` group share no basket of `grouped`."""
     in_both = F.isnotnull("group") & F.isnotnull("other")
     # Groups sort by their number of baskets, so it is the shorter list that is walked.
-    ordered = pairs.where(in_both).select(
-        "item", F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")
-    )
-    visits = lookup(grouped, ordered.select("group", "other").distinct(), ["group"], "inner")
+    both = ["group", "other"]
+    ordered = pairs.where(in_both).select("item", F.least(*both), F.greatest(*both))
+    ordered = ordered.toDF("item", *both)
+    visits = lookup(grouped, ordered.select(*both).distinct(), ["group"], "inner")
     meeting = present_in(visits, grouped.toDF("basket", "other"), ["basket", "other"])
-    strangers = absent_from(ordered, meeting.select("group", "other").distinct(), ["group", "other"])
+    strangers = absent_from(ordered, meeting.select(*both).distinct(), both)
     return pairs.where(~in_both).select("item").union(strangers.select("item"))
 
 

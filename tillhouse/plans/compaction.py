@@ -12,7 +12,7 @@ from tillhouse.sources.layer import Layer
 
 
 def compare_storage(before: Layer, after: Layer) -> DataFrame:
-    """Per year: the writes that held it, rows and files in both versions, and the facts that differ."""
+    """Per year: the loads that held it, both versions' rows and files, and the changed facts."""
     both = stack(
         layer.read(FCT_SALES.name).withColumns({"file": F.input_file_name(), "sign": F.lit(sign)})
         for layer, sign in ((before, -1), (after, 1))

@@ -97,8 +97,9 @@ class CoreLoad:
     def write_catalogue(self, lines: DataFrame, arrived: DataFrame) -> DataFrame:
         """Write categories, sub-categories and products, and return the products.
 
-        `lines` are all of staging, and `arrived` the new ones among them. Loads can come out of time
-        order, so the products that they mention are replayed from their origins; the others stay.
+        `lines` are all of staging, and `arrived` the new ones among them. Loads can come out of
+        time order, so the products that they mention are replayed from their origins; the others
+        stay.
         """
         layer, name, key = self.layer, tables.PRODUCTS.name, tables.PRODUCTS.key
         origins, untouched = self._before[name], []

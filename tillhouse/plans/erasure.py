@@ -1,8 +1,8 @@
 """Erasing the names and phones of long-inactive customers, while every sale and key stays.
 
-The library never deletes what it was pointed at. So the erased tables are written beside the old ones,
-and the job names the folders that still hold erased values. The erasure is complete once their owner
-has removed them.
+The library never deletes what it was pointed at. So the erased tables are written beside the old
+ones, and the job names the folders that still hold erased values. The erasure is complete once
+their owner has removed them.
 """
 
 from collections.abc import Sequence
@@ -46,8 +46,9 @@ def erase_lapsed_customers(
 ) -> Erasure:
     """Erase the customers of whom no line was staged at or after `cutoff`.
 
-    The mart's customers and the normalised layer's history get a new version. Staging is append-only,
-    so `new_staging` takes its place, with its record of deliveries but without its quarantine.
+    The mart's customers and the normalised layer's history get a new version. Staging is
+    append-only, so `new_staging` takes its place, with its record of deliveries but without its
+    quarantine.
     """
     data, report_location = Dataset(spark, staging), scratch_location(spark, "erasure")
     with scratch_scope(spark):
@@ -77,8 +78,9 @@ def erase_lapsed_customers(
 
 def lapsed_customers(staged: DataFrame, cutoff: datetime) -> DataFrame:
     """Each `customer_id` whose last line was staged before `cutoff`, marked `lapsed`."""
-    last_seen = staged.dropna(subset="customer_id").groupBy("customer_id")
-    return last_seen.agg((F.max("ta_insert_dt") < wall_time(cutoff)).alias("lapsed")).where("lapsed")
+    by_customer = staged.dropna(subset="customer_id").groupBy("customer_id")
+    lapsed = (F.max("ta_insert_dt") < wall_time(cutoff)).alias("lapsed")
+    return by_customer.agg(lapsed).where("lapsed")
 
 
 def erased(rows: DataFrame, lapsed: DataFrame, personal: Sequence[str]) -> DataFrame:
@@ -96,9 +98,10 @@ def _compared(label: str, old: DataFrame, new: DataFrame, personal: Sequence[str
 
 def _report(rows: DataFrame, lapsed: DataFrame) -> DataFrame:
     labels = [*(feed.staging_table for feed in FEEDS), DIM_CUSTOMER.name, HISTORY_LABEL]
+    every_table = listed(rows.sparkSession, "table_name", labels)
     is_new, is_lapsed = F.col("is_new"), F.col("is_new") & F.col("lapsed")
     return (
-        stack([lookup(rows, lapsed, ["customer_id"]), listed(rows.sparkSession, "table_name", labels)])
+        stack([lookup(rows, lapsed, ["customer_id"]), every_table])
         .groupBy("table_name")
         .agg(
             F.count_if(is_new).alias("row_count"),

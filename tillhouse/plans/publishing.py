@@ -1,7 +1,7 @@
 """Publishing a star schema from the normalised layer, without reading staging again.
 
-Unlike the mart that is built straight from staging, this one has a customer row for every version, so
-a fact shows the customer as they were on the day of its order.
+Unlike the mart that is built straight from staging, this one has a customer row for every version,
+so a fact shows the customer as they were on the day of its order.
 """
 
 from collections.abc import Mapping
@@ -31,7 +31,8 @@ NO_LOCATION = 0
 def publish_from_core(spark: SparkSession, core_location: str, mart_location: str) -> Layer:
     """Replace a mart of this kind in one commit. Items outside its live years are quarantined.
 
-    Customer versions, addresses and order items keep the keys that they have in the normalised layer.
+    Customer versions, addresses and order items keep the keys that they have in the normalised
+    layer.
     """
     source, mart = Layer(spark, core_location), Layer(spark, mart_location)
     core = {table.name: source.read(table.name) for table in tables.CORE_TABLES}
@@ -56,7 +57,11 @@ def publish_from_core(spark: SparkSession, core_location: str, mart_location: st
 def sales_by_segment_and_place(mart: Layer) -> DataFrame:
     """A mart's yearly totals by channel, customer segment, market and category."""
     facts = mart.read(tables.FCT_SALES.name)
-    shown = [(star.CUSTOMER, "segment"), (star.GEOGRAPHY, "market"), (star.PRODUCT, "category_name")]
+    shown = [
+        (star.CUSTOMER, "segment"),
+        (star.GEOGRAPHY, "market"),
+        (star.PRODUCT, "category_name"),
+    ]
     for dimension, attribute in shown:
         members = mart.read(dimension.table.name).select(dimension.key, attribute)
         facts = lookup(facts, members, [dimension.key])

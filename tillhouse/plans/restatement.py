@@ -43,8 +43,9 @@ def corrections(data: Dataset) -> DataFrame:
 def restate(corrected: DataFrame, location: str) -> Layer:
     """Replace all facts of each corrected line by one from its last usable correction.
 
-    Other facts keep their keys and values, and only years that lose a fact are rewritten. Corrections
-    that are no valid sales are quarantined. Those that were applied before change nothing.
+    Other facts keep their keys and values, and only years that lose a fact are rewritten.
+    Corrections that are no valid sales are quarantined. Those that were applied before change
+    nothing.
     """
     mart = Layer(corrected.sparkSession, location)
     years = live_years(mart)

@@ -1,7 +1,8 @@
 """Tying returns to the sales that they reverse, so that net sales fall in the month of the sale.
 
-Candidates are never listed. Sales are reduced to one row per product, day and order or customer, and
-an as-of join finds the latest on or before each return, however often a product or customer occurs.
+Candidates are never listed. Sales are reduced to one row per product, day and order or customer,
+and an as-of join finds the latest on or before each return, however often a product or customer
+occurs.
 """
 
 from pyspark.sql import DataFrame

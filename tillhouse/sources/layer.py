@@ -130,7 +130,7 @@ class Layer:
         self.version = version
 
     def unlisted_folders(self, *names: str) -> list[str]:
-        """Folders of superseded or stopped writes to some or all tables, to clear when no job runs."""
+        """Superseded or stopped writes to the named tables, or all, to clear when no job runs."""
         unlisted = []
         for name in names or self._root.names("[^_]*"):
             table = self._root / name

@@ -94,7 +94,7 @@ class StagingTable:
         load.commit()
 
     def succeed(self, former: "StagingTable", rows: DataFrame) -> None:
-        """Start this table with `rows`, in place of one whose deliveries must not be loaded again."""
+        """Start this table with `rows`, in place of one whose deliveries are then not repeated."""
         if self.folder.names("[^_.]*"):
             raise FileExistsError(f"{self.folder.location} already holds rows")
         load = PendingLoad(self, "import")
