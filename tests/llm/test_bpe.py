@@ -17,6 +17,7 @@ from tillhouse.llm.queries import standard_vocabulary
 # The split pattern that goes with the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = [*"aé漢😀'.1٣ \n\t\r\0\x1c\x85\xa0 ́", "  ", "'s", "'LL", " the", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def expected_ids():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=6))
+@given(st.lists(TEXTS, min_size=1, max_size=6))
 def test_ids_offsets_and_round_trip_of_awkward_texts(vocabulary, expected_ids, texts):
     batch = pa.array([text.encode() for text in texts])
     ids = vocabulary.encode(batch)
@@ -54,12 +55,13 @@ def test_a_table_is_encoded_and_decoded_row_by_row(spark, vocabulary, expected_i
 
 
 def test_tokens_that_split_a_character_all_cover_it(spark, vocabulary):
-    row = bpe.encode(documents(spark, [(1, "a😀")]), vocabulary, offsets=True, round_trip=True).first()
+    table = documents(spark, [(1, "a😀")])
+    row = bpe.encode(table, vocabulary, offsets=True, round_trip=True).first()
     assert list(map(tuple, row.token_offsets)) == [(0, 1), (1, 2), (1, 2)]
     assert row.decoded_bytes == "a😀".encode()
 
 
-def test_broken_characters_and_unknown_ids_decode_to_the_replacement(spark, vocabulary, expected_ids):
+def test_broken_characters_and_unknown_ids_are_replaced(spark, vocabulary, expected_ids):
     ids = expected_ids("a😀")
     lists = [ids[:-1], [ids[0], 10**6, -1, None], [], None]
     table = spark.createDataFrame([(each,) for each in lists], "token_ids array<int>").coalesce(1)

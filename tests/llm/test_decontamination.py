@@ -40,7 +40,8 @@ def test_every_shared_window_is_found_and_nothing_else(spark, many_partitions, g
     rows = [(n, prose(100 + n, chance.randint(1, 300), vocabulary=3)) for n in range(30)]
     rows += [(40 + at, "x " + ",\n".join(leak[at : at + 10]).upper()) for at in range(21)]
     rows += [(70, " ".join(leak[:9])), (71, " ".join(leak[9:18])), (72, "écoute"), (73, "Écoute")]
-    rows += [(74, None), (75, ""), (None, "No_id, here"), (76, "la " * 5000), rows[0], (0, "Écoute")]
+    rows += [(74, None), (75, ""), (None, "No_id, here"), (76, "la " * 5000)]
+    rows += [rows[0], (0, "Écoute")]
 
     table = with_clashing_columns(documents(spark, rows))
     found = Counter()

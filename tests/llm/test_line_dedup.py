@@ -44,7 +44,8 @@ def test_any_number_of_batches_gives_the_brute_force_result(spark, many_partitio
     rows += [(-1, "\n".join(["abcd", "x"] * 20_000))]
     table = with_clashing_columns(documents(spark, rows))
     result = deduplicate_lines(table, RULE, batches).collect()
-    assert Counter((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in result) == by_brute_force(rows)
+    found = Counter((row.doc_id, row.text, row.n_lines, row.n_dropped) for row in result)
+    assert found == by_brute_force(rows)
     assert keeps_clashing_columns(result)
 
 

@@ -42,7 +42,8 @@ def test_archived_pages_keep_their_lengths_and_digests(spark, tmp_path):
     htmls = ["é", None, "é", ""]
     pages = pa.table({"page_id": [4, 3, 2, 1], "url": ["u"] * 4, "html": htmls})
     pq.write_table(pages, tmp_path / "pages.parquet")
-    letter, empty = (base64.b32encode(hashlib.sha1(x.encode()).digest()).decode() for x in ("é", ""))
+    digests = (hashlib.sha1(html.encode()).digest() for html in ("é", ""))
+    letter, empty = (base64.b32encode(digest).decode() for digest in digests)
     assert sorted(map(tuple, queries.warc_round_trip(spark, str(tmp_path)).collect())) == [
         (1, 0, empty, "response", None, None),
         (2, 2, letter, "response", None, None),
@@ -88,9 +89,9 @@ def write_corpus(folder: Path, texts: dict, toxic: dict, items: list[str]) -> st
         "documents": {
             "doc_id": pa.array(texts, pa.int64()),
             "text": pa.array(texts.values(), pa.string()),
-            "n_chars": pa.array([text and len(text) or None for text in texts.values()], pa.int64()),
+            "n_chars": pa.array([len(text or "") for text in texts.values()], pa.int64()),
         },
-        "labels": {"doc_id": pa.array(toxic, pa.int64()), "toxic": pa.array(toxic.values(), "int32")},
+        "labels": {"doc_id": pa.array(toxic, "int64"), "toxic": pa.array(toxic.values(), "int32")},
         "benchmark": {
             "item_id": pa.array(range(len(items)), pa.int64()),
             "text": pa.array(items, pa.string()),

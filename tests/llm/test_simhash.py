@@ -87,13 +87,14 @@ def test_probing_loses_no_link_in_crowded_buckets(spark, monkeypatch, distance,
         flipped = chance.sample(range(63), chance.randint(1, distance + 1))
         values.append(chance.choice(values) ^ sum(1 << bit for bit in flipped))
     values = set(values)
-    table = materialize(spark.createDataFrame([(v,) for v in values], "fingerprint long").coalesce(2))
+    table = materialize(spark.createDataFrame(zip(values), "fingerprint long").coalesce(2))
     links = hamming.spanning_links(table, distance, tile_rows=100).collect()
     assert classes(values, links) == classes(values, near_pairs(values, distance))
 
 
 def test_thresholds_steer_around_a_crowded_partition(spark):
-    varied = spark.range(20_000, numPartitions=2).selectExpr("shiftleft(xxhash64(id), 16) fingerprint")
+    hashes = spark.range(20_000, numPartitions=2).selectExpr("shiftleft(xxhash64(id), 16)")
+    varied = hashes.toDF("fingerprint")
     plan = hamming.ProbePlan.fit(varied, 3)
     thresholds = plan.thresholds(np.array([varied.first()[0]]))[:, 0]
     crowded = [set(bits) == set(range(16)) for bits in plan.partitions]

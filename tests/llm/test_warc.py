@@ -44,7 +44,8 @@ def test_every_page_comes_back_and_equal_payloads_are_stored_once(spark, tmp_pat
     (archive,) = (tmp_path / "with space").glob("*.warc.zst")
     assert archive.read_bytes()[:4] == b"\x5d\x2a\x4d\x18"
 
-    records = warc.resolve_revisits(warc.read_archives(spark, folder), "page_id", "payload").collect()
+    records = warc.read_archives(spark, folder)
+    records = warc.resolve_revisits(records, "page_id", "payload").collect()
     assert {record.problem for record in records} == {None}
     restored = Counter((r.page_id, (r.original or r).payload.decode()) for r in records)
     assert restored == Counter((page_id, html or "") for page_id, _, html in rows)
@@ -59,7 +60,8 @@ def test_every_page_comes_back_and_equal_payloads_are_stored_once(spark, tmp_pat
 def test_small_payloads_can_be_exempt_from_revisits(spark, many_partitions, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     warc.write_archives(pages(spark, rows), str(tmp_path), NOON, min_revisit_bytes=3)
-    types = dict(warc.read_archives(spark, str(tmp_path)).select("page_id", "record_type").collect())
+    records = warc.read_archives(spark, str(tmp_path))
+    types = dict(records.select("page_id", "record_type").collect())
     assert types == {1: "response", 2: "response", 3: "response", 4: "revisit"}
 
 
@@ -94,7 +96,8 @@ def test_damage_is_reported_and_costs_no_other_record(damaged, problem):
 
 
 def test_raw_dictionaries_extension_frames_and_folded_fields_are_read():
-    dictionary = zstandard.train_dictionary(2048, [prose(n, 50).encode() + SOUND for n in range(99)])
+    samples = [prose(n, 50).encode() + SOUND for n in range(99)]
+    dictionary = zstandard.train_dictionary(2048, samples)
     record = SOUND.replace(b"WARC-Date", b"Note: one\r\n\ttwo\r\nwarc-date")
     compressed = zstandard.ZstdCompressor(dict_data=dictionary).compress(record)
     lead = b"\x5d\x2a\x4d\x18" + len(dictionary).to_bytes(4, "little") + dictionary.as_bytes()

@@ -82,7 +82,7 @@ def unaligned_words(data: np.ndarray) -> np.ndarray:
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct row of non-negative integers occurs, in sorted order, and each row's rank.
+    """Where each distinct row of non-negative integers occurs, in order, and each row's rank.
 
     Columns are packed into one sort key, which is replaced by its ranks whenever it would overflow.
     """

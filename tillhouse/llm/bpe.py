@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with the `tokenizers` library over Arrow batches.
 
-The library works on characters, so every byte is spelt as one printable character. Decoding reverses
-that table. A token can end in the middle of a UTF-8 character, so bytes are always joined before
-they are read as text, and offsets widen to whole characters.
+The library works on characters, so every byte is spelt as one printable character. Decoding
+reverses that table. A token can end in the middle of a UTF-8 character, so bytes are always joined
+before they are read as text, and offsets widen to whole characters.
 """
 
 import base64
@@ -142,9 +142,9 @@ def encode(
 ) -> DataFrame:
     """Add `token_ids`. Each row is encoded whole and on its own; null and empty texts have no ids.
 
-    With `offsets`, `token_offsets` holds each token's `start` and `end` in code points from 0, the end
-    excluded; tokens that share a character all cover it. With `round_trip`, the same worker decodes
-    the ids again into `decoded_bytes`, which takes half the memory of a separate `decode`.
+    With `offsets`, `token_offsets` holds each token's `start` and `end` in code points from 0, the
+    end excluded; tokens that share a character all cover it. With `round_trip`, the same worker
+    decodes the ids again into `decoded_bytes`, which takes half the memory of a separate `decode`.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)

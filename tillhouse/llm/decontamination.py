@@ -59,7 +59,8 @@ def find_contamination(
     winnow = _Winnower(sorted(lengths) or [window], gram)
     winnowed = per_text(spark, text_column, lambda texts: winnow(texts, screen.value), _WINNOWED)
     rows = documents.select(F.col(id_column).alias("id"), winnowed.alias("winnowed"))
-    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "id", "winnowed.*"))
+    number = F.monotonically_increasing_id().alias("row")
+    rows = materialize(rows.select(number, "id", "winnowed.*"))
 
     seeds = rows.select("row", F.inline("seeds"))
     hits = seeds.join(fingerprints, ["length", "fingerprint"], "left_semi")

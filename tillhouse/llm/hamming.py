@@ -33,8 +33,9 @@ _ROWS_AT_ONCE = 1 << 19
 def spanning_links(fingerprints: DataFrame, distance: int, tile_rows: int = 2048) -> DataFrame:
     """Pairs that connect exactly those fingerprints which steps of up to `distance` bits connect.
 
-    The input is a stored table with a column `fingerprint` of distinct longs. Crowded buckets are cut
-    into tiles of about `tile_rows` by `tile_rows`, and tasks emit spanning trees instead of all pairs.
+    The input is a stored table with a column `fingerprint` of distinct longs. Crowded buckets are
+    cut into tiles of about `tile_rows` by `tile_rows`, and tasks emit spanning trees instead of all
+    pairs.
     """
     prepare(fingerprints.sparkSession)
     fingerprints = fingerprints.select("fingerprint")
@@ -111,8 +112,9 @@ class ProbePlan:
 def group_correlated_bits(together: np.ndarray, groups: int) -> list[np.ndarray]:
     """Grow partitions of equal width, each time by the free bit most correlated with the members.
 
-    `together[i, j]` is the share of fingerprints with both bits set. Keeping correlated bits together
-    makes a few partitions crowded and leaves the others selective, which thresholds can then exploit.
+    `together[i, j]` is the share of fingerprints with both bits set. Keeping correlated bits
+    together makes a few partitions crowded and leaves the others selective, which thresholds can
+    then exploit.
     """
     ones = np.diag(together)
     spread = np.sqrt(ones * (1 - ones)) + 1e-9
@@ -151,7 +153,7 @@ def allocate_thresholds(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partition_count(count: int, distance: int) -> int:
-    """Fewer, wider partitions take more probes but find fewer strangers, so large corpora get them."""
+    """Fewer, wider partitions take more probes but find fewer strangers in a large corpus."""
 
     def cost(groups: int) -> float:
         width = BITS // groups

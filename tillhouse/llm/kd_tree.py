@@ -1,8 +1,8 @@
 """A KD-tree over one shard of integer vectors, searched for the largest inner products.
 
-The inner product of a query with any point of a box is at most that with the box's best corner. Each
-query always opens the node with its highest such bound, and stops when no bound reaches its k-th
-score. The queries of a block take these steps together, so that NumPy does the work.
+The inner product of a query with any point of a box is at most that with the box's best corner.
+Each query always opens the node with its highest such bound, and stops when no bound reaches its
+k-th score. The queries of a block take these steps together, so that NumPy does the work.
 """
 
 from dataclasses import dataclass

@@ -111,8 +111,9 @@ class NgramModel:
     """A trained model in a folder that all executors reach.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token. A
-    null or empty text is that token alone. Rows are learnt from and scored one by one, whether or not
-    they repeat or have an id. A model that has learnt nothing gives every text the probability one.
+    null or empty text is that token alone. Rows are learnt from and scored one by one, whether or
+    not they repeat or have an id. A model that has learnt nothing gives every text the probability
+    one.
     """
 
     def __init__(self, spark: SparkSession, location: str):

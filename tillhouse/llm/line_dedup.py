@@ -43,8 +43,9 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Drop repeated lines everywhere but in the document with the largest id that holds them.
 
-    Returns every row with its text rewritten, `n_lines` before dropping, and `n_dropped`. The corpus
-    enters a new index in `batches` ranges of ids, largest first; their number changes no result.
+    Returns every row with its text rewritten, `n_lines` before dropping, and `n_dropped`. The
+    corpus enters a new index in `batches` ranges of ids, largest first; their number changes no
+    result.
 
     A null or empty text is one empty line and stays as it is. Rows that share an id count as one
     document, and a null id is the smallest. An empty table gives an empty result.

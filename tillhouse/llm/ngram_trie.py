@@ -1,9 +1,9 @@
 """One shard of an n-gram trie in Elias-Fano form, after Pibiri and Venturini (2017).
 
-Level `k` lists the nodes of the k-grams in order. It holds monotone pointers from each context to its
-first successor, the successors' word ids, and one byte each for a probability and a back-off weight.
-Every range of siblings is shifted by the last value before it, which makes a whole level monotone; a
-word is then found by a successor search relative to its context.
+Level `k` lists the nodes of the k-grams in order. It holds monotone pointers from each context to
+its first successor, the successors' word ids, and one byte each for a probability and a back-off
+weight. Every range of siblings is shifted by the last value before it, which makes a whole level
+monotone; a word is then found by a successor search relative to its context.
 """
 
 from collections.abc import Sequence
@@ -32,8 +32,8 @@ def build_trie(
 ) -> bytes:
     """The file of a shard, from distinct sorted n-grams, one per column of `grams`, and counts.
 
-    An n-gram that its text cut short is padded with zeros. All that share their first two words must
-    be here, so only the counts of first words have to come from outside. With `prior` from the
+    An n-gram that its text cut short is padded with zeros. All that share their first two words
+    must be here, so only the counts of first words have to come from outside. With `prior` from the
     level's entry in `priors`, a node stores `count / (its context's count + prior)`. As a context
     itself it stores `prior / (its successors' count + prior)`, the weight left for the lower order.
     """
@@ -41,7 +41,7 @@ def build_trie(
     context, contexts = np.zeros(len(counts), np.int64), 1
     for level in range(len(grams)):
         if not (long_enough := grams[level] > 0).all():
-            grams, counts, context = grams[:, long_enough], counts[long_enough], context[long_enough]
+            grams, counts, context = (each[..., long_enough] for each in (grams, counts, context))
         runs = run_offsets(context, grams[level])
         parent, words = context[runs[:-1]], grams[level][runs[:-1]]
         pointers = offsets_of(np.bincount(parent, minlength=contexts))
@@ -56,7 +56,7 @@ def build_trie(
             totals = np.bincount(parent, own, contexts) + priors[level - 1]
             probabilities = quantise(own / totals[parent])
             backoffs = quantise(priors[level - 1] / totals)
-        sections += [elias_fano.encode(pointers), elias_fano.encode(shifted), probabilities, backoffs]
+        sections += [*map(elias_fano.encode, (pointers, shifted)), probabilities, backoffs]
         context, contexts = owners(runs), len(parent)
     header = np.array([len(sections), *map(len, sections)], "<i8")
     return b"".join([header, *sections])
@@ -98,9 +98,9 @@ class NgramTrie:
     def lookup(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, the codes along its path; sorted n-grams are answered fastest.
 
-        A row has the probability of the first two words, and then for each further word the back-off
-        weight of its context and its probability. What was never seen has probability zero and
-        leaves all weight to the lower order.
+        A row has the probability of the first two words, and then for each further word the
+        back-off weight of its context and its probability. What was never seen has probability zero
+        and leaves all weight to the lower order.
         """
         codes = np.full((grams.shape[1], 2 * len(grams) - 3), _ZERO, np.uint8)
         codes[:, 1::2] = _ONE

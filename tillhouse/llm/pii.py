@@ -28,14 +28,16 @@ _SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
 
 
 def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") -> DataFrame:
-    """Rewrite every text, and add `surrogates`: the `start`, `end` and `kind` of each in the result.
+    """Rewrite every text, and add `surrogates`: the `start`, `end` and `kind` of each in it.
 
-    It replaces personal names, e-mail and IP addresses, phone, card, bank account and social security
-    numbers, and access secrets. Surrogates keep the format, check digits, script and gender. The same
-    key and corpus always give the same result; in another corpus only colliding entities differ.
+    It replaces personal names, e-mail and IP addresses, phone, card, bank account and social
+    security numbers, and access secrets. Surrogates keep the format, check digits, script and
+    gender. The same key and corpus always give the same result; in another corpus only colliding
+    entities differ.
 
-    Texts without personal data, null and empty ones among them, stay as they are with no surrogates.
-    Repeated rows are each rewritten, no id is needed, and an empty table gives an empty result.
+    Texts without personal data, null and empty ones among them, stay as they are with no
+    surrogates. Repeated rows are each rewritten, no id is needed, and an empty table gives an empty
+    result.
     """
     spark = documents.sparkSession
     found = documents.select(
@@ -52,8 +54,9 @@ def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") ->
     )
     row = F.col("row")
     rewrite = F.arrow_udf(_rewrite, f"struct<text: string, spans: {_SPANS}>").asNondeterministic()
-    edited = marked.join(edits, "number").select(row, rewrite(row[text_column], "edits").alias("new"))
-    new_row = row.withField(text_column, F.col("new.text")).withField("surrogates", F.col("new.spans"))
+    new = rewrite(row[text_column], "edits").alias("new")
+    edited = marked.join(edits, "number").select(row, new).select(row, "new.*")
+    new_row = row.withField(text_column, F.col("text")).withField("surrogates", F.col("spans"))
     # Searching the clean texts a second time is cheaper than storing or shuffling them.
     clean = found.where(F.size("found") == 0)
     same_row = row.withField("surrogates", F.array().cast(_SPANS))

@@ -169,7 +169,7 @@ def _find_names(text: str) -> Iterator[Mention]:
             yield Mention(*match.span(), kind, match[0].lower())
 
 
-# Each finder, by precedence, under an RE2 pattern that matches every text in which it finds anything.
+# Each finder, by precedence, under an RE2 pattern that matches wherever it could find anything.
 FINDERS: dict[str, Callable[[str], Iterator[Mention]]] = {
     **{f"{d.lead}(?:{d.body})": _pattern_finder(d, p) for d, p in zip(_DETECTORS, _PATTERNS)},
     _PERSON_HINT: _find_names,

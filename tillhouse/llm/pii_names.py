@@ -1,4 +1,4 @@
-"""Common personal names by script and gender: the known names to detect, and a stock of surrogates."""
+"""Common personal names by script and gender: names to detect, and a stock of surrogates."""
 
 import unicodedata
 from dataclasses import dataclass
@@ -36,7 +36,8 @@ SCRIPTS = {
         given={
             FEMALE: "alice anna barbara camille carmen charlotte claire claudia elena elizabeth "
             "emily emma fatima greta hannah isabel jane jennifer julia katharina laura linda lucia "
-            "margaret maria marie mary monika olivia patricia priya sarah sofia sophie susan ursula",
+            "margaret maria marie mary monika olivia patricia priya sarah sofia sophie susan "
+            "ursula",
             MALE: "ahmed alejandro andrew antoine carlos charles daniel david diego edward felix "
             "george hans henry jacques james javier john joseph juan klaus lukas matthew michael "
             "miguel oliver pablo paul peter pierre richard robert stefan thomas william wolfgang",

@@ -80,7 +80,8 @@ def _name(random: Random, name: str, is_given: bool, gender: str, growth: int) -
     stock = (script.given if is_given else script.family).get(gender)
     if stock and not growth:
         return random.choice(stock.split())
-    sounds = [script.consonants, script.vowels] * (1 + growth) + [script.consonants] * (not is_given)
+    syllables = [script.consonants, script.vowels] * (1 + growth)
+    sounds = syllables if is_given else [*syllables, script.consonants]
     endings = (script.given_endings if is_given else script.family_endings)[gender]
     return "".join(map(random.choice, [*sounds, endings.split()]))
 

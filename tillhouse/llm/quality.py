@@ -1,8 +1,8 @@
 """Quality scores by a vote of the nearest labelled texts in a latent semantic space.
 
-Texts are TF-IDF vectors of hashed words and word shapes, projected on the leading singular vectors of
-the labelled sample. The labelled vectors are broadcast, and every document is compared with all of
-them in blocks of matrix products; there is no approximate index.
+Texts are TF-IDF vectors of hashed words and word shapes, projected on the leading singular vectors
+of the labelled sample. The labelled vectors are broadcast, and every document is compared with all
+of them in blocks of matrix products; there is no approximate index.
 """
 
 import string

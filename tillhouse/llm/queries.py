@@ -113,7 +113,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be good, by a vote in which no held-out document takes part."""
+    """How likely each document is to be good, by a vote of documents that are not held out."""
     documents = read_table(spark, data_dir, "documents")
     model = train_quality(documents, training_labels(spark, data_dir, "quality"))
     return _verdicts(score_quality(documents, model), GOOD_FROM)

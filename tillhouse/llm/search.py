@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with one KD-tree for each shard of the vectors.
 
-Queries travel in blocks, and meet the shards in waves of growing size. After each wave a query's k-th
-best score is propagated to the shards of the next. They prune with it from their root on and return
-only improvements, so the rows to merge grow with the logarithm of the number of shards.
+Queries travel in blocks, and meet the shards in waves of growing size. After each wave a query's
+k-th best score is propagated to the shards of the next. They prune with it from their root on and
+return only improvements, so the rows to merge grow with the logarithm of the number of shards.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,7 +28,7 @@ _WAVE_GROWTH = 8
 
 
 def quantise(vector: Column, scale: float) -> Column:
-    """`floor(scale * x)` of each component; null if the vector or a component is null or not finite."""
+    """`floor(scale * x)` of each component; null unless all components are finite numbers."""
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -45,12 +45,13 @@ def top_k(
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` largest inner products.
 
-    Both tables hold an id and an array of integers, such as `quantise` makes. Ties go to the smaller
-    id, and a query never finds its own id. It gets all candidates if they are fewer than `k`.
+    Both tables hold an id and an array of integers, such as `quantise` makes. Ties go to the
+    smaller id, and a query never finds its own id. It gets all candidates if they are fewer than
+    `k`.
 
     Rows with a null id, vector or component take no part, and a short vector is padded with zeros.
-    Repeated candidates are ranked one by one; of queries that share an id, the smallest vector asks.
-    A score beyond the range of a long saturates. Empty tables give an empty result.
+    Repeated candidates are ranked one by one; of queries that share an id, the smallest vector
+    asks. A score beyond the range of a long saturates. Empty tables give an empty result.
     """
     spark = vectors.sparkSession
     prepare(spark)
@@ -66,7 +67,8 @@ def top_k(
     in_order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     while visited < shards:
         wave = range(visited, min(_WAVE_GROWTH * visited + 1, shards))
-        visits = _visits(_query_blocks(queries, best.where(F.col("rank") == k), blocks), wave, shards)
+        query_blocks = _query_blocks(queries, best.where(F.col("rank") == k), blocks)
+        visits = _visits(query_blocks, wave, shards)
         found = _meet(visits, trees, blocks, shards).mapInArrow(partial(_search, width, k), _RESULT)
         ranked = found.union(best.drop("rank")).withColumn("rank", F.row_number().over(in_order))
         best, visited = materialize(ranked.where(F.col("rank") <= k)), wave.stop

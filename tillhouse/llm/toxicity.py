@@ -33,8 +33,9 @@ _SIGNIFICANT = 10.83
 class Training:
     """The model holds at most `telling_terms` that go with one label, and the `common_terms`.
 
-    The latter may matter only in pairs. `sparsity` is the L1 penalty on the weight of a term that is
-    just significant, and `shrinkage` the L2 penalty on vectors; both count against the summed loss.
+    The latter may matter only in pairs. `sparsity` is the L1 penalty on the weight of a term that
+    is just significant, and `shrinkage` the L2 penalty on vectors; both count against the summed
+    loss.
     """
 
     sample: SampleBounds = SampleBounds()
@@ -136,7 +137,7 @@ class FactorizationMachine:
         return (self.vectors**2).sum(axis=1)
 
     def _gradients(self, matrix: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean loss. All pairs add up to the square of the summed vectors less the squares."""
+        """Of the mean loss. Pairs add up to the square of the summed vectors less the squares."""
         sums, squared = matrix @ self.vectors, matrix**2
         pairs = (sums**2).sum(axis=1) - squared @ self._squares()
         damping = _pair_damping(squared.sum(axis=1))
@@ -164,7 +165,7 @@ class _AdaGrad:
 
 
 def _pair_damping(squared_length: np.ndarray) -> np.ndarray:
-    """Halves the ordered pairs, and damps them in long texts, where they would swamp the weights."""
+    """Halves the ordered pairs, and damps them in long texts, where they swamp the weights."""
     return 0.5 / np.sqrt(np.maximum(squared_length, 1))
 
 

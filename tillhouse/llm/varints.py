@@ -1,4 +1,4 @@
-"""Lists of non-negative integers as LEB128 bytes, so that frequent words cost one byte to shuffle."""
+"""Lists of non-negative integers as LEB128 bytes, in which a frequent word's id takes one."""
 
 import numpy as np
 import pyarrow as pa

@@ -1,7 +1,7 @@
 """Writing web pages to Zstandard WARC archives, and reading such archives with validation.
 
-Each task streams through its own files, so memory does not depend on their size. A payload is stored
-once; the other pages that have it become revisit records.
+Each task streams through its own files, so memory does not depend on their size. A payload is
+stored once; the other pages that have it become revisit records.
 """
 
 import io
@@ -26,7 +26,9 @@ from tillhouse.llm.tasks import prepare, utf8
 from tillhouse.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
@@ -143,8 +145,8 @@ def read_archives(
 
     `archive`, `offset` and `length` locate its frame, and `fields` holds all its header fields by
     lower-case name. A record with a bad header, length, digest or checksum, and any stretch of
-    damaged bytes, gives a row with a `problem` instead; the records after it are still read. So does
-    a frame that inflates beyond `max_record_bytes`, which guards against decompression bombs.
+    damaged bytes, gives a row with a `problem` instead; the records after it are still read. So
+    does a frame that inflates beyond `max_record_bytes`, which guards against decompression bombs.
     """
     prepare(spark)
     files = spark.read.format("binaryFile").load(

@@ -1,7 +1,8 @@
 """Turning a corpus into blocks of word ids, with a vocabulary that stays a distributed table.
 
-A block holds a few megabytes of whole texts and lists each of its words once. Counting and the lookup
-of ids shuffle those lists instead of the tokens, so even the commonest word is one row per block.
+A block holds a few megabytes of whole texts and lists each of its words once. Counting and the
+lookup of ids shuffle those lists instead of the tokens, so even the commonest word is one row per
+block.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,9 @@ _BLOCK_BYTES = 9 << 20
 _TEXT_COLUMNS = "ids array<long>, learn array<boolean>, lengths array<long>"
 
 
-def split_blocks(documents: DataFrame, learn: Column, id_column: str, text_column: str) -> DataFrame:
+def split_blocks(
+    documents: DataFrame, learn: Column, id_column: str, text_column: str
+) -> DataFrame:
     """Numbered blocks whose `tokens` index their own `words`; store them before any further use.
 
     `counts` says how often each word occurs in the texts to `learn` from.
