@@ -24,6 +24,7 @@ SAMPLES = [
     ("ipv4", "", "192.0.2.44"),
     ("ipv6", "", "2001:db8::8a2e:370:7334"),
     ("secret", 'TOKEN = "', "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"),
+    ("secret", "**api_key**:  `", "made-up-0123"),
     ("secret", "ghp_", "madeUp0123456789madeUp"),
 ]
 CLEAN = [
@@ -99,5 +100,10 @@ def test_collisions_are_resolved_in_crowded_formats(spark):
     assert all(ipaddress.ip_address(row.surrogate) for row in rows if row.kind == "ipv4")
 
 
+def test_bytes_that_are_not_utf8_hide_no_entity(spark):
+    broken = spark.sql("SELECT string(concat(x'ff', binary(' 192.0.2.44'))) AS text")
+    assert re.fullmatch(r"\ufffd (?!192.0.2.44)[0-9.]{10}", pseudonymise(broken, KEY).first().text)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert pseudonymise(documents(spark, []), KEY).collect() == []

@@ -54,7 +54,7 @@ def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") ->
     )
     row = F.col("row")
     rewrite = F.arrow_udf(_rewrite, f"struct<text: string, spans: {_SPANS}>").asNondeterministic()
-    new = rewrite(row[text_column], "edits").alias("new")
+    new = rewrite(F.make_valid_utf8(row[text_column]), "edits").alias("new")
     edited = marked.join(edits, "number").select(row, new).select(row, "new.*")
     new_row = row.withField(text_column, F.col("text")).withField("surrogates", F.col("spans"))
     # Searching the clean texts a second time is cheaper than storing or shuffling them.

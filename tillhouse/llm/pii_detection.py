@@ -84,6 +84,9 @@ class _Detector:
     after: str = r"[0-9A-Za-z]"
 
 
+# An equals sign or a colon, amid any spaces, quotes or markup.
+_ASSIGNMENT = r"[^\w\n=:]{0,5}[=:][^\w\n]{0,5}"
+
 # In order of precedence: where matches overlap, the earlier detector's stands.
 _DETECTORS = (
     _Detector(
@@ -98,7 +101,7 @@ _DETECTORS = (
         "secret",
         r"[0-9A-Za-z][0-9A-Za-z_/+-]{7,}",
         _secret,
-        lead=r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?""",
+        lead=rf"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key){_ASSIGNMENT}",
     ),
     _Detector("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", _iban),
     _Detector(

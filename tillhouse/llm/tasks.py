@@ -57,7 +57,8 @@ def per_text(
 ) -> Column:
     """A column that `compute` derives from the `utf8` bytes of whole texts, a portion at a time.
 
-    Only the text leaves the JVM. Working memory follows `portion_bytes`, or the longest text.
+    Only the text leaves the JVM, with U+FFFD for any bytes that are not UTF-8. Working memory
+    follows `portion_bytes`, or the longest text.
     """
 
     def on_batch(texts: pa.Array) -> pa.Array:
@@ -66,4 +67,5 @@ def per_text(
 
     prepare(spark)
     # Otherwise the optimizer may copy the call into a filter and so compute it twice.
-    return F.arrow_udf(on_batch, result_type).asNondeterministic()(utf8(text))
+    function = F.arrow_udf(on_batch, result_type).asNondeterministic()
+    return function(F.make_valid_utf8(utf8(text).cast("string")).cast("binary"))
