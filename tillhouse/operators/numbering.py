@@ -40,6 +40,14 @@ def number_rows(
     return placed.select((earlier_rows + F.col(_POSITION) + (after + 1)).alias(name), *columns)
 
 
+def number_some(rows: DataFrame, name: str, wanted: Column, after: int = 0) -> DataFrame:
+    """Store all rows once, and number the `wanted` ones in any order; the others get null."""
+    placed = _place(rows.sortWithinPartitions(~wanted), ())
+    (earlier_rows,) = _earlier_partitions(placed, [F.count_if(wanted)])
+    number = F.when(wanted, earlier_rows + F.col(_POSITION) + (after + 1))
+    return placed.select(number.alias(name), *rows.columns)
+
+
 class BlockNumbering:
     """Numbers costly rows in one pass and without storing them, from a cheap count made beforehand.
 

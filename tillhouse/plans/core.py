@@ -18,7 +18,7 @@ from tillhouse.model.lines import LINE_COLUMNS, TRACE, bounds_faults
 from tillhouse.model.products import upsert_products
 from tillhouse.operators.constraints import audit, require_no_rejects, require_sound
 from tillhouse.operators.joins import absent_from, lookup, present_in
-from tillhouse.operators.numbering import highest, number_rows
+from tillhouse.operators.numbering import highest, number_some
 from tillhouse.operators.rows import conform, stack
 from tillhouse.plans.history import HISTORY, key_versions
 from tillhouse.plans.ledger import claim_new_lines
@@ -131,15 +131,15 @@ class CoreLoad:
     def write_items(self, candidates: DataFrame, strict: bool) -> None:
         """Append the candidates that are no items yet, and quarantine those with a `reason`."""
         layer, key, last_key = self.layer, tables.ORDER_ITEMS.key[0], 0
-        candidates = materialize(candidates)
-        fresh, left_out = candidates.where(F.isnull("reason")), candidates.dropna(subset="reason")
-        if strict:
-            require_no_rejects(left_out)
+        is_fresh = F.isnull("reason")
         if ITEM_SOURCES in layer:
             loaded = layer.read(ITEM_SOURCES)
-            fresh = absent_from(fresh, loaded.select(*_ITEM_SOURCE).distinct(), _ITEM_SOURCE)
-            last_key = highest(loaded, key)
-        numbered = number_rows(fresh, key, after=last_key)
+            candidates = lookup(candidates, loaded.groupBy(*_ITEM_SOURCE).count(), _ITEM_SOURCE)
+            is_fresh, last_key = is_fresh & F.isnull("count"), highest(loaded, key)
+        judged = number_some(candidates, key, is_fresh, after=last_key).drop("count")
+        numbered, left_out = judged.dropna(subset=key), judged.dropna(subset="reason").drop(key)
+        if strict:
+            require_no_rejects(left_out)
         items = conform(numbered.drop("ta_insert_dt"), tables.ORDER_ITEMS, self._run_time)
         concurrently(
             layer.spark,
