@@ -19,7 +19,7 @@ from tillhouse.llm.training import Bags, SampleBounds, labelled_sample
 from tillhouse.llm.words import ASCII_NON_ALPHANUMERICS, hashes_of, split_words
 
 _BUCKETS = 1 << 22
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 7)
 _TEXTS_AT_ONCE = 256
 
 # A term counts half as much as it can when it occurs once in so many words.
