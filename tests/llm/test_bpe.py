@@ -27,6 +27,10 @@ def vocabulary() -> bpe.Vocabulary:
 
 @pytest.fixture(scope="module")
 def expected_ids():
+    return tiktoken_encoder()
+
+
+def tiktoken_encoder():
     lines = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})

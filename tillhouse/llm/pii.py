@@ -1,6 +1,6 @@
 """Replacing personal data by surrogates that stay consistent over a whole corpus.
 
-Mentions are reduced to distinct entities. In rounds, each entity proposes keyed surrogates; joins
+Mentions are reduced to distinct entities. In passes, each entity proposes keyed surrogates; joins
 strike out those that are real entities of the corpus or are taken, and one entity wins each of the
 rest. So one entity always gets one surrogate, and no two entities get the same. The mapping stays a
 distributed table, and only texts that mention an entity are shuffled.
@@ -21,7 +21,7 @@ from tillhouse.operators.joins import absent_from, lookup, never_broadcast
 from tillhouse.scratch import materialize
 
 _ENTITY = ["kind", "value"]
-_ROUNDS = 6
+_PASSES = 6
 _MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
 _SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
@@ -66,7 +66,7 @@ def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") ->
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Give each distinct `kind` and `value` its own `surrogate`, which is no entity's value.
 
-    Each round tries four times as many candidates as the last. If a fixed format has no room left
+    Each pass tries four times as many candidates as the last. If a fixed format has no room left
     after them all, the job fails rather than merge two entities.
     """
     if not key:
@@ -80,7 +80,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     pending = materialize(entities.select(*_ENTITY).distinct())
     taken, assigned = pending.select(F.col("value").alias("surrogate")), []
-    for number in range(_ROUNDS):
+    for number in range(_PASSES):
         attempts = F.sequence(F.lit(4**number // 3), F.lit(4 ** (number + 1) // 3 - 1))
         offers = pending.withColumn("attempt", F.explode(attempts)).withColumn(
             "surrogate", candidate(*_ENTITY, "attempt")
