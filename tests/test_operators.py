@@ -177,7 +177,8 @@ def test_basket_figures_are_exact_when_large_baskets_are_set_aside(spark):
     for (one, other), count in shared.items():
         links[one][other] = links[other][one] = count
 
-    frequent = Counter((*pair, count) for pair, count in shared.items() if count >= 3)
+    own = Counter(item for items in contents for item in items)
+    frequent = Counter((a, b, n, own[a], own[b]) for (a, b), n in shared.items() if n >= 3)
     assert bag(baskets.frequent_pairs(members, 3, small=4)) == frequent
     neighbours = Counter((item, len(partners)) for item, partners in links.items())
     assert bag(baskets.neighbour_counts(members, small=4)) == neighbours
@@ -198,7 +199,7 @@ def test_basket_figures_are_exact_when_large_baskets_are_set_aside(spark):
 def test_one_huge_basket_is_never_expanded_into_pairs(spark):
     huge = spark.range(100_000).selectExpr("0 AS basket", "int(id) AS item")
     members = huge.union(frame(spark, "basket int, item int", [(1, 5), (1, 6), (2, 5), (2, 6)]))
-    assert baskets.frequent_pairs(members, 3).collect() == [(5, 6, 3)]
+    assert baskets.frequent_pairs(members, 3).collect() == [(5, 6, 3, 3, 3)]
     assert bag(baskets.neighbour_counts(members).groupBy("neighbours").count()) == {
         (99_999, 100_000): 1
     }

@@ -19,15 +19,10 @@ def pair_affinity(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     pairs, order_count = concurrently(
         sales.sparkSession,
         lambda: baskets.frequent_pairs(members, min_orders).toDF(
-            "product_a", "product_b", "orders_both"
+            "product_a", "product_b", "orders_both", "orders_a", "orders_b"
         ),
         members.select("basket").distinct().count,
     )
-    popularity = members.groupBy("item").count()
-    for side in "ab":
-        pairs = lookup(
-            pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"]
-        )
     confidence = F.col("orders_both") / F.col("orders_a")
     return pairs.withColumns(
         {"confidence": confidence, "lift": confidence * order_count / F.col("orders_b")}

@@ -18,12 +18,15 @@ SMALL_BASKET = 32
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, small: int = SMALL_BASKET) -> DataFrame:
-    """`item` < `partner` and `shared`, for the pairs that share at least `min_baskets` baskets.
+    """The pairs `item` < `partner` that have `shared` at least `min_baskets` baskets.
+
+    `item_baskets` and `partner_baskets` count all the baskets of either.
 
     This is prefix filtering. Such a pair still meets in some basket after both items have left
     their `min_baskets - 1` largest ones. Only the pairs that do are looked up in the baskets left.
     """
     frequent_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    frequent_items = materialize(frequent_items)
     sized = materialize(present_in(_with_sizes(members), frequent_items, ["item"]))
     largest = materialize(_largest_baskets(sized, min_baskets - 1, small))
     remaining = _outside_largest(sized, largest).drop("largest")
@@ -34,12 +37,15 @@ def frequent_pairs(members: DataFrame, min_baskets: int, small: int = SMALL_BASK
         .agg(F.count("*").alias("shared"))
     )
     set_aside = _shared_largest_baskets(candidates, largest, sized.where(F.col("size") > small))
-    return (
+    pairs = (
         stack([candidates, set_aside.select("item", "partner", F.lit(1).alias("shared"))])
         .groupBy("item", "partner")
         .agg(*sums("shared"))
         .where(F.col("shared") >= min_baskets)
     )
+    for side in ("item", "partner"):
+        pairs = lookup(pairs, frequent_items.toDF(side, f"{side}_baskets"), [side])
+    return pairs
 
 
 def neighbour_counts(
