@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and tokenize.
 
 Every stage takes `(spark, docs, sf_dir)`, where the folder holds the `labels` and the `benchmark`.
-Its result is written as Parquet and read again, so a lost executor repeats one stage's task at most.
-All stages but the last return the columns of their input.
+Its result is written as Parquet and read again, so a lost executor repeats one stage's task at
+most. All stages but the last return the columns of their input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
