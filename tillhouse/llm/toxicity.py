@@ -105,6 +105,7 @@ class FactorizationMachine:
             gradients = model._gradients(features.dense(rows, len(terms)), labels[rows])
             for descent, gradient in zip(descents, gradients):
                 descent.step(gradient)
+        # A copy leaves the cached term mask behind, which is far larger than the model.
         return replace(model)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
