@@ -296,3 +296,56 @@ def test_a_receipt_beats_the_customer_and_no_later_sale_is_reversed(run):
         ("r2", "customer", "a", date(2024, 2, 1), 180),
         ("r3", "none", None, date(2024, 3, 1), 70),
     )
+
+
+def test_a_supplier_is_that_of_the_products_first_line(run):
+    online = table(
+        "product_supplier order_date quantity sales profit",
+        ("First", "1.1.2024", "8", "200", "50"),
+        ("Later", "2.1.2024", "-2", "-50", None),
+        ("Later", "1.1.2025", "-1", "-25", None),
+        ("Later", "1.1.2028", "1", "25", "5"),
+    )
+    assert_rows(
+        run("supplier_scorecard", online),
+        "*",
+        ("First", 2024, 1, 8, 2, 150, 50, 0.25, 0.25),
+        ("First", 2025, 1, 0, 1, -25, None, None, None),
+    )
+
+
+def test_an_attribute_drifts_only_if_its_newest_value_differs_from_the_first(run):
+    seen = [("pan", "Trade"), ("pot", "Trade"), ("pan", None)]
+    result = run("dimension_drift", table("product_name customer_segment", *seen))
+    columns = "table_name column_name kept_value newest_value"
+    assert_rows(result, columns, ("dim_customer", "customer_segment", "Trade", None))
+
+
+def test_each_staged_line_has_one_fate_and_is_late_after_thirty_days(run):
+    days = [None, "1.1.2028", "1.1.2022", "9.12.2023", "8.12.2023"]
+    result = run("load_reconciliation", table("order_date quantity", *zip(days, "xxx11")))
+    assert_rows(result.drop("channel", "ta_insert_dt"), "*", (5, 1, 1, 1, 2, 1, 31, 200))
+
+
+def test_versions_must_meet_exactly_and_end_in_one_active_row(run):
+    names = ("customer_surr_id", "customer_id", "start_dt", "end_dt", "is_active")
+    first, second, third = (date(2024, month, 1) for month in (1, 2, 3))
+    versions = [
+        (1, "sound", first, second, False),
+        (2, "sound", second, None, True),
+        (3, "faulty", first, first, False),
+        (4, "faulty", second, None, True),
+        (5, "faulty", second, third, True),
+    ]
+    prior = [dict(zip(names, version)) for version in versions]
+    assert_rows(
+        run("check_customer_history", prior_customer_versions=prior),
+        "customer_surr_id problem",
+        *[(3, "inverted"), (3, "gap"), (4, "overlap"), (5, "flag_mismatch"), (5, "active_count")],
+    )
+
+
+def test_an_item_is_reported_under_its_headers_year_and_market(run):
+    online = table("order_date geo_city", ("1.1.2030", None), ("1.1.2024", "Ulm"))
+    columns = "sales_year market_name item_count order_count sales_amount"
+    assert_rows(run("core_sales_report", online), columns, (2030, None, 2, 1, 200))
