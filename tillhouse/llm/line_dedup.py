@@ -209,7 +209,8 @@ def drop_lines(
     )
     rows = documents.select(*_row_key(id_column, text_column), F.struct("*").alias("row"))
     text = F.col("row")[text_column]
-    rows = lookup(rows, doomed, ["id", "text_hash"]).select(
+    # The edits grow with the corpus, so they are never broadcast. Hashing spares sorting the texts.
+    rows = lookup(rows, doomed.hint("shuffle_hash"), ["id", "text_hash"]).select(
         "row", "dropped", F.split(F.coalesce(text, F.lit("")), "\n").alias("lines")
     )
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")

@@ -92,8 +92,9 @@ def drop_near_duplicates(
         .where("wins != 1")
     )
     rows = documents.select(*_row_key(id_column, text_column), F.struct("*").alias("row"))
-    kept, tied = absent_from(rows, contested, _ROW_KEY), contested.where("wins > 1")
-    if not tied.isEmpty():
+    # Copies grow with the corpus, so they are never broadcast. Hashing spares sorting the texts.
+    kept = absent_from(rows, contested.hint("shuffle_hash"), _ROW_KEY)
+    if not (tied := contested.where("wins > 1")).isEmpty():
         one_of_them = F.min_by("row", F.md5(F.col("row").cast("string"))).alias("row")
         kept = kept.union(present_in(rows, tied, _ROW_KEY).groupBy(*_ROW_KEY).agg(one_of_them))
     return kept.select("row.*")
