@@ -29,7 +29,7 @@ from tillhouse.llm.arrays import (
 from tillhouse.llm.tasks import per_text, prepare
 
 _SEGMENTS_PER_CALL = 256
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 3 << 20
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 

@@ -63,7 +63,9 @@ def per_text(
 
     def on_batch(texts: pa.Array) -> pa.Array:
         sizes = np.diff(bytes_of(texts)[1])
-        return pa.concat_arrays([compute(texts[rows]) for rows in portions(sizes, portion_bytes)])
+        result = pa.concat_arrays([compute(texts[rows]) for rows in portions(sizes, portion_bytes)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     prepare(spark)
     # Otherwise the optimizer may copy the call into a filter and so compute it twice.

@@ -93,8 +93,10 @@ def labelled_sample(
     examples = materialize(examples.distinct().select("draw", "label", bag.alias("bag")))
     sizes = examples.select("draw", F.size("bag.terms")).orderBy("draw").take(bounds.examples)
     fitting = spark.createDataFrame(pa.table({"draw": _within_budget(sizes, bounds.terms)}))
-    sample = examples.join(F.broadcast(fitting), "draw").toArrow().sort_by("draw")
-    return Bags.from_arrow(sample["bag"].combine_chunks()), sample["label"].to_numpy() > 0
+    sample = examples.join(F.broadcast(fitting), "draw").orderBy("draw").select("bag", "label")
+    bags, marks = (column.combine_chunks() for column in sample.toArrow().columns)
+    pa.default_memory_pool().release_unused()
+    return Bags.from_arrow(bags), marks.to_numpy() > 0
 
 
 def _within_budget(sizes: list[tuple[int, int]], budget: int) -> np.ndarray:
