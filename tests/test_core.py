@@ -91,6 +91,49 @@ def test_a_later_load_keeps_keys_and_admits_a_line_whose_order_has_come(spark, t
     assert layer.read(QUARANTINE).count() == 0
 
 
+def test_a_late_load_wins_its_rows_and_leaves_the_others_alone(spark, tmp_path):
+    def shop(row_id: str, label: str, **values) -> dict:
+        names = {"store_type": label, "cashier_last_name": label, "customer_segment": label}
+        return line(row_id=row_id, **names, **values)
+
+    contested = {"store_id": "S1", "cashier_id": "K1", "customer_id": "A"}
+    aside = {"store_id": "S2", "cashier_id": "K2", "customer_id": "B"}
+    on_time = {"order_date": "10.03.2024", "ta_insert_dt": MONDAY + timedelta(days=7)}
+    first = [
+        shop("1", "new", order_id="kept", **contested, **on_time),
+        shop("2", "other", order_id="taken over", **aside, **on_time),
+        shop("3", "other", order_id="untouched", **aside, **on_time),
+        shop("4", "other", order_id="untouched", quantity="x", **aside, **on_time),
+        shop("5", "other", order_id=None, **aside, **on_time),
+    ]
+    late = shop("6", "old", order_id="taken over", order_date="01.03.2024", **contested)
+    location = tmp_path / "core"
+    load_core(spark, write_tables(tmp_path / "a", stg_offline=first), location, FIRST_RUN)
+    before = Layer(spark, location)
+    load_core(spark, write_tables(tmp_path / "b", stg_offline=[*first, late]), location, SECOND_RUN)
+    layer = Layer(spark, location)
+
+    def rows(table, *columns: str) -> list[tuple]:
+        return sorted(layer.read(table.name).select(*columns).collect())
+
+    assert rows(tables.STORES, "store_id", "store_type") == [("S1", "old"), ("S2", "other")]
+    assert rows(tables.CASHIERS, "cashier_id", "last_name") == [("K1", "old"), ("K2", "other")]
+    assert rows(tables.CUSTOMER_VERSIONS, "customer_surr_id", "segment", "ta_insert_dt") == [
+        (1, "new", FIRST_RUN),
+        (2, "other", FIRST_RUN),
+        (3, "old", SECOND_RUN),
+    ]
+    assert rows(tables.ORDERS, "order_id", "customer_surr_id", "ta_insert_dt") == [
+        ("kept", 1, FIRST_RUN),
+        ("taken over", 3, FIRST_RUN),
+        ("untouched", 2, FIRST_RUN),
+    ]
+    assert rows(tables.ORDER_ITEMS, "order_item_id") == [(1,), (2,), (3,), (4,)]
+    assert sorted(row.row_id for row in layer.read(QUARANTINE).collect()) == ["4", "5"]
+    assert bag(layer.read(QUARANTINE)) == bag(before.read(QUARANTINE))
+    assert all(layer.read(table.name).schema == table.schema for table in tables.CORE_TABLES)
+
+
 def test_products_do_not_depend_on_how_loads_fall_into_runs(spark, tmp_path):
     first, second, third = (MONDAY + timedelta(weeks=week) for week in range(3))
 

@@ -40,15 +40,27 @@ _REQUIRED_FOR_HEADER = ("order_id", "customer_id", "order_date")
 _REQUIRED_FOR_ITEM = ("order_date", "quantity", "sales_amount")
 
 
+def first_store_lines(lines: DataFrame) -> DataFrame:
+    """The line that decides each store, with the columns that `stores` needs."""
+    return _first_shop_lines(lines, "store_id", ["store_type", "store_phone", *_STORE_TOWN])
+
+
+def first_cashier_lines(lines: DataFrame) -> DataFrame:
+    """The line that decides each cashier, with the columns that `cashiers` needs."""
+    return _first_shop_lines(lines, "cashier_id", star.CASHIER.attributes)
+
+
+def _first_shop_lines(lines: DataFrame, key: str, attributes: Iterable[str]) -> DataFrame:
+    known = lines.where(~is_online() & F.isnotnull(key))
+    return first_per_key(known, [key], ["arrival", *attributes, "channel"])
+
+
 def stores(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     """One row per store, from its first line, with the lowest address in its town if there is one.
 
     The ERP gives a store no market, region or postal code, so the town is all there is to match.
     """
-    known = lines.where(~is_online() & F.isnotnull("store_id"))
-    firsts = first_per_key(
-        known, ["store_id"], ["arrival", "store_type", "store_phone", *_STORE_TOWN]
-    )
+    firsts = first_store_lines(lines).drop("channel")
     towns = addresses.groupBy(
         *(F.col(name.removeprefix("store_")).alias(name) for name in _STORE_TOWN)
     ).agg(F.min("address_id").alias("address_id"))

@@ -1,10 +1,12 @@
 """Loading the normalised layer: fourteen tables, from geography down to order items.
 
-Each run merges the whole of staging into what the layer holds. Rows that exist keep their keys and
-insert times. If staging has no new load, a run writes nothing.
+Each run merges the new loads of staging into what the layer holds, and leaves what one run over all
+loads would, but that rows which exist keep their keys and insert times. Of the older lines it takes
+only those of the customers and products that the new ones mention. Without a new load it writes
+nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +36,8 @@ PRODUCT_ORIGINS = "product_origins"
 """The products with which the layer began, from which a product's loads are replayed."""
 AUDIT = "audit"
 
-# Lines that agree in these columns arrive together and find their parents at the same time.
-_ITEM_SOURCE = (*TRACE, "order_id", "product_id")
+_ITEM_LINE = (*TRACE, "order_date", *orders.ITEM_VALUES)
+_CUSTOMER = ["customer_id"]
 
 
 def load_core(
@@ -56,22 +58,22 @@ def load_core(
         cleansed = Dataset(spark, staging).lines()
         if (arrived := claim_new_lines(load.layer, cleansed)) is None:
             return load.layer.read(AUDIT)
-        misfit = labels_where(bounds_faults()).alias("misfit")
-        every_line = materialize(cleansed.select(*LINE_COLUMNS, "arrival", misfit))
-        lines = every_line.where(F.isnull("misfit"))
+        screened = materialize(_screened(arrived))
+        lines = screened.where(F.isnull("misfit"))
+        staged = _screened(cleansed).where(F.isnull("misfit")) if load.continues else lines
 
         headers, addresses, products, history, _ = concurrently(
             spark,
-            lambda: materialize(orders.headers(lines)),
+            lambda: load.first_lines(tables.ORDERS, orders.headers, lines),
             lambda: load.write_places_and_stores(lines),
-            lambda: load.write_catalogue(lines, arrived),
-            lambda: load.write_customers(lines),
-            lambda: load.overwrite(tables.CASHIERS, orders.cashiers(lines)),
+            lambda: load.write_catalogue(staged, lines),
+            lambda: load.write_customers(staged, lines),
+            lambda: load.write_cashiers(lines),
         )
         concurrently(
             spark,
-            lambda: load.write_items(_item_candidates(every_line, headers, products), strict),
-            lambda: load.overwrite(tables.ORDERS, orders.link_orders(headers, history, addresses)),
+            lambda: load.write_items(screened, headers, products, strict),
+            lambda: load.write_orders(headers, history, addresses),
         )
     return load.audit_and_commit()
 
@@ -83,17 +85,37 @@ class CoreLoad:
         self, layer: Layer, run_time: datetime, prior: Mapping[str, DataFrame] | None = None
     ):
         self.layer = layer
+        self.continues = tables.ORDERS.name in layer
         self._run_time = run_time
         self._before = layer.read_all(tables.CORE_TABLES)
         if prior and tables.PRODUCTS.name not in layer:
             self._before.update(prior)
 
+    def first_lines(
+        self, table: Table, choose: Callable[[DataFrame], DataFrame], arrived: DataFrame
+    ) -> DataFrame:
+        """The line that decides each of a table's rows, kept in a side table for the next run.
+
+        The first of all lines is the first among the earlier winners and the new lines, so a late
+        load can win without staging being read again.
+        """
+        name = f"{table.name}_first_lines"
+        earlier = [self.layer.read(name)] if self.continues else []
+        self.layer.replace(name, choose(stack([arrived, *earlier])))
+        return self.layer.read(name)
+
     def write_places_and_stores(self, lines: DataFrame) -> DataFrame:
         """Write the six geography tables and then the stores, and return the addresses."""
         addresses = self._write_hierarchy(PLACES, lines)
-        self.overwrite(tables.STORES, orders.stores(lines, addresses))
+        firsts = self.first_lines(tables.STORES, orders.first_store_lines, lines)
+        self.overwrite(tables.STORES, orders.stores(firsts, addresses))
         return addresses
 
+    def write_cashiers(self, lines: DataFrame) -> None:
+        """Write the cashiers that the layer holds and those of the new lines."""
+        firsts = self.first_lines(tables.CASHIERS, orders.first_cashier_lines, lines)
+        self.overwrite(tables.CASHIERS, orders.cashiers(firsts))
+
     def write_catalogue(self, lines: DataFrame, arrived: DataFrame) -> DataFrame:
         """Write categories, sub-categories and products, and return the products.
 
@@ -110,41 +132,64 @@ class CoreLoad:
             lines = present_in(lines, mentioned, key)
         else:
             layer.replace(PRODUCT_ORIGINS, origins)
-        replayed = upsert_products(origins, lines, self._write_hierarchy(PRODUCT_GROUPS, lines))
+        replayed = upsert_products(origins, lines, self._write_hierarchy(PRODUCT_GROUPS, arrived))
         layer.replace(name, stack([replayed, *untouched]))
         return layer.read(name)
 
-    def write_customers(self, lines: DataFrame) -> DataFrame:
-        """Write the customer versions and return them."""
+    def write_customers(self, lines: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Derive the versions of the customers that `arrived` mentions again, and return them."""
+        stored, untouched = self._before[HISTORY], []
+        if self.continues:
+            mentioned = materialize(arrived.select(*_CUSTOMER).dropna().distinct())
+            untouched = [absent_from(stored, mentioned, _CUSTOMER)]
+            stored, lines = (present_in(rows, mentioned, _CUSTOMER) for rows in (stored, lines))
+        elif HISTORY not in self.layer:
+            stored = None
         derived = customers.versions(customers.observations(lines))
-        history = key_versions(self.layer, derived, self._before[HISTORY], self._run_time)
-        self.layer.replace(HISTORY, history)
+        history = key_versions(self.layer, derived, stored, self._run_time)
+        self.layer.replace(HISTORY, stack([history, *untouched]))
         return history
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
+    def write_orders(self, headers: DataFrame, history: DataFrame, addresses: DataFrame) -> None:
+        """Link the orders of the customers in `history` again; the other orders stay as they are.
+
+        A new or changed header is a new line, so its customer is among them.
+        """
+        table, untouched = tables.ORDERS, []
+        if self.continues:
+            headers = materialize(present_in(headers, history, _CUSTOMER))
+            untouched = [absent_from(self._before[table.name], headers, table.key)]
+        self.overwrite(table, orders.link_orders(headers, history, addresses), *untouched)
+
+    def overwrite(self, table: Table, rows: DataFrame, *untouched: DataFrame) -> None:
         """Replace a table that has a natural key; rows that it held keep their insert time."""
         known = self._before[table.name].select(*table.key, F.col("ta_insert_dt").alias("since"))
         rows = lookup(conform(rows, table, self._run_time), known, table.key)
         rows = rows.withColumn("ta_insert_dt", F.coalesce("since", "ta_insert_dt"))
-        self.layer.replace(table.name, rows.drop("since"))
+        self.layer.replace(table.name, stack([rows.drop("since"), *untouched]))
 
-    def write_items(self, candidates: DataFrame, strict: bool) -> None:
-        """Append the candidates that are no items yet, and quarantine those with a `reason`."""
+    def write_items(
+        self, screened: DataFrame, headers: DataFrame, products: DataFrame, strict: bool
+    ) -> None:
+        """Append the items of new lines, and of quarantined ones whose parents have now come."""
         layer, key, last_key = self.layer, tables.ORDER_ITEMS.key[0], 0
-        is_fresh = F.isnull("reason")
-        if ITEM_SOURCES in layer:
-            loaded = layer.read(ITEM_SOURCES)
-            candidates = lookup(candidates, loaded.groupBy(*_ITEM_SOURCE).count(), _ITEM_SOURCE)
-            is_fresh, last_key = is_fresh & F.isnull("count"), highest(loaded, key)
-        judged = number_some(candidates, key, is_fresh, after=last_key).drop("count")
+        pending = screened.select(*_ITEM_LINE, "misfit")
+        if self.continues:
+            lasting = F.when(~F.col("reason").contains("no_parent:"), F.col("reason"))
+            pending = pending.union(layer.read(QUARANTINE).select(*_ITEM_LINE, lasting))
+            last_key = highest(layer.read(ITEM_SOURCES), key)
+        reason = F.coalesce("misfit", labels_where(orders.item_faults())).alias("reason")
+        candidates = orders.find_parents(pending, headers, products).select(*_ITEM_LINE, reason)
+        judged = number_some(candidates, key, F.isnull("reason"), after=last_key)
         numbered, left_out = judged.dropna(subset=key), judged.dropna(subset="reason").drop(key)
         if strict:
             require_no_rejects(left_out)
         items = conform(numbered.drop("ta_insert_dt"), tables.ORDER_ITEMS, self._run_time)
+        sources = numbered.select(key, *TRACE, "order_id", "product_id")
         concurrently(
             layer.spark,
             lambda: layer.append(tables.ORDER_ITEMS.name, items),
-            lambda: layer.append(ITEM_SOURCES, numbered.select(key, *_ITEM_SOURCE)),
+            lambda: layer.append(ITEM_SOURCES, sources),
             lambda: layer.replace(QUARANTINE, left_out),
         )
 
@@ -164,9 +209,6 @@ class CoreLoad:
         return hierarchy.leaves(members)
 
 
-def _item_candidates(every_line: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line's item values, and the `reason` why it gives no order item, if there is one."""
-    columns = (*TRACE, "order_date", *orders.ITEM_VALUES)
-    probed = orders.find_parents(every_line.select(*columns, "misfit"), headers, products)
-    reason = F.coalesce("misfit", labels_where(orders.item_faults()))
-    return probed.select(*columns, reason.alias("reason"))
+def _screened(cleansed: DataFrame) -> DataFrame:
+    """Lines with `misfit`: which of their values do not fit the warehouse, if any."""
+    return cleansed.select(*LINE_COLUMNS, "arrival", labels_where(bounds_faults()).alias("misfit"))
