@@ -56,6 +56,29 @@ def test_look_alikes_are_no_entities(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize(
+    ("before", "spelling", "after"),
+    [
+        ("in 2024 ", "4111 1111 1111 1111", " was used"),
+        ("", "4111 1111 1111 1111", " 0428"),
+        ("to ", "BE68 5390 0754 7034", " BANK"),
+        ("", "BE68539007547034", " 2024 12"),
+        ("call ", "(415) 555 0123", " 9 to 5"),
+    ],
+)
+def test_neighbouring_groups_hide_no_number(before, spelling, after):
+    (mention,) = find_mentions(before + spelling + after)
+    assert (mention.start, mention.end) == (len(before), len(before + spelling))
+
+
+def test_a_person_keeps_one_surrogate_under_different_titles(spark):
+    people = ["Ms Zelda Quill", "Dr Zelda Quill", "Mr Tarn Vole", "Mrs Tarn Vole"]
+    result = sorted(pseudonymise(documents(spark, list(enumerate(people))), KEY).collect())
+    given = [row.text.split()[1].lower() for row in result]
+    assert given[0] == given[1] != given[2] == given[3]
+    assert [GENDER_OF_GIVEN_NAME[name] for name in given[::2]] == ["female", "unknown"]
+
+
 def test_mentions_of_one_entity_agree_across_spellings_and_documents(spark, many_partitions):
     rows = [
         (1, "Anna Weber met Mr. Quill; Ms Weber and QUILL left."),

@@ -11,16 +11,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.pii_detection import FINDERS, find_mentions
+from tillhouse.llm.pii_names import UNKNOWN
 from tillhouse.llm.pii_surrogates import propose, render
 from tillhouse.llm.tasks import per_text, prepare
 from tillhouse.operators.joins import absent_from, lookup, never_broadcast
 from tillhouse.scratch import materialize
 
 _ENTITY = ["kind", "value"]
+_REFERENT = ["role", "value"]
 _PASSES = 6
 _MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
@@ -33,7 +35,7 @@ def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") ->
     It replaces personal names, e-mail and IP addresses, phone, card, bank account and social
     security numbers, and access secrets. Surrogates keep the format, check digits, script and
     gender. The same key and corpus always give the same result; in another corpus only colliding
-    entities differ.
+    entities differ, and names whose gender only a title tells.
 
     Texts without personal data, null and empty ones among them, stay as they are with no
     surrogates. Repeated rows are each rewritten, no id is needed, and an empty table gives an empty
@@ -45,10 +47,10 @@ def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") ->
     )
     marked = found.where(F.size("found") > 0).withColumn("number", F.monotonically_increasing_id())
     marked = materialize(marked)
-    mentions = marked.select("number", F.inline("found"))
-    surrogates = assign_surrogates(mentions, key)
+    mentions = marked.select("number", F.inline("found")).select("*", _role())
+    surrogates = assign_surrogates(_entities(mentions), key).select(_role(), "value", "surrogate")
     edits = (
-        lookup(never_broadcast(mentions), surrogates, _ENTITY)
+        lookup(never_broadcast(mentions), surrogates, _REFERENT)
         .groupBy("number")
         .agg(F.collect_list(F.struct("start", "end", "kind", "surrogate")).alias("edits"))
     )
@@ -101,6 +103,20 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"No free surrogate is left for {pending.count()} entities")
 
 
+def _role() -> Column:
+    """The kind of an entity without its gender."""
+    return F.substring_index("kind", ":", 1).alias("role")
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """A name has the gender on which all texts that imply one agree, and otherwise none."""
+    implied = F.when(~F.col("kind").endswith(UNKNOWN), F.col("kind"))
+    named = mentions.groupBy(*_REFERENT).agg(F.collect_set(implied).alias("kinds"))
+    neutral = F.concat_ws(":", "role", F.lit(UNKNOWN))
+    kind = F.when(F.size("kinds") == 1, F.get("kinds", 0)).otherwise(neutral)
+    return named.select(kind.alias("kind"), "value")
+
+
 def _detect(texts: pa.Array) -> pa.Array:
     """RE2 scans the batch in linear time; a finder runs only on the texts that it has flagged."""
     texts = texts.view(pa.string())

@@ -73,7 +73,8 @@ class _Detector:
     """`body` matches the entity, and `value` names it or rejects the match with None.
 
     `lead` must come before it and is kept. Both are plain enough for RE2. `before` and `after` are
-    what must not touch the match.
+    what must not touch the match. A `grouped` entity is a short run of groups, which a match may
+    take together with neighbouring groups; its check digits then tell where it begins and ends.
     """
 
     kind: str
@@ -82,6 +83,7 @@ class _Detector:
     lead: str = ""
     before: str = r"[0-9A-Za-z]"
     after: str = r"[0-9A-Za-z]"
+    grouped: bool = False
 
 
 # An equals sign or a colon, amid any spaces, quotes or markup.
@@ -103,12 +105,15 @@ _DETECTORS = (
         _secret,
         lead=rf"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key){_ASSIGNMENT}",
     ),
-    _Detector("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", _iban),
+    _Detector(
+        "iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", _iban, grouped=True
+    ),
     _Detector(
         "card",
         r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
         _card,
         before=r"[0-9A-Za-z+]|[0-9]\.",
+        grouped=True,
     ),
     _Detector("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _digits, before=r"[\w-]", after=r"\w|-[0-9]"),
     _Detector(
@@ -123,7 +128,8 @@ _DETECTORS = (
     ),
     _Detector(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[^\w\n]{0,4}|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}",
+        r"(?:\+?1[ .-]?)?"
+        r"(?:\([0-9]{3}\)[^\w\n]{0,4}[0-9]{3}[ .-]|[0-9]{3}[ .-][0-9]{3}[.-])[0-9]{4}",
         _phone,
     ),
     _Detector("phone", r"\+[1-9][0-9]{0,2}(?:[ .-]?\([0-9]{1,4}\))?(?:[ .-]?[0-9]){5,12}", _phone),
@@ -146,8 +152,11 @@ _CAPITALISED = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{3,}})\b")
 
 def _pattern_finder(detector: _Detector, pattern: regex.Pattern):
     def find(text: str) -> Iterator[Mention]:
-        for match in pattern.finditer(text):
-            if value := detector.value(match[1]):
+        for match in pattern.finditer(text, overlapped=detector.grouped):
+            while match and not (value := detector.value(match[1])):
+                last_gap = text.rfind(" ", *match.span(1)) if detector.grouped else -1
+                match = pattern.match(text, match.start(), last_gap) if last_gap >= 0 else None
+            if match:
                 yield Mention(*match.span(1), detector.kind, value)
 
     return find
