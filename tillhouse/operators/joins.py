@@ -1,13 +1,14 @@
 """Lookups in which null matches null, salted joins and as-of joins.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it finds to be small; otherwise it
-shuffles both sides and splits the partitions of hot keys. It can split only a join that reads both
-sides straight from a shuffle, which the null-safe condition ensures even when one side has just
-been aggregated by the same key.
+Only a sieve, whose size is bounded, forces a broadcast. Spark broadcasts a side that it finds to be
+small; otherwise it shuffles both sides and splits the partitions of hot keys. It can split only a
+join that reads both sides straight from a shuffle, which the null-safe condition ensures even when
+one side has just been aggregated by the same key.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,40 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return lookup(rows, table.select(*on), on, "left_anti")
 
 
+class KeySieve:
+    """A Bloom filter of a table's keys, which sorts out rows at their scan, without a shuffle.
+
+    A join shuffles both sides whole once neither can be broadcast, however few rows match. The
+    sieve has at most `most_words` words of 64 bits, so it always can. It never misses a key, but
+    lets a few others pass, so an exact join must follow. `table` should be materialized, and its
+    keys must have the same types as those of the rows.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], most_words: int = 2**20):
+        digest, one = F.xxhash64(*on), F.lit(1).cast("long")
+        word = F.pmod(F.shiftright(digest, 24), F.lit(min(table.count() // 4 + 1, most_words)))
+        places = (F.shiftright(digest, low).bitwiseAND(63).cast("int") for low in range(0, 24, 6))
+        bits = reduce(
+            lambda left, right: left.bitwiseOR(right),
+            (F.call_function("shiftleft", one, place) for place in places),
+        )
+        self._words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        self._passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key occurs in the table, and a few others."""
+        return rows.join(F.broadcast(self._words), self._passes, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are no candidates; the table has none of their keys."""
+        return rows.join(F.broadcast(self._words), self._passes, "left_anti")
+
+
+def few_present_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`present_in` for a materialized table that few rows match; the others are not shuffled."""
+    return present_in(KeySieve(table, on).candidates(rows), table.select(*on).distinct(), on)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make a join with exploded rows shuffle; Spark estimates their size before the explosion."""
     return rows.hint("merge")

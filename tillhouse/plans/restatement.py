@@ -10,7 +10,7 @@ from tillhouse.model import star
 from tillhouse.model.lines import cleanse, is_valid_sale, raw_text, sale_faults, union_channels
 from tillhouse.model.tables import FCT_SALES
 from tillhouse.operators.dedupe import last_per_key
-from tillhouse.operators.joins import absent_from, present_in
+from tillhouse.operators.joins import absent_from, few_present_in, present_in
 from tillhouse.operators.rows import stack
 from tillhouse.plans.mart import APPLIED_CORRECTIONS, FACT_SOURCES, WAITING_SALES, append_sales
 from tillhouse.plans.years import withdraw_facts
@@ -32,9 +32,8 @@ def corrections(data: Dataset) -> DataFrame:
     def edited(feed: Feed) -> tuple[Feed, DataFrame]:
         records = data.delivered_records(feed).withColumnRenamed("delivered_at", "ta_insert_dt")
         records = materialize(records.select(*feed.columns, *_RECORD)).dropna(subset="row_id")
-        ids = records.select("row_id").distinct()
-        staged = materialize(present_in(data.staging(feed), ids, ["row_id"]))
-        known = present_in(records, staged.select("row_id").distinct(), ["row_id"])
+        staged = materialize(few_present_in(data.staging(feed), records, ["row_id"]))
+        known = few_present_in(records, staged, ["row_id"])
         return feed, absent_from(known, staged.select(*feed.columns).distinct(), feed.columns)
 
     return cleanse(union_channels(dict(map_concurrently(data.spark, edited, FEEDS))), *_RECORD[1:])

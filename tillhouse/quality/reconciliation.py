@@ -10,7 +10,7 @@ from tillhouse.model.lines import LOAD, is_valid_sale
 from tillhouse.model.star import Dimension
 from tillhouse.model.tables import SALES_YEARS
 from tillhouse.operators.dedupe import first_per_key, last_per_key
-from tillhouse.operators.joins import absent_from, lookup, never_broadcast, present_in
+from tillhouse.operators.joins import KeySieve, absent_from, few_present_in, lookup, never_broadcast
 from tillhouse.operators.rows import stack
 from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import Feed
@@ -25,12 +25,11 @@ def skipped_edits(records: DataFrame, staged: DataFrame, feed: Feed) -> DataFram
     identified = records.dropna(subset="row_id")
     records = materialize(identified.select("file_name", "record_no", "row_id", whole_row))
     counterparts = materialize(
-        present_in(staged, records.select("row_id").distinct(), ["row_id"])
-        .groupBy("row_id", whole_row)
-        .count()
+        few_present_in(staged, records, ["row_id"]).groupBy("row_id", whole_row).count()
     )
     per_id = counterparts.groupBy("row_id").agg(F.sum("count").alias("staged_rows"))
-    unseen = absent_from(records, counterparts, ["fields"])
+    resent = KeySieve(counterparts, ["row_id"]).candidates(records)
+    unseen = absent_from(resent, counterparts, ["fields"])
     edited = materialize(lookup(unseen, per_id, ["row_id"], "inner").hint("rebalance"))
     changes = _changed_columns(edited, counterparts, feed.columns)
     return changes.select(F.lit(feed.channel).alias("channel"), "*")
@@ -133,7 +132,7 @@ def _changed_columns(edited: DataFrame, counterparts: DataFrame, names: Sequence
     record = [name for name in edited.columns if name != "fields"]
     each_cell = F.posexplode("fields").alias("position", "value")
     staged_cells = never_broadcast(
-        present_in(counterparts, edited.select("row_id").distinct(), ["row_id"])
+        few_present_in(counterparts, edited, ["row_id"])
         .select("row_id", each_cell, F.lit(True).alias("is_staged"))
         .distinct()
     )
