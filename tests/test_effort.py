@@ -6,7 +6,12 @@ from tests.builders import archived, frame, line, write_tables
 from tests.comparison import bag
 from tests.effort import effort
 from tillhouse.dataset import Dataset
+from tillhouse.functions.clustering import z_order
+from tillhouse.model import tables
 from tillhouse.operators import joins
+from tillhouse.operators.constraints import audit
+from tillhouse.operators.dedupe import first_per_key, last_per_key
+from tillhouse.operators.rows import conform
 from tillhouse.plans import restatement
 from tillhouse.registry import QUERIES
 from tillhouse.sources.feeds import ONLINE
@@ -45,3 +50,28 @@ def test_finding_corrections_does_not_shuffle_staging(spark, data):
     assert listed == [("Online", "a.csv", 2, "7", 1, "quantity")]
     assert applied == [("7", 5)]
     assert spent.shuffled < LINES / 4
+
+
+@pytest.mark.parametrize(("choose", "chosen"), [(first_per_key, 0), (last_per_key, LINES - 1)])
+def test_a_hot_key_sends_one_row_per_task(spark, choose, chosen):
+    rows = spark.range(LINES, numPartitions=4).selectExpr(f"id div {LINES} AS key", "id")
+    with effort(spark) as spent:
+        assert choose(rows, ["key"], ["id"]).collect() == [(0, chosen)]
+    assert spent.shuffled == 4
+
+
+def test_an_audit_counts_numbered_keys_exactly_without_shuffling_each(spark):
+    odd = frame(spark, "id long", [(None,), (None,), (63,), (-1,), (-(2**63),), (2**63 - 1,)])
+    rows = conform(spark.range(LINES).union(odd).toDF("category_id"), tables.CATEGORIES)
+    with effort(spark) as spent:
+        (report,) = audit([tables.CATEGORIES], {tables.CATEGORIES.name: rows}).collect()
+    assert (report.row_count, report.distinct_keys) == (LINES + 6, LINES + 4)
+    assert spent.shuffled < LINES / 10
+
+
+def test_the_clustering_key_interleaves_all_bits(spark):
+    keys = [(0, 0, 0), (65_535, 0, 1), (1, 65_535, 40_000), (12_345, 54_321, 65_535)]
+    rows = frame(spark, "a long, b long, c long", keys)
+    cells = rows.select(z_order(dict.fromkeys("abc", 65_535)))
+    expected = [sum(int(f"{key:b}", 8) << lane for lane, key in enumerate(row)) for row in keys]
+    assert [cell for (cell,) in cells.collect()] == expected
