@@ -15,6 +15,7 @@ from tillhouse.operators.rows import conform
 from tillhouse.plans import restatement
 from tillhouse.registry import QUERIES
 from tillhouse.sources.feeds import ONLINE
+from tillhouse.sources.layer import Layer
 
 LINES = 4_000
 
@@ -75,3 +76,13 @@ def test_the_clustering_key_interleaves_all_bits(spark):
     cells = rows.select(z_order(dict.fromkeys("abc", 65_535)))
     expected = [sum(int(f"{key:b}", 8) << lane for lane, key in enumerate(row)) for row in keys]
     assert [cell for (cell,) in cells.collect()] == expected
+
+
+def test_a_layer_is_dense_unless_the_session_names_a_codec(spark, tmp_path, configure):
+    layer = Layer(spark, str(tmp_path))
+    layer.replace("zstd", spark.range(3))
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    layer.replace("snappy", spark.range(3))
+    for codec in ("zstd", "snappy"):
+        assert {name.split(".")[-2] for name in layer.read(codec).inputFiles()} == {codec}
+        assert bag(layer.read(codec)) == bag(spark.range(3))

@@ -38,6 +38,7 @@ AUDIT = "audit"
 
 _ITEM_LINE = (*TRACE, "order_date", *orders.ITEM_VALUES)
 _CUSTOMER = ["customer_id"]
+_NOT_KEPT = ("session_id", "store_address", "total_cost")
 
 
 def load_core(
@@ -58,7 +59,7 @@ def load_core(
         cleansed = Dataset(spark, staging).lines()
         if (arrived := claim_new_lines(load.layer, cleansed)) is None:
             return load.layer.read(AUDIT)
-        screened = materialize(_screened(arrived))
+        screened = materialize(_screened(arrived).drop(*_NOT_KEPT), dense=True)
         lines = screened.where(F.isnull("misfit"))
         staged = _screened(cleansed).where(F.isnull("misfit")) if load.continues else lines
 

@@ -47,7 +47,7 @@ def publish_from_core(spark: SparkSession, core_location: str, mart_location: st
         concurrently(
             spark,
             lambda: map_concurrently(spark, write, dimensions.items()),
-            lambda: store_in_range(mart, materialize(facts), live_years(mart)),
+            lambda: store_in_range(mart, materialize(facts, dense=True), live_years(mart)),
         )
     mart.drop(ARCHIVE)
     mart.commit()
