@@ -12,7 +12,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.constraints import audit
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.rows import conform
-from tillhouse.plans import restatement
+from tillhouse.plans import mart, restatement
 from tillhouse.registry import QUERIES
 from tillhouse.sources.feeds import ONLINE
 from tillhouse.sources.layer import Layer
@@ -86,3 +86,16 @@ def test_a_layer_is_dense_unless_the_session_names_a_codec(spark, tmp_path, conf
     for codec in ("zstd", "snappy"):
         assert {name.split(".")[-2] for name in layer.read(codec).inputFiles()} == {codec}
         assert bag(layer.read(codec)) == bag(spark.range(3))
+
+
+def test_a_restatement_copies_the_other_facts_once_and_without_a_shuffle(spark, data, tmp_path):
+    location, fact = str(tmp_path / "mart"), tables.FCT_SALES.name
+    with effort(spark) as loading:
+        before = mart.extend_mart(data.staged(), location).read(fact)
+    with effort(spark) as restating:
+        after = restatement.restate(restatement.corrections(data), location).read(fact)
+    before, after = (bag(rows.select("sales_id", "quantity")) for rows in (before, after))
+    assert (before - after, after - before) == ({(8, 2): 1}, {(LINES + 1, 5): 1})
+    # The sales, the numbered facts, the stored fact and its sources.
+    assert loading.written < 4.5 * LINES
+    assert restating.written < 1.5 * LINES and restating.shuffled < LINES / 4

@@ -67,7 +67,7 @@ def restate(corrected: DataFrame, location: str) -> Layer:
 
         mart.append(REJECTED_CORRECTIONS, unusable)
         mart.append(APPLIED_CORRECTIONS, due)
-        withdraw_facts(mart, materialize(present_in(mart.read(FACT_SOURCES), due, _LINE)))
+        withdraw_facts(mart, materialize(few_present_in(mart.read(FACT_SOURCES), due, _LINE)))
         if WAITING_SALES in mart:
             mart.replace(WAITING_SALES, _without_lines(mart.read(WAITING_SALES), due))
         sales = present_in(usable, due, offered.columns).select(*star.SOURCE_COLUMNS).distinct()
