@@ -1,19 +1,23 @@
 """How many rows the jobs shuffle and write when no table is small enough to broadcast."""
 
+from datetime import timedelta
+
 import pytest
 
-from tests.builders import archived, frame, line, write_tables
+from tests.builders import MONDAY, archived, frame, line, lines, write_tables
 from tests.comparison import bag
 from tests.effort import effort
 from tillhouse.dataset import Dataset
 from tillhouse.functions.clustering import z_order
 from tillhouse.model import tables
+from tillhouse.model.products import upsert_products
 from tillhouse.operators import joins
 from tillhouse.operators.constraints import audit
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.rows import conform
 from tillhouse.plans import mart, restatement
 from tillhouse.registry import QUERIES
+from tillhouse.schema import no_rows
 from tillhouse.sources.feeds import ONLINE
 from tillhouse.sources.layer import Layer
 
@@ -99,3 +103,29 @@ def test_a_restatement_copies_the_other_facts_once_and_without_a_shuffle(spark,
     # The sales, the numbered facts, the stored fact and its sources.
     assert loading.written < 4.5 * LINES
     assert restating.written < 1.5 * LINES and restating.shuffled < LINES / 4
+
+
+def test_complete_lines_become_order_items_without_a_shuffle(spark, data):
+    with effort(spark) as spent:
+        report = QUERIES["core_layer_load"](spark, data.location).collect()
+    assert (tables.ORDER_ITEMS.name, LINES, LINES, 0) in report
+    assert spent.shuffled < LINES / 4
+
+
+@pytest.mark.parametrize("products", [2, 8], ids=["busy", "quiet"])
+def test_an_upsert_finds_the_last_change_and_stores_no_steps(spark, products):
+    loads = [MONDAY + timedelta(days=day) for day in range(LINES // products)]
+    names = dict.fromkeys(loads, "pan") | {loads[5]: "pot"}
+    staged = [
+        line(product_id=str(product), product_name=name, ta_insert_dt=load)
+        for product in range(products)
+        for load, name in names.items()
+    ]
+    staged.append(line(row_id="2", product_id="0", product_name="lid", ta_insert_dt=loads[-1]))
+    stored = no_rows(spark, tables.PRODUCTS.schema)
+    groups = frame(spark, "subcategory_id long, category_name string, subcategory_name string", [])
+    with effort(spark) as spent:
+        result = upsert_products(stored, lines(spark, staged), groups)
+        found = bag(result.select("product_name", "ta_insert_dt", "ta_update_dt"))
+    assert found == {("pan", loads[0], loads[6]): products}
+    assert spent.written <= products

@@ -1,7 +1,7 @@
 """Customer history: one version per run of equal attributes, valid from `start_dt` until `end_dt`.
 
-Lines are first reduced to one observation per customer and day. The windows that follow thus hold
-at most a calendar's worth of rows per customer, however much the customer buys.
+A busy customer's lines are first reduced to one observation per day. The windows that follow thus
+hold at most a calendar's worth of rows per customer, however much the customer buys.
 """
 
 from datetime import datetime
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import CUSTOMER_VERSIONS
-from tillhouse.operators.dedupe import last_per_key
+from tillhouse.operators.dedupe import last_per_key, thin_busy_keys
 from tillhouse.operators.joins import as_of_join, lookup
 from tillhouse.operators.numbering import highest, number_rows
 from tillhouse.operators.rows import conform, stack
@@ -25,23 +25,36 @@ VERSION = ("customer_id", "start_dt")
 """The natural key of a version."""
 
 _KEY = "customer_surr_id"
+_DAY = ("customer_id", "order_date")
+_WITHIN_DAY = ("arrival", *TRACKED, "source_system")
 
 
-def observations(lines: DataFrame) -> DataFrame:
-    """What the last line of each customer and order date says about the customer."""
-    sightings = (
-        lines.dropna(subset=["customer_id", "order_date"])
+def sightings(lines: DataFrame) -> DataFrame:
+    """What each dated line says about its customer."""
+    return (
+        lines.dropna(subset=_DAY)
         .withColumnsRenamed(dict(zip(TRACKED_SOURCE, TRACKED)))
         .withColumn("source_system", source_system())
+        .select(*_DAY, *_WITHIN_DAY)
     )
-    return last_observations(sightings)
+
+
+def observations(lines: DataFrame) -> DataFrame:
+    """What the last line of each customer and order date says about the customer."""
+    return last_observations(sightings(lines))
 
 
 def last_observations(candidates: DataFrame) -> DataFrame:
     """Reduce observations from several batches to the one that counts per customer and day."""
-    return last_per_key(
-        candidates, ["customer_id", "order_date"], ["arrival", *TRACKED, "source_system"]
-    )
+    return last_per_key(candidates, _DAY, _WITHIN_DAY)
+
+
+def gathered_observations(seen: DataFrame) -> DataFrame:
+    """`last_observations` of materialized sightings, in a shuffle that `versions` can reuse."""
+    thinned = thin_busy_keys(seen, ["customer_id"], last_observations)
+    # Side by side, a customer's repeated texts take next to no room in the shuffle.
+    packed = thinned.sortWithinPartitions(F.hash("customer_id"))
+    return last_observations(packed.repartition("customer_id"))
 
 
 def versions(observed: DataFrame) -> DataFrame:

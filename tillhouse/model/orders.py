@@ -90,7 +90,8 @@ def with_address(order_headers: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def link_orders(order_headers: DataFrame, history: DataFrame, addresses: DataFrame) -> DataFrame:
     """Tie headers to their address and to the customer version of their date. Reads them twice."""
-    linked = with_address(version_on(order_headers, history), addresses)
+    # The address goes first, so that its six texts need not travel through the other join.
+    linked = version_on(with_address(order_headers, addresses), history)
     return linked.withColumn("source_system", source_system())
 
 
@@ -101,6 +102,16 @@ def find_parents(lines: DataFrame, known_orders: DataFrame, known_products: Data
     return lines
 
 
+def gives_parents() -> Column:
+    """Whether a line makes its own order and product, so that neither needs to be looked up."""
+    return _has_all([*_REQUIRED_FOR_HEADER, *products.REQUIRED])
+
+
+def with_own_parents(lines: DataFrame) -> DataFrame:
+    """What `find_parents` finds for lines that give their parents."""
+    return lines.withColumns(dict.fromkeys(["_has_product_id", "_has_order_id"], F.lit(True)))
+
+
 def item_faults() -> dict[str, Column]:
     """Per reason, the condition under which a line from `find_parents` gives no order item."""
     return {

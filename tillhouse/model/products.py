@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.hierarchy import PRODUCT_GROUPS
 from tillhouse.model.tables import PRODUCTS
-from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.dedupe import first_per_key, thin_busy_keys
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
-from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import source_system
 
 REQUIRED = ("product_id", "product_name", *PRODUCT_GROUPS.line_path)
 """The values that a line needs in order to describe a product."""
 
 _ATTRIBUTES = ("product_name", "product_supplier", *PRODUCT_GROUPS.path)
+_WITHIN_LOAD = ("arrival", *_ATTRIBUTES, "channel")
+_KEY = ["product_id"]
+_BUSY_PRODUCT_LINES = 1_000
 
 
 def upsert_products(stored: DataFrame, lines: DataFrame, subcategories: DataFrame) -> DataFrame:
@@ -24,40 +26,36 @@ def upsert_products(stored: DataFrame, lines: DataFrame, subcategories: DataFram
     load's time. A known one is overwritten only if an attribute differs; then `ta_update_dt` moves
     and `ta_insert_dt` stays. `subcategories` are the leaves of the extended product hierarchy.
 
-    The loads are not replayed. A product's last change is simply its first step after the last one
-    with other attributes than it ends up with, and aggregates find both.
+    The loads are not replayed. One shuffle puts each product's steps in order, and the last one
+    that differs from the step before it stands. `lines` are read three times, so materialize them.
     """
     earlier = lookup(stored, subcategories, ["subcategory_id"]).withColumn("incoming", F.lit(False))
-    loads = _first_per_load(lines).withColumn("incoming", F.lit(True))
-    turn = F.struct("incoming", "ta_update_dt")
-    steps = materialize(stack([earlier, loads])).withColumn("turn", turn)
+    steps = stack([earlier, _descriptions(lines).withColumn("incoming", F.lit(True))])
 
-    settled = F.isnull("outdated_until") | (F.col("turn") > F.col("outdated_until"))
-    written = F.struct(*_ATTRIBUTES, "subcategory_id", "source_system", "ta_update_dt")
+    order = ("incoming", "ta_update_dt", *map(F.asc_nulls_last, _WITHIN_LOAD))
+    in_turn = Window.partitionBy("_hash", *_KEY).orderBy(*order)
+    turn, state = F.struct("incoming", "ta_update_dt"), F.struct(*_ATTRIBUTES)
+    incoming = F.col("incoming")
+    inserted = F.when(incoming, F.col("ta_update_dt")).otherwise(F.col("ta_insert_dt"))
+    outcome = {
+        "ta_insert_dt": F.first(inserted).over(in_turn),
+        "source_system": F.when(incoming, source_system()).otherwise(F.col("source_system")),
+        "stands": F.lead("incoming").over(in_turn).isNull(),
+    }
     current = (
-        lookup(steps, _last_outdated_turns(steps), ["product_id"])
-        .groupBy("product_id")
-        .agg(
-            F.min_by("ta_insert_dt", "turn").alias("ta_insert_dt"),
-            F.min_by(written, F.when(settled, F.col("turn"))).alias("last_change"),
-        )
-        .select("product_id", "ta_insert_dt", "last_change.*")
+        steps.withColumn("_hash", F.hash(*_KEY))
+        # Side by side, a product's repeated texts take next to no room in the shuffle.
+        .sortWithinPartitions("_hash")
+        .withColumn("counts", ~turn.eqNullSafe(F.lag(turn).over(in_turn)))
+        .where("counts")
+        .withColumn("changes", ~state.eqNullSafe(F.lag(state).over(in_turn)))
+        .where("changes")
+        .withColumns(outcome)
+        .where("stands")
     )
     return _with_subcategory_id(current, subcategories).select(*PRODUCTS.columns)
 
 
-def _last_outdated_turns(steps: DataFrame) -> DataFrame:
-    """Per product that ever changed, the last turn at which it differed from its final state."""
-    latest_first = Window.partitionBy("product_id").orderBy(F.desc("outdated_until"))
-    return (
-        steps.groupBy("product_id", *_ATTRIBUTES)
-        .agg(F.max("turn").alias("outdated_until"))
-        .withColumn("recency", F.row_number().over(latest_first))
-        .where("recency = 2")
-        .select("product_id", "outdated_until")
-    )
-
-
 def _with_subcategory_id(products: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Point the products that came from lines at the lowest sub-category of their names."""
     by_path = subcategories.groupBy(*PRODUCT_GROUPS.path).agg(
@@ -67,16 +65,10 @@ def _with_subcategory_id(products: DataFrame, subcategories: DataFrame) -> DataF
     return linked.withColumn("subcategory_id", F.coalesce("subcategory_id", "path_id"))
 
 
-def _first_per_load(lines: DataFrame) -> DataFrame:
-    group_names = dict(zip(PRODUCT_GROUPS.line_path, PRODUCT_GROUPS.path))
-    complete = lines.dropna(subset=REQUIRED).withColumnsRenamed(group_names)
-    firsts = first_per_key(
-        complete, ["product_id", "ta_insert_dt"], ["arrival", *_ATTRIBUTES, "channel"]
-    )
-    return firsts.select(
-        "product_id",
-        *_ATTRIBUTES,
-        source_system().alias("source_system"),
-        "ta_insert_dt",
-        F.col("ta_insert_dt").alias("ta_update_dt"),
-    )
+def _descriptions(lines: DataFrame) -> DataFrame:
+    """The complete lines; of a busy product only each load's first, lest it hold up one task."""
+    names = dict(zip(PRODUCT_GROUPS.line_path, PRODUCT_GROUPS.path), ta_insert_dt="ta_update_dt")
+    per_load = [*_KEY, "ta_update_dt"]
+    complete = lines.dropna(subset=REQUIRED).withColumnsRenamed(names)
+    complete = complete.select(*per_load, *_WITHIN_LOAD)
+    return thin_busy_keys(complete, _KEY, lambda busy: first_per_key(busy, per_load, _WITHIN_LOAD))

@@ -10,6 +10,9 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import KeySieve
+from tillhouse.scratch import materialize
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -33,6 +36,21 @@ def last_per_key(
     return _leading(rows, key, map(F.desc_nulls_first, order)).select(*key, *order)
 
 
+def thin_busy_keys(
+    rows: DataFrame,
+    key: Sequence[str],
+    thin: Callable[[DataFrame], DataFrame],
+    most_rows: int = 1_000,
+) -> DataFrame:
+    """Pass the rows of keys with more than `most_rows` through `thin`. Reads them three times.
+
+    All rows can then be gathered by key in one shuffle, and no key holds up its task. A few other
+    keys are thinned as well, so that must change no result.
+    """
+    sieve = KeySieve(materialize(rows.groupBy(*key).count().where(F.col("count") > most_rows)), key)
+    return sieve.others(rows).unionByName(thin(sieve.candidates(rows)))
+
+
 def _leading(rows: DataFrame, key: Sequence[str], order: Iterable[Column]) -> DataFrame:
     in_key = Window.partitionBy(F.hash(*key), *key).orderBy(*order)
     return rows.withColumn("_rank", F.row_number().over(in_key)).where("_rank = 1")

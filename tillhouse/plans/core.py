@@ -16,7 +16,7 @@ from tillhouse.dataset import Dataset
 from tillhouse.functions.text import labels_where
 from tillhouse.model import customers, orders, tables
 from tillhouse.model.hierarchy import PLACES, PRODUCT_GROUPS, Hierarchy
-from tillhouse.model.lines import LINE_COLUMNS, TRACE, bounds_faults
+from tillhouse.model.lines import LINE_COLUMNS, LOAD, TRACE, bounds_faults
 from tillhouse.model.products import upsert_products
 from tillhouse.operators.constraints import audit, require_no_rejects, require_sound
 from tillhouse.operators.joins import absent_from, lookup, present_in
@@ -28,6 +28,7 @@ from tillhouse.plans.screening import QUARANTINE
 from tillhouse.schema import Table
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import concurrently, map_concurrently
+from tillhouse.sources.feeds import PRODUCT
 from tillhouse.sources.layer import Layer
 
 ITEM_SOURCES = "order_item_sources"
@@ -130,7 +131,8 @@ class CoreLoad:
             mentioned = materialize(arrived.select(*key).distinct())
             untouched = [absent_from(self._before[name], mentioned, key)]
             origins = present_in(layer.read(PRODUCT_ORIGINS), mentioned, key)
-            lines = present_in(lines, mentioned, key)
+            described = lines.select(*PRODUCT, *LOAD, "arrival")
+            lines = materialize(present_in(described, mentioned, key))
         else:
             layer.replace(PRODUCT_ORIGINS, origins)
         replayed = upsert_products(origins, lines, self._write_hierarchy(PRODUCT_GROUPS, arrived))
@@ -146,7 +148,9 @@ class CoreLoad:
             stored, lines = (present_in(rows, mentioned, _CUSTOMER) for rows in (stored, lines))
         elif HISTORY not in self.layer:
             stored = None
-        derived = customers.versions(customers.observations(lines))
+        seen = customers.sightings(lines)
+        seen = materialize(seen) if self.continues else seen
+        derived = customers.versions(customers.gathered_observations(seen))
         history = key_versions(self.layer, derived, stored, self._run_time)
         self.layer.replace(HISTORY, stack([history, *untouched]))
         return history
@@ -174,13 +178,15 @@ class CoreLoad:
     ) -> None:
         """Append the items of new lines, and of quarantined ones whose parents have now come."""
         layer, key, last_key = self.layer, tables.ORDER_ITEMS.key[0], 0
-        pending = screened.select(*_ITEM_LINE, "misfit")
+        complete = screened.where(orders.gives_parents()).select(*_ITEM_LINE, "misfit")
+        pending = screened.where(~orders.gives_parents()).select(*_ITEM_LINE, "misfit")
         if self.continues:
             lasting = F.when(~F.col("reason").contains("no_parent:"), F.col("reason"))
             pending = pending.union(layer.read(QUARANTINE).select(*_ITEM_LINE, lasting))
             last_key = highest(layer.read(ITEM_SOURCES), key)
         reason = F.coalesce("misfit", labels_where(orders.item_faults())).alias("reason")
-        candidates = orders.find_parents(pending, headers, products).select(*_ITEM_LINE, reason)
+        probed = orders.find_parents(pending, headers, products)
+        candidates = stack([orders.with_own_parents(complete), probed]).select(*_ITEM_LINE, reason)
         judged = number_some(candidates, key, F.isnull("reason"), after=last_key)
         numbered, left_out = judged.dropna(subset=key), judged.dropna(subset="reason").drop(key)
         if strict:
