@@ -15,7 +15,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.constraints import audit
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.rows import conform
-from tillhouse.plans import mart, restatement
+from tillhouse.plans import mart, restatement, staging
 from tillhouse.registry import QUERIES
 from tillhouse.schema import no_rows
 from tillhouse.sources.feeds import ONLINE
@@ -129,3 +129,9 @@ def test_an_upsert_finds_the_last_change_and_stores_no_steps(spark, products):
         found = bag(result.select("product_name", "ta_insert_dt", "ta_update_dt"))
     assert found == {("pan", loads[0], loads[6]): products}
     assert spent.written <= products
+
+
+def test_finding_new_lines_does_not_shuffle_the_staged_ids(spark, data):
+    with effort(spark) as spent:
+        assert staging.preview_load(data).select("row_id").collect() == [("new",)]
+    assert spent.shuffled < LINES / 4
