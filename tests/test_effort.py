@@ -16,6 +16,7 @@ from tillhouse.operators.constraints import audit
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.rows import conform
 from tillhouse.plans import mart, restatement, staging
+from tillhouse.quality.checks import repeated_keys
 from tillhouse.registry import QUERIES
 from tillhouse.schema import no_rows
 from tillhouse.sources.feeds import ONLINE
@@ -135,3 +136,11 @@ def test_finding_new_lines_does_not_shuffle_the_staged_ids(spark, data):
     with effort(spark) as spent:
         assert staging.preview_load(data).select("row_id").collect() == [("new",)]
     assert spent.shuffled < LINES / 4
+
+
+def test_the_key_check_takes_more_tasks_for_more_lines(spark, data):
+    staged = data.lines().union(data.lines().where("row_id = '7'"))
+    with effort(spark) as spent:
+        assert repeated_keys(staged, lines_per_task=200).collect() == [("stg_online", "7", 2, 2)]
+    assert 0 < spent.read_per_task <= 200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -11,6 +11,7 @@ from tillhouse.operators.joins import absent_from, lookup, present_in
 from tillhouse.operators.numbering import with_next
 from tillhouse.operators.rows import filter_computed, stack
 from tillhouse.scratch import materialize
+from tillhouse.session import with_bounded_tasks
 from tillhouse.sources.feeds import is_online
 
 _REQUIRED = (
@@ -52,15 +53,20 @@ def values_out_of_bounds(lines: DataFrame) -> DataFrame:
     )
 
 
-def repeated_keys(lines: DataFrame) -> DataFrame:
-    """Line ids that are staged twice, and entities that the lines describe in conflicting ways."""
+def repeated_keys(lines: DataFrame, lines_per_task: int = 250_000) -> DataFrame:
+    """Line ids that are staged twice, and entities that the lines describe in conflicting ways.
+
+    However many lines there are, a task gathers the keys of at most about `lines_per_task`.
+    """
+    spark, lines = lines.sparkSession, with_bounded_tasks(lines, lines_per_task)
     line_ids = conflicting_keys(lines.dropna(subset="row_id"), ["channel", "row_id"])
     staging_table = F.concat(F.lit("stg_"), F.lower("channel"))
     findings = [line_ids.withColumn("channel", staging_table)]
     for entity, (key, attributes) in _ENTITIES.items():
         conflicts = conflicting_keys(lines.dropna(subset=key), [key], attributes)
         findings.append(conflicts.select(F.lit(entity), "*"))
-    return stack(rows.toDF("target", "key_value", "candidates", "line_count") for rows in findings)
+    columns = ("target", "key_value", "candidates", "line_count")
+    return materialize(stack(rows.toDF(*columns) for rows in findings), spark)
 
 
 def unknown_members(children: DataFrame, staged: DataFrame) -> DataFrame:

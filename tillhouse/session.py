@@ -1,12 +1,14 @@
 """Session settings, and running independent Spark jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,6 +61,26 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return copy
 
 
+def with_bounded_tasks(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """The rows in a session of their own, whose shuffles have a task for every `rows_per_task`.
+
+    Left to itself, Spark sizes tasks by compressed bytes. Short keys that are nearly all different
+    take many times that room in an aggregate's hash table.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    tasks = max(rows.count() // rows_per_task + 1, spark.sparkContext.defaultParallelism)
+    fixed = {
+        SHUFFLE_PARTITIONS: str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    # Dropping a view uncaches its plan, so the view must not be the caller's own.
+    rows.withColumn(view, F.lit(0)).createTempView(view)
+    try:
+        return session_with(spark, fixed).table(view).drop(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process, and so share its memory and its local disk."""
     master = spark.sparkContext.master
