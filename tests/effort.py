@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
-    """Rows that all stages shuffled and wrote, and the most that a stage read per task."""
+    """Rows that all stages scanned, shuffled and wrote, and the most that a stage read per task."""
 
+    scanned: int = 0
     shuffled: int = 0
     written: int = 0
     read_per_task: float = 0
@@ -31,6 +32,7 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
     for stage_id in {each for job in jobs() - earlier for each in tracker.getJobInfo(job).stageIds}:
         if (known := tracker.getStageInfo(stage_id)) and known.numCompletedTasks:
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            spent.scanned += stage.inputRecords()
             spent.shuffled += stage.shuffleWriteRecords()
             spent.written += stage.outputRecords()
             per_task = stage.shuffleReadRecords() / known.numCompletedTasks

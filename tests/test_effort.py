@@ -1,4 +1,4 @@
-"""How many rows the jobs shuffle and write when no table is small enough to broadcast."""
+"""How many rows the jobs scan, shuffle and write when no table is small enough to broadcast."""
 
 from datetime import timedelta
 
@@ -19,6 +19,7 @@ from tillhouse.plans import mart, restatement, staging
 from tillhouse.quality.checks import repeated_keys
 from tillhouse.registry import QUERIES
 from tillhouse.schema import no_rows
+from tillhouse.sources.facts import LAST_SALES_ID
 from tillhouse.sources.feeds import ONLINE
 from tillhouse.sources.layer import Layer
 
@@ -144,3 +145,53 @@ def test_the_key_check_takes_more_tasks_for_more_lines(spark, data):
         assert repeated_keys(staged, lines_per_task=200).collect() == [("stg_online", "7", 2, 2)]
     assert 0 < spent.read_per_task <= 200
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_refresh_and_its_audit_scan_the_facts_few_times(spark, data, tmp_path):
+    with effort(spark) as refreshing:
+        published = mart.publish_star(data.lines(), str(tmp_path / "mart"))
+    with effort(spark) as auditing:
+        report = audit(tables.STAR_TABLES, published.read_all(tables.STAR_TABLES)).collect()
+    assert published.progress[LAST_SALES_ID] == LINES
+    assert (tables.FCT_SALES.name, LINES, LINES, 0, 0) in report
+    # Once for keys and values, and once for all six references.
+    assert auditing.scanned < 2.5 * LINES
+    # Seven scans of the lines, each for its own columns, and five of the facts.
+    assert refreshing.scanned < 12.5 * LINES
+
+
+def test_an_audit_tells_parents_apart_and_counts_null_and_repeated_rows(spark):
+    items = [
+        (1, "1", "2", 1, 1),
+        (1, "1", "2", 1, 1),
+        (2, "2", "1", 1, 1),
+        (3, "01", "2", 1, 1),
+        (3, "01", "2", None, 1),
+        (4, "1", "", 1, 1),
+        (None, None, None, 1, 1),
+    ]
+    item = "order_item_id long, order_id string, product_id string, quantity int, sales_amount int"
+    stores = [("a", 1, "ERP"), ("b", 2, "ERP"), ("c", None, "ERP"), ("d", 1, "E" * 51)]
+    store = "store_id string, address_id long, source_system string"
+    rows = {
+        tables.ORDER_ITEMS: frame(spark, item, items),
+        tables.STORES: frame(spark, store, stores),
+        tables.ORDERS: frame(spark, "order_id string", [("1",), ("1",), (None,)]),
+        tables.PRODUCTS: frame(spark, "product_id string", [("2",)]),
+        tables.ADDRESSES: frame(spark, "address_id long", [(1,)]),
+        tables.CASHIERS: frame(spark, "cashier_id string", []),
+    }
+    declared = {table.name: conform(content, table) for table, content in rows.items()}
+    assert set(audit([tables.ORDER_ITEMS, tables.STORES, tables.CASHIERS], declared).collect()) == {
+        (tables.ORDER_ITEMS.name, 7, 5, 4, 2),
+        (tables.STORES.name, 4, 4, 1, 1),
+        (tables.CASHIERS.name, 0, 0, 0, 0),
+    }
+
+
+@pytest.mark.parametrize(
+    ("dates", "last_id"), [([], 0), (["05.01.2024", "05.01.2024", None, "05.01.1999"], 3)]
+)
+def test_the_last_sales_id_counts_rejected_and_repeated_facts(spark, tmp_path, dates, last_id):
+    staged = lines(spark, [line(row_id=None, order_date=date) for date in dates])
+    assert mart.publish_star(staged, str(tmp_path)).progress[LAST_SALES_ID] == last_id
