@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
-    """Rows that all stages scanned, shuffled and wrote, and the most that a stage read per task."""
+    """Rows that all stages scanned, shuffled and wrote, and the most that a stage read per task.
+
+    `fetched` counts the rows read from shuffles; it exceeds `shuffled` if a stage runs again.
+    """
 
     scanned: int = 0
     shuffled: int = 0
+    fetched: int = 0
     written: int = 0
     read_per_task: float = 0
 
@@ -34,6 +38,7 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             spent.scanned += stage.inputRecords()
             spent.shuffled += stage.shuffleWriteRecords()
+            spent.fetched += stage.shuffleReadRecords()
             spent.written += stage.outputRecords()
             per_task = stage.shuffleReadRecords() / known.numCompletedTasks
             spent.read_per_task = max(spent.read_per_task, per_task)

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, archived, frame, line, lines, write_tables
 from tests.comparison import bag
@@ -15,7 +16,8 @@ from tillhouse.operators import joins
 from tillhouse.operators.constraints import audit
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.rows import conform
-from tillhouse.plans import mart, restatement, staging
+from tillhouse.plans import core, mart, restatement, staging
+from tillhouse.plans.screening import QUARANTINE
 from tillhouse.quality.checks import repeated_keys
 from tillhouse.registry import QUERIES
 from tillhouse.schema import no_rows
@@ -195,3 +197,37 @@ def test_an_audit_tells_parents_apart_and_counts_null_and_repeated_rows(spark):
 def test_the_last_sales_id_counts_rejected_and_repeated_facts(spark, tmp_path, dates, last_id):
     staged = lines(spark, [line(row_id=None, order_date=date) for date in dates])
     assert mart.publish_star(staged, str(tmp_path)).progress[LAST_SALES_ID] == last_id
+
+
+def test_a_first_load_derives_the_customer_versions_once(spark, tmp_path):
+    staged = [line(customer_id=str(number % 8)) for number in range(LINES)]
+    staged += [line(customer_id=None), line(customer_id="undated", order_date=None)]
+    staged += [line(customer_id="7", order_date="06.01.2024", customer_segment=None)] * 2
+    seen, load = lines(spark, staged), core.CoreLoad(Layer(spark, str(tmp_path)), MONDAY)
+    with effort(spark) as spent:
+        history = load.write_customers(seen, seen)
+    assert sorted(history.select("customer_surr_id", "customer_id", "is_active").collect()) == [
+        *((number + 1, str(number), number != 7) for number in range(8)),
+        (9, "7", True),
+    ]
+    assert spent.fetched < 1.5 * LINES
+
+
+def test_the_quarantine_skips_the_stored_order_items(spark, tmp_path, configure):
+    configure({"parquet.page.row.count.limit": "100"})
+    staged = [line(row_id=None, quantity="2" if number % 50 else None) for number in range(LINES)]
+    staged.append(line(order_id=None, product_id=None))
+    data = Dataset(spark, write_tables(tmp_path / "in", stg_online=staged))
+    screened = data.lines().withColumn("misfit", F.lit(None).cast("string"))
+    layer = Layer(spark, str(tmp_path / "core"))
+    parents = layer.read_all([tables.ORDERS, tables.PRODUCTS]).values()
+    with effort(spark) as spent:
+        core.CoreLoad(layer, MONDAY).write_items(screened, *parents, strict=False)
+    assert bag(layer.read(QUARANTINE).select("reason")) == {
+        ("missing:quantity",): LINES // 50,
+        ("no_parent:order_id,no_parent:product_id",): 1,
+    }
+    keys = layer.read(tables.ORDER_ITEMS.name).select("order_item_id")
+    assert bag(keys) == bag(spark.range(1, LINES - LINES // 50 + 1))
+    # Complete and incomplete lines, the count for the keys, the items and their sources.
+    assert spent.scanned < 5.5 * LINES

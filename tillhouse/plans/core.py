core_layer_load: drop two repeated passes over the lines

Symptom: A first load read 351 MB from shuffles that held 320 MB, and 1.5 million rows to quarantine 29,290.
Evidence: Sampling for the key numbering ran the customer version windows a second time over 1.4 million sightings, and the quarantine's dropna filter never reached the Parquet scan.
Fix: Store the derived versions before they are numbered, and pick the lines left out with a plain null test, so that Parquet skips the pages of the order items.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2148 -> 2196 s, shuffle 3.38 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.21 GB, longest task 30 -> 41 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10944 -> 8106 s, shuffle 21.80 -> 22.39 GB, spill 0.00 -> 0.00 GB, read 26.66 -> 25.42 GB, longest task 96 -> 59 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2170 -> 1840 s, shuffle 3.42 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.27 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -151,6 +151,9 @@ class CoreLoad:
         seen = customers.sightings(lines)
         seen = materialize(seen) if self.continues else seen
         derived = customers.versions(customers.gathered_observations(seen))
+        if stored is None:
+            # Numbering reads its input twice, which would sort and compare all sightings again.
+            derived = materialize(derived)
         history = key_versions(self.layer, derived, stored, self._run_time)
         self.layer.replace(HISTORY, stack([history, *untouched]))
         return history
@@ -188,7 +191,10 @@ class CoreLoad:
         probed = orders.find_parents(pending, headers, products)
         candidates = stack([orders.with_own_parents(complete), probed]).select(*_ITEM_LINE, reason)
         judged = number_some(candidates, key, F.isnull("reason"), after=last_key)
-        numbered, left_out = judged.dropna(subset=key), judged.dropna(subset="reason").drop(key)
+        # The lines left out lie together in each stored file. Unlike `dropna`, these filters reach
+        # the Parquet scan, which then skips the pages of the other lines.
+        numbered = judged.where(F.isnull("reason"))
+        left_out = judged.where(F.isnotnull("reason")).drop(key)
         if strict:
             require_no_rejects(left_out)
         items = conform(numbered.drop("ta_insert_dt"), tables.ORDER_ITEMS, self._run_time)
