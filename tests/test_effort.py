@@ -16,7 +16,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.constraints import audit
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.rows import conform
-from tillhouse.plans import core, mart, restatement, staging
+from tillhouse.plans import core, mart, publishing, restatement, staging
 from tillhouse.plans.screening import QUARANTINE
 from tillhouse.quality.checks import repeated_keys
 from tillhouse.registry import QUERIES
@@ -231,3 +231,24 @@ def test_the_quarantine_skips_the_stored_order_items(spark, tmp_path, configure)
     assert bag(keys) == bag(spark.range(1, LINES - LINES // 50 + 1))
     # Complete and incomplete lines, the count for the keys, the items and their sources.
     assert spent.scanned < 5.5 * LINES
+
+
+@pytest.mark.parametrize("count", [0, 50 * LINES])
+def test_publishing_scans_the_orders_twice_and_the_facts_three_times(spark, tmp_path, count):
+    rows = spark.range(count, numPartitions=1).selectExpr(
+        "id AS order_item_id",
+        "id AS order_id",
+        "if(id = 0, date'1999-01-05', date'2024-01-05') AS order_date",
+    )
+    source, filled = Layer(spark, str(tmp_path / "core")), (tables.ORDERS, tables.ORDER_ITEMS)
+    for table in tables.CORE_TABLES:
+        source.replace(table.name, conform(rows if table in filled else rows.limit(0), table))
+    source.commit()
+    with effort(spark) as spent:
+        star = publishing.publish_from_core(spark, str(tmp_path / "core"), str(tmp_path / "mart"))
+    places = star.read(tables.DIM_GEOGRAPHY.name).collect()
+    assert places == ([(publishing.NO_LOCATION, *[None] * 6)] if count else [])
+    stored = [star.read(name).count() for name in (tables.FCT_SALES.name, QUARANTINE)]
+    assert stored == ([count - 1, 1] if count else [0, 0])
+    # The items are the sixth scan.
+    assert spent.scanned <= 6.5 * count

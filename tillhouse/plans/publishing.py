@@ -44,11 +44,13 @@ def publish_from_core(spark: SparkSession, core_location: str, mart_location: st
     with scratch_scope(spark):
         dimensions = _dimensions(core)
         facts = _facts(core, dimensions[tables.DIM_PRODUCT])
-        concurrently(
+        _, built = concurrently(
             spark,
             lambda: map_concurrently(spark, write, dimensions.items()),
-            lambda: store_in_range(mart, materialize(facts, dense=True), live_years(mart)),
+            lambda: materialize(facts, dense=True),
         )
+        keys = star.surrogate_keys(mart.read_all(each.table for each in star.KEYED_DIMENSIONS))
+        store_in_range(mart, built, live_years(mart), keys=keys)
     mart.drop(ARCHIVE)
     mart.commit()
     return mart
@@ -76,7 +78,8 @@ def _dimensions(core: Mapping[str, DataFrame]) -> dict[Table, DataFrame]:
     orders = core[tables.ORDERS.name]
     groups = PRODUCT_GROUPS.leaves(PRODUCT_GROUPS.members(core))
     products = lookup(core[tables.PRODUCTS.name], groups, ["subcategory_id"])
-    nowhere = orders.where(F.isnull("address_id")).select("address_id").distinct()
+    # One order without an address is enough, so each task stops reading at its first.
+    nowhere = orders.where(F.isnull("address_id")).select("address_id").limit(1)
     places = stack([PLACES.leaves(PLACES.members(core)), nowhere])
     return {
         tables.DIM_DATE: star.DATE.build(orders),
